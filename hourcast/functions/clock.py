@@ -7,7 +7,7 @@ through the session time zone and shift hours that it skips, so they are avoided
 from __future__ import annotations
 
 import re
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -88,9 +88,12 @@ def hours_between(earlier: Column | str, later: Column | str) -> Column:
     return F.floor(seconds_between(earlier, later) / 3600)
 
 
-def within(ts: Column | str, period: Period) -> Column:
-    """Whether a time or date falls on one of the period's days."""
-    day = F.to_date(ts)
+def text_within(text: str, period: Period) -> Column:
+    """Whether a readable time text falls on one of the period's days.
+
+    Such texts sort like their times, and a test on the text itself reaches the file scan.
+    """
+    from_start = F.col(text) >= period.start.isoformat()
     if period.end is None:
-        return day >= period.start
-    return day.between(period.start, period.end)
+        return from_start
+    return from_start & (F.col(text) < (period.end + timedelta(days=1)).isoformat())

@@ -37,4 +37,4 @@ def _bump(offset: str, degree: int) -> str:
         f"{(-1) ** k * comb(degree + 1, k)} * pow(greatest({from_end} - {k}, 0D), {degree})"
         for k in range(degree // 2 + 1)
     )
-    return f"if({offset} >= {degree + 1}, 0D, ({terms}) / {factorial(degree)})"
+    return f"if({offset} IS NULL, NULL, ({terms}) / {factorial(degree)})"

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +12,14 @@ from hourcast.config import Boosting, Folds
 from hourcast.models.inputs import Inputs
 from hourcast.models.per_series import SeriesModels
 from hourcast.models.shared import SharedModel
-from hourcast.operators.folds import average_folds, for_each_fold, in_training, validation_rows
+from hourcast.operators.folds import (
+    average_folds,
+    first_training_fold,
+    for_each_fold,
+    validation_rows,
+)
 from hourcast.operators.recursion import roll_forward
-from hourcast.workspace import Scratch, side_by_side
+from hourcast.workspace import Scratch
 
 Model = SeriesModels | SharedModel
 
@@ -33,15 +37,17 @@ class Recipe:
     def learner(self) -> type[Model]:
         return SharedModel if self.boosting.shared else SeriesModels
 
-    def fit_fold(self, observed: DataFrame, fold: int, scratch: Scratch) -> Model:
-        """Learn from the labelled rows before the fold that have the longest lag behind them."""
-        labelled = observed.where(f"y IS NOT NULL AND row_idx >= {max(self.inputs.lags)}")
-        samples = self.inputs.assembled(labelled.where(in_training(self.folds, fold)))
-        return self.learner.fit(samples, self.boosting, scratch)
+    def fit_folds(self, observed: DataFrame, folds: Sequence[int], scratch: Scratch) -> list[Model]:
+        """Learn from the labelled rows before each fold that have the longest lag behind them."""
+        samples = (
+            observed.where(f"y IS NOT NULL AND row_idx >= {max(self.inputs.lags)}")
+            .withColumn("first_fold", first_training_fold(self.folds))
+            .where(f"first_fold <= {max(folds)}")
+        )
+        return self.learner.fit(samples, self.inputs, folds, self.boosting, scratch)
 
     def fit(self, observed: DataFrame, scratch: Scratch) -> Ensemble:
-        fits = [partial(self.fit_fold, observed, fold, scratch) for fold in range(self.folds.count)]
-        return Ensemble(self, tuple(side_by_side(scratch.spark, fits)))
+        return Ensemble(self, tuple(self.fit_folds(observed, range(self.folds.count), scratch)))
 
 
 @dataclass(frozen=True)
@@ -66,15 +72,16 @@ class Ensemble:
         return average_folds(predicted, [*keys, "ts", "step"], n_folds)
 
     def _predict(self, rows: DataFrame, keys: Sequence[str], horizon: int, kept: str) -> DataFrame:
+        """Where a fold had no label to learn from, the mean of the lags stands in for its model."""
         inputs = self.recipe.inputs
-        narrow = rows.select(*keys, "fold", "ts", kept, *inputs.names)
-        predicted = roll_forward(narrow, [*keys, "fold"], inputs.lags, horizon, self._score)
+        predict = self.recipe.learner.predictor(self.models)
+        always = F.expr("coalesce(prediction, lag_mean, 0D)")
+
+        def score(due: DataFrame) -> DataFrame:
+            return predict(inputs.assembled(due)).withColumn("prediction", always).drop("lag_mean")
+
+        packed = inputs.packed(rows.repartition("series_id", "fold"), *keys, "fold", "ts", kept)
+        predicted = roll_forward(packed, [*keys, "fold"], inputs.lags, horizon, score)
         if self.recipe.log_target:
             return predicted.withColumn("prediction", F.exp("prediction"))
         return predicted
-
-    def _score(self, rows: DataFrame) -> DataFrame:
-        """Where a fold had no label to learn from, the mean of the lags stands in for its model."""
-        scored = self.recipe.learner.predict(self.models, self.recipe.inputs.assembled(rows))
-        always = F.expr("coalesce(prediction, lag_mean, 0D)")
-        return scored.withColumn("prediction", always).drop("lag_mean")

@@ -5,9 +5,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hourcast.functions.numeric import mean_of_known
+from hourcast.operators.time_features import with_time_features
 from hourcast.operators.windows import lag_names
 
 # Below every real input, so that one split separates the missing values from the known.
@@ -29,14 +29,23 @@ class Inputs:
     def names(self) -> tuple[str, ...]:
         return self.lag_columns + self.covariates
 
-    def assembled(self, rows: DataFrame) -> DataFrame:
+    def packed(self, rows: DataFrame, *kept: str) -> DataFrame:
+        """The kept columns, the lags, and one array of ``covariates`` with the time features."""
+        values = ", ".join(f"double(`{name}`)" for name in self.covariates)
+        filled = f"transform(array({values}), value -> coalesce(value, {MISSING}D)) AS covariates"
+        return with_time_features(rows).selectExpr(*kept, *self.lag_columns, filled)
+
+    def assembled(self, packed: DataFrame) -> DataFrame:
         """Add ``lag_mean`` and ``features``, an array of all inputs without nulls.
 
         A missing lag takes the mean of the row's other lags: holes are too rare for a tree to learn
         from, and would otherwise pass for a very low price. Each row is completed from itself
         alone, so nothing leaks between training and validation.
         """
-        values = [f"coalesce({name}, lag_mean, {MISSING}D)" for name in self.lag_columns]
-        values += [f"coalesce(double(`{name}`), {MISSING}D)" for name in self.covariates]
-        with_mean = rows.withColumn("lag_mean", mean_of_known(self.lag_columns))
-        return with_mean.withColumn("features", F.expr(f"array({', '.join(values)})"))
+        lags = ", ".join(f"coalesce({name}, lag_mean, {MISSING}D)" for name in self.lag_columns)
+        with_mean = packed.withColumn("lag_mean", mean_of_known(self.lag_columns))
+        return with_mean.selectExpr("*", f"concat(array({lags}), covariates) AS features")
+
+    def labelled(self, samples: DataFrame, *kept: str) -> DataFrame:
+        """The kept columns, the label ``y`` and ``features``."""
+        return self.assembled(self.packed(samples, *kept, "y")).selectExpr(*kept, "y", "features")

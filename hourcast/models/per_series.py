@@ -1,7 +1,8 @@
 """One boosted model per series, all fitted and applied in parallel.
 
 After one shuffle the fits are independent, so the cost of a tree is arithmetic in a task and not a
-pass over the cluster. The models form a table, which is never collected.
+pass over the cluster. The models form a table that is never collected: predicting is a join with it
+and an expression that walks the trees.
 """
 
 from __future__ import annotations
@@ -10,98 +11,115 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from math import ceil
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.config import Boosting
-from hourcast.models import trees
-from hourcast.models.trees import fit_forest, predict_forest
+from hourcast.models.inputs import Inputs
+from hourcast.models.trees import fit_forest
+from hourcast.operators.recursion import Scorer
 from hourcast.operators.sets import stacked
-from hourcast.operators.timeline import block_rows
+from hourcast.operators.skew import block_rows
 from hourcast.workspace import Scratch, save, ship_with_tasks
 
-ship_with_tasks(__name__, trees.__name__)
+ship_with_tasks(__name__, fit_forest.__module__)
 
+_TREE_ARRAYS = ("inputs", "thresholds", "leaves")
 _FOREST_SCHEMA = (
-    "series_id bigint, n_trees bigint, "
-    "inputs array<bigint>, thresholds array<double>, leaves array<double>"
+    "series_id bigint, shard bigint, "
+    "trees array<struct<inputs array<bigint>, thresholds array<double>, leaves array<double>>>"
 )
-_FOREST_ARRAYS = ("inputs", "thresholds", "leaves")
 
 
 @dataclass(frozen=True)
 class SeriesModels:
-    """A table of forests by ``series_id``. A series that has several predicts their mean."""
+    """A table of forests by ``series_id`` and ``shard``. A series predicts its forests' mean."""
 
     forests: DataFrame
+    depth: int
+    has_shards: bool
 
     @classmethod
-    def fit(cls, samples: DataFrame, boosting: Boosting, scratch: Scratch) -> SeriesModels:
-        """Learn ``y`` from ``features``.
-
-        A series too long for one task is dealt row by row into shards that each get a forest, so
-        every sample is used. Tasks are sized by rows, as bytes say little about this work.
+    def fit(
+        cls,
+        samples: DataFrame,
+        inputs: Inputs,
+        folds: Sequence[int],
+        boosting: Boosting,
+        scratch: Scratch,
+    ) -> list[SeriesModels]:
+        """Per fold, learn ``y`` from the samples whose ``first_fold`` is not later.
+
+        Rows are repeated for their folds after the shuffle, unless there are too few series to
+        keep the cores busy. A series too long for one task is dealt row by row into shards that
+        each get a forest, so every sample is used.
         """
-        spark = samples.sparkSession
-        limit = block_rows(spark)
-        tasks = max(spark.sparkContext.defaultParallelism, ceil(samples.count() / limit))
-        shard = f"row_idx % ceil(n_train / {limit}) AS shard"
-        forests = (
-            samples.selectExpr("series_id", shard, "row_idx", "y", "features")
-            .repartition(tasks, "series_id", "shard")
-            .groupBy("series_id", "shard")
-            .applyInArrow(_shard_fitter(boosting), _FOREST_SCHEMA)
-        )
-        return cls(scratch.keep(forests))
+        spark = scratch.spark
+        cores, limit = spark.sparkContext.defaultParallelism, block_rows(spark)
+        rows = samples.selectExpr("*", f"row_idx % ceil(n_train / {limit}) AS shard")
+        sizes = ("count(*)", "approx_count_distinct(series_id)", "max(shard)")
+        n_rows, n_series, last_shard = rows.selectExpr(*sizes).first()
+        tasks = max(3 * cores, ceil(n_rows * len(folds) / limit))
+        group, in_folds = ["series_id", "shard", "fold"], F.explode(F.lit(list(folds)))
+        if n_series >= 4 * cores:
+            rows = rows.repartition(tasks, "series_id", "shard").withColumn("fold", in_folds)
+        else:
+            rows = rows.withColumn("fold", in_folds).repartition(tasks, *group)
+        groups = inputs.labelled(rows.where("fold >= first_fold"), *group, "row_idx").groupBy(group)
+        fitted = scratch.keep(groups.applyInArrow(_fitter(boosting), f"fold int, {_FOREST_SCHEMA}"))
+        return [
+            cls(fitted.where(f"fold = {fold}").drop("fold"), boosting.depth, bool(last_shard))
+            for fold in folds
+        ]
 
     @staticmethod
-    def predict(models: Sequence[SeriesModels], rows: DataFrame) -> DataFrame:
-        """Swap ``features`` for the ``prediction`` of the row's ``fold``; null without a forest."""
-        forests = stacked({fold: model.forests for fold, model in enumerate(models)}, "fold")
-        schema = rows.drop("features").withColumn("prediction", F.lit(None).cast("double")).schema
-        paired = rows.groupBy("series_id", "fold").cogroup(forests.groupBy("series_id", "fold"))
-        return paired.applyInArrow(_predict_series, schema)
+    def predictor(models: Sequence[SeriesModels]) -> Scorer:
+        """Swaps ``features`` for the ``prediction`` of a due row's ``fold``, if it has a forest."""
+        depth = models[0].depth
+        child = "2 * node + 1 + int(features[tree.inputs[node]] > tree.thresholds[node])"
+        leaf = f"aggregate(sequence(1, {depth}), 0, (node, level) -> {child}) - {2**depth - 1}"
+        total = f"aggregate(trees, 0D, (so_far, tree) -> so_far + tree.leaves[{leaf}])"
+        forests = stacked({fold: model.forests for fold, model in enumerate(models)}, "own_fold")
+        forests = forests.selectExpr("series_id AS own_series", "own_fold", "trees")
+        is_own = F.expr("series_id = own_series AND fold = own_fold AND is_due")
+
+        def predict(rows: DataFrame) -> DataFrame:
+            others = [name for name in rows.columns if name != "features"]
+            paired = rows.join(forests, is_own, "left")
+            if any(model.has_shards for model in models):
+                return paired.groupBy(others).agg(F.expr(f"avg({total}) AS prediction"))
+            return paired.selectExpr(*others, f"{total} AS prediction")
+
+        return predict
+
+    def split_counts(self, inputs: Inputs) -> DataFrame:
+        """Per series and ``feature`` in use, the number of tree nodes that split on it."""
+        trees = self.forests.selectExpr("series_id", "inline(trees)")
+        nodes = trees.selectExpr("series_id", "inline(arrays_zip(inputs, thresholds))")
+        feature = F.get(F.lit(list(inputs.names)), F.col("inputs").cast("int"))
+        splits = nodes.where("thresholds < double('inf')").withColumn("feature", feature)
+        return splits.groupBy("series_id", "feature").agg(F.count("*").alias("n_splits"))
 
     def save(self, path: str) -> None:
         save(self.forests, path)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> SeriesModels:
-        return cls(spark.read.schema(_FOREST_SCHEMA).parquet(path))
+    def load(cls, spark: SparkSession, path: str, boosting: Boosting) -> SeriesModels:
+        forests = spark.read.schema(_FOREST_SCHEMA).parquet(path)
+        return cls(forests, boosting.depth, not forests.where("shard > 0").isEmpty())
 
 
-def _shard_fitter(boosting: Boosting) -> Callable[[pa.Table], pa.Table]:
+def _fitter(boosting: Boosting) -> Callable[[pa.Table], pa.Table]:
     names = ("trees", "depth", "learning_rate", "bins", "min_leaf_rows")
     options = {name: getattr(boosting, name) for name in names}
 
-    def fit_shard(samples: pa.Table) -> pa.Table:
+    def fit_group(samples: pa.Table) -> pa.Table:
         samples = samples.sort_by("row_idx")
-        forest = fit_forest(_matrix(samples), samples["y"].to_numpy(), **options)
-        arrays = {name: [array.ravel()] for name, array in zip(_FOREST_ARRAYS, forest)}
-        return pa.table(
-            {"series_id": samples["series_id"][:1], "n_trees": [options["trees"]], **arrays}
-        )
-
-    return fit_shard
-
-
-def _predict_series(rows: pa.Table, forests: pa.Table) -> pa.Table:
-    prediction = pa.nulls(len(rows), pa.float64())
-    if len(rows) and len(forests):
-        x = _matrix(rows)
-        each = [predict_forest(_forest(forests, index), x) for index in range(len(forests))]
-        prediction = pa.array(np.mean(each, axis=0))
-    return rows.drop_columns("features").append_column("prediction", prediction)
-
-
-def _matrix(rows: pa.Table) -> np.ndarray:
-    return rows["features"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-
+        x = samples["features"].combine_chunks().flatten().to_numpy().reshape(len(samples), -1)
+        forest = fit_forest(x, samples["y"].to_numpy(), **options)
+        trees = pa.StructArray.from_arrays([pa.array(list(part)) for part in forest], _TREE_ARRAYS)
+        label = samples.select(["fold", "series_id", "shard"])[:1]
+        return label.append_column("trees", pa.ListArray.from_arrays([0, len(trees)], trees))
 
-def _forest(forests: pa.Table, index: int) -> trees.Forest:
-    n_trees = forests["n_trees"][index].as_py()
-    return tuple(
-        forests[name][index].values.to_numpy().reshape(n_trees, -1) for name in _FOREST_ARRAYS
-    )
+    return fit_group

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from math import ceil, sqrt
 
 from pyspark.ml.functions import array_to_vector
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 
 from hourcast.config import Boosting
 from hourcast.functions.numeric import TRAINING_FLOOR
+from hourcast.models.inputs import Inputs
+from hourcast.operators.recursion import Scorer
 from hourcast.workspace import Folder, Scratch, side_by_side
 
 # Every tree level is a Spark job, so tasks must be large enough to be worth scheduling.
@@ -27,8 +30,22 @@ class SharedModel:
     trees: GBTRegressionModel | None
 
     @classmethod
-    def fit(cls, samples: DataFrame, boosting: Boosting, scratch: Scratch) -> SharedModel:
-        """Learn ``y`` from ``features``.
+    def fit(
+        cls,
+        samples: DataFrame,
+        inputs: Inputs,
+        folds: Sequence[int],
+        boosting: Boosting,
+        scratch: Scratch,
+    ) -> list[SharedModel]:
+        """Per fold, learn from the samples whose ``first_fold`` is not later."""
+        parts = [samples.where(f"first_fold <= {fold}") for fold in folds]
+        fits = [partial(cls.fit_one, part, inputs, boosting) for part in parts]
+        return side_by_side(scratch.spark, fits)
+
+    @classmethod
+    def fit_one(cls, samples: DataFrame, inputs: Inputs, boosting: Boosting) -> SharedModel:
+        """Learn ``y`` from the inputs.
 
         MLlib samples its bin edges per partition, so rows are laid out by key to make a fit
         repeatable. It fits each tree to twice the residual, which halving the step undoes.
@@ -36,10 +53,10 @@ class SharedModel:
         n_rows = samples.count()
         if not n_rows:
             return cls(None)
-        cores = scratch.spark.sparkContext.defaultParallelism
+        cores = samples.sparkSession.sparkContext.defaultParallelism
         tasks = max(min(cores, ceil(n_rows / _MIN_TASK_ROWS)), ceil(n_rows / _MAX_TASK_ROWS))
         key = ("series_id", "row_idx")
-        laid_out = samples.select(*key, "y", "features").repartition(tasks, *key)
+        laid_out = samples.repartition(tasks, *key).sortWithinPartitions(*key)
         learner = GBTRegressor(
             labelCol="y",
             lossType="squared",
@@ -50,20 +67,24 @@ class SharedModel:
             minInstancesPerNode=boosting.min_leaf_rows,
             seed=boosting.seed,
         )
-        return cls(learner.fit(_vectorised(laid_out.sortWithinPartitions(*key))))
+        return cls(learner.fit(_vectorised(inputs.labelled(laid_out))))
 
     @staticmethod
-    def predict(models: Sequence[SharedModel], rows: DataFrame) -> DataFrame:
-        """Swap ``features`` for the ``prediction`` of the row's ``fold``; null without trees."""
-        rows = _vectorised(rows).withColumn("prediction", F.lit(None).cast("double"))
-        for fold, model in enumerate(models):
-            if model.trees:
-                rows = model.trees.transform(rows, {model.trees.predictionCol: "_own"})
-                chosen = F.expr(f"if(fold = {fold}, _own, prediction)")
-                rows = rows.withColumn("prediction", chosen).drop("_own")
-        return rows.drop("features")
-
-    def staged_errors(self, samples: DataFrame) -> list[tuple[float, float]]:
+    def predictor(models: Sequence[SharedModel]) -> Scorer:
+        """Swaps ``features`` for the ``prediction`` of the row's ``fold``, if that has trees."""
+
+        def predict(rows: DataFrame) -> DataFrame:
+            rows = _vectorised(rows).selectExpr("*", "double(NULL) AS _chosen")
+            for fold, model in enumerate(models):
+                if model.trees:
+                    chosen = F.expr(f"if(fold = {fold}, prediction, _chosen)")
+                    rows = model.trees.transform(rows).withColumn("_chosen", chosen)
+                    rows = rows.drop("prediction")
+            return rows.drop("features").withColumnRenamed("_chosen", "prediction")
+
+        return predict
+
+    def staged_errors(self, samples: DataFrame, inputs: Inputs) -> list[tuple[float, float]]:
         """MAPE and RMSE on the samples after each tree, in two passes for any number of trees.
 
         MAPE is the absolute error weighted by one over the price, which MLlib can evaluate.
@@ -71,7 +92,7 @@ class SharedModel:
         if not self.trees:
             return []
         weight = F.expr(f"1 / greatest(abs(y), {TRAINING_FLOOR}D)")
-        rows = _vectorised(samples).withColumn("weight", weight)
+        rows = _vectorised(inputs.labelled(samples)).withColumn("weight", weight)
         weighted = self.trees.copy({self.trees.weightCol: "weight"})
         mean_weight, absolute, squared = side_by_side(
             rows.sparkSession,
@@ -92,7 +113,7 @@ class SharedModel:
             self.trees.write().overwrite().save(path)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> SharedModel:
+    def load(cls, spark: SparkSession, path: str, boosting: Boosting) -> SharedModel:
         return cls(GBTRegressionModel.load(path) if Folder(spark, path).names() else None)
 
 

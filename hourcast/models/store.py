@@ -35,7 +35,7 @@ class ModelStore:
             folder = self._folder(fold)
             if folder.holds(_FINISHED):
                 return self._load_fold(recipe, fold)
-            model = recipe.fit_fold(observed, fold, scratch)
+            (model,) = recipe.fit_folds(observed, [fold], scratch)
             model.save(f"{folder.path}/model")
             folder.write_text(_MANIFEST, json.dumps(asdict(recipe), indent=2))
             folder.write_text(_FINISHED)
@@ -73,4 +73,4 @@ class ModelStore:
     def _load_fold(self, recipe: Recipe, fold: int) -> Model:
         if self._recipe(fold) != recipe:
             raise ModelError(f"fold {fold} in {self.path} was learned with other settings")
-        return recipe.learner.load(self.spark, f"{self._folder(fold).path}/model")
+        return recipe.learner.load(self.spark, f"{self._folder(fold).path}/model", recipe.boosting)

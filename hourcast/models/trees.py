@@ -1,16 +1,14 @@
 """Least-squares boosting of one series' samples, as run inside a Spark task.
 
-This is Friedman's gradient boosting (2001) on binned inputs. Trees are complete and stored as
-arrays in heap order: node ``i`` has the children ``2i + 1`` and ``2i + 2``. A node that is not
-worth splitting has an infinite threshold and sends all rows left.
+MLlib fits one model per job, not one per key, so this is Friedman's gradient boosting (2001) on
+binned inputs in NumPy. Trees are complete and stored in heap order: node ``i`` has the children
+``2i + 1`` and ``2i + 2``. A node that is not split has an infinite threshold and sends rows left.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-Forest = tuple[np.ndarray, np.ndarray, np.ndarray]
-
 
 def fit_forest(
     x: np.ndarray,
@@ -20,92 +18,83 @@ def fit_forest(
     learning_rate: float,
     bins: int,
     min_leaf_rows: int,
-) -> Forest:
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Return each tree's split inputs, split thresholds and leaf values."""
-    cells, cell_input, cell_threshold = _binned(x, bins)
-    root_counts = np.bincount(cells.ravel(), minlength=len(cell_input))
+    binned = _Binned(x, bins)
     splits = np.empty((trees, 2**depth - 1), np.intp)
     leaves = np.empty((trees, 2**depth))
     residual = y - y.mean()
     for tree in range(trees):
-        splits[tree], leaf = _grow(cells, cell_input, root_counts, residual, depth, min_leaf_rows)
-        sizes = np.bincount(leaf, minlength=2**depth).clip(min=1)
+        splits[tree], leaf = _grow(binned, residual, depth, min_leaf_rows)
+        sizes = np.maximum(np.bincount(leaf, minlength=2**depth), 1)
         leaves[tree] = learning_rate * np.bincount(leaf, residual, 2**depth) / sizes
         residual -= leaves[tree, leaf]
     leaves[0] += y.mean()
-    return cell_input[splits], cell_threshold[splits], leaves
+    return binned.input[splits], binned.threshold[splits], leaves
 
 
-def predict_forest(forest: Forest, x: np.ndarray) -> np.ndarray:
-    """Walk all rows down all trees together, one level at a time."""
-    inputs, thresholds, leaves = forest
-    row, tree = np.ogrid[: len(x), : len(leaves)]
-    node = np.zeros((len(x), len(leaves)), np.intp)
-    for _ in range(inputs.shape[1].bit_length()):
-        node = 2 * node + 1 + (x[row, inputs[tree, node]] > thresholds[tree, node])
-    return leaves[tree, node - inputs.shape[1]].sum(axis=1)
+class _Binned:
+    """Samples as bin numbers. The quantile bins of all inputs are numbered in one run."""
 
+    def __init__(self, x: np.ndarray, bins: int):
+        ranks = np.arange(1, bins) * len(x) // bins
+        self.cells, edges, n_bins = np.empty(x.shape, np.intp), [], 0
+        for index, ordered in enumerate(np.sort(x.T)):
+            steps = np.flatnonzero(ordered[1:] > ordered[:-1])
+            if len(steps) >= bins:
+                steps = np.unique(steps.take(steps.searchsorted(ranks), mode="clip"))
+            edges.append(np.append(ordered[steps] / 2 + ordered[steps + 1] / 2, np.inf))
+            self.cells[:, index] = n_bins + edges[-1].searchsorted(x[:, index])
+            n_bins += len(edges[-1])
+        self.threshold = np.concatenate(edges)
+        self.input = np.repeat(np.arange(len(edges)), list(map(len, edges)))
+        self.last_bins = np.flatnonzero(self.threshold == np.inf)
+        self.counts = np.bincount(self.cells.ravel(), minlength=n_bins)
 
-def _binned(x: np.ndarray, bins: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Number the quantile bins of all inputs in one run, and give each bin's input and top edge."""
-    ranks = np.arange(1, bins) * len(x) // bins
-    cells, edges, first_cell = np.empty(x.shape, np.intp), [], 0
-    for index, ordered in enumerate(np.sort(x.T)):
-        steps = np.flatnonzero(ordered[1:] > ordered[:-1])
-        if len(steps) >= bins:
-            steps = np.unique(steps[steps.searchsorted(ranks).clip(max=len(steps) - 1)])
-        edges.append(np.append(ordered[steps] / 2 + ordered[steps + 1] / 2, np.inf))
-        cells[:, index] = first_cell + edges[-1].searchsorted(x[:, index])
-        first_cell += len(edges[-1])
-    return cells, np.repeat(np.arange(len(edges)), list(map(len, edges))), np.concatenate(edges)
+    def left_totals(
+        self, cells: np.ndarray, residual: np.ndarray, n_nodes: int = 1
+    ) -> np.ndarray:
+        """Per node and bin, the count and the residual sum of the rows in or below that bin."""
+        size = n_nodes * len(self.counts)
+        totals = np.empty((2, size))
+        totals[0] = self.counts if cells is self.cells else np.bincount(cells.ravel(), None, size)
+        totals[1] = np.bincount(cells.ravel(), residual.repeat(cells.shape[1]), size)
+        totals = totals.reshape(2, n_nodes, -1)
+        per_input = totals[..., : self.last_bins[0] + 1].sum(axis=2, keepdims=True)
+        totals[..., self.last_bins[:-1] + 1] -= per_input
+        return totals.cumsum(axis=2, out=totals)
 
 
 def _grow(
-    cells: np.ndarray,
-    cell_input: np.ndarray,
-    root_counts: np.ndarray,
-    residual: np.ndarray,
-    depth: int,
-    min_leaf_rows: int,
+    binned: _Binned, residual: np.ndarray, depth: int, min_leaf_rows: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Grow one tree; return the bin at which each node splits, and the leaf of each row."""
-    n_rows, n_inputs = cells.shape
-    n_cells = len(cell_input)
-    first_cells = cell_input.searchsorted(np.arange(1, n_inputs + 1))
-    no_split = first_cells[0] - 1
-
-    def left_of_each_split(counts: np.ndarray, sums: np.ndarray) -> np.ndarray:
-        """Running count and sum per node that start again with every input."""
-        both = np.stack([counts, sums]).reshape(2, -1, n_cells)
-        both[..., first_cells[:-1]] -= both[..., : no_split + 1].sum(axis=2, keepdims=True)
-        return both.cumsum(axis=2, out=both)
-
-    node = np.zeros(n_rows, np.intp)
-    root_sums = np.bincount(cells.ravel(), residual.repeat(n_inputs), n_cells)
-    left, chosen = left_of_each_split(root_counts, root_sums), []
+    """Grow one tree level by level; return the bin at which each node splits, and each row's leaf."""
+    cells, top_bin = binned.cells, binned.last_bins[0]
+    row_starts = np.arange(0, cells.size, cells.shape[1])
+    splits, node = np.full(2**depth - 1, top_bin), np.zeros(len(cells), np.intp)
+    growing, totals = np.zeros(1, np.intp), binned.left_totals(cells, residual)
+    rounding_noise = 1e-18 * (residual @ residual)
     for level in range(depth):
-        nodes = np.arange(2**level)
-        (left_n, left_sum), (node_n, node_sum) = left, left[..., no_split, None]
+        large = totals[0, :, top_bin] >= 2 * min_leaf_rows
+        growing, totals = growing[large], totals.compress(large, axis=1)
+        (left_n, left_sum), (node_n, node_sum) = totals, totals[..., top_bin, None]
         balance = left_n * (node_n - left_n)
-        allowed = balance >= min_leaf_rows * np.maximum(node_n - min_leaf_rows, min_leaf_rows)
-        excess = (left_sum - left_n * (node_sum / node_n.clip(min=1))) * allowed
-        best = (excess * excess / (balance + 1e-9)).argmax(axis=1)
-        best[~allowed[nodes, best]] = no_split
-        chosen.append(best)
-        parent, split = node, best[node]
-        goes_right = cells[np.arange(n_rows), cell_input[split]] > split
-        node = 2 * parent + goes_right
-        if level + 1 < depth:
+        balance[balance < min_leaf_rows * (node_n - min_leaf_rows)] = np.inf
+        gain = np.square(left_sum - left_n * (node_sum / node_n)) / balance
+        slots, best = np.arange(len(growing)), gain.argmax(axis=1)
+        splits[growing] = best = np.where(gain[slots, best] > rounding_noise, best, top_bin)
+        goes_right = cells.take(row_starts + binned.input[splits][node]) > splits[node]
+        node = 2 * node + 1 + goes_right
+        if level + 1 < depth and len(growing):
             # Only the smaller child is counted; its sibling is what remains of the parent.
-            smaller = (2 * left_n[nodes, best] > node_n[:, 0]).astype(np.intp)
-            rows = np.flatnonzero(goes_right == smaller[parent])
-            index = (cells[rows] + parent[rows, None] * n_cells).ravel()
-            counted = left_of_each_split(
-                np.bincount(index, minlength=left_n.size),
-                np.bincount(index, residual[rows].repeat(n_inputs), left_n.size),
-            )
-            children = np.empty((2, 2 * len(nodes), n_cells))
-            children[:, 2 * nodes + smaller] = counted
-            children[:, 2 * nodes + 1 - smaller] = left - counted
-            left = children
-    return np.concatenate(chosen), node
+            right_is_smaller = 2 * left_n[slots, best] > node_n[:, 0]
+            smaller = 2 * growing + 1 + right_is_smaller
+            offsets = np.full(len(splits), -1)
+            offsets[smaller] = slots * len(binned.counts)
+            rows = np.flatnonzero(offsets[node] >= 0)
+            shifted = cells.take(rows, axis=0)
+            shifted += offsets[node[rows], None]
+            counted = binned.left_totals(shifted, residual[rows], len(growing))
+            growing = np.concatenate([smaller, 2 * growing + 2 - right_is_smaller])
+            totals = np.concatenate([counted, totals - counted], axis=1)
+    return splits, node - len(splits)

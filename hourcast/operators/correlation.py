@@ -6,24 +6,15 @@ because rounding can leave a constant column with a tiny variance.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hourcast.operators.moments import column_moments, lag_moments
 from hourcast.operators.timeline import Timeline
-from hourcast.workspace import ship_with_tasks
 
-ship_with_tasks(__name__)
-
-# What a piece of the data contributes to one pair (a, b); squares are taken about its own means.
-_MOMENTS = ("n", "mean_a", "mean_b", "aa", "bb", "ab", "min_a", "max_a", "min_b", "max_b")
-_MOMENT_SCHEMA = ", ".join(f"{name} double" for name in _MOMENTS)
-
-_MATRIX_PIECE_ROWS = 50_000
-_LAG_BLOCK_ROWS = 8_192
+_FROM_MOMENTS = ("n AS n_pairs", "if(both_vary, try_divide(ab, sqrt(aa * bb)), NULL) AS corr")
 
 
 def target_correlations(
@@ -43,130 +34,23 @@ def target_correlations(
 
 
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per ordered pair ``col_a``, ``col_b`` of the columns, in a single pass.
+    """One row per ordered pair ``col_a``, ``col_b`` of the columns, from a single pass.
 
-    Each task reduces its rows to moments by matrix products, and only those are shuffled.
+    A blank row counts for no pair, but makes all pairs appear even if there is no other.
     """
-    width = len(columns)
-
-    def task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nth_a, nth_b = np.indices((width, width)).reshape(2, -1)
-        for piece in _pieces(batches, width):
-            yield pa.record_batch({"nth_a": nth_a, "nth_b": nth_b, **_moments(piece, piece)})
-
-    blank = rows.sparkSession.range(1, numPartitions=1).selectExpr(*["NULL"] * width)
-    parts = (
-        rows.select(*columns)
-        .union(blank)
-        .mapInArrow(task_moments, f"nth_a bigint, nth_b bigint, {_MOMENT_SCHEMA}")
-    )
-    return _pooled(parts, ["nth_a", "nth_b"]).selectExpr(
-        f"{_name_at(columns, 'nth_a')} AS col_a",
-        f"{_name_at(columns, 'nth_b')} AS col_b",
-        "n_pairs",
-        "corr",
-    )
+    blank = rows.sparkSession.range(1, numPartitions=1).selectExpr(*["NULL"] * len(columns))
+    moments = column_moments(rows.select(*columns).union(blank), [], columns)
+    names = [f"{_name_at(columns, f'nth_{side}')} AS col_{side}" for side in "ab"]
+    return moments.selectExpr(*names, *_FROM_MOMENTS)
 
 
 def autocorrelations(
     rows: DataFrame, timeline: Timeline, value: str, lags: Sequence[int]
 ) -> DataFrame:
-    """Per series and ``lag_rows`` with any pair: ``n_pairs`` and the ``corr`` at that row lag.
-
-    Series are cut into blocks that borrow the longest lag's rows from the block before, so no pair
-    is ever a Spark row and no task holds more than two blocks.
-    """
-    keys, shifts, reach = list(timeline.keys), np.array(lags, np.int32), max(lags)
-    size = max(_LAG_BLOCK_ROWS, reach)
-
-    def block_moments(block: pa.Table) -> pa.Table:
-        place = block["row_idx"].to_numpy() - block["block"][0].as_py() * size + reach
-        series = np.full(size + reach, np.nan)
-        series[place] = block[value].to_numpy()
-        own = np.sort(place[place >= reach])
-        moments = _moments(series[own - shifts[:, None]], series[None, own])
-        labels = {key: block[key].take(np.zeros_like(shifts)) for key in keys}
-        return pa.table({**labels, "lag_rows": shifts, **moments})
-
-    blocks = f"explode(sequence(row_idx DIV {size}, (row_idx + {reach}) DIV {size})) AS block"
-    schema = f"{rows.select(keys).schema.toNullable().toDDL()}, lag_rows int, {_MOMENT_SCHEMA}"
-    parts = (
-        timeline.numbered(rows)
-        .where(F.isnotnull(value))
-        .selectExpr(*keys, "row_idx", value, blocks)
-        .groupBy(*keys, "block")
-        .applyInArrow(block_moments, schema)
-    )
-    return _pooled(parts.where("n > 0"), [*keys, "lag_rows"])
-
-
-def _pooled(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Combine the pieces' moments: spread within the pieces plus spread between their means."""
-    pair = Window.partitionBy(*keys)
-    count = F.sum("n").over(pair)
-    shifts = {
-        f"shift_{side}": F.col(f"mean_{side}")
-        - F.try_divide(F.sum(F.expr(f"n * mean_{side}")).over(pair), count)
-        for side in "ab"
-    }
-    aa, bb, ab = (f"sum({i}{j} + n * shift_{i} * shift_{j})" for i, j in ("aa", "bb", "ab"))
-    varies = "min(min_a) < max(max_a) AND min(min_b) < max(max_b)"
-    return (
-        parts.withColumns(shifts)
-        .groupBy(*keys)
-        .agg(
-            F.expr("bigint(sum(n)) AS n_pairs"),
-            F.expr(f"if({varies}, try_divide({ab}, sqrt({aa} * {bb})), NULL) AS corr"),
-        )
-    )
+    """Per series and ``lag_rows`` with any pair: ``n_pairs`` and the ``corr`` at that row lag."""
+    moments = lag_moments(rows, timeline, value, lags).where("n > 0")
+    return moments.selectExpr(*timeline.keys, "lag_rows", *_FROM_MOMENTS)
 
 
 def _name_at(names: Sequence[str], index: str) -> str:
-    return f"elt(int({index}) + 1, {', '.join(map(repr, names))})"
-
-
-def _pieces(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[np.ndarray]:
-    """Gather batches into column-by-row matrices of bounded size, with NaN for null."""
-    held: list[np.ndarray] = []
-    for batch in batches:
-        held.append(np.array([c.to_numpy(zero_copy_only=False) for c in batch.columns], float))
-        if sum(part.size for part in held) >= _MATRIX_PIECE_ROWS * width:
-            yield np.hstack(held)
-            held = []
-    if held:
-        yield np.hstack(held)
-
-
-def _moments(a: np.ndarray, b: np.ndarray) -> dict[str, np.ndarray]:
-    """The moments of every row of ``a`` with every row of ``b``, flattened."""
-    (has_a, centre_a, za), (has_b, centre_b, zb) = _centred(a), _centred(b)
-    n = has_a @ has_b.T
-    off_a, off_b = za @ has_b.T / n.clip(min=1), has_a @ zb.T / n.clip(min=1)
-    moments = (
-        n,
-        centre_a + off_a,
-        centre_b.T + off_b,
-        (za * za) @ has_b.T - n * off_a * off_a,
-        has_a @ (zb * zb).T - n * off_b * off_b,
-        za @ zb.T - n * off_a * off_b,
-        *_extremes(a, has_b > 0),
-        *(extreme.T for extreme in _extremes(b, has_a > 0)),
-    )
-    return {name: moment.ravel() for name, moment in zip(_MOMENTS, moments)}
-
-
-def _centred(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    known = ~np.isnan(values)
-    zeroed, weight = np.where(known, values, 0.0), known.astype(float)
-    centre = zeroed.sum(axis=1, keepdims=True) / weight.sum(axis=1, keepdims=True).clip(min=1)
-    return weight, centre, (zeroed - centre) * weight
-
-
-def _extremes(values: np.ndarray, masks: np.ndarray) -> Iterator[np.ndarray]:
-    """The minimum, then the maximum, of each row of values under each mask."""
-    holed = np.flatnonzero(~masks.all(axis=1))
-    repeated = np.broadcast_to(values[:, None], (len(values), len(holed), values.shape[1]))
-    for extreme, none in ((np.fmin, np.inf), (np.fmax, -np.inf)):
-        result = extreme.reduce(values, axis=1, initial=none)[:, None].repeat(len(masks), axis=1)
-        result[:, holed] = extreme.reduce(repeated, axis=2, initial=none, where=masks[holed])
-        yield result
+    return f"array({', '.join(map(repr, names))})[{index}]"

@@ -18,9 +18,10 @@ def _validation_start(folds: Folds, fold: int | str) -> str:
     return f"(n_train - {folds.rows} * ({folds.count} - {fold}))"
 
 
-def in_training(folds: Folds, fold: int) -> Column:
-    """Whether a row comes before the fold's validation rows."""
-    return F.expr(f"row_idx < {_validation_start(folds, fold)}")
+def first_training_fold(folds: Folds) -> Column:
+    """The first fold that trains on a row; all later ones do too."""
+    first = _validation_start(folds, 0)
+    return F.expr(f"if(row_idx < {first}, 0, (row_idx - {first}) DIV {folds.rows} + 1)")
 
 
 def validation_rows(rows: DataFrame, folds: Folds) -> DataFrame:

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourcast.operators.windows import lag_name
+from hourcast.operators.windows import lag_name, lag_names
 
 Scorer = Callable[[DataFrame], DataFrame]
 
@@ -27,21 +26,25 @@ def roll_forward(
     the run is replaced by the prediction there, so whatever it held can never leak in.
 
     Rows less than the shortest lag apart cannot depend on each other. Each pass therefore settles
-    that many more rows of every run at once, and all passes share one shuffle and sort.
+    that many more rows of every run at once, and all passes share one shuffle. ``score`` may skip
+    the rows on which ``is_due`` is false.
     """
-    run = Window.partitionBy(*keys).orderBy("ts")
-    inside = {lag_name("y", lag): lag for lag in lags if lag < horizon}
-    if not inside:
-        return score(rows)
-    before_run = {name: F.expr(f"if(_nth <= {lag}, {name}, NULL)") for name, lag in inside.items()}
+    block = min(lags)
+    if horizon <= block:
+        return score(rows.withColumn("is_due", F.lit(True))).drop("is_due")
+    run = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY ts)"
     fed_back = {
-        name: F.coalesce(before_run[name], F.lag("prediction", lag).over(run))
-        for name, lag in inside.items()
+        name: F.expr(f"if(_nth <= {lag}, {name}, lag(_settled, {lag}) {run})")
+        for name, lag in zip(lag_names(["y"], lags), lags)
+        if lag < horizon
     }
-    scored = score(rows.withColumn("_nth", F.row_number().over(run)).withColumns(before_run))
-    for _ in range(ceil(horizon / min(lags)) - 1):
-        scored = score(scored.withColumns(fed_back).drop("prediction"))
-    return scored.drop("_nth")
+    settled = F.expr("if(is_due, prediction, _settled)")
+    rows = rows.selectExpr("*", f"row_number() {run} AS _nth", "double(NULL) AS _settled")
+    for done in range(0, horizon, block):
+        is_due = F.expr(f"_nth > {done} AND _nth <= {done + block}")
+        scored = score(rows.withColumns({**fed_back, "is_due": is_due}))
+        rows = scored.withColumn("_settled", settled).drop("prediction", "is_due")
+    return rows.drop("_nth").withColumnRenamed("_settled", "prediction")
 
 
 def lags_after_origins(

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hourcast.operators.moments import column_moments
 from hourcast.workspace import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -79,28 +80,19 @@ def forward_selection(
 
 
 def _covariances(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Count, means and the upper triangle of the covariance matrix of the complete rows."""
-    means = ", ".join(f"avg(`{name}`)" for name in columns)
-    triangle = ", ".join(
-        f"covar_pop(`{columns[i]}`, `{columns[j]}`)" for i, j in zip(*np.triu_indices(len(columns)))
-    )
-    return (
-        rows.dropna(subset=list(columns))
-        .groupBy(*keys)
-        .agg(
-            F.expr("count(*) AS n_samples"),
-            F.expr(f"array({means}) AS means"),
-            F.expr(f"array({triangle}) AS triangle"),
-        )
-    )
+    """Per key, the number of complete rows and the ``cells`` of their covariance matrix in order."""
+    moments = column_moments(rows.dropna(subset=list(columns)), keys, columns)
+    cells = "sort_array(collect_list(struct(nth_a, nth_b, mean_b, ab / n AS covariance)))"
+    return moments.groupBy(*keys).agg(F.expr("max(n) AS n_samples"), F.expr(f"{cells} AS cells"))
 
 
 def _unpacked(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
-    means = batch["means"].flatten().to_numpy().reshape(-1, width)
-    i, j = np.triu_indices(width)
-    cov = np.empty((len(batch), width, width))
-    cov[:, i, j] = cov[:, j, i] = batch["triangle"].flatten().to_numpy().reshape(-1, len(i))
-    return means, cov
+    """Each row's column means and covariance matrix."""
+    cells = batch["cells"].flatten()
+    means, cov = (
+        cells.field(name).to_numpy().reshape(-1, width, width) for name in ("mean_b", "covariance")
+    )
+    return means[:, 0], cov
 
 
 def _rmse(cov: np.ndarray, inputs: list[int]) -> float:

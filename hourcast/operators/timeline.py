@@ -2,7 +2,7 @@
 
 An hourly series has 8,760 rows a year, so a window per series is normally the best plan: one
 shuffle serves a whole chain of operators. ``SlicedTimeline`` gives the same results without ever
-holding a series in one task. ``Timeline.sized_for`` chooses between them from a measured length.
+holding a series in one task. ``timeline_of`` chooses between them from a measured length.
 """
 
 from __future__ import annotations
@@ -10,27 +10,15 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from hourcast.operators.skew import block_rows, group_limit
 from hourcast.workspace import new_folder, save
 
-GROUP_LIMIT_SETTING = "spark.hourcast.maxRowsPerGroup"
-DEFAULT_GROUP_LIMIT = 2_000_000
-
 WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
 
 
-def group_limit(spark: SparkSession) -> int:
-    """The most rows of one series that a single task is asked to order."""
-    return int(spark.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
-
-
-def block_rows(spark: SparkSession) -> int:
-    """The size of the pieces that a longer series is cut into."""
-    return max(group_limit(spark) // 8, 1)
-
-
 @dataclass(frozen=True)
 class Timeline:
     """Series told apart by non-null ``keys``, whose rows are unique and ordered by ``order``."""
@@ -39,21 +27,14 @@ class Timeline:
     order: tuple[str, ...] = ("ts",)
     backward: bool = False
 
-    def sized_for(self, source: DataFrame, longest: Callable[[], int]) -> Timeline:
-        """This timeline, sliced if a series made from ``source`` may exceed the group limit.
-
-        ``longest`` estimates the longest series. It is asked only if ``source`` as a whole is over
-        the limit, which Parquet footers tell without a scan.
-        """
-        limit = group_limit(source.sparkSession)
-        if source.count() <= limit or longest() <= limit:
-            return self
-        return SlicedTimeline(self.keys, self.order, self.backward)
-
     def reversed(self) -> Timeline:
         """The same series from the last row to the first, to look ahead instead of back."""
         return replace(self, backward=not self.backward)
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Bring each series' rows back together after a shuffle by something else."""
+        return rows.repartition(*self.keys)
+
     def numbered(self, rows: DataFrame, name: str = "row_idx") -> DataFrame:
         """Add each row's zero-based position in its series."""
         return rows.withColumn(name, F.row_number().over(self._window()).cast("bigint") - 1)
@@ -87,6 +68,10 @@ class SlicedTimeline(Timeline):
     it needs from earlier slices comes from a summary with one row per series and slice.
     """
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return rows.repartitionByRange(slices, *self.keys, *self._sorted(self.order))
+
     def numbered(self, rows: DataFrame, name: str = "row_idx") -> DataFrame:
         sliced = self._sliced(rows)
         sizes = sliced.groupBy(*self.keys, "_slice").count()
@@ -144,10 +129,8 @@ class SlicedTimeline(Timeline):
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
         """Range bounds come from a sample, so the slices are written down before they are used."""
-        spark = rows.sparkSession
-        slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        ranged = rows.repartitionByRange(slices, *self.keys, *self._sorted(self.order))
-        return save(ranged.withColumn("_slice", F.spark_partition_id()), new_folder(spark, "slices"))
+        labelled = self.gathered(rows).withColumn("_slice", F.spark_partition_id())
+        return save(labelled, new_folder(rows.sparkSession, "slices"))
 
     def _earlier_slices(self) -> WindowSpec:
         by_slice = Window.partitionBy(*self.keys).orderBy("_slice")
@@ -155,16 +138,11 @@ class SlicedTimeline(Timeline):
 
 
 def timeline_of(source: DataFrame, key: str, time: Column | str = "ts") -> Timeline:
-    """The timeline for series made from a table. None is longer than it has distinct times."""
-    distinct_times = source.agg(F.approx_count_distinct(time))
-    return Timeline((key,)).sized_for(source, lambda: distinct_times.first()[0])
-
-
-def largest_group(rows: DataFrame, keys: Sequence[Column | str]) -> int:
-    """Estimate the size of the largest group, closely enough to compare with the group limit.
+    """The timeline for series made from a table, sliced if one may exceed the group limit.
 
-    A group at the limit leaves about a thousand rows in the sample, and little is shuffled.
+    No series is longer than the table has distinct times. They are counted only if the table as a
+    whole is over the limit, which Parquet footers tell without a scan.
     """
-    fraction = min(1.0, 1000 / group_limit(rows.sparkSession))
-    sizes = rows.sample(fraction, seed=0).groupBy(*keys).count()
-    return int((sizes.agg(F.max("count")).first()[0] or 0) / fraction)
+    limit = group_limit(source.sparkSession)
+    fits = source.count() <= limit or source.agg(F.approx_count_distinct(time)).first()[0] <= limit
+    return Timeline((key,)) if fits else SlicedTimeline((key,))

@@ -7,12 +7,8 @@ from pyspark.sql import functions as F
 
 from hourcast.config import ALL_FEATURES, PRICE_LAGS
 from hourcast.operators.correlation import autocorrelations, correlation_matrix, target_correlations
-from hourcast.plans.features.frame import (
-    build_frame,
-    covariate_columns,
-    rated_rows,
-    with_covariates,
-)
+from hourcast.operators.time_features import with_time_features
+from hourcast.plans.features.frame import build_frame, covariate_columns, rated_rows
 from hourcast.plans.features.zones import with_zone_features, zone_columns
 from hourcast.sources.market import Market
 from hourcast.workspace import new_folder, save
@@ -39,7 +35,7 @@ def covariate_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' correlation with the optional zone features, to see which are worth a switch."""
     market = Market(spark, data_dir)
     priced = with_zone_features(market.prices.where("y IS NOT NULL"), market, ALL_FEATURES)
-    rows = priced.where("zone_id IS NOT NULL")
+    rows = market.series.gathered(priced.where("zone_id IS NOT NULL"))
     scores = target_correlations(rows, ["series_id"], "y", zone_columns(ALL_FEATURES))
     return scores.where("n_pairs > 0")
 
@@ -64,7 +60,7 @@ def approx_target_correlation(
     n_rows = observed.count()
     draw = F.pmod(F.xxhash64("series_id", "ts", F.lit(seed)), F.lit(_HASH_RANGE)) / _HASH_RANGE
     sample = observed.where(draw * n_rows < sample_rows)
-    scores = correlation_matrix(with_covariates(sample, market), ["y", *covariate_columns()])
+    scores = correlation_matrix(with_time_features(sample), ["y", *covariate_columns()])
     return scores.where("col_a = 'y' AND col_b != 'y'").selectExpr(
         "col_b AS feature", f"{n_rows}L AS n_rows", f"{sample.count()}L AS n_sampled", "corr"
     )

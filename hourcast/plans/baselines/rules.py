@@ -12,9 +12,9 @@ from hourcast.functions.calendar import day_part, day_type
 from hourcast.functions.numeric import error_measures, mean_of_known
 from hourcast.operators.folds import (
     average_folds,
+    first_training_fold,
     fold_scores,
     for_each_fold,
-    in_training,
     validation_rows,
 )
 from hourcast.operators.recursion import roll_forward, rule_scorer
@@ -87,10 +87,8 @@ def ensemble_forecast(
     market = Market(spark, data_dir, settings.period)
     folds = range(settings.folds.count)
     rows = positioned(price_rows(market, settings.horizon), market, [DAY_AHEAD])
-    sampled = {
-        f"x_{fold}": F.when(in_training(settings.folds, fold) & F.isnotnull("y"), F.col(YESTERDAY))
-        for fold in folds
-    }
+    first_fold = F.when(F.isnotnull("y"), first_training_fold(settings.folds))
+    sampled = {f"x_{fold}": F.when(first_fold <= fold, F.col(YESTERDAY)) for fold in folds}
     moments = {
         "low": "min({x})",
         "high": "max({x})",

@@ -2,7 +2,7 @@
 -- uses: series_hours
 WITH splined AS (
     SELECT *, [
-        CASE WHEN d < 1 THEN (4 - 6 * d ^ 2 + 3 * d ^ 3) / 6 WHEN d < 2 THEN (2 - d) ^ 3 / 6 ELSE 0 END
+        if(d < 1, 4 - 6 * d ^ 2 + 3 * d ^ 3, greatest(2 - d, 0) ^ 3) / 6
         FOR d IN [abs((12 * hour(ts) / 23 - j + 3 + 12) % 12 - 2) FOR j IN range(12)]
     ] AS basis
     FROM series_hours

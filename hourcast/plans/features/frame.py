@@ -11,34 +11,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourcast.config import (
-    FIVE_DAYS,
-    PRICE_LAGS,
-    REALISED_LAG,
-    FeatureSwitches,
-    Folds,
-    Period,
-)
-from hourcast.functions.calendar import (
-    CALENDAR_PARTS,
-    CYCLICAL_COLUMNS,
-    DAY_PART_FLAGS,
-    business_time_flag,
-    calendar_parts,
-    cyclical_encodings,
-    day_part_flags,
-)
+from hourcast.config import FIVE_DAYS, PRICE_LAGS, REALISED_LAG, FeatureSwitches, Folds, Period
+from hourcast.functions.calendar import CALENDAR_PARTS, CYCLICAL_COLUMNS, DAY_PART_FLAGS
 from hourcast.functions.clock import hour_start
-from hourcast.functions.splines import periodic_spline_basis
 from hourcast.operators.folds import assign_folds
 from hourcast.operators.grid import hours_after, with_future_hours
+from hourcast.operators.time_features import SPLINE_COLUMNS, with_time_features
 from hourcast.operators.windows import lag_names, with_lags
 from hourcast.plans.features.zones import with_zone_features, zone_columns
 from hourcast.sources.feeds import CALENDAR_FLAGS
 from hourcast.sources.market import Market, join_daily
 from hourcast.workspace import output_folder, save
 
-SPLINE_COLUMNS = tuple(f"spline_{index}" for index in range(12))
 RATES = ("gas_price", "fx_rate")
 EXPLICIT_PRICE_LAG = f"price_{REALISED_LAG}_rows_back"
 
@@ -86,16 +70,6 @@ def frame_feeds(switches: FeatureSwitches) -> list[str]:
     return [table for table, needed in is_read.items() if needed]
 
 
-def hour_spline_table(spark: SparkSession) -> DataFrame:
-    """Twelve cubic splines for each of the 24 hours.
-
-    The hours are stretched over the whole period, so hour 23 has the values of hour 0.
-    """
-    hours = spark.range(24, numPartitions=1).selectExpr("int(id) AS hour", "id * 24 / 23 AS x")
-    basis = periodic_spline_basis("x", period=24, n_splines=len(SPLINE_COLUMNS))
-    return hours.withColumns(dict(zip(SPLINE_COLUMNS, basis))).drop("x")
-
-
 def on_calendar_days(rows: DataFrame, market: Market, switches: FeatureSwitches) -> DataFrame:
     """Add ``day_key`` and the holiday flags. With those on, days missing from the calendar go."""
     if switches.holidays:
@@ -103,29 +77,38 @@ def on_calendar_days(rows: DataFrame, market: Market, switches: FeatureSwitches)
     return rows.withColumn("day_key", F.to_date("ts"))
 
 
-def with_time_features(rows: DataFrame, switches: FeatureSwitches = FeatureSwitches()) -> DataFrame:
-    """Add everything that follows from ``ts`` alone."""
-    columns = calendar_parts("ts") | {"is_business_time": business_time_flag("ts")}
-    if switches.cyclical:
-        columns |= cyclical_encodings("ts")
-    if switches.day_parts:
-        columns |= day_part_flags("ts")
-    rows = rows.withColumns(columns)
-    if switches.splines:
-        return rows.join(F.broadcast(hour_spline_table(rows.sparkSession)), "hour", "left")
-    return rows
+def series_origins(market: Market) -> DataFrame:
+    """Each series' ``origin``: its last time, priced or not, cut to the full hour."""
+    ticks = market.feed("price_ticks").versions()
+    return ticks.groupBy("series_id").agg(hour_start(F.max("ts")).alias("origin"))
 
 
-def series_hours(
-    market: Market, horizon: int = 0, switches: FeatureSwitches = FeatureSwitches()
-) -> DataFrame:
-    """Each series' observed rows (``step`` 0) and next ``horizon`` hours, warm-up included."""
+def blank_hours(origins: DataFrame, horizon: int) -> DataFrame:
+    return hours_after(origins, horizon).selectExpr("*", "double(NULL) AS y", "'pred' AS split")
+
+
+def lost_hours(origins: DataFrame, market: Market, horizon: int) -> DataFrame:
+    """Per series that has any: the hours of its horizon on days missing from the calendar."""
+    lost = join_daily(hours_after(origins, horizon), market.calendar, "left_anti")
+    return lost.groupBy("series_id", "origin").agg(
+        F.count("*").alias("n_lost"), F.min("day_key").alias("first_lost_day")
+    )
+
+
+def tagged_hours(market: Market, horizon: int = 0) -> DataFrame:
+    """Each series' observed rows (``step`` 0, ``split`` train) and its next ``horizon`` hours."""
     if horizon:
         rows = with_future_hours(market.prices, market.series, horizon)
     else:
         rows = market.prices.withColumn("step", F.lit(0))
-    tagged = rows.withColumn("split", F.expr("if(step = 0, 'train', 'pred')"))
-    return on_calendar_days(tagged, market, switches)
+    return rows.withColumn("split", F.expr("if(step = 0, 'train', 'pred')"))
+
+
+def series_hours(
+    market: Market, horizon: int = 0, switches: FeatureSwitches = FeatureSwitches()
+) -> DataFrame:
+    """The tagged hours that the calendar leaves, warm-up included."""
+    return on_calendar_days(tagged_hours(market, horizon), market, switches)
 
 
 def with_quoted_rates(rows: DataFrame, market: Market) -> DataFrame:
@@ -133,6 +116,14 @@ def with_quoted_rates(rows: DataFrame, market: Market) -> DataFrame:
     return join_daily(join_daily(rows, market.gas_prices), market.fx_rates)
 
 
+def filled_hours(
+    market: Market, horizon: int = 0, switches: FeatureSwitches = FeatureSwitches()
+) -> DataFrame:
+    """Series hours with the rates carried forward. A series sees only quotes of its own days."""
+    quoted = with_quoted_rates(series_hours(market, horizon, switches), market)
+    return market.series.filled(quoted, RATES)
+
+
 def after_warmup(rows: DataFrame, period: Period) -> DataFrame:
     return rows.where(F.col("day_key") >= period.first_model_day)
 
@@ -146,26 +137,14 @@ def rated_rows(
     market: Market, horizon: int = 0, switches: FeatureSwitches = FeatureSwitches()
 ) -> DataFrame:
     """The frame's rows with the columns that depend on earlier ones, seeded by the warm-up."""
-    rows = with_quoted_rates(series_hours(market, horizon, switches), market)
-    rows = market.series.filled(rows, RATES)
+    rows = filled_hours(market, horizon, switches)
     if switches.price_lag:
         rows = market.series.looking_back(
             rows,
             REALISED_LAG,
             lambda window: {EXPLICIT_PRICE_LAG: F.lag("y", REALISED_LAG).over(window)},
         )
-    return after_warmup(rows, market.period)
-
-
-def with_covariates(
-    rows: DataFrame,
-    market: Market,
-    switches: FeatureSwitches = FeatureSwitches(),
-    horizon: int = 0,
-) -> DataFrame:
-    """Complete rows of ``rated_rows`` with all the other features."""
-    zoned = with_zone_features(rows, market, switches, horizon)
-    return with_time_features(zoned.withColumn("gas_fx_ratio", F.try_divide(*RATES)), switches)
+    return after_warmup(rows, market.period).withColumn("gas_fx_ratio", F.try_divide(*RATES))
 
 
 def positioned(rows: DataFrame, market: Market, lags: Sequence[int] = ()) -> DataFrame:
@@ -179,8 +158,8 @@ def build_frame(
     market: Market, horizon: int = FIVE_DAYS, switches: FeatureSwitches = FeatureSwitches()
 ) -> DataFrame:
     """The whole model frame; with ``horizon`` 0, its observed rows only."""
-    rows = with_covariates(rated_rows(market, horizon, switches), market, switches, horizon)
-    return rows.select(*_IDENTITY, *feature_columns(switches))
+    rows = with_zone_features(rated_rows(market, horizon, switches), market, switches, horizon)
+    return with_time_features(rows).selectExpr(*_IDENTITY, *feature_columns(switches))
 
 
 def history_features(
@@ -188,7 +167,7 @@ def history_features(
 ) -> DataFrame:
     """Observed hours with calendar parts, cyclical encodings, hour splines and holiday flags."""
     rows = series_hours(Market(spark, data_dir), switches=switches)
-    return with_time_features(rows, switches).select(*_IDENTITY, *clock_columns(switches))
+    return with_time_features(rows).selectExpr(*_IDENTITY, *clock_columns(switches))
 
 
 def future_features(
@@ -204,16 +183,17 @@ def future_features(
     """
     market = Market(spark, data_dir)
     out = output_folder(spark, out_dir)
-    ticks = market.feed("price_ticks").versions()
-    last_hours = ticks.groupBy("series_id").agg(hour_start(F.max("ts")).alias("origin"))
-    hours = hours_after(save(last_hours, f"{out}/origins"), horizon)
+    origins = save(series_origins(market), f"{out}/origins")
     if switches.holidays:
-        lost = join_daily(hours, market.calendar, "left_anti").groupBy("series_id", "origin")
-        report = lost.agg(F.count("*").alias("n_lost"), F.min("day_key").alias("first_lost_day"))
-        save(report, f"{out}/uncovered_horizons")
-    blank = hours.withColumns({"y": F.lit(None).cast("double"), "split": F.lit("pred")})
-    rows = with_time_features(on_calendar_days(blank, market, switches), switches)
-    return rows.select(*_IDENTITY, *clock_columns(switches))
+        save(lost_hours(origins, market, horizon), f"{out}/uncovered_horizons")
+    rows = on_calendar_days(blank_hours(origins, horizon), market, switches)
+    return with_time_features(rows).selectExpr(*_IDENTITY, *clock_columns(switches))
+
+
+def uncovered_horizons(spark: SparkSession, data_dir: str, horizon: int = FIVE_DAYS) -> DataFrame:
+    """The series whose forecast would lose hours, and the first calendar day to add for each."""
+    market = Market(spark, data_dir)
+    return lost_hours(series_origins(market), market, horizon)
 
 
 def model_frame(
@@ -236,17 +216,17 @@ def model_frame(
 def training_samples(
     market: Market, lags: Sequence[int] = PRICE_LAGS, switches: FeatureSwitches = FeatureSwitches()
 ) -> DataFrame:
-    """The priced rows that have the longest lag behind them, with their lags and covariates."""
+    """The priced rows that have the longest lag behind them, still without time features."""
     rows = positioned(rated_rows(market, switches=switches), market, lags)
     samples = rows.where(f"row_idx >= {max(lags)} AND y IS NOT NULL")
-    return with_covariates(samples, market, switches).select(
-        "series_id", "ts", "row_idx", "y", *lag_names(["y"], lags), *covariate_columns(switches)
-    )
+    return with_zone_features(samples, market, switches)
 
 
 def lagged_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training samples: each hour's price as label, with 11 price lags and 35 covariates."""
-    return training_samples(Market(spark, data_dir))
+    samples = with_time_features(training_samples(Market(spark, data_dir)))
+    inputs = (*lag_names(["y"], PRICE_LAGS), *covariate_columns())
+    return samples.selectExpr("series_id", "ts", "row_idx", "y", *inputs)
 
 
 def expanding_folds(spark: SparkSession, data_dir: str, folds: Folds = Folds()) -> DataFrame:

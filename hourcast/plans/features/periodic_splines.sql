@@ -4,7 +4,7 @@ WITH placed AS (
     SELECT *, hour(ts) + minute(ts) / 60 AS h, 24 * (isodow(ts) - 1) + h AS x FROM load_prices
 ), splined AS (
     SELECT series_id, ts, [
-        CASE WHEN d < 1 THEN (4 - 6 * d ^ 2 + 3 * d ^ 3) / 6 WHEN d < 2 THEN (2 - d) ^ 3 / 6 ELSE 0 END
+        if(d < 1, 4 - 6 * d ^ 2 + 3 * d ^ 3, greatest(2 - d, 0) ^ 3) / 6
         FOR d IN [abs((h - j + 3 + 24) % 24 - 2) FOR j IN range(24)]
     ] AS daily, [
         CASE WHEN d < 0.5 THEN 0.75 - d ^ 2 WHEN d < 1.5 THEN (1.5 - d) ^ 2 / 2 ELSE 0 END

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hourcast.config import DAILY_LAGS, HOLIDAY_LOOKAHEADS
-from hourcast.functions.splines import periodic_spline_basis
 from hourcast.operators.grid import fill_with_source
+from hourcast.operators.time_features import with_cycle_splines
 from hourcast.operators.windows import lag_name, with_lags, with_upcoming_counts
 from hourcast.sources.feeds import CALENDAR_FLAGS
 from hourcast.sources.market import DAYS, Market, join_daily
@@ -16,21 +16,9 @@ HOLIDAY_KINDS = ("ramadan", "public_holiday", "religious_day", "national_day")
 
 def periodic_splines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every price hour's time of day as 24 cubic splines, and time of week as 7 quadratic ones."""
-    placed = _price_hours(Market(spark, data_dir)).selectExpr(
-        "*",
-        "hour(ts) + minute(ts) / 60 AS of_day",
-        "24 * weekday(ts) + hour(ts) + minute(ts) / 60 AS of_week",
-    )
-    bases = {
-        "hour": periodic_spline_basis("of_day", period=24),
-        "week": periodic_spline_basis("of_week", period=168, n_splines=7, degree=2),
-    }
-    splines = {
-        f"{cycle}_spline_{index}": spline
-        for cycle, basis in bases.items()
-        for index, spline in enumerate(basis)
-    }
-    return placed.withColumns(splines).drop("of_day", "of_week")
+    daily = with_cycle_splines(_price_hours(Market(spark, data_dir)), "hour", "hour(ts)", period=24)
+    hour_of_week = "24 * weekday(ts) + hour(ts)"
+    return with_cycle_splines(daily, "week", hour_of_week, period=168, n_splines=7, degree=2)
 
 
 def upcoming_holiday_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ from hourcast.config import ForecastSettings
 from hourcast.functions.numeric import positive_log
 from hourcast.models.ensemble import Recipe
 from hourcast.models.inputs import Inputs
-from hourcast.plans.features.frame import covariate_columns, positioned, rated_rows, with_covariates
+from hourcast.plans.features.frame import covariate_columns, positioned, rated_rows
+from hourcast.plans.features.zones import with_zone_features
 from hourcast.sources.market import Market
 from hourcast.workspace import Scratch
 
@@ -33,10 +34,9 @@ def target_rows(market: Market, settings: ForecastSettings, horizon: int) -> Dat
 
 @dataclass(frozen=True)
 class Design:
-    """Rows with all model inputs.
+    """The rows of long enough series from the longest lag on, and every series' first as a summary.
 
-    It holds the rows of long enough series from the longest lag on, and the first row of every
-    series as its summary.
+    ``rows`` leaves out what follows from the time alone, which is cheaper to compute than to store.
     """
 
     rows: DataFrame
@@ -47,8 +47,8 @@ class Design:
         horizon = settings.horizon if with_future else 0
         usable = f"n_train > {settings.reserved_rows} AND row_idx >= {max(settings.lags)}"
         rows = target_rows(market, settings, horizon).where(f"row_idx = 0 OR {usable}")
-        complete = with_covariates(rows, market, settings.features, horizon)
-        return cls(complete.drop("split", "day_key", "year"), settings)
+        zoned = with_zone_features(rows.drop("split", "day_key"), market, settings.features, horizon)
+        return cls(zoned, settings)
 
     @classmethod
     def build(
@@ -69,9 +69,9 @@ class Design:
     def series(self) -> DataFrame:
         return self.rows.where("row_idx = 0")
 
-    @property
-    def short_series(self) -> DataFrame:
-        """The series that are left out, with the rows that they have and would need."""
+    def short_series(self, market: Market) -> DataFrame:
+        """The archive's series that are left out, with the rows that they have and would need."""
         needed = self.settings.reserved_rows + 1
-        short = self.series.where(f"n_train < {needed}")
-        return short.selectExpr("series_id", "n_train", f"{needed} AS n_needed")
+        archived = market.raw("price_ticks").select("series_id").distinct()
+        sized = archived.join(self.series.select("series_id", "n_train"), "series_id", "left")
+        return sized.fillna(0).where(f"n_train < {needed}").withColumn("n_needed", F.lit(needed))

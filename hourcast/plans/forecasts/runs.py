@@ -54,7 +54,7 @@ def run_forecast(
             [
                 lambda: scratch.keep(ensemble.forecast(design.future, settings.horizon)),
                 lambda: save(backtest, f"{out}/fold_scores"),
-                lambda: save(design.short_series, f"{out}/short_series"),
+                lambda: save(design.short_series(market), f"{out}/short_series"),
             ],
         )
         about = scores.where("fold = 0").select("series_id", "cv_mape")
@@ -146,7 +146,7 @@ def backtest_boosted_trees(
             spark,
             [
                 lambda: save(ensemble.backtest(design.observed), f"{out}/backtest"),
-                lambda: save(design.short_series, f"{out}/short_series"),
+                lambda: save(design.short_series(market), f"{out}/short_series"),
             ],
         )
     scores = fold_scores(predicted, ["series_id"])

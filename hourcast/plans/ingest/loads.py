@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.config import Period
-from hourcast.functions.clock import parse_wall_clock, within
+from hourcast.functions.clock import parse_wall_clock, text_within
 from hourcast.sources import feeds
 from hourcast.sources.files import land_csv, land_json, read_csv, read_json
 from hourcast.sources.market import DAYS, Market
@@ -43,7 +43,8 @@ def load_price_slots(spark: SparkSession, data_dir: str, period: Period = Period
     replies = Market(spark, data_dir).raw("price_replies")
     announced = replies.select("series_id", F.explode("times").alias("time_text"))
     timed = feeds.parsed_once(announced, "ts", parse_wall_clock("time_text"))
-    slots = timed.where(within("ts", period)).select("series_id", "ts").distinct()
+    readable = timed.where("ts IS NOT NULL").where(text_within("time_text", period))
+    slots = readable.select("series_id", "ts").distinct()
     return slots.selectExpr("*", "double(NULL) AS y", "'pred' AS split")
 
 

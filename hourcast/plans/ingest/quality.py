@@ -9,7 +9,8 @@ from hourcast.config import FIVE_DAYS, ForecastSettings
 from hourcast.operators.grid import find_gaps, with_future_hours
 from hourcast.operators.sets import stacked, union_all
 from hourcast.sources.feeds import Feed
-from hourcast.sources.market import Market, join_daily
+from hourcast.sources.market import FEEDS, Market, join_daily
+from hourcast.sources.schemas import id_column
 
 LARGE_FEEDS = ("price_ticks", "generation_records", "weather_obs")
 
@@ -49,6 +50,18 @@ def feed_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return stacked({table: feed_outcomes(market.feed(table)) for table in LARGE_FEEDS}, "feed")
 
 
+def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why rows of each feed are set aside: their number per reason, and the first one's id."""
+    market = Market(spark, data_dir)
+    reasons = {
+        table: market.rejected(table).groupBy("reason").agg(
+            F.count("*").alias("n_rows"), F.min(id_column(table)).alias("first_id")
+        )
+        for table in FEEDS
+    }
+    return stacked(reasons, "feed")
+
+
 def series_readiness(
     spark: SparkSession,
     data_dir: str,

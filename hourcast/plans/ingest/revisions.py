@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.config import Period
 from hourcast.functions.clock import moment, wall_clock_text
-from hourcast.operators.timeline import Timeline, largest_group
+from hourcast.operators.skew import group_limit, large_groups
+from hourcast.operators.timeline import SlicedTimeline, Timeline
 from hourcast.operators.versions import value_spans
 from hourcast.sources.feeds import PRICE_KEY, TICK_VERSION
 from hourcast.sources.history import PriceHistory
@@ -46,8 +46,9 @@ def prices_as_of(
 def price_revisions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every value that each hourly price has had, with the span in which it was current."""
     market = Market(spark, data_dir)
-    raw = market.raw("price_ticks")
-    most_reports = partial(largest_group, raw, ["series_id", wall_clock_text("time_text")])
-    reports = Timeline(PRICE_KEY, TICK_VERSION).sized_for(raw, most_reports)
+    raw, limit = market.raw("price_ticks"), group_limit(spark)
+    crowded_hours = large_groups(raw, ["series_id", wall_clock_text("time_text")], limit)
+    fits = raw.count() <= limit or crowded_hours.isEmpty()
+    reports = (Timeline if fits else SlicedTimeline)(PRICE_KEY, TICK_VERSION)
     spans = value_spans(market.feed("price_ticks").versions(), reports, "y")
     return save(spans, f"{output_folder(spark, out_dir)}/price_versions")

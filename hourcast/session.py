@@ -13,6 +13,8 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.files.openCostInBytes": "1m",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("hourcast")

@@ -19,7 +19,7 @@ from hourcast.functions.clock import (
     parse_date,
     parse_wall_clock,
     plus_hours,
-    within,
+    text_within,
 )
 from hourcast.functions.numeric import finite
 from hourcast.operators.versions import newest
@@ -65,11 +65,7 @@ class Feed:
     key: tuple[str, ...]
     version: tuple[str, ...]
     values: Mapping[str, Column]
-    period: Period | None = None
-
-    @property
-    def in_period(self) -> Column:
-        return within("ts", self.period) if self.period else F.lit(True)
+    in_period: Column
 
     def rejected(self) -> DataFrame:
         """The rows to quarantine, as they came."""
@@ -85,32 +81,38 @@ class Feed:
         """One row per key with the winning values and any ``extra`` version columns."""
         return newest(self.versions(), self.key, self.version, [*self.values, *extra])
 
+    def current_by(self, key: str, *extra: str) -> DataFrame:
+        """The same, partitioned by one key column that must not be hot, for later steps to reuse."""
+        versions = self.versions().repartition(key)
+        return newest(versions, self.key, self.version, [*self.values, *extra])
+
     def where(self, condition: Column) -> Feed:
         return replace(self, rows=self.rows.where(condition))
 
 
 def price_ticks(ticks: DataFrame, period: Period = Period()) -> Feed:
-    return Feed(_timed(ticks), PRICE_KEY, TICK_VERSION, {"y": finite("price")}, period)
+    return _timed_feed(ticks, PRICE_KEY, TICK_VERSION, {"y": finite("price")}, period)
 
 
 def price_replies(replies: DataFrame, period: Period = Period()) -> Feed:
-    pairs = _timed(zip_lists(replies, "prices", "price"))
-    return Feed(pairs, PRICE_KEY, REPLY_VERSION, {"y": finite("price")}, period)
+    pairs = zip_lists(replies, "prices", "price")
+    return _timed_feed(pairs, PRICE_KEY, REPLY_VERSION, {"y": finite("price")}, period)
 
 
 def consumption_replies(replies: DataFrame, period: Period = Period()) -> Feed:
-    pairs = _timed(zip_lists(replies, "amounts", "amount"))
-    return Feed(pairs, ZONE_KEY, REPLY_VERSION, {"consumption": finite("amount")}, period)
+    pairs = zip_lists(replies, "amounts", "amount")
+    return _timed_feed(pairs, ZONE_KEY, REPLY_VERSION, {"consumption": finite("amount")}, period)
 
 
 def gas_replies(replies: DataFrame, period: Period = Period()) -> Feed:
-    pairs = _timed(zip_lists(replies, "prices", "price")).withColumn("day_key", F.to_date("ts"))
-    return Feed(pairs, ("day_key",), REPLY_VERSION, {"gas_price": finite("price")}, period)
+    pairs = zip_lists(replies, "prices", "price")
+    feed = _timed_feed(pairs, ("day_key",), REPLY_VERSION, {"gas_price": finite("price")}, period)
+    return replace(feed, rows=feed.rows.withColumn("day_key", F.to_date("ts")))
 
 
 def generation_records(records: DataFrame, period: Period = Period()) -> Feed:
     fuels = {fuel: finite(fuel) for fuel in FUELS}
-    return Feed(_timed(records), ZONE_KEY, ("fetched_at", "record_id"), fuels, period)
+    return _timed_feed(records, ZONE_KEY, ("fetched_at", "record_id"), fuels, period)
 
 
 def weather_obs(
@@ -124,7 +126,7 @@ def weather_obs(
     }
     rows = _with_reason(parsed_once(observations, "ts", local_time("time_utc", zone)), faults)
     measures = {"air_temp": finite("air_temp"), "pres": finite("pres")}
-    return Feed(rows, WEATHER_KEY, WEATHER_VERSION, measures, replace(period, end=None))
+    return Feed(rows, WEATHER_KEY, WEATHER_VERSION, measures, F.to_date("ts") >= period.start)
 
 
 def fx_lines(lines: DataFrame, layout: str = FX_DATE_LAYOUT) -> Feed:
@@ -172,7 +174,8 @@ def forecast_requests(forms: DataFrame) -> Feed:
         "origin": plus_hours(day_start("requested_at"), ORIGIN_HOUR),
         "horizon": F.when(F.col("option_code") == ONE_DAY_OPTION, DAY_AHEAD).otherwise(FIVE_DAYS),
     }
-    return Feed(_with_reason(forms, faults), ("request_id",), ("requested_at",), values)
+    rows = _with_reason(forms, faults)
+    return Feed(rows, ("request_id",), ("requested_at",), values, in_period=F.lit(True))
 
 
 def zip_lists(replies: DataFrame, values: str, value: str) -> DataFrame:
@@ -194,9 +197,16 @@ def parsed_once(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
     return rows.withColumn(name, F.explode_outer(F.array(parsed)))
 
 
-def _timed(rows: DataFrame) -> DataFrame:
+def _timed_feed(
+    raw: DataFrame,
+    key: tuple[str, ...],
+    version: tuple[str, ...],
+    values: Mapping[str, Column],
+    period: Period,
+) -> Feed:
     faults = {"missing time_text": F.isnull("time_text"), "unreadable time_text": F.isnull("ts")}
-    return _with_reason(parsed_once(rows, "ts", parse_wall_clock("time_text")), faults)
+    rows = _with_reason(parsed_once(raw, "ts", parse_wall_clock("time_text")), faults)
+    return Feed(rows, key, version, values, text_within("time_text", period))
 
 
 def _with_reason(rows: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
@@ -207,4 +217,4 @@ def _with_reason(rows: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
 
 def _first_line_wins(rows: DataFrame, values: Mapping[str, Column]) -> Feed:
     ranked = rows.withColumn("precedence", F.bitwise_not("line_no"))
-    return Feed(ranked, ("day_key",), ("precedence",), values)
+    return Feed(ranked, ("day_key",), ("precedence",), values, in_period=F.lit(True))

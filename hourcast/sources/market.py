@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from hourcast.config import Period
 from hourcast.functions.clock import wall_clock_text
-from hourcast.operators.timeline import Timeline, timeline_of
+from hourcast.operators.skew import hot_keys, leaves_cores_idle
+from hourcast.operators.timeline import SlicedTimeline, Timeline, timeline_of
+from hourcast.operators.versions import newest
 from hourcast.sources import feeds
 from hourcast.sources.feeds import Feed
 from hourcast.sources.files import read_parquet, require_columns
@@ -38,6 +40,7 @@ _TIMELESS_FEEDS = {
     "calendar_lines": feeds.calendar_lines,
     "forecast_requests": feeds.forecast_requests,
 }
+FEEDS = (*_PERIOD_FEEDS, *_TIMELESS_FEEDS)
 
 
 def join_daily(rows: DataFrame, daily: DataFrame, how: str = "left") -> DataFrame:
@@ -79,20 +82,22 @@ class Market:
         return self._tables[table]
 
     def feed(self, table: str) -> Feed:
-        if table in _TIMELESS_FEEDS:
-            return _TIMELESS_FEEDS[table](self.raw(table))
+        """A raw table with its cleaning rules. A small tick archive is first spread over all cores."""
         rows = self.raw(table)
-        if table == "price_ticks":
-            rows = _on_all_cores(rows, id_column(table))
-        return _PERIOD_FEEDS[table](rows, self.period)
+        if table == "price_ticks" and leaves_cores_idle(rows):
+            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, id_column(table))
+        return self._screened(table, rows)
 
     def check_columns(self, table: str) -> None:
         if table not in self._given:
             require_columns(table, self.spark.read.parquet(self._path(table)).columns)
 
+    def rejected(self, table: str) -> DataFrame:
+        """A feed's unusable rows, each once, with a ``reason``."""
+        return self._screened(table, self.raw(table)).rejected().distinct()
+
     def quarantine(self, table: str, out_dir: str) -> DataFrame:
-        """Write a feed's rejected rows, with their reasons."""
-        return save(self.feed(table).rejected().distinct(), f"{out_dir}/quarantine/{table}")
+        return save(self.rejected(table), f"{out_dir}/quarantine/{table}")
 
     def validating(self, tables: Sequence[str], out_dir: str, step: Callable[[], T]) -> T:
         """Check the feeds' columns, then run a step while their rejected rows are set aside."""
@@ -100,10 +105,29 @@ class Market:
         quarantines = [partial(self.quarantine, table, out_dir) for table in tables]
         return side_by_side(self.spark, [step, *quarantines])[0]
 
+    def current_prices(self, *extra: str) -> DataFrame:
+        """``series_id``, ``ts``, the archive's current price ``y`` and any version columns.
+
+        Nearly every job goes on to work series by series, so ticks are shuffled by series just
+        once, for picking the newest and for everything after it. Series that are reloaded so often
+        that they would swamp a task are first reduced to one tick per time, spread over all tasks.
+        """
+        ticks, hot = self.raw("price_ticks"), self._hot_series
+        if hot is None or isinstance(self.series, SlicedTimeline):
+            return self.feed("price_ticks").current(*extra)
+        if hot:
+            is_hot = F.col("series_id").isin(hot)
+            reloads = ticks.where(is_hot).withColumn("time_text", wall_clock_text("time_text"))
+            thinned = newest(reloads, ["series_id", "time_text"], feeds.TICK_VERSION)
+            ticks = ticks.where(~is_hot).unionByName(thinned)
+        if leaves_cores_idle(self.raw("price_ticks")):
+            by_series = ticks.repartition(self.spark.sparkContext.defaultParallelism, "series_id")
+            return feeds.price_ticks(by_series, self.period).current(*extra)
+        return feeds.price_ticks(ticks, self.period).current_by("series_id", *extra)
+
     @cached_property
     def prices(self) -> DataFrame:
-        """``series_id``, ``ts`` and the archive's current price ``y``."""
-        return self.feed("price_ticks").current()
+        return self.current_prices()
 
     @cached_property
     def calendar(self) -> DataFrame:
@@ -115,7 +139,9 @@ class Market:
 
     @cached_property
     def fx_rates(self) -> DataFrame:
-        return self.feed("fx_lines").current()
+        """Rates of all years up to the period's end, so a back-dated run sees no later quote."""
+        rates = self.feed("fx_lines").current()
+        return rates.where(F.col("day_key") <= self.period.end) if self.period.end else rates
 
     @cached_property
     def consumption(self) -> DataFrame:
@@ -136,8 +162,12 @@ class Market:
 
     @cached_property
     def series(self) -> Timeline:
-        """The row order of the price series."""
-        return timeline_of(self.raw("price_ticks"), "series_id", wall_clock_text("time_text"))
+        """The row order of the price series. Only a hot series can be too long for one task."""
+        ticks, hot = self.raw("price_ticks"), self._hot_series
+        if hot == []:
+            return Timeline(("series_id",))
+        largest = ticks if hot is None else ticks.where(F.col("series_id").isin(hot))
+        return timeline_of(largest, "series_id", wall_clock_text("time_text"))
 
     def zones(self, table: str) -> Timeline:
         """The row order of the zones' generation, consumption or weather."""
@@ -148,13 +178,16 @@ class Market:
             rows = rows.select(F.explode("times").alias("time_text"))
         return timeline_of(rows, "zone_id", wall_clock_text("time_text"))
 
+    @cached_property
+    def _hot_series(self) -> list[object] | None:
+        return hot_keys(self.raw("price_ticks"), "series_id")
+
+    def _screened(self, table: str, rows: DataFrame) -> Feed:
+        if table in _TIMELESS_FEEDS:
+            return _TIMELESS_FEEDS[table](rows)
+        return _PERIOD_FEEDS[table](rows, self.period)
+
     def _path(self, table: str) -> str:
         if self.data_dir is None:
             raise ValueError(f"{table} is needed: pass it as a DataFrame, or name a data folder")
         return f"{self.data_dir}/{table}.parquet"
-
-
-def _on_all_cores(rows: DataFrame, row_id: str) -> DataFrame:
-    """Spread a table whose few file splits would leave most cores idle while it is parsed."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, row_id) if rows.rdd.getNumPartitions() * 4 <= cores else rows

@@ -12,6 +12,10 @@ from pathlib import Path
 _USES = "-- uses:"
 
 
+def has_statement(name: str) -> bool:
+    return name in _files()
+
+
 def statement(name: str) -> str:
     """The self-contained SQL for a name, with everything it uses as common table expressions."""
     parts = ",\n".join(f"{part} AS (\n{_text(part)})" for part in _in_order_of_use(name))
@@ -24,8 +28,12 @@ def _in_order_of_use(name: str) -> list[str]:
     return list(dict.fromkeys([*(part for use in used for part in _in_order_of_use(use)), name]))
 
 
-@cache
 def _text(name: str) -> str:
-    for path in Path(__file__).parent.rglob(f"{name}.sql"):
-        return path.read_text(encoding="utf-8")
-    raise KeyError(f"no SQL statement named {name}")
+    if not has_statement(name):
+        raise KeyError(f"no SQL statement named {name}")
+    return _files()[name].read_text(encoding="utf-8")
+
+
+@cache
+def _files() -> dict[str, Path]:
+    return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}

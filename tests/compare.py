@@ -23,13 +23,21 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def local(rows: DataFrame, *order: str) -> pd.DataFrame:
+    """A result as a pandas frame, sorted by some columns."""
+    return rows.toArrow().to_pandas().sort_values(list(order), ignore_index=True)
+
+
 def stated(name: str, data_dir: str) -> pd.DataFrame:
     """What the SQL statement of that name returns."""
     return run_sql(statement(name), data_dir).to_pandas()
 
 
-def assert_matches_sql(result: DataFrame, name: str, data_dir: str, tolerance: float = 1e-9):
-    assert_same_rows(result.toArrow(), run_sql(statement(name), data_dir), tolerance)
+def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> int:
+    """Compare a result with the statement of that name, and return the number of rows."""
+    expected = run_sql(statement(name), data_dir)
+    assert_same_rows(result.toArrow(), expected)
+    return expected.num_rows
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e-9):
