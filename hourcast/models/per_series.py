@@ -51,7 +51,7 @@ class SeriesModels:
     ) -> list[SeriesModels]:
         """Per fold, learn ``y`` from the samples whose ``first_fold`` is not later.
 
-        Rows are repeated for their folds after the shuffle, unless there are too few series to
+        A series' rows are sent to one task for all its folds, unless there are too few series to
         keep the cores busy. A series too long for one task is dealt row by row into shards that
         each get a forest, so every sample is used.
         """
@@ -60,14 +60,15 @@ class SeriesModels:
         rows = samples.selectExpr("*", f"row_idx % ceil(n_train / {limit}) AS shard")
         sizes = ("count(*)", "approx_count_distinct(series_id)", "max(shard)")
         n_rows, n_series, last_shard = rows.selectExpr(*sizes).first()
+        together = n_series >= 4 * cores
+        fold_sets = [list(folds)] if together else [[fold] for fold in folds]
         tasks = max(3 * cores, ceil(n_rows * len(folds) / limit))
-        group, in_folds = ["series_id", "shard", "fold"], F.explode(F.lit(list(folds)))
-        if n_series >= 4 * cores:
-            rows = rows.repartition(tasks, "series_id", "shard").withColumn("fold", in_folds)
-        else:
-            rows = rows.withColumn("fold", in_folds).repartition(tasks, *group)
-        groups = inputs.labelled(rows.where("fold >= first_fold"), *group, "row_idx").groupBy(group)
-        fitted = scratch.keep(groups.applyInArrow(_fitter(boosting), f"fold int, {_FOREST_SCHEMA}"))
+        group = ["series_id", "shard", "fold_set"]
+        per_set = F.posexplode(F.lit(list(map(max, fold_sets)))).alias("fold_set", "last_fold")
+        dealt = rows.select("*", per_set).where("first_fold <= last_fold").repartition(tasks, *group)
+        labelled = inputs.labelled(dealt, *group, "row_idx", "first_fold")
+        fitter, schema = _fitter(boosting, fold_sets), f"{_FOREST_SCHEMA}, fold bigint"
+        fitted = scratch.keep(labelled.groupBy(group).applyInArrow(fitter, schema))
         return [
             cls(fitted.where(f"fold = {fold}").drop("fold"), boosting.depth, bool(last_shard))
             for fold in folds
@@ -110,16 +111,22 @@ class SeriesModels:
         return cls(forests, boosting.depth, not forests.where("shard > 0").isEmpty())
 
 
-def _fitter(boosting: Boosting) -> Callable[[pa.Table], pa.Table]:
+def _fitter(boosting: Boosting, fold_sets: list[list[int]]) -> Callable[[pa.Table], pa.Table]:
     names = ("trees", "depth", "learning_rate", "bins", "min_leaf_rows")
     options = {name: getattr(boosting, name) for name in names}
 
-    def fit_group(samples: pa.Table) -> pa.Table:
-        samples = samples.sort_by("row_idx")
+    def fit_fold(samples: pa.Table, fold: int) -> pa.Table:
         x = samples["features"].combine_chunks().flatten().to_numpy().reshape(len(samples), -1)
         forest = fit_forest(x, samples["y"].to_numpy(), **options)
         trees = pa.StructArray.from_arrays([pa.array(list(part)) for part in forest], _TREE_ARRAYS)
-        label = samples.select(["fold", "series_id", "shard"])[:1]
-        return label.append_column("trees", pa.ListArray.from_arrays([0, len(trees)], trees))
+        owner = {name: samples[name][:1] for name in ("series_id", "shard")}
+        one_row = pa.ListArray.from_arrays([0, len(trees)], trees)
+        return pa.table({**owner, "trees": one_row, "fold": [fold]})
+
+    def fit_group(samples: pa.Table) -> pa.Table:
+        samples = samples.sort_by("row_idx")
+        folds = fold_sets[samples["fold_set"][0].as_py()]
+        ends = samples["first_fold"].to_numpy().searchsorted(folds, side="right")
+        return pa.concat_tables(fit_fold(samples[:end], f) for f, end in zip(folds, ends) if end)
 
     return fit_group

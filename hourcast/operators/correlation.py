@@ -22,7 +22,14 @@ def target_correlations(
 ) -> DataFrame:
     """Per key and ``feature``: ``n_pairs`` and the ``corr`` with the target."""
     values = ", ".join(f"if(`{target}` IS NULL, NULL, double(`{name}`))" for name in features)
-    pairs = rows.selectExpr(*keys, f"`{target}` AS a", f"posexplode(array({values})) AS (nth, b)")
+    return array_correlations(rows, keys, target, f"array({values})", features)
+
+
+def array_correlations(
+    rows: DataFrame, keys: Sequence[str], target: str, values: str, features: Sequence[str]
+) -> DataFrame:
+    """The same for features in the SQL array ``values``, which are null wherever the target is."""
+    pairs = rows.selectExpr(*keys, f"`{target}` AS a", f"posexplode({values}) AS (nth, b)")
     known_a = "if(b IS NULL, NULL, a)"
     spread = "sqrt(regr_sxx(a, b) * regr_syy(a, b))"
     varies = f"min({known_a}) < max({known_a}) AND min(b) < max(b)"

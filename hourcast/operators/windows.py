@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hourcast.functions.clock import day_start, seconds_between
+from hourcast.functions.numeric import mean_of_known
 from hourcast.operators.timeline import Timeline
 
-ROLLING_STATISTICS = {"mean": F.avg, "std": F.stddev_samp, "max": F.max, "min": F.min}
-
 
 def lag_name(column: str, lag: int) -> str:
     return f"lag_{lag}_{column}"
@@ -48,20 +47,35 @@ def with_rolling(
     statistics: Sequence[str],
     shift: int,
 ) -> DataFrame:
-    """Add statistics of the ``width`` rows that end ``shift`` rows back, skipping nulls."""
+    """Add statistics of the ``width`` rows that end ``shift`` rows back, skipping nulls.
 
-    def rolled(window: WindowSpec) -> dict[str, Column]:
-        frames = {width: window.rowsBetween(1 - shift - width, -shift) for width in widths}
-        return {
-            rolling_name(column, statistic, width, shift): (
-                ROLLING_STATISTICS[statistic](column).over(frame)
-            )
-            for column in columns
-            for width, frame in frames.items()
+    ``statistics`` are any of mean, std, max and min. They are plain arithmetic on lag columns, which
+    all widths share; a sliding frame is aggregated anew for every row and costs several times more.
+    """
+    lags = range(shift, shift + max(widths))
+    for column in columns:
+        places = lag_names(["_rolled"], lags)
+        lagged = with_lags(rows.withColumn("_rolled", F.col(column)), timeline, ["_rolled"], lags)
+        means = {f"_mean_{width}": mean_of_known(places[:width]) for width in widths}
+        rolled = [
+            f"{_statistic(statistic, places[:width], f'_mean_{width}')} "
+            f"AS `{rolling_name(column, statistic, width, shift)}`"
+            for width in widths
             for statistic in statistics
-        }
-
-    return timeline.looking_back(rows, shift + max(widths) - 1, rolled)
+        ]
+        rows = lagged.withColumns(means).selectExpr("*", *rolled).drop("_rolled", *places, *means)
+    return rows
+
+
+def _statistic(name: str, values: Sequence[str], mean: str) -> str:
+    squares = " + ".join(f"coalesce(({x} - {mean}) * ({x} - {mean}), 0D)" for x in values)
+    known = " + ".join(f"int({x} IS NOT NULL)" for x in values)
+    return {
+        "mean": mean,
+        "std": f"sqrt(try_divide({squares}, greatest({known} - 1, 0)))",
+        "max": f"greatest({', '.join(values)}, NULL)",
+        "min": f"least({', '.join(values)}, NULL)",
+    }[name]
 
 
 def with_upcoming_counts(

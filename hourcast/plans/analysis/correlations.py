@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourcast.config import ALL_FEATURES, PRICE_LAGS
-from hourcast.operators.correlation import autocorrelations, correlation_matrix, target_correlations
+from hourcast.functions.clock import week_start
+from hourcast.operators.correlation import (
+    array_correlations,
+    autocorrelations,
+    correlation_matrix,
+    target_correlations,
+)
 from hourcast.operators.time_features import with_time_features
 from hourcast.plans.features.frame import build_frame, covariate_columns, rated_rows
-from hourcast.plans.features.zones import with_zone_features, zone_columns
+from hourcast.plans.features.zones import with_zone, zone_columns, zone_tables
+from hourcast.sources.feeds import ZONE_KEY
 from hourcast.sources.market import Market
 from hourcast.workspace import new_folder, save
 
@@ -32,12 +41,19 @@ def target_corr_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def covariate_screening(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each series' correlation with the optional zone features, to see which are worth a switch."""
+    """Each series' correlation with the optional zone features, to see which are worth a switch.
+
+    Features are joined a week at a time. A join by hour would scatter each series over all tasks,
+    leaving nothing to sum up before the wide rows are shuffled again.
+    """
     market = Market(spark, data_dir)
-    priced = with_zone_features(market.prices.where("y IS NOT NULL"), market, ALL_FEATURES)
-    rows = market.series.gathered(priced.where("zone_id IS NOT NULL"))
-    scores = target_correlations(rows, ["series_id"], "y", zone_columns(ALL_FEATURES))
-    return scores.where("n_pairs > 0")
+    names, week = zone_columns(ALL_FEATURES), week_start("ts")
+    hourly = reduce(lambda a, b: a.join(b, list(ZONE_KEY), "full"), zone_tables(market, ALL_FEATURES))
+    by_time = F.expr(f"map_from_entries(collect_list(struct(ts, array({', '.join(names)}))))")
+    weekly = hourly.groupBy("zone_id", week.alias("week")).agg(by_time.alias("by_time"))
+    priced = with_zone(market.prices.where("y IS NOT NULL"), market).withColumn("week", week)
+    rows = priced.join(weekly, ["zone_id", "week"])
+    return array_correlations(rows, ["series_id"], "y", "by_time[ts]", names).where("n_pairs > 0")
 
 
 def lag_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:

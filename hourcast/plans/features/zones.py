@@ -33,18 +33,16 @@ def zone_columns(switches: FeatureSwitches) -> tuple[str, ...]:
     return tuple(name for is_on, names in groups if is_on for name in names)
 
 
-def with_zone_features(
-    rows: DataFrame, market: Market, switches: FeatureSwitches, horizon: int = 0
-) -> DataFrame:
-    """Add ``zone_id`` and the switched-on covariates of that zone at exactly the row's ``ts``.
+def zone_tables(market: Market, switches: FeatureSwitches, horizon: int = 0) -> list[DataFrame]:
+    """The switched-on covariates, as one table per feed keyed by zone and time.
 
-    Lags are taken once per zone, before the join multiplies them by the zone's series. The join is
-    on zone and hour, which spreads even the largest zone. With a ``horizon``, realised feeds are
-    first extended past their last hour, so that their lags reach the rows to be predicted.
+    With a ``horizon``, realised feeds are first extended past their last hour, so that their lags
+    reach the rows to be predicted.
     """
     tables = []
     if switches.generation:
-        tables.append(_realised_lags(market.generation, market.zones("generation_records"), horizon))
+        timeline = market.zones("generation_records")
+        tables.append(_realised_lags(market.generation, timeline, horizon))
     if switches.consumption:
         timeline = market.zones("consumption_replies")
         tables.append(_realised_lags(market.consumption, timeline, horizon))
@@ -53,12 +51,29 @@ def with_zone_features(
         if switches.weather_lags:
             wide = with_lags(wide, market.zones("weather_obs"), list(WEATHER_COLUMNS), WEATHER_LAGS)
         tables.append(wide)
+    return tables
+
+
+def with_zone(rows: DataFrame, market: Market) -> DataFrame:
+    """Add the series' ``zone_id``, null if it has none or is not listed."""
+    return rows.join(market.raw("price_series").select("series_id", "zone_id"), "series_id", "left")
+
+
+def with_zone_features(
+    rows: DataFrame, market: Market, switches: FeatureSwitches, horizon: int = 0
+) -> DataFrame:
+    """Add ``zone_id`` and the switched-on covariates of that zone at exactly the row's ``ts``.
+
+    Lags are taken once per zone, before the join multiplies them by the zone's series. The join is
+    on zone and hour, which spreads even the largest zone.
+    """
+    tables = zone_tables(market, switches, horizon)
     if not tables:
         return rows
-    joined = rows.join(market.raw("price_series").select("series_id", "zone_id"), "series_id", "left")
+    joined = with_zone(rows, market)
     for table in tables:
         joined = joined.join(table, list(ZONE_KEY), "left")
-    return joined.select(*rows.columns, "zone_id", *zone_columns(switches))
+    return joined.selectExpr(*rows.columns, "zone_id", *zone_columns(switches))
 
 
 def _realised_lags(realised: DataFrame, timeline: Timeline, horizon: int) -> DataFrame:

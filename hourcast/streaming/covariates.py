@@ -13,6 +13,7 @@ from hourcast.plans.features.zones import (
     anchor_cities,
     listed_cities,
     widen_weather,
+    with_zone,
 )
 from hourcast.sources import feeds
 from hourcast.sources.feeds import (
@@ -62,8 +63,7 @@ class ConsumptionJoin(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         self.consumption.upsert(batch.where("reply_id IS NOT NULL"), ZONE_KEY, REPLY_VERSION)
         ticks = batch.where("tick_id IS NOT NULL").select(*PRICE_KEY, "y", *TICK_VERSION)
-        zones = self.market.raw("price_series").select("series_id", "zone_id")
-        zoned = ticks.join(zones, "series_id", "left")
+        zoned = with_zone(ticks, self.market)
         weeks = self.joined.partitions_of(batch)
 
         def rejoined(stored: DataFrame) -> DataFrame:

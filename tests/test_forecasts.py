@@ -66,7 +66,8 @@ def test_the_day_ahead_forecast_is_the_mean_of_the_backtested_models(day_ahead,
 
 def test_a_run_reports_fold_scores_and_short_series(day_ahead):
     assert day_ahead.fold_scores.count() == 4 * 3
-    assert sorted(day_ahead.short_series.collect()) == [(-6, 408, 1097), (4, 0, 1097), (8, 1, 1097)]
+    short = {row.series_id: row.n_train for row in day_ahead.short_series.collect()}
+    assert short == {-6: 408, 4: 0, 5: 0, 8: 1, 10: 0}
 
 
 def test_five_days_begin_with_the_day_ahead(spark, odd_dir, day_ahead):
