@@ -19,6 +19,7 @@ from hourcast.operators.folds import (
     validation_rows,
 )
 from hourcast.operators.recursion import roll_forward
+from hourcast.operators.skew import task_count
 from hourcast.workspace import Scratch
 
 Model = SeriesModels | SharedModel
@@ -61,7 +62,7 @@ class Ensemble:
         """Each fold model's predictions for its own validation rows, next to the real price."""
         folds = self.recipe.folds
         rows = self._predict(validation_rows(observed, folds), ["series_id"], folds.rows, "price")
-        return rows.selectExpr("series_id", "fold", "ts", "price AS y", "prediction")
+        return rows.selectExpr("series_id", "fold", "ts", "price AS y", "prediction", "has_model")
 
     def forecast(
         self, future: DataFrame, horizon: int, keys: Sequence[str] = ("series_id",)
@@ -72,15 +73,22 @@ class Ensemble:
         return average_folds(predicted, [*keys, "ts", "step"], n_folds)
 
     def _predict(self, rows: DataFrame, keys: Sequence[str], horizon: int, kept: str) -> DataFrame:
-        """Where a fold had no label to learn from, the mean of the lags stands in for its model."""
+        """Add ``prediction`` and ``has_model``.
+
+        Where a fold had no label to learn from, the mean of the lags stands in for its model.
+        """
         inputs = self.recipe.inputs
         predict = self.recipe.learner.predictor(self.models)
-        always = F.expr("coalesce(prediction, lag_mean, 0D)")
+        outcome = {
+            "has_model": F.expr("has_model OR prediction IS NOT NULL"),
+            "prediction": F.expr("coalesce(prediction, lag_mean, 0D)"),
+        }
 
         def score(due: DataFrame) -> DataFrame:
-            return predict(inputs.assembled(due)).withColumn("prediction", always).drop("lag_mean")
+            return predict(inputs.assembled(due)).withColumns(outcome).drop("lag_mean")
 
-        packed = inputs.packed(rows.repartition("series_id", "fold"), *keys, "fold", "ts", kept)
+        by_model = rows.repartition(task_count(rows.sparkSession), "series_id", "fold")
+        packed = inputs.packed(by_model, *keys, "fold", "ts", kept, "false AS has_model")
         predicted = roll_forward(packed, [*keys, "fold"], inputs.lags, horizon, score)
         if self.recipe.log_target:
             return predicted.withColumn("prediction", F.exp("prediction"))

@@ -65,8 +65,9 @@ class SeriesModels:
         tasks = max(3 * cores, ceil(n_rows * len(folds) / limit))
         group = ["series_id", "shard", "fold_set"]
         per_set = F.posexplode(F.lit(list(map(max, fold_sets)))).alias("fold_set", "last_fold")
-        dealt = rows.select("*", per_set).where("first_fold <= last_fold").repartition(tasks, *group)
-        labelled = inputs.labelled(dealt, *group, "row_idx", "first_fold")
+        dealt = rows.select("*", per_set).where("first_fold <= last_fold")
+        gathered = dealt.repartition(tasks, *group)
+        labelled = inputs.labelled(gathered, *group, "row_idx", "first_fold")
         fitter, schema = _fitter(boosting, fold_sets), f"{_FOREST_SCHEMA}, fold bigint"
         fitted = scratch.keep(labelled.groupBy(group).applyInArrow(fitter, schema))
         return [

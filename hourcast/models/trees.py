@@ -51,9 +51,7 @@ class _Binned:
         self.last_bins = np.flatnonzero(self.threshold == np.inf)
         self.counts = np.bincount(self.cells.ravel(), minlength=n_bins)
 
-    def left_totals(
-        self, cells: np.ndarray, residual: np.ndarray, n_nodes: int = 1
-    ) -> np.ndarray:
+    def left_totals(self, cells: np.ndarray, residual: np.ndarray, n_nodes: int = 1) -> np.ndarray:
         """Per node and bin, the count and the residual sum of the rows in or below that bin."""
         size = n_nodes * len(self.counts)
         totals = np.empty((2, size))
@@ -68,7 +66,7 @@ class _Binned:
 def _grow(
     binned: _Binned, residual: np.ndarray, depth: int, min_leaf_rows: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Grow one tree level by level; return the bin at which each node splits, and each row's leaf."""
+    """Grow a tree level by level; return each node's split bin and each row's leaf."""
     cells, top_bin = binned.cells, binned.last_bins[0]
     row_starts = np.arange(0, cells.size, cells.shape[1])
     splits, node = np.full(2**depth - 1, top_bin), np.zeros(len(cells), np.intp)

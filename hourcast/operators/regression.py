@@ -21,6 +21,9 @@ ship_with_tasks(__name__)
 # Errors this close to the lowest count as a tie.
 _TIE = 1e-9
 
+# A share of a variance that is indistinguishable from rounding.
+_ROUNDING = 1e-13
+
 
 def ridge_fits(
     rows: DataFrame, keys: Sequence[str], target: str, inputs: Sequence[str], penalty: float = 1.0
@@ -80,7 +83,7 @@ def forward_selection(
 
 
 def _covariances(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Per key, the number of complete rows and the ``cells`` of their covariance matrix in order."""
+    """Per key, the number of complete rows and the ``cells`` of their covariance matrix."""
     moments = column_moments(rows.dropna(subset=list(columns)), keys, columns)
     cells = "sort_array(collect_list(struct(nth_a, nth_b, mean_b, ab / n AS covariance)))"
     return moments.groupBy(*keys).agg(F.expr("max(n) AS n_samples"), F.expr(f"{cells} AS cells"))
@@ -97,5 +100,6 @@ def _unpacked(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray
 
 def _rmse(cov: np.ndarray, inputs: list[int]) -> float:
     """The error left after regressing column 0 on some others, which may be collinear."""
-    weights = np.linalg.lstsq(cov[np.ix_(inputs, inputs)], cov[inputs, 0], rcond=1e-12)[0]
-    return float(np.sqrt(max(cov[0, 0] - weights @ cov[inputs, 0], 0.0)))
+    weights = np.linalg.lstsq(cov[np.ix_(inputs, inputs)], cov[inputs, 0], rcond=_ROUNDING)[0]
+    unexplained = cov[0, 0] - weights @ cov[inputs, 0]
+    return float(np.sqrt(unexplained)) if unexplained > _ROUNDING * cov[0, 0] else 0.0

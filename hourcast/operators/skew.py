@@ -1,4 +1,4 @@
-"""Cheap measurements that tell when a key holds too many rows for one task."""
+"""Cheap measurements that tell when a key is too much for one task, and ways to spread it."""
 
 from __future__ import annotations
 
@@ -18,6 +18,10 @@ _SAMPLED_ROWS = 400
 
 _MAX_HOT_KEYS = 1000
 
+# A join is salted once a key has this many partners, and then spreads it over this many tasks.
+_MAX_PARTNERS = 200
+_SALTS = 64
+
 
 def group_limit(spark: SparkSession) -> int:
     """The most rows of one key that a single task is asked to order."""
@@ -29,6 +33,14 @@ def block_rows(spark: SparkSession) -> int:
     return max(group_limit(spark) // 8, 1)
 
 
+def task_count(spark: SparkSession) -> int:
+    """Partitions for a stage that must not be merged by size, as its work outweighs its bytes."""
+    context = spark.sparkContext
+    if context.master.startswith("local"):
+        return context.defaultParallelism
+    return max(context.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def large_groups(rows: DataFrame, keys: Sequence[Column | str], size: int) -> DataFrame:
     """The keys that have more than about ``size`` rows, estimated from a sample.
 
@@ -41,7 +53,7 @@ def large_groups(rows: DataFrame, keys: Sequence[Column | str], size: int) -> Da
 
 
 def hot_keys(rows: DataFrame, key: str) -> list[object] | None:
-    """The keys that would hold up a shuffle by ``key``, or ``None`` if there are too many to list."""
+    """The keys that would hold up a shuffle by ``key``, or ``None`` if there are too many."""
     spark = rows.sparkSession
     n_rows = rows.count()
     fair_share = n_rows // (2 * spark.sparkContext.defaultParallelism)
@@ -55,3 +67,16 @@ def hot_keys(rows: DataFrame, key: str) -> list[object] | None:
 def leaves_cores_idle(rows: DataFrame) -> bool:
     """Whether a table has so few file splits that work is better done after a shuffle."""
     return rows.rdd.getNumPartitions() * 4 <= rows.sparkSession.sparkContext.defaultParallelism
+
+
+def fan_out(rows: DataFrame, partners: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """Inner-join a large table to a much smaller one that may list a key many times.
+
+    Adaptive execution judges skew by a join's input, and so misses a key whose rows multiply in it.
+    If there is one, rows are salted by ``spread_by`` and the partners repeated for every salt.
+    """
+    if large_groups(partners, keys, _MAX_PARTNERS).isEmpty():
+        return rows.join(partners, list(keys))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
+    repeated = partners.withColumn("_salt", F.expr(f"explode(sequence(0, {_SALTS - 1}))"))
+    return salted.join(repeated, [*keys, "_salt"]).drop("_salt")

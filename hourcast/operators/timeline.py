@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hourcast.operators.skew import block_rows, group_limit
+from hourcast.operators.skew import block_rows, group_limit, task_count
 from hourcast.workspace import new_folder, save
 
 WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
@@ -31,10 +31,6 @@ class Timeline:
         """The same series from the last row to the first, to look ahead instead of back."""
         return replace(self, backward=not self.backward)
 
-    def gathered(self, rows: DataFrame) -> DataFrame:
-        """Bring each series' rows back together after a shuffle by something else."""
-        return rows.repartition(*self.keys)
-
     def numbered(self, rows: DataFrame, name: str = "row_idx") -> DataFrame:
         """Add each row's zero-based position in its series."""
         return rows.withColumn(name, F.row_number().over(self._window()).cast("bigint") - 1)
@@ -68,10 +64,6 @@ class SlicedTimeline(Timeline):
     it needs from earlier slices comes from a summary with one row per series and slice.
     """
 
-    def gathered(self, rows: DataFrame) -> DataFrame:
-        slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return rows.repartitionByRange(slices, *self.keys, *self._sorted(self.order))
-
     def numbered(self, rows: DataFrame, name: str = "row_idx") -> DataFrame:
         sliced = self._sliced(rows)
         sizes = sliced.groupBy(*self.keys, "_slice").count()
@@ -129,8 +121,10 @@ class SlicedTimeline(Timeline):
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
         """Range bounds come from a sample, so the slices are written down before they are used."""
-        labelled = self.gathered(rows).withColumn("_slice", F.spark_partition_id())
-        return save(labelled, new_folder(rows.sparkSession, "slices"))
+        spark = rows.sparkSession
+        ranged = rows.repartitionByRange(task_count(spark), *self.keys, *self._sorted(self.order))
+        labelled = ranged.withColumn("_slice", F.spark_partition_id())
+        return save(labelled, new_folder(spark, "slices"))
 
     def _earlier_slices(self) -> WindowSpec:
         by_slice = Window.partitionBy(*self.keys).orderBy("_slice")

@@ -49,7 +49,7 @@ def with_rolling(
 ) -> DataFrame:
     """Add statistics of the ``width`` rows that end ``shift`` rows back, skipping nulls.
 
-    ``statistics`` are any of mean, std, max and min. They are plain arithmetic on lag columns, which
+    ``statistics`` are any of mean, std, max and min. They are plain arithmetic on lag columns that
     all widths share; a sliding frame is aggregated anew for every row and costs several times more.
     """
     lags = range(shift, shift + max(widths))

@@ -36,7 +36,8 @@ def target_corr_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' covariates, ranked by their signed correlation with its price."""
     observed = build_frame(Market(spark, data_dir), horizon=0)
     scores = target_correlations(observed, ["series_id"], "y", ["y", *covariate_columns()])
-    ranking = Window.partitionBy("series_id").orderBy(F.desc_nulls_last(F.round("corr", 6)), "feature")
+    highest_first = F.desc_nulls_last(F.round("corr", 6))
+    ranking = Window.partitionBy("series_id").orderBy(highest_first, "feature")
     return scores.withColumn("corr_rank", F.row_number().over(ranking))
 
 
@@ -48,7 +49,8 @@ def covariate_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     market = Market(spark, data_dir)
     names, week = zone_columns(ALL_FEATURES), week_start("ts")
-    hourly = reduce(lambda a, b: a.join(b, list(ZONE_KEY), "full"), zone_tables(market, ALL_FEATURES))
+    per_feed = zone_tables(market, ALL_FEATURES)
+    hourly = reduce(lambda left, right: left.join(right, list(ZONE_KEY), "full"), per_feed)
     by_time = F.expr(f"map_from_entries(collect_list(struct(ts, array({', '.join(names)}))))")
     weekly = hourly.groupBy("zone_id", week.alias("week")).agg(by_time.alias("by_time"))
     priced = with_zone(market.prices.where("y IS NOT NULL"), market).withColumn("week", week)

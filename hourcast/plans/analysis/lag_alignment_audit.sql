@@ -6,7 +6,8 @@ WITH lagged AS (
     WHERE split = 'train'
 ), slips AS (
     SELECT a.series_id, lag_rows, date_diff('second', b.ts, a.ts) - 3600 * lag_rows AS slip
-    FROM lagged a JOIN frame_rows b ON b.series_id = a.series_id AND b.row_idx = a.row_idx - lag_rows
+    FROM lagged a
+    JOIN frame_rows b ON b.series_id = a.series_id AND b.row_idx = a.row_idx - lag_rows
 )
 SELECT
     series_id,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from itertools import count, islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,21 +52,21 @@ class Backfill:
         self._progress = Folder(spark, f"{path}/_finished")
 
     def finished_days(self) -> set[date]:
+        """The recorded days. A line that a stop cut short does not count."""
         records = [self._progress.read_text(name) for name in self._progress.names()]
         lines = [line for record in records for line in record.splitlines(keepends=True)]
         return {date.fromisoformat(line.strip()) for line in lines if line.endswith("\n")}
 
-    def run(self, prices: DataFrame, span_days: int, max_spans: int | None = None) -> list[date]:
-        """Forecast from the unfinished origin days, oldest first, and return the days now done."""
-        days = {row[0] for row in prices.select(F.to_date("ts")).distinct().collect()}
-        pending = sorted(days - self.finished_days())
-        spans = [pending[at : at + span_days] for at in range(0, len(pending), span_days)]
-        for span in spans[:max_spans]:
+    def resume(self, prices: DataFrame, origin_days: set[date], span_days: int) -> bool:
+        """Fill the oldest unfinished days and stop; return whether any are left after that."""
+        pending = sorted(origin_days - self.finished_days())
+        if span := pending[:span_days]:
             first_needed = span[0] - timedelta(days=AVERAGED_DAYS - 1)
-            forecasts = daily_forecasts(prices.where(F.to_date("ts").between(first_needed, span[-1])))
-            self.table.replace_partitions(forecasts.where(F.col("origin_day").isin(span)))
+            needed = prices.where(f"ts >= '{first_needed}' AND date(ts) <= '{span[-1]}'")
+            forecasts = daily_forecasts(needed).where(F.col("origin_day").isin(span))
+            self.table.replace_partitions(forecasts)
             self._progress.write_text(f"{span[0]}.txt", "".join(f"{day}\n" for day in span))
-        return [day for span in spans[:max_spans] for day in span]
+        return len(pending) > span_days
 
 
 def publish_forecasts(
@@ -95,9 +96,14 @@ def backfill_forecasts(
 ) -> DataFrame:
     """Fill an archive with the averaging baseline's day-ahead forecast from every past day.
 
-    ``max_spans`` stops the run early. Run again with the same ``out_dir`` to carry on from there.
+    Each span of days starts from the stored progress alone. ``max_spans`` ends the run early; run
+    again with the same ``out_dir`` to carry on from there.
     """
     backfill = Backfill(spark, f"{output_folder(spark, out_dir)}/backfill")
     with Scratch(spark) as scratch:
-        backfill.run(scratch.keep(Market(spark, data_dir).prices), span_days, max_spans)
+        prices = scratch.keep(Market(spark, data_dir).prices)
+        origin_days = {row[0] for row in prices.select(F.to_date("ts")).distinct().collect()}
+        for _ in islice(count(), max_spans):
+            if not backfill.resume(prices, origin_days, span_days):
+                break
     return backfill.table.read()

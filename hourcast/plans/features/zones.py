@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hourcast.config import CITIES_PER_ZONE, FUELS, REALISED_LAG, WEATHER_LAGS, FeatureSwitches
 from hourcast.operators.grid import with_future_hours
+from hourcast.operators.skew import fan_out
 from hourcast.operators.timeline import Timeline
 from hourcast.operators.windows import lag_names, with_lags
 from hourcast.sources.feeds import ZONE_KEY
@@ -102,7 +103,7 @@ def widen_weather(cities: DataFrame, anchors: DataFrame, weather: DataFrame) ->
         for name, (position, measure) in WEATHER_COLUMNS.items()
     ]
     return (
-        weather.join(cities.join(anchors, "zone_id"), PLACE)
+        fan_out(weather, cities.join(anchors, "zone_id", "left"), PLACE, spread_by="ts")
         .groupBy(*ZONE_KEY)
         .agg(F.expr("bool_or(list_pos = anchor_pos) AS has_anchor"), *cells)
         .where("has_anchor")
@@ -119,7 +120,7 @@ def zone_weather(market: Market) -> DataFrame:
 def city_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly weather of each zone's listed cities, matched by coordinates and never by name."""
     market = Market(spark, data_dir)
-    listed = market.weather.join(market.raw("zone_cities"), PLACE)
+    listed = fan_out(market.weather, market.raw("zone_cities"), PLACE, spread_by="ts")
     return listed.select("zone_id", "list_pos", "ts", "city", "air_temp", "pres")
 
 

@@ -47,8 +47,8 @@ class Design:
         horizon = settings.horizon if with_future else 0
         usable = f"n_train > {settings.reserved_rows} AND row_idx >= {max(settings.lags)}"
         rows = target_rows(market, settings, horizon).where(f"row_idx = 0 OR {usable}")
-        zoned = with_zone_features(rows.drop("split", "day_key"), market, settings.features, horizon)
-        return cls(zoned, settings)
+        zoned = with_zone_features(rows, market, settings.features, horizon)
+        return cls(zoned.drop("split", "day_key"), settings)
 
     @classmethod
     def build(

@@ -60,7 +60,8 @@ def run_forecast(
         about = scores.where("fold = 0").select("series_id", "cv_mape")
         if settings.log_target:
             about = about.join(design.series.select("series_id", "n_nonpositive"), "series_id")
-        return ForecastRun(save(forecast.join(about, "series_id"), f"{out}/forecast"), scores, short)
+        published = save(forecast.join(about, "series_id"), f"{out}/forecast")
+    return ForecastRun(published, scores, short)
 
 
 def forecast_day_ahead(
@@ -149,10 +150,9 @@ def backtest_boosted_trees(
                 lambda: save(design.short_series(market), f"{out}/short_series"),
             ],
         )
-    scores = fold_scores(predicted, ["series_id"])
-    return predicted.join(
-        scores.selectExpr("series_id", "fold", "mape AS fold_mape", "cv_mape"), ["series_id", "fold"]
-    )
+    key = ["series_id", "fold"]
+    scores = fold_scores(predicted, ["series_id"]).selectExpr(*key, "mape AS fold_mape", "cv_mape")
+    return predicted.drop("has_model").join(scores, key)
 
 
 def train_models(

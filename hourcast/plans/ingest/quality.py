@@ -40,8 +40,8 @@ def feed_outcomes(feed: Feed) -> DataFrame:
         "incomplete": "int(fate = 2 AND NOT full)",
         "complete": "int(fate = 2 AND full)",
     }
-    totals = per_key.agg(*[F.expr(f"coalesce(sum({n}), 0) AS {name}") for name, n in counts.items()])
-    return totals.unpivot([], list(counts), "outcome", "n_rows")
+    totals = [F.expr(f"coalesce(sum({rows}), 0) AS {name}") for name, rows in counts.items()]
+    return per_key.agg(*totals).unpivot([], list(counts), "outcome", "n_rows")
 
 
 def feed_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:

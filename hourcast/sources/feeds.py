@@ -82,7 +82,7 @@ class Feed:
         return newest(self.versions(), self.key, self.version, [*self.values, *extra])
 
     def current_by(self, key: str, *extra: str) -> DataFrame:
-        """The same, partitioned by one key column that must not be hot, for later steps to reuse."""
+        """The same, partitioned by one key column for later steps. No value of it may be hot."""
         versions = self.versions().repartition(key)
         return newest(versions, self.key, self.version, [*self.values, *extra])
 

@@ -82,7 +82,7 @@ class Market:
         return self._tables[table]
 
     def feed(self, table: str) -> Feed:
-        """A raw table with its cleaning rules. A small tick archive is first spread over all cores."""
+        """A raw table with its cleaning rules. A small tick archive is spread over all cores."""
         rows = self.raw(table)
         if table == "price_ticks" and leaves_cores_idle(rows):
             rows = rows.repartition(self.spark.sparkContext.defaultParallelism, id_column(table))

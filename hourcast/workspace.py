@@ -22,7 +22,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-MAX_CONCURRENT_STEPS = 8
 
 T = TypeVar("T")
 
@@ -68,9 +67,11 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
-def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
+def side_by_side(
+    spark: SparkSession, steps: Iterable[Callable[[], T]], at_once: int = 8
+) -> list[T]:
     """Submit independent Spark actions together and return their results in order."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
 

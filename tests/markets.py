@@ -19,6 +19,9 @@ START = datetime(2021, 1, 1)
 HOURS = 77 * 24
 NAN, INF = float("nan"), float("inf")
 
+# A long series whose ticks never have a price.
+UNPRICED_SERIES = 7
+
 # Days without a valid calendar line: one in the history and one in the last five-day horizon.
 CALENDAR_HOLES = (20, 79)
 
@@ -135,7 +138,7 @@ def _ticks(dice: random.Random) -> list[tuple]:
     ticks += [tick(4, h, noisy(4, h)) for h in range(24)]
     ticks += [(5, time, 100.0, at(50)) for time in UNREADABLE_TIMES]
     ticks += [tick(-6, h, noisy(-6, h)) for h in range(48, 19 * 24)]
-    ticks += [tick(7, h, None) for h in range(600, HOURS)]
+    ticks += [tick(UNPRICED_SERIES, h, None) for h in range(600, HOURS)]
     ticks += [tick(8, 900.25, 50.0), tick(10, -5, 50.0)]
     return ticks
 
@@ -191,7 +194,7 @@ def _weather(dice: random.Random) -> list[tuple]:
         (41.0, INF): [7],
     }
     observations = [
-        (*place, at(h), _spoiled(dice.gauss(8, 5), dice), _spoiled(dice.gauss(1013, 4), dice), at(h))
+        (*place, at(h), *(_spoiled(dice.gauss(usual, 5), dice) for usual in (8, 1013)), at(h))
         for place in hours
         for h in hours[place]
     ]

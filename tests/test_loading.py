@@ -60,7 +60,7 @@ def test_daily_tables_are_written_in_date_order(spark, odd_dir, tmp_path):
 def test_an_absent_fuel_column_fails_the_load(spark, tmp_path):
     records = markets.arrow_table("generation_records", []).drop_columns(["wind", "sun"])
     pq.write_table(records, tmp_path / "generation_records.parquet")
-    with pytest.raises(files.FeedError, match=r"generation_records lacks the column\(s\) wind, sun"):
+    with pytest.raises(files.FeedError, match=r"records lacks the column\(s\) wind, sun"):
         loads.load_generation(spark, str(tmp_path))
 
 

@@ -45,6 +45,17 @@ def test_with_one_hot_series(spark, odd_dir, limit_groups):
     assert_matches_sql(JOBS["dedup_by_key"](spark, odd_dir), "dedup_by_key", odd_dir)
 
 
+def test_with_a_place_that_most_zones_list(spark, tmp_path, capsys):
+    weather = [(n, 41.0 + n % 2, 29.0, markets.at(n), 5.0, None, markets.at(n)) for n in range(40)]
+    cities = [(zone, 1 + zone % 3, "Başkent", 41.0, 29.0) for zone in range(300)]
+    cities += [(zone, 2, "Kıyı", 42.0, 29.0) for zone in (0, 2)]
+    data_dir = markets.write(tmp_path, {"weather_obs": weather, "zone_cities": cities})
+    wide = JOBS["weather_wide"](spark, data_dir)
+    wide.explain()
+    assert "_salt" in capsys.readouterr().out
+    assert_matches_sql(wide, "weather_wide", data_dir)
+
+
 def test_with_an_hour_reported_too_often_for_one_task(spark, odd_dir, limit_groups):
     limit_groups(4)
     assert_matches_sql(JOBS["price_revisions"](spark, odd_dir), "price_revisions", odd_dir)

@@ -74,7 +74,8 @@ def test_greedy_selection_equals_refitting_every_candidate(spark, odd_dir):
     for pick in lags.greedy_lag_selection(spark, odd_dir).orderBy("round_no").collect():
         unused = [lag for lag in lags.CANDIDATE_LAGS if lag not in chosen]
         chosen.append(min(unused, key=lambda lag: rmse([*chosen, lag])))
-        assert pick == (len(chosen), chosen[-1], len(samples), pytest.approx(rmse(chosen), abs=1e-9))
+        assert pick[:3] == (len(chosen), chosen[-1], len(samples))
+        assert pick.rmse == pytest.approx(rmse(chosen), abs=1e-9)
     assert len(chosen) == 6
 
 

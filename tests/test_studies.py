@@ -6,6 +6,7 @@ import pytest
 
 from hourcast.config import TRIAL
 from hourcast.plans.forecasts import studies
+from tests import markets
 from tests.compare import local, stated
 
 FIVE_TREES = TRIAL.with_boosting(trees=5)
@@ -68,13 +69,15 @@ def test_tuning_marks_the_lowest_absolute_error(spark, odd_dir, tmp_path):
 
 
 def test_local_and_shared_models_predict_the_last_fold(spark, odd_dir, tmp_path, error_of_the_mean):
-    rows = local(studies.compare_local_global(spark, odd_dir, tmp_path, FIVE_TREES), "series_id", "ts")
+    compared = studies.compare_local_global(spark, odd_dir, tmp_path, FIVE_TREES)
+    rows = local(compared, "series_id", "ts")
     due = stated("frame_rows", odd_dir).query("n > 1096 and n - 24 <= row_idx < n")
     assert list(rows.ts) == list(due.sort_values(["series_id", "ts"]).ts)
+    assert np.isfinite(rows.pred_shared).all()
+    assert np.isfinite(rows.pred_local).equals(rows.series_id != markets.UNPRICED_SERIES)
     report = pd.read_parquet(tmp_path / "local_global_errors").sort_values("series_id")
     for scope in ("shared", "local"):
         miss = (rows.y - rows[f"pred_{scope}"]).abs()
-        assert np.isfinite(rows[f"pred_{scope}"]).all()
         assert miss.mean() < error_of_the_mean
         np.testing.assert_allclose(report[f"mae_{scope}"], miss.groupby(rows.series_id).mean())
 

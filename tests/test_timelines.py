@@ -71,13 +71,15 @@ def test_ordered_operators_equal_pandas(spark, limit_groups, timeline, observed)
 def test_a_series_is_sliced_for_its_length_and_not_for_its_copies(spark, limit_groups):
     limit_groups(100)
     copies = spark.range(1000).selectExpr("0 AS k", "id % 10 AS ts")
+    long_series = spark.range(1000).selectExpr("0 AS k", "id AS ts")
     assert type(timeline_of(copies, "k")) is Timeline
-    assert type(timeline_of(spark.range(1000).selectExpr("0 AS k", "id AS ts"), "k")) is SlicedTimeline
+    assert type(timeline_of(long_series, "k")) is SlicedTimeline
 
 
 def test_a_key_with_a_third_of_the_rows_is_hot(spark):
-    assert hot_keys(spark.range(600_000).selectExpr("if(id % 3 = 0, -1, id % 999) AS k"), "k") == [-1]
-    assert hot_keys(spark.range(600_000).selectExpr("id % 999 AS k"), "k") == []
+    rows = spark.range(600_000)
+    assert hot_keys(rows.selectExpr("if(id % 3 = 0, -1, id % 999) AS k"), "k") == [-1]
+    assert hot_keys(rows.selectExpr("id % 999 AS k"), "k") == []
 
 
 def test_rolling_windows_end_24_rows_back(spark):
