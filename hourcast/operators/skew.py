@@ -30,7 +30,7 @@ def group_limit(spark: SparkSession) -> int:
 
 def block_rows(spark: SparkSession) -> int:
     """The size of the pieces that a larger key is cut into."""
-    return max(group_limit(spark) // 8, 1)
+    return max(group_limit(spark) // 20, 1)
 
 
 def task_count(spark: SparkSession) -> int:

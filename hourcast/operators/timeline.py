@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hourcast.operators.skew import block_rows, group_limit, task_count
+from hourcast.operators.skew import block_rows, group_limit
 from hourcast.workspace import new_folder, save
 
 WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
@@ -31,9 +31,9 @@ class Timeline:
         """The same series from the last row to the first, to look ahead instead of back."""
         return replace(self, backward=not self.backward)
 
-    def numbered(self, rows: DataFrame, name: str = "row_idx") -> DataFrame:
-        """Add each row's zero-based position in its series."""
-        return rows.withColumn(name, F.row_number().over(self._window()).cast("bigint") - 1)
+    def numbered(self, rows: DataFrame) -> DataFrame:
+        """Add ``row_idx``, each row's zero-based position in its series."""
+        return rows.withColumn("row_idx", F.row_number().over(self._window()).cast("bigint") - 1)
 
     def with_totals(self, rows: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
         """Give every row some aggregate functions of its whole series."""
@@ -60,75 +60,75 @@ class Timeline:
 class SlicedTimeline(Timeline):
     """A timeline whose series are spread over many tasks.
 
-    Rows are cut into consecutive slices of even size. Each slice is handled on its own, and what
-    it needs from earlier slices comes from a summary with one row per series and slice.
+    ``slice_of`` is SQL that cuts the order into short runs; a day holds at most 86,400 times that
+    are given to the second. Each slice is handled on its own, and what it needs from the others
+    comes from a summary with one row per series and slice. Rows are read twice, once to summarise
+    them, so they are written down first.
     """
 
-    def numbered(self, rows: DataFrame, name: str = "row_idx") -> DataFrame:
-        sliced = self._sliced(rows)
-        sizes = sliced.groupBy(*self.keys, "_slice").count()
-        rows_before = F.coalesce(F.sum("count").over(self._earlier_slices()), F.lit(0))
-        offsets = sizes.select(*self.keys, "_slice", rows_before.alias("_offset"))
+    slice_of: str = "date(ts)"
+
+    def numbered(self, rows: DataFrame) -> DataFrame:
         position = F.col("_offset") + F.row_number().over(self._window("_slice")) - 1
-        return (
-            sliced.join(offsets, [*self.keys, "_slice"])
-            .withColumn(name, position)
-            .select(*dict.fromkeys([*rows.columns, name]))
-        )
+        return self._located(rows).withColumn("row_idx", position).drop("_slice", "_offset", "_end")
 
     def with_totals(self, rows: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
-        sliced = self._sliced(rows)
+        stored = _stored(rows)
         named = [total.alias(name) for name, total in totals.items()]
-        per_slice = (
-            sliced.groupBy(*self.keys)
-            .agg(F.collect_set("_slice").alias("_slice"), *named)
-            .withColumn("_slice", F.explode("_slice"))
-        )
-        return sliced.join(per_slice, [*self.keys, "_slice"]).select(*rows.columns, *totals)
+        summary = _stored(stored.groupBy(*self.keys).agg(*named))
+        return stored.join(summary, list(self.keys)).select(*rows.columns, *totals)
 
     def looking_back(self, rows: DataFrame, reach: int, columns: WindowColumns) -> DataFrame:
-        """Work in blocks of rows; each borrows the last ``reach`` rows of the block before."""
+        """Work in blocks of slices; each borrows the earlier slices that lie within reach."""
         size = max(block_rows(rows.sparkSession), reach)
-        home = f"_position DIV {size}"
-        blocks = f"sequence({home}, (_position + {reach}) DIV {size})"
+        home = f"_offset DIV {size}"
+        blocks = F.expr(f"explode(sequence({home}, (_end + {reach} - 1) DIV {size}))")
         return (
-            self.numbered(rows, "_position")
-            .withColumn("_block", F.explode(F.expr(blocks)))
+            self._located(rows)
+            .withColumn("_block", blocks)
             .withColumns(dict(columns(self._window("_block"))))
             .where(f"_block = {home}")
-            .drop("_position", "_block")
+            .drop("_slice", "_offset", "_end", "_block")
         )
 
     def filled(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        sliced = self._sliced(rows)
         last_by = F.min_by if self.backward else F.max_by
         closing = [
             last_by(name, F.when(F.isnotnull(name), F.struct(*self.order))).alias(name)
             for name in columns
         ]
-        opening = [F.last(name, True).over(self._earlier_slices()).alias(name) for name in columns]
-        carried = (
-            sliced.groupBy(*self.keys, "_slice")
-            .agg(*closing)
-            .select(*self.keys, "_slice", F.struct(*opening).alias("_carried"))
-        )
+        earlier = self._slices().rowsBetween(Window.unboundedPreceding, -1)
+        opening = F.struct([F.last(name, True).over(earlier).alias(name) for name in columns])
         so_far = self._window("_slice").rowsBetween(Window.unboundedPreceding, 0)
         values = {
             name: F.coalesce(F.last(name, True).over(so_far), F.col("_carried")[name])
             for name in columns
         }
-        return sliced.join(carried, [*self.keys, "_slice"]).withColumns(values).select(rows.columns)
-
-    def _sliced(self, rows: DataFrame) -> DataFrame:
-        """Range bounds come from a sample, so the slices are written down before they are used."""
-        spark = rows.sparkSession
-        ranged = rows.repartitionByRange(task_count(spark), *self.keys, *self._sorted(self.order))
-        labelled = ranged.withColumn("_slice", F.spark_partition_id())
-        return save(labelled, new_folder(spark, "slices"))
-
-    def _earlier_slices(self) -> WindowSpec:
-        by_slice = Window.partitionBy(*self.keys).orderBy("_slice")
-        return by_slice.rowsBetween(Window.unboundedPreceding, -1)
+        summarised = self._summarised(rows, closing, {"_carried": opening})
+        return summarised.withColumns(values).drop("_slice", "_carried")
+
+    def _slices(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy(*self._sorted(["_slice"]))
+
+    def _located(self, rows: DataFrame) -> DataFrame:
+        """Add the positions in the series at which a row's slice starts and ends."""
+        end = F.sum("_size").over(self._slices())
+        extent = {"_offset": end - F.col("_size"), "_end": end}
+        return self._summarised(rows, [F.count("*").alias("_size")], extent)
+
+    def _summarised(
+        self, rows: DataFrame, per_slice: Sequence[Column], across: Mapping[str, Column]
+    ) -> DataFrame:
+        """Aggregate each slice, compute ``across`` from those aggregates, and join it back."""
+        key = [*self.keys, "_slice"]
+        sliced = _stored(rows).withColumn("_slice", F.expr(self.slice_of))
+        summary = sliced.groupBy(key).agg(*per_slice).withColumns(dict(across))
+        joined = sliced.join(_stored(summary.select(*key, *across)), key)
+        return joined.select(*sliced.columns, *across)
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    return save(rows, new_folder(rows.sparkSession, "slices"))
 
 
 def timeline_of(source: DataFrame, key: str, time: Column | str = "ts") -> Timeline:

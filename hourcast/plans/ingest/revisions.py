@@ -17,6 +17,8 @@ from hourcast.sources.history import PriceHistory
 from hourcast.sources.market import Market
 from hourcast.workspace import output_folder, save
 
+_FETCH_MINUTE = "bigint(fetched_at - timestamp_ntz'0001-01-01') DIV 60"
+
 
 def merge_price_replies(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
@@ -48,7 +50,9 @@ def price_revisions(spark: SparkSession, data_dir: str, out_dir: str | None = No
     market = Market(spark, data_dir)
     raw, limit = market.raw("price_ticks"), group_limit(spark)
     crowded_hours = large_groups(raw, ["series_id", wall_clock_text("time_text")], limit)
-    fits = raw.count() <= limit or crowded_hours.isEmpty()
-    reports = (Timeline if fits else SlicedTimeline)(PRICE_KEY, TICK_VERSION)
-    spans = value_spans(market.feed("price_ticks").versions(), reports, "y")
+    reports, order = market.feed("price_ticks").versions(), Timeline(PRICE_KEY, TICK_VERSION)
+    if raw.count() > limit and not crowded_hours.isEmpty():
+        reports = reports.distinct()
+        order = SlicedTimeline(PRICE_KEY, TICK_VERSION, slice_of=_FETCH_MINUTE)
+    spans = value_spans(reports, order, "y")
     return save(spans, f"{output_folder(spark, out_dir)}/price_versions")

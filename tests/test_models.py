@@ -76,7 +76,7 @@ def test_per_series_trees_equal_an_exhaustive_search(observed, scratch):
 
 
 def test_a_series_too_long_for_one_task_is_learned_in_shards(observed, scratch, limit_groups):
-    limit_groups(8 * 40)
+    limit_groups(20 * 40)
     ensemble = Recipe(INPUTS, ONE_FOLD, SMALL).fit(observed, scratch)
     assert ensemble.models[0].forests.count() == 2 * 2
     rows = in_sample(ensemble, observed).query("series_id < 2")

@@ -44,10 +44,10 @@ def column(rows, name):
     suppress_health_check=[HealthCheck.function_scoped_fixture],
 )
 @given(observed=observations)
-@example(observed={(0, hour): 1.0 if hour == 17 else None for hour in range(40)})
+@example(observed={(0, nth): 1.0 if nth == 17 else None for nth in range(40)})
 def test_ordered_operators_equal_pandas(spark, limit_groups, timeline, observed):
     limit_groups(8)
-    rows = small_table(spark, [(k, at(hour), y) for (k, hour), y in observed.items()], SCHEMA)
+    rows = small_table(spark, [(k, at(7 * nth), y) for (k, nth), y in observed.items()], SCHEMA)
     rows = timeline.with_totals(timeline.numbered(rows), {"total": F.count("y")})
     rows = with_rolling(with_lags(rows, timeline, ["y"], [1, 7]), timeline, ["y"], [3], ["std"], 2)
     rows = timeline.filled(rows.withColumns({"ahead": F.col("y"), "back": F.col("y")}), ["ahead"])
