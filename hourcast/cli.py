@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hourcast import catalog
 from hourcast.config import Boosting, FeatureSwitches, Folds, ForecastSettings, Period
 from hourcast.plans.forecasts.runs import run_forecast, score_with_models, train_models
-from hourcast.session import local_session
+from hourcast.session import local_session, submitted_session
 from hourcast.workspace import save
 
 
@@ -29,7 +29,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     except ValueError as error:
         parser.error(str(error))
     if spark is None:
-        spark = local_session(args.cores) if args.cores else _submitted_session()
+        spark = local_session(args.cores) if args.cores else submitted_session()
     if args.command == "run":
         result = _run_job(spark, args)
     elif args.command == "train":
@@ -41,10 +41,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     result.show(args.show, truncate=False)
 
 
-def _submitted_session() -> SparkSession:
-    return SparkSession.builder.appName("hourcast").config("spark.ui.enabled", False).getOrCreate()
-
-
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job = catalog.jobs()[args.job]
     options = {"out_dir": args.out} if "out_dir" in inspect.signature(job).parameters else {}

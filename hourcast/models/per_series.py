@@ -25,10 +25,9 @@ from hourcast.workspace import Scratch, save, ship_with_tasks
 
 ship_with_tasks(__name__, fit_forest.__module__)
 
-_TREE_ARRAYS = ("inputs", "thresholds", "leaves")
 _FOREST_SCHEMA = (
-    "series_id bigint, shard bigint, "
-    "trees array<struct<inputs array<bigint>, thresholds array<double>, leaves array<double>>>"
+    "series_id bigint, shard bigint, roots array<int>, lefts array<int>, inputs array<int>, "
+    "thresholds array<double>, outputs array<double>"
 )
 
 
@@ -78,12 +77,11 @@ class SeriesModels:
     @staticmethod
     def predictor(models: Sequence[SeriesModels]) -> Scorer:
         """Swaps ``features`` for the ``prediction`` of a due row's ``fold``, if it has a forest."""
-        depth = models[0].depth
-        child = "2 * node + 1 + int(features[tree.inputs[node]] > tree.thresholds[node])"
-        leaf = f"aggregate(sequence(1, {depth}), 0, (node, level) -> {child}) - {2**depth - 1}"
-        total = f"aggregate(trees, 0D, (so_far, tree) -> so_far + tree.leaves[{leaf}])"
+        child = "lefts[node] + int(features[inputs[node]] > thresholds[node])"
+        leaf = f"aggregate(sequence(1, {models[0].depth}), root, (node, level) -> {child})"
+        total = f"aggregate(roots, 0D, (so_far, root) -> so_far + outputs[{leaf}])"
         forests = stacked({fold: model.forests for fold, model in enumerate(models)}, "own_fold")
-        forests = forests.selectExpr("series_id AS own_series", "own_fold", "trees")
+        forests = forests.withColumnRenamed("series_id", "own_series")
         is_own = F.expr("series_id = own_series AND fold = own_fold AND is_due")
 
         def predict(rows: DataFrame) -> DataFrame:
@@ -97,9 +95,8 @@ class SeriesModels:
 
     def split_counts(self, inputs: Inputs) -> DataFrame:
         """Per series and ``feature`` in use, the number of tree nodes that split on it."""
-        trees = self.forests.selectExpr("series_id", "inline(trees)")
-        nodes = trees.selectExpr("series_id", "inline(arrays_zip(inputs, thresholds))")
-        feature = F.get(F.lit(list(inputs.names)), F.col("inputs").cast("int"))
+        nodes = self.forests.selectExpr("series_id", "inline(arrays_zip(inputs, thresholds))")
+        feature = F.get(F.lit(list(inputs.names)), "inputs")
         splits = nodes.where("thresholds < double('inf')").withColumn("feature", feature)
         return splits.groupBy("series_id", "feature").agg(F.count("*").alias("n_splits"))
 
@@ -119,10 +116,9 @@ def _fitter(boosting: Boosting, fold_sets: list[list[int]]) -> Callable[[pa.Tabl
     def fit_fold(samples: pa.Table, fold: int) -> pa.Table:
         x = samples["features"].combine_chunks().flatten().to_numpy().reshape(len(samples), -1)
         forest = fit_forest(x, samples["y"].to_numpy(), **options)
-        trees = pa.StructArray.from_arrays([pa.array(list(part)) for part in forest], _TREE_ARRAYS)
         owner = {name: samples[name][:1] for name in ("series_id", "shard")}
-        one_row = pa.ListArray.from_arrays([0, len(trees)], trees)
-        return pa.table({**owner, "trees": one_row, "fold": [fold]})
+        nodes = {name: [array] for name, array in forest.items()}
+        return pa.table({**owner, **nodes, "fold": [fold]})
 
     def fit_group(samples: pa.Table) -> pa.Table:
         samples = samples.sort_by("row_idx")

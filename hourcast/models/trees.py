@@ -1,8 +1,7 @@
 """Least-squares boosting of one series' samples, as run inside a Spark task.
 
 MLlib fits one model per job, not one per key, so this is Friedman's gradient boosting (2001) on
-binned inputs in NumPy. Trees are complete and stored in heap order: node ``i`` has the children
-``2i + 1`` and ``2i + 2``. A node that is not split has an infinite threshold and sends rows left.
+binned inputs in NumPy.
 """
 
 from __future__ import annotations
@@ -18,19 +17,35 @@ def fit_forest(
     learning_rate: float,
     bins: int,
     min_leaf_rows: int,
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Return each tree's split inputs, split thresholds and leaf values."""
-    binned = _Binned(x, bins)
-    splits = np.empty((trees, 2**depth - 1), np.intp)
-    leaves = np.empty((trees, 2**depth))
+) -> dict[str, np.ndarray]:
+    """Return the nodes of all trees as parallel arrays, and the ``roots`` among them.
+
+    A row goes from a node to ``lefts[node]``, or to the node after that if its ``inputs[node]`` is
+    above ``thresholds[node]``. A leaf leads to itself. The prediction is the sum of the ``outputs``
+    of the leaves reached.
+    """
+    binned, heap = _Binned(x, bins), 2 ** (depth + 1) - 1
+    splits, outputs = np.empty((trees, heap), np.intp), np.empty((trees, heap))
     residual = y - y.mean()
     for tree in range(trees):
         splits[tree], leaf = _grow(binned, residual, depth, min_leaf_rows)
-        sizes = np.maximum(np.bincount(leaf, minlength=2**depth), 1)
-        leaves[tree] = learning_rate * np.bincount(leaf, residual, 2**depth) / sizes
-        residual -= leaves[tree, leaf]
-    leaves[0] += y.mean()
-    return binned.input[splits], binned.threshold[splits], leaves
+        sizes = np.maximum(np.bincount(leaf, minlength=heap), 1)
+        outputs[tree] = learning_rate * np.bincount(leaf, residual, heap) / sizes
+        residual -= outputs[tree, leaf]
+    outputs[0] += y.mean()
+
+    is_split = binned.threshold[splits] < np.inf
+    in_use = np.c_[np.ones(trees, bool), is_split[:, : heap // 2].repeat(2, axis=1)]
+    number = in_use.cumsum(dtype=np.int32).reshape(trees, heap) - 1
+    lefts = number.copy()
+    lefts[is_split] = number[:, 1::2][is_split[:, : heap // 2]]
+    return {
+        "roots": number[:, 0],
+        "lefts": lefts[in_use],
+        "inputs": binned.input[splits[in_use]].astype(np.int32),
+        "thresholds": binned.threshold[splits[in_use]],
+        "outputs": outputs[in_use],
+    }
 
 
 class _Binned:
@@ -66,10 +81,13 @@ class _Binned:
 def _grow(
     binned: _Binned, residual: np.ndarray, depth: int, min_leaf_rows: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Grow a tree level by level; return each node's split bin and each row's leaf."""
+    """Grow a tree level by level; return each node's split bin and each row's leaf.
+
+    Node ``i`` has the children ``2i + 1`` and ``2i + 2``. A top bin stands for no split.
+    """
     cells, top_bin = binned.cells, binned.last_bins[0]
     row_starts = np.arange(0, cells.size, cells.shape[1])
-    splits, node = np.full(2**depth - 1, top_bin), np.zeros(len(cells), np.intp)
+    splits, node = np.full(2 ** (depth + 1) - 1, top_bin), np.zeros(len(cells), np.intp)
     growing, totals = np.zeros(1, np.intp), binned.left_totals(cells, residual)
     rounding_noise = 1e-18 * (residual @ residual)
     for level in range(depth):
@@ -81,8 +99,9 @@ def _grow(
         gain = np.square(left_sum - left_n * (node_sum / node_n)) / balance
         slots, best = np.arange(len(growing)), gain.argmax(axis=1)
         splits[growing] = best = np.where(gain[slots, best] > rounding_noise, best, top_bin)
-        goes_right = cells.take(row_starts + binned.input[splits][node]) > splits[node]
-        node = 2 * node + 1 + goes_right
+        split = splits[node]
+        goes_right = cells.take(row_starts + binned.input[split]) > split
+        node = np.where(split == top_bin, node, 2 * node + 1 + goes_right)
         if level + 1 < depth and len(growing):
             # Only the smaller child is counted; its sibling is what remains of the parent.
             right_is_smaller = 2 * left_n[slots, best] > node_n[:, 0]
@@ -95,4 +114,4 @@ def _grow(
             counted = binned.left_totals(shifted, residual[rows], len(growing))
             growing = np.concatenate([smaller, 2 * growing + 2 - right_is_smaller])
             totals = np.concatenate([counted, totals - counted], axis=1)
-    return splits, node - len(splits)
+    return splits, node

@@ -58,23 +58,19 @@ def lags_after_origins(
     however long the series is and however many origins it has.
     """
     size = max(lags)
-    in_order = "transform(array_sort(collect_list(struct(row_idx, y))), item -> item.y)"
     block = F.expr(f"row_idx DIV {size}")
-    blocks = history.groupBy(*keys, block.alias("_block")).agg(F.expr(f"{in_order} AS _own"))
+    in_order = F.expr("sort_array(collect_list(struct(row_idx, y))).y AS _own")
+    blocks = history.groupBy(*keys, block.alias("_block")).agg(in_order)
     earlier = blocks.selectExpr(*keys, "_block + 1 AS _block", "_own AS _earlier")
-
-    def lagged(lag: int) -> Column:
-        offset = f"int(row_idx % {size} + nth - {lag})"
-        return F.expr(
-            f"CASE WHEN nth > {lag} THEN NULL WHEN {offset} >= 0 THEN get(_own, {offset}) "
-            f"ELSE get(_earlier, {offset} + {size}) END"
-        )
-
+    both = f"concat(coalesce(_earlier, array_repeat(double(NULL), {size})), _own)"
+    up_to_origin = F.expr(f"slice({both}, row_idx % {size} + 2, {size})")
+    lagged = {lag_name("y", lag): F.expr(f"get(_recent, nth + {size - 1 - lag})") for lag in lags}
     return (
         origins.withColumn("_block", block)
         .join(blocks, [*keys, "_block"])
         .join(earlier, [*keys, "_block"], "left")
+        .withColumn("_recent", up_to_origin)
         .withColumn("nth", F.expr(f"explode(sequence(1, {horizon}))"))
-        .withColumns({lag_name("y", lag): lagged(lag) for lag in lags})
-        .drop("_block", "_own", "_earlier")
+        .withColumns(lagged)
+        .drop("_block", "_own", "_earlier", "_recent")
     )

@@ -1,4 +1,4 @@
-"""A Spark session for trying jobs on one machine. On a cluster, use the one you already have."""
+"""Spark sessions for the command line. The library itself works with any session."""
 
 from __future__ import annotations
 
@@ -6,16 +6,27 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# HotSpot never compiles a method above 8,000 bytes, which frames of about 100 columns can reach.
+_EVERYWHERE = {
+    "spark.ui.enabled": "false",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def submitted_session() -> SparkSession:
+    """The session under ``spark-submit``, which supplies the master and the resources."""
+    return SparkSession.builder.appName("hourcast").config(map=_EVERYWHERE).getOrCreate()
+
 
 def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) -> SparkSession:
-    defaults = {
-        "spark.ui.enabled": "false",
+    """A session on this machine, sized for a few small files."""
+    local = {
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": str(cores),
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.files.openCostInBytes": "1m",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("hourcast")
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    return builder.config(map={**_EVERYWHERE, **local, **(settings or {})}).getOrCreate()

@@ -86,9 +86,9 @@ def test_a_series_too_long_for_one_task_is_learned_in_shards(observed, scratch,
 
 @pytest.mark.parametrize("x, y", [([[1.0, 2.0]], [5.0]), ([[1.0]] * 9, [4.0, 5.0, 6.0] * 3)])
 def test_samples_that_cannot_be_split_give_their_mean(x, y):
-    _, thresholds, leaves = fit_forest(np.array(x), np.array(y), 2, 3, 0.5, 8, 1)
-    assert np.isinf(thresholds).all()
-    assert leaves[:, 0].sum() == pytest.approx(5)
+    forest = fit_forest(np.array(x), np.array(y), 2, 3, 0.5, 8, 1)
+    assert list(forest["roots"]) == list(forest["lefts"]) == [0, 1]
+    assert forest["outputs"].sum() == pytest.approx(5)
 
 
 def test_the_training_log_ends_at_the_errors_of_the_whole_model(observed):
