@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourcast.workspace import is_local
+
 GROUP_LIMIT_SETTING = "spark.hourcast.maxRowsPerGroup"
 DEFAULT_GROUP_LIMIT = 2_000_000
 
@@ -35,10 +37,9 @@ def block_rows(spark: SparkSession) -> int:
 
 def task_count(spark: SparkSession) -> int:
     """Partitions for a stage that must not be merged by size, as its work outweighs its bytes."""
-    context = spark.sparkContext
-    if context.master.startswith("local"):
-        return context.defaultParallelism
-    return max(context.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    cores = spark.sparkContext.defaultParallelism
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return cores if is_local(spark) else max(cores, configured)
 
 
 def large_groups(rows: DataFrame, keys: Sequence[Column | str], size: int) -> DataFrame:

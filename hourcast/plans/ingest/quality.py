@@ -14,8 +14,10 @@ from hourcast.sources.schemas import id_column
 
 LARGE_FEEDS = ("price_ticks", "generation_records", "weather_obs")
 
-# A percentile's rank is off by at most one part in this many.
-_RANK_ACCURACY = 4000
+# Quantile sketches of this size place a value within about 0.02% of its rank. They are merged in
+# this many groups first, so that no task receives the sketches of all others.
+_QUANTILE_SKETCH_SIZE = 16_384
+_MERGE_GROUPS = 128
 
 # Distinct counts use 2^14 buckets, for a standard error below 1%.
 _SKETCH_BITS = 14
@@ -115,18 +117,21 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     market = Market(spark, data_dir)
     shares = ", ".join(f"{pct / 100}D" for pct in range(1, 100))
 
-    def profiles(feed: Feed) -> DataFrame:
-        sketches = ", ".join(
-            f"struct('{name}' AS feature, count({name}) AS n_values, "
-            f"percentile_approx({name}, array({shares}), {_RANK_ACCURACY}) AS estimates)"
+    def sketches(feed: Feed) -> DataFrame:
+        each = [
+            F.expr(f"kll_sketch_agg_double({name}, {_QUANTILE_SKETCH_SIZE}) AS {name}")
             for name in feed.values
-        )
-        summary = feed.current().selectExpr(f"array({sketches}) AS features")
-        return summary.selectExpr("inline(features)")
+        ]
+        groups = feed.current().groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(*each)
+        return groups.unpivot([], list(feed.values), "feature", "sketch")
 
     tables = (*LARGE_FEEDS, "consumption_replies")
+    estimates = f"kll_sketch_get_quantile_double(sketch, array({shares}))"
     return (
-        union_all(profiles(market.feed(table)) for table in tables)
-        .selectExpr("feature", "n_values", "posexplode(estimates) AS (nth, estimate)")
+        union_all(sketches(market.feed(table)) for table in tables)
+        .groupBy("feature")
+        .agg(F.expr(f"kll_merge_agg_double(sketch, {_QUANTILE_SKETCH_SIZE}) AS sketch"))
+        .withColumn("n_values", F.kll_sketch_get_n_double("sketch"))
+        .selectExpr("*", f"posexplode(if(n_values > 0, {estimates}, NULL)) AS (nth, estimate)")
         .selectExpr("feature", "nth + 1 AS pct", "n_values", "estimate")
     )

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -10,70 +11,80 @@ from pyspark.sql.types import StructType
 
 from hourcast.functions.clock import week_start
 from hourcast.operators.versions import newest
-from hourcast.workspace import Folder, Scratch
+from hourcast.workspace import Folder, Scratch, is_local
+
+BUCKETS_SETTING = "spark.hourcast.tableBuckets"
+_CLUSTER_BUCKETS = 256
 
 _FORMAT_OPTIONS = {"parquet": {}, "csv": {"header": True}}
 _STAGING = "_staged"
 
+# Values of a table's first partition column, such as weeks.
+Partitions = set[Any]
+
 
 class Table:
     """A folder-partitioned Parquet or CSV table with one writer at a time.
 
-    An update reads and rewrites only the partitions it touches. Their new rows are first staged in
+    An update reads and rewrites only the folders it touches. Their new rows are first staged in
     full, because a stop in the middle of Spark's folder swap would lose the old ones; the next
     update finishes whatever it finds staged. Repeating an update changes nothing.
 
-    ``partition`` names a column of the schema, or a further column computed by ``partition_of``.
+    ``layout`` names a column of the schema, or gives further columns to partition by.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        schema: StructType | str,
-        partition: str,
-        partition_of: Column | None = None,
+        schema: str,
+        layout: str | Mapping[str, Column],
         file_format: str = "parquet",
     ):
         self.spark = spark
         self.path = path
-        self.partition = partition
-        self._partition_of = F.col(partition) if partition_of is None else partition_of
+        self._layout = {layout: F.col(layout)} if isinstance(layout, str) else dict(layout)
+        self._partition = next(iter(self._layout))
         self._format = file_format
-        fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        fields = StructType.fromDDL(schema)
         self.columns = fields.names
         nulls = [f"cast(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields]
-        self._empty = self._placed(spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0"))
+        self._empty = spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0").withColumns(self._layout)
 
     @classmethod
     def by_week(
-        cls, spark: SparkSession, path: str, schema: StructType | str, time: str = "ts"
+        cls, spark: SparkSession, path: str, schema: str, time: str = "ts", key: str | None = None
     ) -> Table:
-        """For rows with a fixed time: new data touches the latest weeks and leaves the rest."""
-        return cls(spark, path, schema, "week", week_start(time))
+        """For rows with a fixed time: new data touches the latest weeks and leaves the rest.
+
+        With a ``key``, weeks are divided into buckets, so that a reload of one key's whole history
+        rewrites one bucket of each week and not the whole table.
+        """
+        layout = {"week": week_start(time)}
+        if key and (buckets := _bucket_count(spark, path)) > 1:
+            layout["bucket"] = F.pmod(F.xxhash64(key), F.lit(buckets))
+        return cls(spark, path, schema, layout)
 
     @classmethod
-    def by_bucket(
-        cls, spark: SparkSession, path: str, schema: StructType | str, key: str, buckets: int = 8
-    ) -> Table:
+    def by_key(cls, spark: SparkSession, path: str, schema: str, key: str) -> Table:
         """For the current state of each key, which must stay in one folder as time moves on."""
-        return cls(spark, path, schema, "bucket", F.pmod(F.hash(key), F.lit(buckets)))
+        bucket = F.pmod(F.xxhash64(key), F.lit(_bucket_count(spark, path)))
+        return cls(spark, path, schema, {"bucket": bucket})
 
     def exists(self) -> bool:
         return Folder(self.spark, self.path).holds(".")
 
-    def read(self, partitions: Collection[object] | None = None) -> DataFrame:
+    def read(self, partitions: Collection[Any] | None = None) -> DataFrame:
         """The stored rows: all, or those of some partitions."""
         if partitions is None:
-            return self._scan(F.lit(True))
-        return self._scan(F.col(self.partition).isin(list(partitions)))
+            return self._scan("true")
+        return self._scan(F.col(self._partition).isin(list(partitions)))
 
-    def read_from(self, first_partition: object) -> DataFrame:
-        return self._scan(F.col(self.partition) >= first_partition)
+    def read_from(self, first_partition: Any) -> DataFrame:
+        return self._scan(F.col(self._partition) >= first_partition)
 
-    def partitions_of(self, rows: DataFrame) -> set[object]:
-        """The partitions that some rows belong in: a handful of dates or bucket numbers."""
-        return {row[0] for row in rows.select(self._partition_of).distinct().collect()}
+    def partitions_of(self, rows: DataFrame) -> Partitions:
+        return _distinct(rows, self._layout[self._partition])
 
     def create(self, rows: Callable[[], DataFrame]) -> None:
         """Write the table's first content, unless an earlier run has finished doing so."""
@@ -81,49 +92,55 @@ class Table:
             self._write(self._clustered(rows()), "static")
 
     def replace_partitions(self, rows: DataFrame) -> None:
-        """Overwrite the partitions of ``rows``, which must not be computed from this table."""
+        """Overwrite the folders of ``rows``, which must not be computed from this table."""
         self._write(self._clustered(rows), "dynamic")
 
     def update(
         self,
-        partitions: Collection[object],
-        change: Callable[[DataFrame], DataFrame],
+        touching: DataFrame,
+        change: Callable[[DataFrame, Partitions], DataFrame],
         may_empty: bool = False,
-    ) -> None:
-        """Replace the rows of some partitions by ``change`` of them."""
+    ) -> Partitions:
+        """Rewrite the folders that rows like ``touching`` belong in, and return their partitions.
+
+        ``change`` makes the folders' new rows from their stored rows and those partitions.
+        """
         self.recover()
-        if not partitions:
-            return
-        rows = self._clustered(change(self.read(partitions)))
-        if not self.exists():
+        placed = touching.withColumns(self._layout)
+        folders = dict(placed.selectExpr(self._folder_name, self._partition).distinct().collect())
+        if not folders:
+            return set()
+        stored = self._scan(f"{self._folder_name} IN ({', '.join(map(repr, folders))})")
+        rows = self._clustered(change(stored, set(folders.values())))
+        if self.exists():
+            with Scratch(self.spark, f"{self.path}/{_STAGING}") as stage:
+                staged = stage.keep(rows, "rows")
+                self._apply(stage, staged)
+                if may_empty:
+                    self._clear(folders.keys() - _distinct(staged, F.expr(self._folder_name)))
+        else:
             self._write(rows, "dynamic")
-            return
-        with Scratch(self.spark, f"{self.path}/{_STAGING}") as stage:
-            staged = stage.keep(rows, "rows")
-            self._apply(stage, staged)
-            if may_empty:
-                self._clear(set(partitions) - self.partitions_of(staged))
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> set[object]:
-        """Insert new keys and let higher versions win; return the partitions that were touched."""
-        incoming, touched = rows.select(self.columns), self.partitions_of(rows)
-        self.update(touched, lambda stored: newest(stored.union(incoming), keys, version))
-        return touched
+        return set(folders.values())
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> Partitions:
+        """Insert new keys, and let the higher version win where a key is stored already."""
+        incoming = rows.selectExpr(*self.columns)
+        return self.update(rows, lambda stored, _: newest(stored.union(incoming), keys, version))
 
     def replace_groups(
         self, rows: DataFrame, keys: Sequence[str], groups: DataFrame | None = None
-    ) -> None:
+    ) -> Partitions:
         """Swap all stored rows of some groups for ``rows``, leaving other groups alone.
 
         The groups are those in ``rows``, unless ``groups`` lists more that are to end up empty.
         """
         replaced = rows if groups is None else groups
 
-        def swapped(stored: DataFrame) -> DataFrame:
+        def swapped(stored: DataFrame, _: Partitions) -> DataFrame:
             kept = stored.join(replaced.select(*keys), list(keys), "left_anti")
-            return kept.unionByName(rows.select(self.columns))
+            return kept.unionByName(rows.selectExpr(*self.columns))
 
-        self.update(self.partitions_of(replaced), swapped, may_empty=groups is not None)
+        return self.update(replaced, swapped, may_empty=groups is not None)
 
     def recover(self) -> None:
         """Finish an update that an earlier run staged in full but did not see through."""
@@ -134,23 +151,27 @@ class Table:
                 reader = self.spark.read.schema(self._empty.schema)
                 self._apply(stage, reader.parquet(f"{stage.path}/rows"))
 
-    def _scan(self, wanted: Column) -> DataFrame:
+    @property
+    def _folder_name(self) -> str:
+        """SQL for a row's folder, relative to the table."""
+        levels = ", ".join(f"'{name}=' || {name}" for name in self._layout)
+        return f"concat_ws('/', {levels})"
+
+    def _scan(self, wanted: Column | str) -> DataFrame:
         rows = self._empty
         if self.exists():
             options = _FORMAT_OPTIONS[self._format]
             rows = self.spark.read.load(self.path, self._format, rows.schema, **options)
-        return rows.where(wanted).select(self.columns)
+        return rows.where(wanted).selectExpr(*self.columns)
 
     def _apply(self, stage: Folder, staged: DataFrame) -> None:
         self._write(staged, "dynamic")
         stage.write_text("_APPLIED")
 
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(self.columns).withColumn(self.partition, self._partition_of)
-
     def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Rebalancing gives a small partition one file and splits a large one over many tasks."""
-        return self._placed(rows).hint("rebalance", self.partition)
+        """Rebalancing gives a small folder one file and splits a large one over many tasks."""
+        placed = rows.selectExpr(*self.columns).withColumns(self._layout)
+        return placed.hint("rebalance", *self._layout)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         options = _FORMAT_OPTIONS[self._format]
@@ -158,9 +179,25 @@ class Table:
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         writer = self._writer(rows).option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(self.partition).save(self.path)
+        writer.partitionBy(*self._layout).save(self.path)
+
+    def _clear(self, folders: Collection[str]) -> None:
+        nothing = self._empty.drop(*self._layout)
+        for name in folders:
+            self._writer(nothing).save(f"{self.path}/{name}")
+
+
+def _distinct(rows: DataFrame, folder_value: Column) -> set[Any]:
+    """As many values as there are folders, however many rows."""
+    return {row[0] for row in rows.select(folder_value).distinct().collect()}
+
 
-    def _clear(self, partitions: Collection[object]) -> None:
-        nothing = self._empty.drop(self.partition)
-        for value in partitions:
-            self._writer(nothing).save(f"{self.path}/{self.partition}={value}")
+def _bucket_count(spark: SparkSession, path: str) -> int:
+    """The count is noted beside a table on first use, since its rows could not follow a change."""
+    parent, name = path.rsplit("/", 1)
+    folder, note = Folder(spark, parent), f"_{name}.buckets"
+    count = folder.read_text(note) if folder.holds(note) else ""
+    if not count:
+        count = spark.conf.get(BUCKETS_SETTING, str(1 if is_local(spark) else _CLUSTER_BUCKETS))
+        folder.write_text(note, count)
+    return int(count)

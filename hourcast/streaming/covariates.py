@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hourcast.config import REALISED_LAG
-from hourcast.functions.clock import plus_hours
+from hourcast.functions.clock import day_start, plus_hours
 from hourcast.operators.sets import union_all
+from hourcast.operators.skew import fan_out
 from hourcast.operators.versions import newest
 from hourcast.plans.features.zones import (
     WEATHER_COLUMNS,
@@ -25,7 +26,7 @@ from hourcast.sources.feeds import (
     ZONE_KEY,
 )
 from hourcast.sources.market import Market
-from hourcast.sources.tables import Table
+from hourcast.sources.tables import Partitions, Table
 from hourcast.streaming.job import StreamJob, replay
 from hourcast.streaming.prices import TICK_HISTORY_SCHEMA
 from hourcast.workspace import Scratch
@@ -48,7 +49,8 @@ class ConsumptionJoin(StreamJob):
             "fetched_at timestamp_ntz, reply_id bigint, position int",
         )
         schema = f"{TICK_HISTORY_SCHEMA}, zone_id bigint, consumption_day_before double"
-        self.joined = Table.by_week(self.spark, f"{self.out}/prices_with_consumption", schema)
+        path = f"{self.out}/prices_with_consumption"
+        self.joined = Table.by_week(self.spark, path, schema, key="series_id")
 
     def events(self, ticks: DataFrame, replies: DataFrame) -> DataFrame:
         period = self.market.period
@@ -61,17 +63,20 @@ class ConsumptionJoin(StreamJob):
         return union_all([feeds.price_ticks(ticks, period).versions(), consumption])
 
     def apply(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        self.consumption.upsert(batch.where("reply_id IS NOT NULL"), ZONE_KEY, REPLY_VERSION)
+        """Join anew wherever a tick has landed, or a series' zone has new consumption."""
+        replied = batch.where("reply_id IS NOT NULL")
+        self.consumption.upsert(replied, ZONE_KEY, REPLY_VERSION)
+        zone_days = replied.select("zone_id", day_start("ts").alias("ts")).distinct()
+        series_days = fan_out(zone_days, self.market.raw("price_series"), ["zone_id"], "ts")
         ticks = batch.where("tick_id IS NOT NULL").select(*PRICE_KEY, "y", *TICK_VERSION)
         zoned = with_zone(ticks, self.market)
-        weeks = self.joined.partitions_of(batch)
 
-        def rejoined(stored: DataFrame) -> DataFrame:
+        def rejoined(stored: DataFrame, weeks: Partitions) -> DataFrame:
             prices = newest(stored.select(zoned.columns).union(zoned), PRICE_KEY, TICK_VERSION)
             consumption = self.consumption.read(weeks).drop(*REPLY_VERSION)
             return prices.join(consumption, list(ZONE_KEY), "left")
 
-        self.joined.update(weeks, rejoined)
+        self.joined.update(union_all([ticks, series_days]), rejoined)
 
     def result(self) -> DataFrame:
         return self.joined.read().drop(*TICK_VERSION)
@@ -90,7 +95,7 @@ class WeatherWide(StreamJob):
             "latitude double, longitude double, ts timestamp_ntz, air_temp double, pres double, "
             "fetched_at timestamp_ntz, obs_id bigint",
         )
-        self.anchors = Table.by_bucket(
+        self.anchors = Table.by_key(
             self.spark, f"{self.out}/anchors", "zone_id bigint, anchor_pos int", "zone_id"
         )
         cells = ", ".join(f"{name} double" for name in WEATHER_COLUMNS)
@@ -115,14 +120,17 @@ class WeatherWide(StreamJob):
             .where("earlier_pos IS NULL OR anchor_pos < earlier_pos")
             .drop("earlier_pos")
         )
-        weeks = self.weather.upsert(batch, WEATHER_KEY, WEATHER_VERSION)
-        any_moved = not moved.isEmpty()
-        if any_moved:
-            weeks |= self.wide.partitions_of(self.wide.read().join(moved, "zone_id", "semi"))
+        self.weather.upsert(batch, WEATHER_KEY, WEATHER_VERSION)
         anchors = earlier.join(moved, "zone_id", "anti").unionByName(moved)
-        rebuilt = widen_weather(cities, anchors, self.weather.read(weeks))
-        self.wide.update(weeks, lambda _: rebuilt, may_empty=any_moved)
-        if any_moved:
+
+        def rebuilt(_: DataFrame, weeks: Partitions) -> DataFrame:
+            return widen_weather(cities, anchors, self.weather.read(weeks))
+
+        if moved.isEmpty():
+            self.wide.update(batch, rebuilt)
+        else:
+            outdated = self.wide.read().join(moved, "zone_id", "semi")
+            self.wide.update(union_all([batch, outdated]), rebuilt, may_empty=True)
             self.anchors.replace_groups(moved, ["zone_id"])
 
     def result(self) -> DataFrame:

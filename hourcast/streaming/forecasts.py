@@ -41,7 +41,7 @@ class ForecastRefresh(StreamJob):
     def __init__(self, market: Market, out_dir: str | None = None):
         super().__init__(market, out_dir)
         self.history = PriceHistory(self.spark, f"{self.out}/price_history")
-        self.forecasts = Table.by_bucket(
+        self.forecasts = Table.by_key(
             self.spark,
             f"{self.out}/forecasts",
             "series_id bigint, step int, origin timestamp_ntz, ts timestamp_ntz, prediction double",
@@ -95,7 +95,7 @@ class RequestPublisher(StreamJob):
         super().__init__(market, out_dir)
         price_schema = "series_id bigint, ts timestamp_ntz, y double"
         self.prices = Table.by_week(self.spark, f"{self.out}/prices", price_schema)
-        self.published = Table.by_bucket(
+        self.published = Table.by_key(
             self.spark,
             f"{self.out}/published",
             "series_id bigint, step int, request_id bigint, origin timestamp_ntz, "

@@ -34,7 +34,20 @@ def odd_dir(tmp_path_factory):
 
 
 @pytest.fixture
-def limit_groups(spark):
+def configure(spark):
+    """Changes session settings for the length of one test."""
+    changed = set()
+
+    def change(setting, value):
+        changed.add(setting)
+        spark.conf.set(setting, value)
+
+    yield change
+    for setting in changed:
+        spark.conf.unset(setting)
+
+
+@pytest.fixture
+def limit_groups(configure):
     """Lowers the number of rows from which a series counts as too long for one task."""
-    yield lambda rows: spark.conf.set(GROUP_LIMIT_SETTING, rows)
-    spark.conf.unset(GROUP_LIMIT_SETTING)
+    return lambda rows: configure(GROUP_LIMIT_SETTING, rows)

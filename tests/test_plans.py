@@ -9,16 +9,15 @@ from hourcast import Market, catalog
 
 
 @pytest.fixture
-def plan_of(spark, sample_dir, capsys):
+def plan_of(spark, sample_dir, capsys, configure):
     """A job's plan as on a large cluster, where nothing is small enough to broadcast unasked."""
 
     def explain(name):
         catalog.jobs()[name](spark, sample_dir).explain("formatted")
         return capsys.readouterr().out
 
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    yield explain
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    return explain
 
 
 @pytest.mark.parametrize(

@@ -9,7 +9,7 @@ import pytest
 from hourcast.plans.baselines import archive
 from hourcast.plans.features.prices import refresh_lag_features
 from hourcast.plans.ingest.revisions import merge_price_replies
-from hourcast.sources.tables import Table
+from hourcast.sources.tables import BUCKETS_SETTING, Table
 from hourcast.workspace import Scratch, shared_folder, small_table
 from tests.compare import assert_matches_sql, stated
 from tests.markets import at
@@ -23,7 +23,7 @@ def contents(table):
 
 
 def data_files(folder):
-    return set(Path(folder).glob("*=*/part-*"))
+    return set(Path(folder).glob("*=*/**/part-*"))
 
 
 @pytest.fixture
@@ -42,6 +42,19 @@ def test_an_upsert_keeps_newer_rows_and_leaves_other_weeks_alone(spark, table):
     assert [path.parent.name for path in before & data_files(table.path)] == ["week=2021-01-11"]
 
 
+def test_a_reloaded_key_rewrites_one_of_the_original_buckets(spark, tmp_path, configure):
+    configure(BUCKETS_SETTING, 4)
+    rows = small_table(spark, [(k, at(hour), 1) for k in range(40) for hour in (100, 400)], SCHEMA)
+    Table.by_week(spark, f"{tmp_path}/table", SCHEMA, key="k").create(lambda: rows)
+    before = data_files(tmp_path / "table")
+
+    configure(BUCKETS_SETTING, 3)
+    table = Table.by_week(spark, f"{tmp_path}/table", SCHEMA, key="k")
+    table.upsert(rows.where("k = 7").replace(1, 2, "version"), ["k", "ts"], ["version"])
+    assert (len(before), len(before - data_files(table.path))) == (8, 2)
+    assert [row[2] for row in contents(table)] == [1] * 14 + [2] * 2 + [1] * 64
+
+
 def test_a_table_is_created_only_once(spark, table):
     table.upsert(small_table(spark, [(9, at(0), 1)], SCHEMA), ["k", "ts"], ["version"])
     table.create(lambda: pytest.fail("the table was loaded again"))
@@ -55,7 +68,7 @@ def test_replacing_groups_can_empty_a_partition(spark, table):
 
 def test_a_stop_in_the_middle_of_the_folder_swap_loses_nothing(spark, table, monkeypatch):
     def stop_with_old_rows_gone(self, rows, overwrite_mode):
-        self._clear([date(2021, 1, 4)])
+        self._clear(["week=2021-01-04"])
         raise InterruptedError
 
     change = small_table(spark, [(1, at(100), 2)], SCHEMA)

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from hourcast import Market
 from hourcast.config import TRIAL
 from hourcast.sources.files import read_stream
+from hourcast.sources.tables import BUCKETS_SETTING
 from hourcast.streaming import covariates, forecasts, prices
 from tests import markets
 from tests.compare import assert_matches_sql, local
@@ -41,7 +42,11 @@ def deliver_ticks(job, wave, ticks):
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_shuffled_overlapping_batches_and_a_crash_change_nothing(spark, odd_dir, tmp_path, name):
+def test_shuffled_overlapping_batches_and_a_crash_change_nothing(
+    spark, odd_dir, tmp_path, configure, name
+):
+    configure(BUCKETS_SETTING, 3)
+
     class Crashing(STATEMENTS[name]):
         def apply(self, batch, batch_id, scratch):
             super().apply(batch, batch_id, scratch)
