@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,7 +43,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job = catalog.jobs()[args.job]
-    options = {"out_dir": args.out} if "out_dir" in inspect.signature(job).parameters else {}
+    parameters = inspect.signature(job).parameters
+    options = {"out_dir": args.out} if "out_dir" in parameters else {}
+    if args.full and "settings" in parameters:
+        options["settings"] = replace(parameters["settings"].default, boosting=Boosting())
     return save(job(spark, args.data, **options), f"{args.out}/results/{args.job}")
 
 
@@ -92,4 +95,5 @@ def _parser() -> argparse.ArgumentParser:
     command("score", parents=[source, models, out, learning], help="forecast with saved models")
     run = command("run", parents=[source, out], help="run a job and store its result")
     run.add_argument("job", choices=list(catalog.jobs()), metavar="JOB")
+    run.add_argument("--full", action="store_true", help="fit 1,000 trees, not a trial's 10")
     return parser

@@ -8,9 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.operators.windows import lag_name, lag_names
+from hourcast.workspace import written
 
 Scorer = Callable[[DataFrame], DataFrame]
 
+# Very short lags need many passes; the plan is cut after this many so that it stays small.
+_PASSES_PER_PLAN = 10
+
 
 def rule_scorer(rule: Column) -> Scorer:
     """A scorer that evaluates one expression over a row's lags and covariates."""
@@ -41,6 +45,8 @@ def roll_forward(
     settled = F.expr("if(is_due, prediction, _settled)")
     rows = rows.selectExpr("*", f"row_number() {run} AS _nth", "double(NULL) AS _settled")
     for done in range(0, horizon, block):
+        if done and done % (_PASSES_PER_PLAN * block) == 0:
+            rows = written(rows)
         is_due = F.expr(f"_nth > {done} AND _nth <= {done + block}")
         scored = score(rows.withColumns({**fed_back, "is_due": is_due}))
         rows = scored.withColumn("_settled", settled).drop("prediction", "is_due")

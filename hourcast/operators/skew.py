@@ -73,7 +73,7 @@ def leaves_cores_idle(rows: DataFrame) -> bool:
 def fan_out(rows: DataFrame, partners: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
     """Inner-join a large table to a much smaller one that may list a key many times.
 
-    Adaptive execution judges skew by a join's input, and so misses a key whose rows multiply in it.
+    Adaptive execution detects skew in a join's input, so it misses a key whose rows multiply in it.
     If there is one, rows are salted by ``spread_by`` and the partners repeated for every salt.
     """
     if large_groups(partners, keys, _MAX_PARTNERS).isEmpty():

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hourcast.operators.skew import block_rows, group_limit
-from hourcast.workspace import new_folder, save
+from hourcast.workspace import written
 
 WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
 
@@ -73,9 +73,9 @@ class SlicedTimeline(Timeline):
         return self._located(rows).withColumn("row_idx", position).drop("_slice", "_offset", "_end")
 
     def with_totals(self, rows: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
-        stored = _stored(rows)
+        stored = written(rows)
         named = [total.alias(name) for name, total in totals.items()]
-        summary = _stored(stored.groupBy(*self.keys).agg(*named))
+        summary = written(stored.groupBy(*self.keys).agg(*named))
         return stored.join(summary, list(self.keys)).select(*rows.columns, *totals)
 
     def looking_back(self, rows: DataFrame, reach: int, columns: WindowColumns) -> DataFrame:
@@ -121,16 +121,12 @@ class SlicedTimeline(Timeline):
     ) -> DataFrame:
         """Aggregate each slice, compute ``across`` from those aggregates, and join it back."""
         key = [*self.keys, "_slice"]
-        sliced = _stored(rows).withColumn("_slice", F.expr(self.slice_of))
+        sliced = written(rows).withColumn("_slice", F.expr(self.slice_of))
         summary = sliced.groupBy(key).agg(*per_slice).withColumns(dict(across))
-        joined = sliced.join(_stored(summary.select(*key, *across)), key)
+        joined = sliced.join(written(summary.select(*key, *across)), key)
         return joined.select(*sliced.columns, *across)
 
 
-def _stored(rows: DataFrame) -> DataFrame:
-    return save(rows, new_folder(rows.sparkSession, "slices"))
-
-
 def timeline_of(source: DataFrame, key: str, time: Column | str = "ts") -> Timeline:
     """The timeline for series made from a table, sliced if one may exceed the group limit.
 

@@ -20,7 +20,7 @@ from hourcast.plans.features.frame import build_frame, covariate_columns, rated_
 from hourcast.plans.features.zones import with_zone, zone_columns, zone_tables
 from hourcast.sources.feeds import ZONE_KEY
 from hourcast.sources.market import Market
-from hourcast.workspace import new_folder, save
+from hourcast.workspace import written
 
 WEEK_ROWS = 168
 _HASH_RANGE = 2**53
@@ -74,7 +74,7 @@ def approx_target_correlation(
     rows get their time features.
     """
     market = Market(spark, data_dir)
-    observed = save(rated_rows(market), new_folder(spark, "observed"))
+    observed = written(rated_rows(market))
     n_rows = observed.count()
     draw = F.pmod(F.xxhash64("series_id", "ts", F.lit(seed)), F.lit(_HASH_RANGE)) / _HASH_RANGE
     sample = observed.where(draw * n_rows < sample_rows)

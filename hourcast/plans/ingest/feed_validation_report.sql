@@ -16,7 +16,7 @@ WITH raw AS (
         'weather_obs', obs_id, [latitude + 0, longitude + 0]::VARCHAR, ts, fetched_at,
         [air_temp, pres]
     FROM timed_weather
-), judged AS (
+), fated AS (
     SELECT feed, CASE
         WHEN row_number() OVER (PARTITION BY feed, id) > 1 THEN 'repeat'
         WHEN ts IS NULL THEN 'rejected'
@@ -34,6 +34,6 @@ WITH raw AS (
             AS outcome
     FROM (SELECT unnest(['price_ticks', 'generation_records', 'weather_obs']) AS feed)
 )
-SELECT feed, outcome, count(judged.feed) AS n_rows
-FROM cells LEFT JOIN judged USING (feed, outcome)
+SELECT feed, outcome, count(fated.feed) AS n_rows
+FROM cells LEFT JOIN fated USING (feed, outcome)
 GROUP BY ALL

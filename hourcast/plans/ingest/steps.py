@@ -16,7 +16,7 @@ FEBRUARY_2021 = Period(date(2021, 2, 1), date(2021, 2, 28))
 
 
 def zip_feed_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every time and price that the replies pair up, before any is judged."""
+    """Every time and price that the replies pair up, before any is screened."""
     return zip_lists(Market(spark, data_dir).raw("price_replies"), "prices", "price")
 
 

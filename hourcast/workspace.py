@@ -64,6 +64,13 @@ def save(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Cut a plan's lineage with a table in the shared folder, for a lazy result to read."""
+    path = new_folder(rows.sparkSession, "stage")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few rows of settings or model summaries as a table, handed over without Python tasks."""
     fields = StructType.fromDDL(schema)

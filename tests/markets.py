@@ -25,6 +25,7 @@ UNPRICED_SERIES = 7
 # Days without a valid calendar line: one in the history and one in the last five-day horizon.
 CALENDAR_HOLES = (20, 79)
 
+# Deliberately corrupted time texts, made up for the tests.
 UNREADABLE_TIMES = (
     None,
     "",

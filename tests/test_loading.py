@@ -82,8 +82,9 @@ def test_landed_files_read_back_as_they_were(spark, odd_dir, tmp_path, table, la
 
 def test_a_plain_csv_export_is_read_by_header_and_line_order(spark, tmp_path):
     export = tmp_path / "rates.csv"
+    # A made-up export with a byte order mark, a dash for a price and a repeated day.
     export.write_text(
-        '﻿"Date","Open","Price"\n"01/05/2021","1,0","7.5"\n'
+        '\ufeff"Date","Open","Price"\n"01/05/2021","1,0","7.5"\n'
         '"01/04/2021","1,0","-"\n"01/05/2021","1,0","9.9"\n',
         encoding="utf-8",
     )

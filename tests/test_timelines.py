@@ -110,7 +110,7 @@ def test_folds_of_a_hundred_rows(spark):
     assert first == [0] * 28 + [1] * 24 + [2] * 24 + [3] * 24
 
 
-@pytest.mark.parametrize("lags, horizon", [((24,), 120), ((3, 5, 30), 11), ((1, 2), 4), ((9,), 9)])
+@pytest.mark.parametrize("lags, horizon", [((24,), 120), ((3, 5, 30), 11), ((1, 2), 12), ((9,), 9)])
 def test_rolling_forward_equals_one_row_at_a_time(spark, lags, horizon):
     known = [float(n * n % 17) for n in range(30)]
     secret = [1e6] * horizon
