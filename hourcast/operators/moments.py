@@ -126,10 +126,8 @@ def _moments(a: np.ndarray, b: np.ndarray) -> Moments:
         (za * za) @ has_b.T - n * off_a * off_a,
         has_a @ (zb * zb).T - n * off_b * off_b,
         za @ zb.T - n * off_a * off_b,
-        _lowest(a, has_b),
-        -_lowest(-a, has_b),
-        _lowest(b, has_a).T,
-        -_lowest(-b, has_a).T,
+        *_extremes(a, za, has_b),
+        *(extreme.T for extreme in _extremes(b, zb, has_a)),
     )
     return {name: moment.ravel() for name, moment in zip(_MOMENTS, moments)}
 
@@ -150,19 +148,23 @@ def _merged(first: Moments, second: Moments) -> Moments:
 
 def _centred(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Which values are known as 0 or 1, each row's mean, and the distances from it."""
-    missing = np.isnan(values)
-    known, distances = 1.0 - missing, np.where(missing, 0.0, values)
+    missing, distances = np.isnan(values), values.copy()
+    known = (~missing).astype(float)
+    distances[missing] = 0
     centre = distances.sum(axis=1, keepdims=True) / known.sum(axis=1, keepdims=True).clip(min=1)
     distances -= centre
-    distances *= known
+    distances[missing] = 0
     return known, centre, distances
 
 
-def _lowest(values: np.ndarray, masks: np.ndarray) -> np.ndarray:
-    """The minimum of each row of values under each mask. Most masks keep the overall minimum."""
-    overall = np.fmin.reduce(values, axis=1, initial=np.inf, keepdims=True)
-    lowest = overall.repeat(len(masks), axis=1)
-    hidden = ((values == overall) @ masks.T == 0) & (overall < np.inf)
-    for row, mask in zip(*np.nonzero(hidden)):
-        lowest[row, mask] = np.fmin.reduce(values[row][masks[mask] > 0], initial=np.inf)
-    return lowest
+def _extremes(values: np.ndarray, distances: np.ndarray, masks: np.ndarray) -> Iterator[np.ndarray]:
+    """The minimum, then the maximum, of each row of values under each mask.
+
+    Only a mask that hides the row's overall extreme needs a search of its own.
+    """
+    for find, keep, none in ((np.argmin, np.fmin, np.inf), (np.argmax, np.fmax, -np.inf)):
+        at = find(distances, axis=1)
+        result = values[np.arange(len(values)), at, None].repeat(len(masks), axis=1)
+        for row, mask in zip(*np.nonzero(np.isnan(result) | (masks[:, at].T == 0))):
+            result[row, mask] = keep.reduce(values[row][masks[mask] > 0], initial=none)
+        yield result

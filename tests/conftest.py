@@ -14,6 +14,8 @@ def spark(tmp_path_factory):
         cores=8,
         settings={
             "spark.sql.session.timeZone": "America/New_York",
+            "spark.driver.memory": "3g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         },
     )
