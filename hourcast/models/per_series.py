@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +19,7 @@ from hourcast.models.inputs import Inputs
 from hourcast.models.trees import fit_forest
 from hourcast.operators.recursion import Scorer
 from hourcast.operators.sets import stacked
-from hourcast.operators.skew import block_rows
+from hourcast.operators.skew import block_rows, tasks_for
 from hourcast.workspace import Scratch, save, ship_with_tasks
 
 ship_with_tasks(__name__, fit_forest.__module__)
@@ -59,14 +58,15 @@ class SeriesModels:
         rows = samples.selectExpr("*", f"row_idx % ceil(n_train / {limit}) AS shard")
         sizes = ("count(*)", "approx_count_distinct(series_id)", "max(shard)")
         n_rows, n_series, last_shard = rows.selectExpr(*sizes).first()
-        together = n_series >= 4 * cores
-        fold_sets = [list(folds)] if together else [[fold] for fold in folds]
-        tasks = max(3 * cores, ceil(n_rows * len(folds) / limit))
+        fold_sets = [list(folds)] if n_series >= 4 * cores else [[fold] for fold in folds]
+        tasks = max(3 * cores, tasks_for(spark, n_rows * len(folds), limit))
+
         group = ["series_id", "shard", "fold_set"]
         per_set = F.posexplode(F.lit(list(map(max, fold_sets)))).alias("fold_set", "last_fold")
         dealt = rows.select("*", per_set).where("first_fold <= last_fold")
         gathered = dealt.repartition(tasks, *group)
         labelled = inputs.labelled(gathered, *group, "row_idx", "first_fold")
+
         fitter, schema = _fitter(boosting, fold_sets), f"{_FOREST_SCHEMA}, fold bigint"
         fitted = scratch.keep(labelled.groupBy(group).applyInArrow(fitter, schema))
         return [

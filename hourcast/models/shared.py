@@ -16,6 +16,7 @@ from hourcast.config import Boosting
 from hourcast.functions.numeric import TRAINING_FLOOR
 from hourcast.models.inputs import Inputs
 from hourcast.operators.recursion import Scorer
+from hourcast.operators.skew import tasks_for
 from hourcast.workspace import Folder, Scratch, side_by_side
 
 # Every tree level is a Spark job, so tasks must be large enough to be worth scheduling.
@@ -53,8 +54,9 @@ class SharedModel:
         n_rows = samples.count()
         if not n_rows:
             return cls(None)
-        cores = samples.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(cores, ceil(n_rows / _MIN_TASK_ROWS)), ceil(n_rows / _MAX_TASK_ROWS))
+        spark = samples.sparkSession
+        per_core = ceil(n_rows / spark.sparkContext.defaultParallelism)
+        tasks = tasks_for(spark, n_rows, min(max(per_core, _MIN_TASK_ROWS), _MAX_TASK_ROWS))
         key = ("series_id", "row_idx")
         laid_out = samples.repartition(tasks, *key).sortWithinPartitions(*key)
         learner = GBTRegressor(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ _NEVER_HOT_ROWS = 50_000
 _SAMPLED_ROWS = 400
 
 _MAX_HOT_KEYS = 1000
+_MAX_TASKS_PER_CORE = 50
 
 # A join is salted once a key has this many partners, and then spreads it over this many tasks.
 _MAX_PARTNERS = 200
@@ -42,6 +44,12 @@ def task_count(spark: SparkSession) -> int:
     return cores if is_local(spark) else max(cores, configured)
 
 
+def tasks_for(spark: SparkSession, n_rows: int, rows_per_task: int) -> int:
+    """Partitions of about that many rows, but never more than a scheduler copes with."""
+    most = _MAX_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    return min(ceil(n_rows / rows_per_task), most)
+
+
 def large_groups(rows: DataFrame, keys: Sequence[Column | str], size: int) -> DataFrame:
     """The keys that have more than about ``size`` rows, estimated from a sample.
 

@@ -10,8 +10,13 @@ from pyspark.sql import functions as F
 
 from hourcast.config import DAY_AHEAD, FIVE_DAYS
 from hourcast.operators.timeline import timeline_of
-from hourcast.plans.baselines.persistence import AVERAGED_DAYS, daily_forecasts, same_hour_forecast
-from hourcast.sources.history import archived_rows, with_replies
+from hourcast.plans.baselines.persistence import (
+    AVERAGED_DAYS,
+    daily_forecasts,
+    last_days,
+    same_hour_forecast,
+)
+from hourcast.sources.history import PRICE_SCHEMA, archived_rows, with_replies
 from hourcast.sources.market import Market
 from hourcast.sources.tables import Table
 from hourcast.workspace import Folder, Scratch, output_folder
@@ -57,12 +62,12 @@ class Backfill:
         lines = [line for record in records for line in record.splitlines(keepends=True)]
         return {date.fromisoformat(line.strip()) for line in lines if line.endswith("\n")}
 
-    def resume(self, prices: DataFrame, origin_days: set[date], span_days: int) -> bool:
-        """Fill the oldest unfinished days and stop; return whether any are left after that."""
+    def resume(self, prices: Table, origin_days: set[date], span_days: int) -> bool:
+        """Fill the oldest unfinished days from their weeks of prices; tell if any days are left."""
         pending = sorted(origin_days - self.finished_days())
         if span := pending[:span_days]:
             first_needed = span[0] - timedelta(days=AVERAGED_DAYS - 1)
-            needed = prices.where(f"ts >= '{first_needed}' AND date(ts) <= '{span[-1]}'")
+            needed = prices.read_between(first_needed - timedelta(days=6), span[-1])
             forecasts = daily_forecasts(needed).where(F.col("origin_day").isin(span))
             self.table.replace_partitions(forecasts)
             self._progress.write_text(f"{span[0]}.txt", "".join(f"{day}\n" for day in span))
@@ -74,16 +79,17 @@ def publish_forecasts(
 ) -> DataFrame:
     """Publish a five-day baseline from the archive, then a day-ahead one once the replies are in.
 
-    Where a series' origin day has not moved, the second run wholly replaces the first.
+    Where a series' origin day has not moved, the second run wholly replaces the first. Replies
+    never move an origin back, so both runs need only the last archived day of each series.
     """
     market = Market(spark, data_dir)
     published = PublishedForecasts(spark, f"{output_folder(spark, out_dir)}/published", file_format)
     with Scratch(spark) as scratch:
-        archive = scratch.keep(archived_rows(market))
-        series = timeline_of(archive, "series_id")
-        published.publish(same_hour_forecast(archive, series, FIVE_DAYS), run_no=1)
+        archive = scratch.keep(last_days(archived_rows(market), market.series, days=1))
         merged = with_replies(archive, market.feed("price_replies").versions())
-        published.publish(same_hour_forecast(merged, series, DAY_AHEAD), run_no=2)
+        for run_no, history, horizon in ((1, archive, FIVE_DAYS), (2, merged, DAY_AHEAD)):
+            series = timeline_of(history, "series_id")
+            published.publish(same_hour_forecast(history, series, horizon), run_no)
     return published.table.read()
 
 
@@ -101,8 +107,9 @@ def backfill_forecasts(
     """
     backfill = Backfill(spark, f"{output_folder(spark, out_dir)}/backfill")
     with Scratch(spark) as scratch:
-        prices = scratch.keep(Market(spark, data_dir).prices)
-        origin_days = {row[0] for row in prices.select(F.to_date("ts")).distinct().collect()}
+        prices = Table.by_week(spark, f"{scratch.path}/prices", PRICE_SCHEMA)
+        prices.create(lambda: Market(spark, data_dir).prices)
+        origin_days = {day for (day,) in prices.read().select(F.to_date("ts")).distinct().collect()}
         for _ in islice(count(), max_spans):
             if not backfill.resume(prices, origin_days, span_days):
                 break

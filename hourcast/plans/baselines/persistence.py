@@ -28,6 +28,16 @@ AVERAGED_DAYS = 6
 _RANK_ACCURACY = 1000
 
 
+def last_days(rows: DataFrame, timeline: Timeline, days: int) -> DataFrame:
+    """The rows within some days of their series' last, which cut to the hour is its ``origin``."""
+    return (
+        timeline.with_totals(rows, {"last_ts": F.max("ts")})
+        .where(f"ts > last_ts - INTERVAL {days} DAYS")
+        .withColumn("origin", hour_start("last_ts"))
+        .drop("last_ts")
+    )
+
+
 def same_hour_forecast(
     prices: DataFrame, timeline: Timeline, horizon: int, days: int = 1
 ) -> DataFrame:
@@ -36,11 +46,7 @@ def same_hour_forecast(
     Only those days' prices are gathered, at most 24 a day, and every step is looked up in them.
     """
     keys = list(timeline.keys)
-    recent = (
-        timeline.with_totals(prices.select(*keys, "ts", "y"), {"last_ts": F.max("ts")})
-        .where(f"ts > last_ts - INTERVAL {days} DAYS")
-        .withColumn("origin", hour_start("last_ts"))
-    )
+    recent = last_days(prices.select(*keys, "ts", "y"), timeline, days)
     entry = F.struct(hours_between("ts", "origin").cast("int"), "y")
     by_age = F.map_from_entries(F.collect_list(F.when(on_the_hour("ts"), entry)))
     packed = recent.groupBy(*keys, "origin").agg(by_age.alias("by_age"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping, Sequence
+from datetime import date
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -80,8 +81,9 @@ class Table:
             return self._scan("true")
         return self._scan(F.col(self._partition).isin(list(partitions)))
 
-    def read_from(self, first_partition: Any) -> DataFrame:
-        return self._scan(F.col(self._partition) >= first_partition)
+    def read_between(self, first: date, last: date = date.max) -> DataFrame:
+        """The rows of the partitions dated from ``first`` to ``last``."""
+        return self._scan(f"{self._partition} BETWEEN date'{first}' AND date'{last}'")
 
     def partitions_of(self, rows: DataFrame) -> Partitions:
         return _distinct(rows, self._layout[self._partition])

@@ -20,7 +20,7 @@ from hourcast.plans.baselines.persistence import AVERAGED_DAYS, same_hour_foreca
 from hourcast.plans.forecasts.design import Design, recipe_for
 from hourcast.sources import feeds
 from hourcast.sources.feeds import PRICE_KEY, TICK_VERSION
-from hourcast.sources.history import PriceHistory
+from hourcast.sources.history import PRICE_SCHEMA, PriceHistory
 from hourcast.sources.market import Market
 from hourcast.sources.tables import Table
 from hourcast.streaming.job import StreamJob, replay
@@ -63,12 +63,12 @@ class ForecastRefresh(StreamJob):
         replied = batch.select("series_id").distinct()
         origins = self.forecasts.read().where("step = 1").selectExpr("series_id", "origin AS ts")
         ends = batch.select(*PRICE_KEY).union(origins.join(replied, "series_id", "semi"))
-        last_days = (
+        needed_times = (
             ends.groupBy("series_id")
             .agg(F.max("ts").alias("ts"))
             .selectExpr(f"explode(array(ts - INTERVAL {AVERAGED_DAYS} DAYS, ts)) AS ts")
         )
-        recent = self.history.table.read(self.history.table.partitions_of(last_days))
+        recent = self.history.table.read(self.history.table.partitions_of(needed_times))
         self.forecasts.replace_groups(self._forecast(recent, replied), ["series_id"], replied)
 
     def result(self) -> DataFrame:
@@ -93,8 +93,7 @@ class RequestPublisher(StreamJob):
 
     def __init__(self, market: Market, out_dir: str | None = None):
         super().__init__(market, out_dir)
-        price_schema = "series_id bigint, ts timestamp_ntz, y double"
-        self.prices = Table.by_week(self.spark, f"{self.out}/prices", price_schema)
+        self.prices = Table.by_week(self.spark, f"{self.out}/prices", PRICE_SCHEMA)
         self.published = Table.by_key(
             self.spark,
             f"{self.out}/published",

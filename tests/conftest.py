@@ -9,10 +9,11 @@ from tests import markets
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session whose time zone skips 02:00 on 14 March 2021, inside the price history."""
+    """A session that retries tasks, in a time zone that skips 02:00 on 14 March 2021."""
     session = local_session(
         cores=8,
         settings={
+            "spark.master": "local[8,2]",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.driver.memory": "3g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",

@@ -6,7 +6,9 @@ from datetime import datetime
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import TaskContext
 
+from hourcast import Market
 from hourcast.config import TRIAL, Folds, Period
 from hourcast.plans.forecasts import requests, runs, skill
 from tests import markets
@@ -70,6 +72,19 @@ def test_a_run_reports_fold_scores_and_short_series(day_ahead):
     assert short == {-6: 408, 4: 0, 5: 0, 8: 1, 10: 0}
 
 
+def test_lost_tasks_and_another_row_order_change_nothing(spark, odd_dir, day_ahead):
+    def fail_first_attempts(batches):
+        task = TaskContext.get()
+        if task.partitionId() == 1 and task.attemptNumber() == 0:
+            raise ConnectionError("executor lost, as made up for the test")
+        yield from batches
+
+    ticks = Market(spark, odd_dir).raw("price_ticks").repartition(3, "price")
+    flaky = ticks.mapInArrow(fail_first_attempts, ticks.schema)
+    run = runs.run_forecast(spark, odd_dir, settings=TRIAL, price_ticks=flaky)
+    pd.testing.assert_frame_equal(local(run.forecast, *KEY), local(day_ahead.forecast, *KEY))
+
+
 def test_five_days_begin_with_the_day_ahead(spark, odd_dir, day_ahead):
     forecast = local(runs.forecast_five_days(spark, odd_dir), *KEY)
     assert_is_useful_forecast(forecast, odd_dir, horizon=120)

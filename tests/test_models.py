@@ -75,6 +75,16 @@ def test_per_series_trees_equal_an_exhaustive_search(observed, scratch):
     np.testing.assert_array_equal(unlabelled.prediction, unlabelled.lag_1_y)
 
 
+def test_a_series_learns_the_same_alone_and_among_many(observed, scratch):
+    copies = observed.withColumn("series_id", F.expr("explode(sequence(series_id, 59, 3))"))
+    recipe = Recipe(INPUTS, Folds(3, 10), SMALL)
+    alone, among_many = (
+        in_sample(recipe.fit(rows, scratch), observed.where("series_id = 1"))
+        for rows in (observed.where("series_id = 1"), copies)
+    )
+    assert alone.equals(among_many)
+
+
 def test_a_series_too_long_for_one_task_is_learned_in_shards(observed, scratch, limit_groups):
     limit_groups(20 * 40)
     ensemble = Recipe(INPUTS, ONE_FOLD, SMALL).fit(observed, scratch)

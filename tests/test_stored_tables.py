@@ -1,5 +1,6 @@
 """Stored tables survive stops, and repeating a job on them changes nothing."""
 
+import re
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -55,6 +56,13 @@ def test_a_reloaded_key_rewrites_one_of_the_original_buckets(spark, tmp_path, co
     assert [row[2] for row in contents(table)] == [1] * 14 + [2] * 2 + [1] * 64
 
 
+def test_reading_some_weeks_prunes_the_others(table, capsys):
+    for rows in (table.read([date(2021, 1, 11)]), table.read_between(date(2021, 1, 5))):
+        rows.explain("formatted")
+        assert re.search(r"PartitionFilters: .*2021-01", capsys.readouterr().out)
+        assert rows.collect() == FIRST_ROWS[2:]
+
+
 def test_a_table_is_created_only_once(spark, table):
     table.upsert(small_table(spark, [(9, at(0), 1)], SCHEMA), ["k", "ts"], ["version"])
     table.create(lambda: pytest.fail("the table was loaded again"))
