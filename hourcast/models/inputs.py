@@ -31,9 +31,9 @@ class Inputs:
 
     def packed(self, rows: DataFrame, *kept: str) -> DataFrame:
         """The kept columns, the lags, and one array of ``covariates`` with the time features."""
-        values = ", ".join(f"double(`{name}`)" for name in self.covariates)
-        filled = f"transform(array({values}), value -> coalesce(value, {MISSING}D)) AS covariates"
-        return with_time_features(rows).selectExpr(*kept, *self.lag_columns, filled)
+        values = ", ".join(f"coalesce(double(`{name}`), {MISSING}D)" for name in self.covariates)
+        covariates = f"array({values}) AS covariates"
+        return with_time_features(rows).selectExpr(*kept, *self.lag_columns, covariates)
 
     def assembled(self, packed: DataFrame) -> DataFrame:
         """Add ``lag_mean`` and ``features``, an array of all inputs without nulls.

@@ -18,7 +18,11 @@ BUCKETS_SETTING = "spark.hourcast.tableBuckets"
 _CLUSTER_BUCKETS = 256
 
 _FORMAT_OPTIONS = {"parquet": {}, "csv": {"header": True}}
+
+# Readers skip names with a leading underscore: the staging folder and the progress markers.
 _STAGING = "_staged"
+_COMPLETE = "_COMPLETE"
+_APPLIED = "_APPLIED"
 
 # Values of a table's first partition column, such as weeks.
 Partitions = set[Any]
@@ -90,12 +94,14 @@ class Table:
 
     def create(self, rows: Callable[[], DataFrame]) -> None:
         """Write the table's first content, unless an earlier run has finished doing so."""
-        if not Folder(self.spark, self.path).holds("_SUCCESS"):
-            self._write(self._clustered(rows()), "static")
+        folder = Folder(self.spark, self.path)
+        if not folder.holds(_COMPLETE):
+            self.replace_partitions(rows())
+            folder.write_text(_COMPLETE)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Overwrite the folders of ``rows``, which must not be computed from this table."""
-        self._write(self._clustered(rows), "dynamic")
+        self._write(self._clustered(rows))
 
     def update(
         self,
@@ -117,11 +123,12 @@ class Table:
         if self.exists():
             with Scratch(self.spark, f"{self.path}/{_STAGING}") as stage:
                 staged = stage.keep(rows, "rows")
+                stage.write_text(_COMPLETE)
                 self._apply(stage, staged)
                 if may_empty:
                     self._clear(folders.keys() - _distinct(staged, F.expr(self._folder_name)))
         else:
-            self._write(rows, "dynamic")
+            self._write(rows)
         return set(folders.values())
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> Partitions:
@@ -149,7 +156,7 @@ class Table:
         staging = Folder(self.spark, f"{self.path}/{_STAGING}")
         for name in staging.names():
             stage = Folder(self.spark, f"{staging.path}/{name}")
-            if stage.holds("rows/_SUCCESS") and not stage.holds("_APPLIED"):
+            if stage.holds(_COMPLETE) and not stage.holds(_APPLIED):
                 reader = self.spark.read.schema(self._empty.schema)
                 self._apply(stage, reader.parquet(f"{stage.path}/rows"))
 
@@ -167,8 +174,8 @@ class Table:
         return rows.where(wanted).selectExpr(*self.columns)
 
     def _apply(self, stage: Folder, staged: DataFrame) -> None:
-        self._write(staged, "dynamic")
-        stage.write_text("_APPLIED")
+        self._write(staged)
+        stage.write_text(_APPLIED)
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Rebalancing gives a small folder one file and splits a large one over many tasks."""
@@ -179,8 +186,8 @@ class Table:
         options = _FORMAT_OPTIONS[self._format]
         return rows.write.mode("overwrite").format(self._format).options(**options)
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        writer = self._writer(rows).option("partitionOverwriteMode", overwrite_mode)
+    def _write(self, rows: DataFrame) -> None:
+        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*self._layout).save(self.path)
 
     def _clear(self, folders: Collection[str]) -> None:

@@ -75,7 +75,7 @@ def test_replacing_groups_can_empty_a_partition(spark, table):
 
 
 def test_a_stop_in_the_middle_of_the_folder_swap_loses_nothing(spark, table, monkeypatch):
-    def stop_with_old_rows_gone(self, rows, overwrite_mode):
+    def stop_with_old_rows_gone(self, rows):
         self._clear(["week=2021-01-04"])
         raise InterruptedError
 
