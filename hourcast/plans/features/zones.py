@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,10 +50,7 @@ def zone_tables(market: Market, switches: FeatureSwitches, horizon: int = 0) ->
         timeline = market.zones("consumption_replies")
         tables.append(_realised_lags(market.consumption, timeline, horizon))
     if switches.weather:
-        wide = zone_weather(market)
-        if switches.weather_lags:
-            wide = with_lags(wide, market.zones("weather_obs"), list(WEATHER_COLUMNS), WEATHER_LAGS)
-        tables.append(wide)
+        tables.append(zone_weather(market, WEATHER_LAGS if switches.weather_lags else ()))
     return tables
 
 
@@ -90,31 +89,23 @@ def listed_cities(zone_cities: DataFrame) -> DataFrame:
     return zone_cities.where(f"list_pos BETWEEN 1 AND {CITIES_PER_ZONE}").drop("city")
 
 
-def anchor_cities(cities: DataFrame, weather: DataFrame) -> DataFrame:
-    """Each zone's ``anchor_pos``: the first position in its list that has any weather."""
-    reporting = cities.join(weather.select(PLACE).distinct(), PLACE, "left_semi")
-    return reporting.groupBy("zone_id").agg(F.min("list_pos").alias("anchor_pos"))
-
-
-def widen_weather(cities: DataFrame, anchors: DataFrame, weather: DataFrame) -> DataFrame:
-    """One row per zone and time of its anchor city, with all its cities side by side."""
+def widen_weather(cities: DataFrame, weather: DataFrame) -> DataFrame:
+    """A zone's cities side by side whenever any reports; ``first_pos`` is the first that does."""
     cells = [
         F.expr(f"max(if(list_pos = {position}, {measure}, NULL)) AS {name}")
         for name, (position, measure) in WEATHER_COLUMNS.items()
     ]
-    return (
-        fan_out(weather, cities.join(anchors, "zone_id", "left"), PLACE, spread_by="ts")
-        .groupBy(*ZONE_KEY)
-        .agg(F.expr("bool_or(list_pos = anchor_pos) AS has_anchor"), *cells)
-        .where("has_anchor")
-        .drop("has_anchor")
-    )
+    listed = fan_out(weather, cities, PLACE, spread_by="ts")
+    return listed.groupBy(*ZONE_KEY).agg(F.min("list_pos").alias("first_pos"), *cells)
 
 
-def zone_weather(market: Market) -> DataFrame:
-    cities = listed_cities(market.raw("zone_cities"))
-    anchors = anchor_cities(cities, market.feed("weather_obs").versions())
-    return widen_weather(cities, anchors, market.weather)
+def zone_weather(market: Market, lags: Sequence[int] = ()) -> DataFrame:
+    """Wide weather, with any lags, at the times of the first listed city that ever reports."""
+    zones = market.zones("weather_obs")
+    wide = widen_weather(listed_cities(market.raw("zone_cities")), market.weather)
+    anchored = zones.with_totals(wide, {"anchor_pos": F.min("first_pos")})
+    rows = anchored.where("first_pos = anchor_pos").drop("first_pos", "anchor_pos")
+    return with_lags(rows, zones, list(WEATHER_COLUMNS), lags) if lags else rows
 
 
 def city_weather(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hourcast.config import REALISED_LAG
 from hourcast.functions.clock import day_start, plus_hours
@@ -10,8 +11,8 @@ from hourcast.operators.sets import union_all
 from hourcast.operators.skew import fan_out
 from hourcast.operators.versions import newest
 from hourcast.plans.features.zones import (
+    PLACE,
     WEATHER_COLUMNS,
-    anchor_cities,
     listed_cities,
     widen_weather,
     with_zone,
@@ -115,7 +116,9 @@ class WeatherWide(StreamJob):
         cities = listed_cities(self.market.raw("zone_cities"))
         earlier = self.anchors.read()
         moved = scratch.keep(
-            anchor_cities(cities, batch)
+            cities.join(batch.select(PLACE).distinct(), PLACE, "semi")
+            .groupBy("zone_id")
+            .agg(F.min("list_pos").alias("anchor_pos"))
             .join(earlier.withColumnRenamed("anchor_pos", "earlier_pos"), "zone_id", "left")
             .where("earlier_pos IS NULL OR anchor_pos < earlier_pos")
             .drop("earlier_pos")
@@ -124,7 +127,9 @@ class WeatherWide(StreamJob):
         anchors = earlier.join(moved, "zone_id", "anti").unionByName(moved)
 
         def rebuilt(_: DataFrame, weeks: Partitions) -> DataFrame:
-            return widen_weather(cities, anchors, self.weather.read(weeks))
+            wide = widen_weather(cities, self.weather.read(weeks))
+            firsts = anchors.withColumnRenamed("anchor_pos", "first_pos")
+            return wide.join(firsts, ["zone_id", "first_pos"], "semi")
 
         if moved.isEmpty():
             self.wide.update(batch, rebuilt)
