@@ -14,6 +14,8 @@ from hourcast import catalog
 from hourcast.config import Boosting, FeatureSwitches, Folds, ForecastSettings, Period
 from hourcast.plans.forecasts.runs import run_forecast, score_with_models, train_models
 from hourcast.session import local_session, submitted_session
+from hourcast.sources.files import read_csv
+from hourcast.sources.market import Market
 from hourcast.workspace import save
 
 
@@ -37,10 +39,17 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     elif args.command == "score":
         result = score_with_models(spark, args.data, args.models, args.out, settings)
     else:
-        result = run_forecast(spark, args.data, args.out, settings).forecast
+        result = run_forecast(_market(spark, args), args.out, settings).forecast
     result.show(args.show, truncate=False)
 
 
+def _market(spark: SparkSession, args: argparse.Namespace) -> Market:
+    exports = {"fx_lines": args.fx_csv, "calendar_lines": args.calendar_csv}
+    tables = {table: read_csv(spark, table, path) for table, path in exports.items() if path}
+    history = spark.read.parquet(args.history) if args.history else None
+    return Market(spark, args.data, history=history, **tables)
+
+
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job = catalog.jobs()[args.job]
     parameters = inspect.signature(job).parameters
@@ -90,7 +99,10 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="hourcast", description=__doc__)
     command = parser.add_subparsers(dest="command", required=True).add_parser
     command("list", help="list the jobs")
-    command("forecast", parents=[source, out, learning], help="backtest, forecast and store")
+    forecast = command("forecast", parents=[source, out, learning], help="backtest and forecast")
+    forecast.add_argument("--history", help="stored price table to use instead of price_ticks")
+    forecast.add_argument("--fx-csv", help="CSV export to use instead of fx_lines")
+    forecast.add_argument("--calendar-csv", help="CSV file to use instead of calendar_lines")
     command("train", parents=[source, models, learning], help="fit and save the fold models")
     command("score", parents=[source, models, out, learning], help="forecast with saved models")
     run = command("run", parents=[source, out], help="run a job and store its result")

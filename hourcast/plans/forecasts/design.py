@@ -70,8 +70,8 @@ class Design:
         return self.rows.where("row_idx = 0")
 
     def short_series(self, market: Market) -> DataFrame:
-        """The archive's series that are left out, with the rows that they have and would need."""
+        """The series that are left out, with the rows that they have and would need."""
         needed = self.settings.reserved_rows + 1
-        archived = market.raw("price_ticks").select("series_id").distinct()
-        sized = archived.join(self.series.select("series_id", "n_train"), "series_id", "left")
+        lengths = self.series.select("series_id", "n_train")
+        sized = market.series_ids.join(lengths, "series_id", "left")
         return sized.fillna(0).where(f"n_train < {needed}").withColumn("n_needed", F.lit(needed))

@@ -15,6 +15,7 @@ from hourcast.models.store import ModelStore
 from hourcast.operators.folds import fold_scores
 from hourcast.plans.features.frame import frame_feeds
 from hourcast.plans.forecasts.design import Design, recipe_for
+from hourcast.sources.history import PriceHistory
 from hourcast.sources.market import Market
 from hourcast.workspace import Scratch, output_folder, save, side_by_side
 
@@ -29,19 +30,14 @@ class ForecastRun:
 
 
 def run_forecast(
-    spark: SparkSession,
-    data_dir: str | None,
-    out_dir: str | None = None,
-    settings: ForecastSettings = ForecastSettings(),
-    **tables: DataFrame,
+    market: Market, out_dir: str | None = None, settings: ForecastSettings = ForecastSettings()
 ) -> ForecastRun:
     """Validate the feeds, fit and score a model per fold, and store their averaged forecast.
 
     The fold models are not refitted on the held-out rows, but forecast from the whole history.
-    Every output replaces the last run's, and only once all learning has succeeded. Any raw table
-    may be passed as a DataFrame under its name.
+    Every output replaces the last run's, and only once all learning has succeeded.
     """
-    market = Market(spark, data_dir, settings.period, **tables)
+    spark, market = market.spark, market.during(settings.period)
     out = output_folder(spark, out_dir)
     with Scratch(spark) as scratch:
         design = market.validating(
@@ -71,7 +67,8 @@ def forecast_day_ahead(
     settings: ForecastSettings = TRIAL,
 ) -> DataFrame:
     """The next 24 hours of every series long enough to train on, with its backtest score."""
-    return run_forecast(spark, data_dir, out_dir, replace(settings, horizon=DAY_AHEAD)).forecast
+    day_ahead = replace(settings, horizon=DAY_AHEAD)
+    return run_forecast(Market(spark, data_dir), out_dir, day_ahead).forecast
 
 
 def forecast_five_days(
@@ -81,7 +78,8 @@ def forecast_five_days(
     settings: ForecastSettings = TRIAL,
 ) -> DataFrame:
     """The next 120 hours, in which each fold model feeds on its own earlier predictions."""
-    return run_forecast(spark, data_dir, out_dir, replace(settings, horizon=FIVE_DAYS)).forecast
+    five_days = replace(settings, horizon=FIVE_DAYS)
+    return run_forecast(Market(spark, data_dir), out_dir, five_days).forecast
 
 
 def forecast_long_validation(
@@ -116,6 +114,21 @@ def forecast_shared_models(
     return forecast_day_ahead(spark, data_dir, out_dir, settings.with_boosting(shared=True))
 
 
+def forecast_merged_history(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: ForecastSettings = TRIAL,
+) -> DataFrame:
+    """The daily routine: merge the feed's replies into the stored history and forecast from it."""
+    market = Market(spark, data_dir, settings.period)
+    out = output_folder(spark, out_dir)
+    history = PriceHistory(spark, f"{out}/price_history")
+    history.seed(market)
+    history.merge(market.feed("price_replies").versions())
+    return run_forecast(market.with_history(history.table.read()), out, settings).forecast
+
+
 def forecast_log_target(
     spark: SparkSession,
     data_dir: str,

@@ -44,8 +44,8 @@ def attach_forecast(
     settings: ForecastSettings = TRIAL,
 ) -> DataFrame:
     """The frame's future rows with their forecast, which is null for series too short to train."""
-    forecast = run_forecast(spark, data_dir, out_dir, settings).forecast
     market = Market(spark, data_dir, settings.period)
+    forecast = run_forecast(market, out_dir, settings).forecast
     future = build_frame(market, settings.horizon, settings.features).where("split = 'pred'")
     predictions = forecast.select(*PRICE_KEY, "prediction")
     return future.drop("y", "split").join(predictions, list(PRICE_KEY), "left")
@@ -58,8 +58,8 @@ def cv_mean_score(
     settings: ForecastSettings = TRIAL,
 ) -> DataFrame:
     """Each series' mean backtest score under the trees and under same-as-yesterday."""
-    trees = run_forecast(spark, data_dir, out_dir, settings).fold_scores
     market = Market(spark, data_dir, settings.period)
+    trees = run_forecast(market, out_dir, settings).fold_scores
     naive = backtest_rule(market, F.col(YESTERDAY), [DAY_AHEAD], settings.folds)
     marks = naive.where("fold = 0").selectExpr("series_id", "cv_mape AS naive_cv_mape")
     scores = trees.where("fold = 0").select("series_id", "cv_mape").join(marks, "series_id", "left")
@@ -73,5 +73,6 @@ def forecast_accuracy(
     settings: ForecastSettings = TRIAL,
 ) -> DataFrame:
     """The trees' five-day forecast scored against the prices that arrived later, by day of lead."""
-    run = run_forecast(spark, data_dir, out_dir, replace(settings, horizon=FIVE_DAYS))
-    return score_forecast(run.forecast, Market(spark, data_dir).feed("price_replies").current())
+    market = Market(spark, data_dir)
+    run = run_forecast(market, out_dir, replace(settings, horizon=FIVE_DAYS))
+    return score_forecast(run.forecast, market.feed("price_replies").current())

@@ -21,6 +21,9 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# What the exchange rate export calls its date column.
+EXPORT_HEADERS = {"Date": "date_text"}
+
 
 class FeedError(ValueError):
     """A raw table cannot be used as it is."""
@@ -44,14 +47,14 @@ def read_json(spark: SparkSession, table: str, path: str) -> DataFrame:
 
 
 def read_csv(
-    spark: SparkSession, table: str, path: str, headers: Mapping[str, str] | None = None
+    spark: SparkSession, table: str, path: str, headers: Mapping[str, str] = EXPORT_HEADERS
 ) -> DataFrame:
     """Read columns by their header, in any order and case; an unreadable number becomes null.
 
-    ``headers`` renames the file's headers to declared columns, such as ``{"Date": "date_text"}``.
+    ``headers`` renames the file's headers to declared columns.
     A single file may leave out ``line_no``, and its lines are then numbered as they come.
     """
-    lines = spark.read.options(**_CSV_OPTIONS).csv(path).withColumnsRenamed(dict(headers or {}))
+    lines = spark.read.options(**_CSV_OPTIONS).csv(path).withColumnsRenamed(dict(headers))
     if "line_no" not in map(str.lower, lines.columns) and len(lines.inputFiles()) == 1:
         lines = lines.withColumn("line_no", F.monotonically_increasing_id())
     require_columns(table, lines.columns)

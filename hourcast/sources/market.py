@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from copy import copy
+from datetime import date
 from functools import cached_property, partial
 from typing import TypeVar
 
@@ -51,7 +51,8 @@ def join_daily(rows: DataFrame, daily: DataFrame, how: str = "left") -> DataFram
 class Market:
     """Lazy access to ``<data_dir>/<table>.parquet``; a job reads only the tables it touches.
 
-    A DataFrame passed under a raw table's name is used instead of the file.
+    A DataFrame passed under a raw table's name is used instead of the file. A clean ``history`` of
+    ``series_id``, ``ts`` and ``y`` supplies the prices instead of the tick archive.
     """
 
     def __init__(
@@ -59,6 +60,7 @@ class Market:
         spark: SparkSession,
         data_dir: str | None = None,
         period: Period = Period(),
+        history: DataFrame | None = None,
         **tables: DataFrame,
     ):
         for table, rows in tables.items():
@@ -66,15 +68,15 @@ class Market:
         self.spark = spark
         self.data_dir = data_dir
         self.period = period
-        self._given = frozenset(tables)
+        self._history = history
+        self._given = tables
         self._tables = dict(tables)
 
-    def with_prices(self, prices: DataFrame) -> Market:
-        """The same market with a stored price history in place of the archive's."""
-        market = copy(self)
-        market.prices = prices.select("series_id", "ts", "y")
-        market.series = timeline_of(prices, "series_id")
-        return market
+    def during(self, period: Period) -> Market:
+        return Market(self.spark, self.data_dir, period, self._history, **self._given)
+
+    def with_history(self, history: DataFrame) -> Market:
+        return Market(self.spark, self.data_dir, self.period, history, **self._given)
 
     def raw(self, table: str) -> DataFrame:
         if table not in self._tables:
@@ -101,6 +103,8 @@ class Market:
 
     def validating(self, tables: Sequence[str], out_dir: str, step: Callable[[], T]) -> T:
         """Check the feeds' columns, then run a step while their rejected rows are set aside."""
+        if self._history is not None:
+            tables = [table for table in tables if table != "price_ticks"]
         side_by_side(self.spark, [partial(self.check_columns, table) for table in tables])
         quarantines = [partial(self.quarantine, table, out_dir) for table in tables]
         return side_by_side(self.spark, [step, *quarantines])[0]
@@ -127,7 +131,16 @@ class Market:
 
     @cached_property
     def prices(self) -> DataFrame:
-        return self.current_prices()
+        if self._history is None:
+            return self.current_prices()
+        in_period = F.to_date("ts").between(self.period.start, self.period.end or date.max)
+        return self._history.select("series_id", "ts", "y").where(in_period)
+
+    @cached_property
+    def series_ids(self) -> DataFrame:
+        """Every series that the prices come with, even one without a usable row."""
+        source = self.raw("price_ticks") if self._history is None else self._history
+        return source.select("series_id").distinct()
 
     @cached_property
     def calendar(self) -> DataFrame:
@@ -163,6 +176,8 @@ class Market:
     @cached_property
     def series(self) -> Timeline:
         """The row order of the price series. Only a hot series can be too long for one task."""
+        if self._history is not None:
+            return timeline_of(self._history, "series_id")
         ticks, hot = self.raw("price_ticks"), self._hot_series
         if hot == []:
             return Timeline(("series_id",))

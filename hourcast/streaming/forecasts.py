@@ -152,7 +152,7 @@ class ModelRetraining(TickJob):
     def apply(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         self.history.upsert(batch, PRICE_KEY, TICK_VERSION)
         prices = self.history.read()
-        design = Design.build(self.market.with_prices(prices), self.settings, scratch)
+        design = Design.build(self.market.with_history(prices), self.settings, scratch)
         if design.observed.isEmpty():
             return
         recipe = recipe_for(self.settings)

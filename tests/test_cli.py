@@ -2,6 +2,7 @@ import pandas as pd
 import pytest
 
 from hourcast.cli import main
+from tests import markets
 
 
 def test_listing_needs_no_session(capsys):
@@ -28,6 +29,26 @@ def test_a_forecast_follows_its_options(spark, odd_dir, tmp_path):
     assert (tmp_path / "quarantine/consumption_replies").exists()
 
 
+def test_a_forecast_can_read_a_stored_history_and_csv_files(spark, tmp_path):
+    # Made-up files with the headers of the real exports.
+    days = pd.date_range("2021-01-01", periods=12)
+    hours = pd.date_range("2021-01-01", periods=240, freq="h", unit="us")
+    history = pd.DataFrame({"series_id": 1, "ts": hours, "y": 100.0 + hours.hour})
+    history.to_parquet(tmp_path / "history")
+    pd.DataFrame({"Date": days.strftime("%m/%d/%Y"), "Price": 7.5}).to_csv(tmp_path / "fx")
+    letters = dict.fromkeys(["WEEKEND_FLAG", "RAMADAN_FLAG", "PUBLIC_HOLIDAY_FLAG"], "N")
+    codes = {"RELIGIOUS_DAY_FLAG_SK": 100, "NATIONAL_DAY_FLAG_SK": 200}
+    pd.DataFrame({"CALENDAR_DATE": days, **letters, **codes}).to_csv(tmp_path / "calendar")
+
+    folders = f"--data {markets.write(tmp_path / 'empty', {})} --out {tmp_path}"
+    files = f"--fx-csv {tmp_path}/fx --calendar-csv {tmp_path}/calendar"
+    options = f"--history {tmp_path}/history --lags 24 --trees 200"
+    main(f"forecast {folders} {files} {options}".split(), spark)
+    forecast = pd.read_parquet(tmp_path / "forecast")
+    assert len(forecast) == 24
+    assert (forecast.prediction - 100 - forecast.ts.dt.hour).abs().max() < 2
+
+
 def test_contradictory_options_are_refused_before_spark_starts(capsys):
     with pytest.raises(SystemExit):
         main("forecast --data in --out out --horizon 120 --with generation".split())

@@ -43,7 +43,7 @@ def with_changed_prices(first_hour):
 
 @pytest.fixture(scope="module")
 def day_ahead(spark, odd_dir):
-    return runs.run_forecast(spark, odd_dir, settings=TRIAL)
+    return runs.run_forecast(Market(spark, odd_dir), settings=TRIAL)
 
 
 @pytest.fixture(scope="module")
@@ -81,7 +81,7 @@ def test_lost_tasks_and_another_row_order_change_nothing(spark, odd_dir, day_ahe
 
     ticks = Market(spark, odd_dir).raw("price_ticks").repartition(3, "price")
     flaky = ticks.mapInArrow(fail_first_attempts, ticks.schema)
-    run = runs.run_forecast(spark, odd_dir, settings=TRIAL, price_ticks=flaky)
+    run = runs.run_forecast(Market(spark, odd_dir, price_ticks=flaky), settings=TRIAL)
     pd.testing.assert_frame_equal(local(run.forecast, *KEY), local(day_ahead.forecast, *KEY))
 
 
@@ -108,6 +108,15 @@ def test_shared_models_replace_the_last_result(spark, sample_dir, odd_dir, tmp_p
     assert_is_useful_forecast(pd.read_parquet(tmp_path / "forecast").sort_values(KEY), odd_dir)
 
 
+def test_merged_replies_move_the_origin(spark, odd_dir, tmp_path):
+    forecast = local(runs.forecast_merged_history(spark, odd_dir, tmp_path), *KEY)
+    hours = range(markets.HOURS + 120, markets.HOURS + 144)
+    first_series = forecast.query("series_id == 1")
+    assert list(first_series.ts) == [markets.at(hour) for hour in hours]
+    assert np.abs(first_series.prediction - [markets.true_price(1, h) for h in hours]).mean() < 15
+    assert 11 in set(pd.read_parquet(tmp_path / "short_series").series_id)
+
+
 def test_log_models_skip_prices_at_or_below_zero(spark, odd_dir):
     forecast = local(runs.forecast_log_target(spark, odd_dir), *KEY)
     assert_is_useful_forecast(forecast, odd_dir)

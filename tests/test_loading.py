@@ -88,7 +88,7 @@ def test_a_plain_csv_export_is_read_by_header_and_line_order(spark, tmp_path):
         '"01/04/2021","1,0","-"\n"01/05/2021","1,0","9.9"\n',
         encoding="utf-8",
     )
-    lines = files.read_csv(spark, "fx_lines", str(export), {"Date": "date_text"})
+    lines = files.read_csv(spark, "fx_lines", str(export))
     rates = Market(spark, fx_lines=lines).fx_rates.collect()
     assert dict(rates) == {date(2021, 1, 4): None, date(2021, 1, 5): 7.5}
     day_first = feeds.fx_lines(lines, "dd/MM/yyyy").current().collect()
