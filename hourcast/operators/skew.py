@@ -19,7 +19,9 @@ _NEVER_HOT_ROWS = 50_000
 # A sample is sized to hold about this many rows of a key at the threshold.
 _SAMPLED_ROWS = 400
 
+# Hot keys end up as literals in the plan, so their number is bounded.
 _MAX_HOT_KEYS = 1000
+
 _MAX_TASKS_PER_CORE = 50
 
 # A join is salted once a key has this many partners, and then spreads it over this many tasks.
@@ -79,13 +81,18 @@ def leaves_cores_idle(rows: DataFrame) -> bool:
 
 
 def fan_out(rows: DataFrame, partners: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
-    """Inner-join a large table to a much smaller one that may list a key many times.
+    """Inner-join rows to a table that may list a key very many times.
 
     Adaptive execution detects skew in a join's input, so it misses a key whose rows multiply in it.
-    If there is one, rows are salted by ``spread_by`` and the partners repeated for every salt.
+    The rows of such keys are salted by ``spread_by``, and their partners repeated for every salt.
+    A key needs a thousandth of all partners to count, which bounds the list of them.
     """
-    if large_groups(partners, keys, _MAX_PARTNERS).isEmpty():
+    threshold = max(_MAX_PARTNERS, partners.count() // _MAX_HOT_KEYS)
+    digest = F.xxhash64(*keys)
+    hot = [row[0] for row in large_groups(partners, keys, threshold).select(digest).collect()]
+    if not hot:
         return rows.join(partners, list(keys))
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
-    repeated = partners.withColumn("_salt", F.expr(f"explode(sequence(0, {_SALTS - 1}))"))
+    n_salts = F.when(digest.isin(hot), _SALTS).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), n_salts))
+    repeated = partners.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(repeated, [*keys, "_salt"]).drop("_salt")

@@ -11,6 +11,12 @@ from hourcast.functions.clock import day_start, seconds_between
 from hourcast.functions.numeric import mean_of_known
 from hourcast.operators.timeline import Timeline
 
+_AGGREGATES = {"mean": F.avg, "std": F.stddev_samp, "max": F.max, "min": F.min}
+_MAX_LAGGED_WIDTH = 24
+
+# Output column, and its statistic and width.
+_Rolling = dict[str, tuple[str, int]]
+
 
 def lag_name(column: str, lag: int) -> str:
     return f"lag_{lag}_{column}"
@@ -49,25 +55,49 @@ def with_rolling(
 ) -> DataFrame:
     """Add statistics of the ``width`` rows that end ``shift`` rows back, skipping nulls.
 
-    ``statistics`` are any of mean, std, max and min. They are plain arithmetic on lag columns that
-    all widths share; a sliding frame is aggregated anew for every row and costs several times more.
+    ``statistics`` are any of mean, std, max and min. A sliding frame is aggregated anew for every
+    row, so narrow windows are several times cheaper as arithmetic on lags that all widths share.
     """
-    lags = range(shift, shift + max(widths))
+    roll = _rolled_from_lags if max(widths) <= _MAX_LAGGED_WIDTH else _rolled_in_frames
     for column in columns:
-        places = lag_names(["_rolled"], lags)
-        lagged = with_lags(rows.withColumn("_rolled", F.col(column)), timeline, ["_rolled"], lags)
-        means = {f"_mean_{width}": mean_of_known(places[:width]) for width in widths}
-        rolled = [
-            f"{_statistic(statistic, places[:width], f'_mean_{width}')} "
-            f"AS `{rolling_name(column, statistic, width, shift)}`"
+        wanted = {
+            rolling_name(column, statistic, width, shift): (statistic, width)
             for width in widths
             for statistic in statistics
-        ]
-        rows = lagged.withColumns(means).selectExpr("*", *rolled).drop("_rolled", *places, *means)
+        }
+        rows = roll(rows, timeline, column, wanted, shift)
     return rows
 
 
-def _statistic(name: str, values: Sequence[str], mean: str) -> str:
+def _rolled_in_frames(
+    rows: DataFrame, timeline: Timeline, column: str, wanted: _Rolling, shift: int
+) -> DataFrame:
+    def rolled(window: WindowSpec) -> dict[str, Column]:
+        return {
+            name: _AGGREGATES[statistic](column).over(window.rowsBetween(1 - shift - width, -shift))
+            for name, (statistic, width) in wanted.items()
+        }
+
+    widest = max(width for _, width in wanted.values())
+    return timeline.looking_back(rows, shift + widest - 1, rolled)
+
+
+def _rolled_from_lags(
+    rows: DataFrame, timeline: Timeline, column: str, wanted: _Rolling, shift: int
+) -> DataFrame:
+    widths = {width for _, width in wanted.values()}
+    lags = range(shift, shift + max(widths))
+    places = lag_names(["_rolled"], lags)
+    means = {f"_mean_{width}": mean_of_known(places[:width]) for width in widths}
+    rolled = {
+        name: F.expr(_arithmetic(statistic, places[:width], f"_mean_{width}"))
+        for name, (statistic, width) in wanted.items()
+    }
+    lagged = with_lags(rows.withColumn("_rolled", F.col(column)), timeline, ["_rolled"], lags)
+    return lagged.withColumns(means).withColumns(rolled).drop("_rolled", *places, *means)
+
+
+def _arithmetic(statistic: str, values: Sequence[str], mean: str) -> str:
     squares = " + ".join(f"coalesce(({x} - {mean}) * ({x} - {mean}), 0D)" for x in values)
     known = " + ".join(f"int({x} IS NOT NULL)" for x in values)
     return {
@@ -75,7 +105,7 @@ def _statistic(name: str, values: Sequence[str], mean: str) -> str:
         "std": f"sqrt(try_divide({squares}, greatest({known} - 1, 0)))",
         "max": f"greatest({', '.join(values)}, NULL)",
         "min": f"least({', '.join(values)}, NULL)",
-    }[name]
+    }[statistic]
 
 
 def with_upcoming_counts(

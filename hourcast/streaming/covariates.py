@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.config import REALISED_LAG
-from hourcast.functions.clock import day_start, plus_hours
+from hourcast.functions.clock import day_start, plus_hours, week_start
 from hourcast.operators.sets import union_all
 from hourcast.operators.skew import fan_out
 from hourcast.operators.versions import newest
@@ -67,8 +67,8 @@ class ConsumptionJoin(StreamJob):
         """Join anew wherever a tick has landed, or a series' zone has new consumption."""
         replied = batch.where("reply_id IS NOT NULL")
         self.consumption.upsert(replied, ZONE_KEY, REPLY_VERSION)
-        zone_days = replied.select("zone_id", day_start("ts").alias("ts")).distinct()
-        series_days = fan_out(zone_days, self.market.raw("price_series"), ["zone_id"], "ts")
+        zone_weeks = replied.select("zone_id", day_start(week_start("ts")).alias("ts")).distinct()
+        series_weeks = fan_out(zone_weeks, self.market.raw("price_series"), ["zone_id"], "ts")
         ticks = batch.where("tick_id IS NOT NULL").select(*PRICE_KEY, "y", *TICK_VERSION)
         zoned = with_zone(ticks, self.market)
 
@@ -77,7 +77,7 @@ class ConsumptionJoin(StreamJob):
             consumption = self.consumption.read(weeks).drop(*REPLY_VERSION)
             return prices.join(consumption, list(ZONE_KEY), "left")
 
-        self.joined.update(union_all([ticks, series_days]), rejoined)
+        self.joined.update(union_all([ticks, series_weeks]), rejoined)
 
     def result(self) -> DataFrame:
         return self.joined.read().drop(*TICK_VERSION)

@@ -1,5 +1,6 @@
 """Ordered operators against pandas and worked cases, with whole and with sliced series."""
 
+import numpy as np
 import pandas as pd
 import pytest
 from hypothesis import HealthCheck, example, given, settings
@@ -15,6 +16,7 @@ from hourcast.operators.timeline import SlicedTimeline, Timeline, timeline_of
 from hourcast.operators.versions import as_of_join
 from hourcast.operators.windows import with_lags, with_rolling, with_upcoming_counts
 from hourcast.workspace import small_table
+from tests.compare import local
 from tests.markets import at
 
 SERIES = Timeline(("k",))
@@ -53,7 +55,7 @@ def test_ordered_operators_equal_pandas(spark, limit_groups, timeline, observed)
     rows = timeline.filled(rows.withColumns({"ahead": F.col("y"), "back": F.col("y")}), ["ahead"])
     rows = timeline.reversed().filled(rows, ["back"])
 
-    actual = rows.toArrow().to_pandas().sort_values(["k", "ts"], ignore_index=True)
+    actual = local(rows, "k", "ts")
     series = actual.groupby("k").y
     expected = actual[["k", "ts", "y"]].assign(
         row_idx=series.cumcount(),
@@ -88,6 +90,15 @@ def test_rolling_windows_end_24_rows_back(spark):
     assert [means[n] for n in (23, 24, 25, 40)] == [None, 0, 0.5, 11.5]
 
 
+@pytest.mark.parametrize("width", [1, 20, 720])
+def test_narrow_and_wide_rolling_statistics_equal_pandas(spark, width):
+    values = [None if n % 7 == 0 else float(n * n % 31) for n in range(800)]
+    statistics = ["mean", "std", "max", "min"]
+    rows = with_rolling(one_series(spark, values), SERIES, ["y"], [width], statistics, 24)
+    expected = pd.Series(values).shift(24).rolling(width, min_periods=1).agg(statistics)
+    np.testing.assert_allclose(local(rows, "ts").filter(like="rolling"), expected)
+
+
 def test_upcoming_counts_need_a_full_span(spark):
     days = one_series(spark, [0, 1, 0, 1, 1, 0]).withColumnRenamed("y", "is_feast")
     counted = with_upcoming_counts(days, SERIES, ["feast"], [3])
