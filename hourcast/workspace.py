@@ -64,9 +64,16 @@ def save(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def session_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty folder for files that lazy results read. It is removed when Spark exits."""
+    folder = Folder(spark, new_folder(spark, label))
+    folder._create_until_exit()
+    return folder.path
+
+
 def written(rows: DataFrame) -> DataFrame:
-    """Cut a plan's lineage with a table in the shared folder, for a lazy result to read."""
-    path = new_folder(rows.sparkSession, "stage")
+    """Cut a plan's lineage with a table in the shared folder, which lasts until Spark exits."""
+    path = f"{session_folder(rows.sparkSession, 'stage')}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -102,6 +109,10 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def _create_until_exit(self) -> None:
+        self._files.mkdirs(self._hadoop_path(self.path))
+        self._files.deleteOnExit(self._hadoop_path(self.path))
+
     def holds(self, name: str) -> bool:
         return self._files.exists(self._hadoop_path(self.path, name))
 
