@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from hourcast.llm import arrays, count_filter, tasks
 from hourcast.workspace import written
 
-_START, _END = np.uint64(1), arrays.GOLDEN
+_END = arrays.GOLDEN
 _ROW_BYTES = 8
 _KEYS_PER_FLUSH = 1 << 21
 _PROBES_PER_TASK = 1 << 21
@@ -52,9 +52,9 @@ def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     words, bounds = arrays.word_prints(texts)
     tokens, bounds = np.insert(words, bounds[1:], _END), bounds + np.arange(len(bounds))
     grams = [tokens]
-    for _ in range(1, order):
+    for start_marker in range(1, order):
         history = np.roll(grams[-1], 1)
-        history[bounds[:-1]] = _START
+        history[bounds[:-1]] = start_marker
         grams.append(arrays.mixed(history * arrays.GOLDEN + tokens))
     return np.stack(grams), bounds
 
