@@ -27,9 +27,9 @@ def levels_of(counts: np.ndarray) -> np.ndarray:
 
 
 def expected_counts(levels: np.ndarray) -> np.ndarray:
-    """The middle of the range of counts that each level stands for; 0 for level 0."""
+    """The mean count at each level under Zipf's law, so that the total is kept; 0 for level 0."""
     lowest = 2.0 ** np.arange(_TOP_LEVEL)
-    return np.append(0, (3 * lowest - 1) / 2).take(levels)
+    return np.append(0, 1 + (lowest - 1) * np.log(4)).take(levels)
 
 
 def _entries(keys: np.ndarray, level: int, n_words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -148,7 +148,7 @@ class Smoothing:
     """
 
     trust: float = 0.6
-    half_trust_count: float = 1000.0
+    half_trust_count: float = 100.0
 
     def log_probabilities(self, levels: np.ndarray, bounds: np.ndarray, total: int) -> np.ndarray:
         """Each text's log10 probability, from the filter's level for each order and token."""

@@ -28,7 +28,7 @@ def interpolated(text, order):
 
     def estimate(gram):
         count = counts[tuple(gram)]
-        return count and (3 * 2 ** (count.bit_length() - 1) - 1) / 2
+        return count and 1 + (2 ** (count.bit_length() - 1) - 1) * math.log(4)
 
     padded, score = [" start"] * (order - 1) + tokens(text), 0
     for end in range(order, len(padded) + 1):
