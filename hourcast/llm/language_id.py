@@ -252,7 +252,12 @@ def identify_languages(
 
 
 def keep_identified(docs: DataFrame, model: LanguageProfiles, min_score: float = 0.5) -> DataFrame:
-    """The rows, unchanged, in which one learned language has at least this share of the letters."""
+    """The rows, unchanged, in which one learned language has at least this share of the letters.
+
+    A model without languages is no ground to reject a text, unless it has no letter.
+    """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     judged = identify_languages(docs.select("text", F.struct("*").alias("row")), model)
     return judged.where(
         (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)

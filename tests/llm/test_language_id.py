@@ -68,6 +68,7 @@ def test_nothing_to_learn_from_and_too_much(spark, model):
     blank = fit_languages(small_table(spark, [], TRAINING_SCHEMA))
     (row,) = identify_languages(documents(spark, [(1, "words")]), blank).collect()
     assert (row.lang_pred, row.score, row.spans) == ("und", 0, [])
+    assert keep_identified(documents(spark, [(1, "ü"), (2, "42")]), blank).collect() == [(1, "ü")]
     assert identify_languages(documents(spark, []), model).collect() == []
     with pytest.raises(ValueError, match="more than 1"):
         fit_languages(small_table(spark, [("a", "aa"), ("b", "bb")], TRAINING_SCHEMA), 1)
