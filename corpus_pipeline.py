@@ -19,7 +19,7 @@ from hourcast.workspace import written
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents unless half their letters are in one language learned from ``lang``.
 
-    Null texts and texts without letters go. If no row has a ``lang``, all do.
+    Null texts and texts without letters go. If no row has a ``lang``, only those do.
     """
     return language_id.keep_identified(docs, language_id.fit_languages(docs))
 
