@@ -35,7 +35,7 @@ class IsolationForest:
 
     @classmethod
     def grow(
-        cls, sample: np.ndarray, n_trees: int = 100, resolution: float = 0.05, seed: int = 0
+        cls, sample: np.ndarray, n_trees: int = 100, resolution: float = 0.25, seed: int = 0
     ) -> IsolationForest:
         """Grow each tree on up to 256 rows. No range counts as narrower than ``resolution``."""
         random = np.random.default_rng(seed)
