@@ -56,7 +56,8 @@ def lag_moments(rows: DataFrame, timeline: Timeline, value: str, lags: Sequence[
 
     def block_moments(block: pa.Table) -> pa.Table:
         place = block["row_idx"].to_numpy() - block["block"][0].as_py() * size + reach
-        series = np.full(max(place.max() + 1, reach), np.nan)
+        # A block may hold borrowed rows only. One blank row of its own then gives it no pairs.
+        series = np.full(max(place.max(), reach) + 1, np.nan)
         series[place] = block[value].to_numpy()
         shifted = np.lib.stride_tricks.sliding_window_view(series, len(series) - reach)
         moments = _moments(shifted[reach - shifts], shifted[reach:])

@@ -145,3 +145,18 @@ def test_sampled_correlations_approach_the_exact_ones(spark, odd_dir, size, slac
     assert set(sampled.n_rows) == {len(observed)}
     assert sampled.n_sampled.unique().item() == pytest.approx(min(size, len(observed)), rel=0.05)
     np.testing.assert_allclose(sampled["corr"], exact, atol=slack)
+
+
+def test_autocorrelation_equals_pandas_wherever_a_series_ends_in_its_block(spark):
+    lengths = {0: 7168, 1: 7169, 2: 8192, 3: 8193, 4: 16_000, 5: 20_000}
+    rows = spark.range(6 * 20_000).selectExpr(
+        "id DIV 20000 AS series_id",
+        "id % 20000 AS ts",
+        "if(id BETWEEN 108000 AND 116500, NULL, sin(id / 4) + cos(id * id)) AS y",
+    )
+    rows = rows.where(f"ts < array{tuple(lengths.values())}[series_id]")
+    found = local(autocorrelations(rows, Timeline(("series_id",)), "y", [1, 24, 1024]))
+    series = local(rows, "series_id", "ts").groupby("series_id").y
+    expected = [series.get_group(row.series_id).autocorr(row.lag_rows) for row in found.itertuples()]
+    assert len(found) == 6 * 3
+    np.testing.assert_allclose(found["corr"], expected, atol=1e-9)
