@@ -1,0 +1,68 @@
+"""Replacing folders safely: the new ones are written in full and then swapped in by renaming.
+
+What an earlier run wrote is never deleted here. It is kept under ``_replaced``, beside the new
+folders, to roll back to until a retention policy clears it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Collection, Mapping
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from hourcast.workspace import Folder, Scratch, side_by_side
+
+# Readers skip names with a leading underscore.
+_STAGED, _REPLACED = "_staged", "_replaced"
+_NAMES, _COMPLETE = "_NAMES", "_COMPLETE"
+
+
+class Staging(Scratch):
+    """New versions of some folders in ``target``, which has one writer at a time."""
+
+    def __init__(self, spark: SparkSession, target: str):
+        super().__init__(spark, f"{target}/{_STAGED}")
+        self._target = Folder(spark, target)
+        self.new = Folder(spark, f"{self.path}/new")
+
+    def commit(self, names: Collection[str], own: Collection[str] = ()) -> None:
+        """Swap these folders in; one that has not been written ends up empty.
+
+        Those in ``own`` were written earlier in this same run, and are not kept.
+        """
+        for name in names:
+            self.new.create(name)
+        self.write_text(_NAMES, "\n".join(names))
+        self.write_text(_COMPLETE)
+        _swap_in(self, self._target, own)
+
+
+def _swap_in(stage: Folder, target: Folder, own: Collection[str] = ()) -> None:
+    """Can be repeated after a stop at any point, as a folder leaves the stage when it is done."""
+    kept = f"{target.path}/{_REPLACED}/{stage.path.rpartition('/')[2]}"
+    for name in stage.read_text(_NAMES).splitlines():
+        if stage.holds(f"new/{name}"):
+            if target.holds(name):
+                target.move(name, f"{stage.path}/old/{name}" if name in own else f"{kept}/{name}")
+            stage.move(f"new/{name}", f"{target.path}/{name}")
+
+
+def finish_staged(spark: SparkSession, target: str) -> None:
+    """Finish any swap that an earlier run began but did not see through."""
+    for name in Folder(spark, f"{target}/{_STAGED}").names():
+        stage = Folder(spark, f"{target}/{_STAGED}/{name}")
+        if stage.holds(_COMPLETE):
+            _swap_in(stage, Folder(spark, target))
+
+
+def publish(spark: SparkSession, out: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Replace several Parquet tables in ``out``, none before all are written, and read them back."""
+    finish_staged(spark, out)
+    with Staging(spark, out) as stage:
+        writes = [partial(stage.keep, rows, f"new/{name}") for name, rows in tables.items()]
+        side_by_side(spark, writes)
+        stage.commit(tables)
+    return {
+        name: spark.read.schema(rows.schema).parquet(f"{out}/{name}") for name, rows in tables.items()
+    }

@@ -12,17 +12,16 @@ from pyspark.sql.types import StructType
 
 from hourcast.functions.clock import week_start
 from hourcast.operators.versions import newest
-from hourcast.workspace import Folder, Scratch, is_local
+from hourcast.sources.staging import Staging, finish_staged
+from hourcast.workspace import Folder, is_local
 
 BUCKETS_SETTING = "spark.hourcast.tableBuckets"
 _CLUSTER_BUCKETS = 256
 
 _FORMAT_OPTIONS = {"parquet": {}, "csv": {"header": True}}
 
-# Readers skip names with a leading underscore: the staging folder and the progress markers.
-_STAGING = "_staged"
+# Readers skip names with a leading underscore.
 _COMPLETE = "_COMPLETE"
-_APPLIED = "_APPLIED"
 
 # Values of a table's first partition column, such as weeks.
 Partitions = set[Any]
@@ -31,9 +30,8 @@ Partitions = set[Any]
 class Table:
     """A folder-partitioned Parquet or CSV table with one writer at a time.
 
-    An update reads and rewrites only the folders it touches. Their new rows are first staged in
-    full, because a stop in the middle of Spark's folder swap would lose the old ones; the next
-    update finishes whatever it finds staged. Repeating an update changes nothing.
+    An update reads only the folders it touches, writes their new rows once, and swaps those in by
+    renaming. After a stop, the next update finishes the swap. Repeating an update changes nothing.
 
     ``layout`` names a column of the schema, or gives further columns to partition by.
     """
@@ -51,6 +49,7 @@ class Table:
         self._layout = {layout: F.col(layout)} if isinstance(layout, str) else dict(layout)
         self._partition = next(iter(self._layout))
         self._format = file_format
+        self._rewritten: set[str] = set()
         fields = StructType.fromDDL(schema)
         self.columns = fields.names
         nulls = [f"cast(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields]
@@ -79,11 +78,26 @@ class Table:
     def exists(self) -> bool:
         return Folder(self.spark, self.path).holds(".")
 
-    def read(self, partitions: Collection[Any] | None = None) -> DataFrame:
-        """The stored rows: all, or those of some partitions."""
-        if partitions is None:
-            return self._scan("true")
-        return self._scan(F.col(self._partition).isin(list(partitions)))
+    def read(
+        self, partitions: Collection[Any] | None = None, keys: DataFrame | None = None
+    ) -> DataFrame:
+        """The stored rows: all, or only those in some partitions and in the buckets of some keys."""
+        wanted = F.lit(True)
+        if partitions is not None:
+            wanted &= F.col(self._partition).isin(list(partitions))
+        if keys is not None and "bucket" in self._layout:
+            wanted &= F.col("bucket").isin(list(_distinct(keys, self._layout["bucket"])))
+        return self._scan(wanted)
+
+    def read_since(self, rows: DataFrame) -> DataFrame:
+        """Each bucket that ``rows`` belong in, from the earliest week that they have there."""
+        bucket = F.col("bucket") if "bucket" in self._layout else F.lit("all")
+        placed = rows.withColumns(self._layout)
+        firsts = placed.groupBy(bucket).agg(F.unix_date(F.min("week"))).collect()
+        if not firsts:
+            return self._scan("false")
+        first_of = F.create_map(*(F.lit(value) for pair in firsts for value in pair))
+        return self._scan(F.unix_date("week") >= first_of[bucket])
 
     def read_between(self, first: date, last: date = date.max) -> DataFrame:
         """The rows of the partitions dated from ``first`` to ``last``."""
@@ -101,13 +115,11 @@ class Table:
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Overwrite the folders of ``rows``, which must not be computed from this table."""
-        self._write(self._clustered(rows))
+        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer.save(self.path, mode="overwrite")
 
     def update(
-        self,
-        touching: DataFrame,
-        change: Callable[[DataFrame, Partitions], DataFrame],
-        may_empty: bool = False,
+        self, touching: DataFrame, change: Callable[[DataFrame, Partitions], DataFrame]
     ) -> Partitions:
         """Rewrite the folders that rows like ``touching`` belong in, and return their partitions.
 
@@ -119,16 +131,10 @@ class Table:
         if not folders:
             return set()
         stored = self._scan(f"{self._folder_name} IN ({', '.join(map(repr, folders))})")
-        rows = self._clustered(change(stored, set(folders.values())))
-        if self.exists():
-            with Scratch(self.spark, f"{self.path}/{_STAGING}") as stage:
-                staged = stage.keep(rows, "rows")
-                stage.write_text(_COMPLETE)
-                self._apply(stage, staged)
-                if may_empty:
-                    self._clear(folders.keys() - _distinct(staged, F.expr(self._folder_name)))
-        else:
-            self._write(rows)
+        with Staging(self.spark, self.path) as stage:
+            self._writer(change(stored, set(folders.values()))).save(stage.new.path)
+            stage.commit(folders, own=self._rewritten)
+        self._rewritten.update(folders)
         return set(folders.values())
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> Partitions:
@@ -149,16 +155,11 @@ class Table:
             kept = stored.join(replaced.select(*keys), list(keys), "left_anti")
             return kept.unionByName(rows.selectExpr(*self.columns))
 
-        return self.update(replaced, swapped, may_empty=groups is not None)
+        return self.update(replaced, swapped)
 
     def recover(self) -> None:
         """Finish an update that an earlier run staged in full but did not see through."""
-        staging = Folder(self.spark, f"{self.path}/{_STAGING}")
-        for name in staging.names():
-            stage = Folder(self.spark, f"{staging.path}/{name}")
-            if stage.holds(_COMPLETE) and not stage.holds(_APPLIED):
-                reader = self.spark.read.schema(self._empty.schema)
-                self._apply(stage, reader.parquet(f"{stage.path}/rows"))
+        finish_staged(self.spark, self.path)
 
     @property
     def _folder_name(self) -> str:
@@ -173,27 +174,11 @@ class Table:
             rows = self.spark.read.load(self.path, self._format, rows.schema, **options)
         return rows.where(wanted).selectExpr(*self.columns)
 
-    def _apply(self, stage: Folder, staged: DataFrame) -> None:
-        self._write(staged)
-        stage.write_text(_APPLIED)
-
-    def _clustered(self, rows: DataFrame) -> DataFrame:
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Rebalancing gives a small folder one file and splits a large one over many tasks."""
         placed = rows.selectExpr(*self.columns).withColumns(self._layout)
-        return placed.hint("rebalance", *self._layout)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        options = _FORMAT_OPTIONS[self._format]
-        return rows.write.mode("overwrite").format(self._format).options(**options)
-
-    def _write(self, rows: DataFrame) -> None:
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self._layout).save(self.path)
-
-    def _clear(self, folders: Collection[str]) -> None:
-        nothing = self._empty.drop(*self._layout)
-        for name in folders:
-            self._writer(nothing).save(f"{self.path}/{name}")
+        writer = placed.hint("rebalance", *self._layout).write.partitionBy(*self._layout)
+        return writer.format(self._format).options(**_FORMAT_OPTIONS[self._format])
 
 
 def _distinct(rows: DataFrame, folder_value: Column) -> set[Any]:

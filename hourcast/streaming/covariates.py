@@ -95,29 +95,30 @@ class WeatherWide(StreamJob):
             f"{self.out}/weather",
             "latitude double, longitude double, ts timestamp_ntz, air_temp double, pres double, "
             "fetched_at timestamp_ntz, obs_id bigint",
+            key="latitude",
         )
         self.anchors = Table.by_key(
             self.spark, f"{self.out}/anchors", "zone_id bigint, anchor_pos int", "zone_id"
         )
         cells = ", ".join(f"{name} double" for name in WEATHER_COLUMNS)
         schema = f"zone_id bigint, ts timestamp_ntz, {cells}"
-        self.wide = Table.by_week(self.spark, f"{self.out}/weather_wide", schema)
+        self.wide = Table.by_week(self.spark, f"{self.out}/weather_wide", schema, key="zone_id")
 
     def events(self, observations: DataFrame) -> DataFrame:
         return feeds.weather_obs(observations, self.market.period).versions()
 
     def apply(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
-        """Rebuild the batch's weeks, and all weeks of a zone whose anchor moves up its list.
+        """Rebuild the zone hours that the batch reports, and all of a zone whose anchor moves up.
 
         Anchors are stored last, so that a repeated batch still sees them move.
         """
         self.anchors.recover()
         self.wide.recover()
         cities = listed_cities(self.market.raw("zone_cities"))
-        earlier = self.anchors.read()
+        reported = scratch.keep(fan_out(batch.select(*WEATHER_KEY), cities, PLACE, spread_by="ts"))
+        earlier = self.anchors.read(keys=reported)
         moved = scratch.keep(
-            cities.join(batch.select(PLACE).distinct(), PLACE, "semi")
-            .groupBy("zone_id")
+            reported.groupBy("zone_id")
             .agg(F.min("list_pos").alias("anchor_pos"))
             .join(earlier.withColumnRenamed("anchor_pos", "earlier_pos"), "zone_id", "left")
             .where("earlier_pos IS NULL OR anchor_pos < earlier_pos")
@@ -125,17 +126,20 @@ class WeatherWide(StreamJob):
         )
         self.weather.upsert(batch, WEATHER_KEY, WEATHER_VERSION)
         anchors = earlier.join(moved, "zone_id", "anti").unionByName(moved)
-
-        def rebuilt(_: DataFrame, weeks: Partitions) -> DataFrame:
-            wide = widen_weather(cities, self.weather.read(weeks))
-            firsts = anchors.withColumnRenamed("anchor_pos", "first_pos")
-            return wide.join(firsts, ["zone_id", "first_pos"], "semi")
-
+        firsts = anchors.withColumnRenamed("anchor_pos", "first_pos")
+
+        affected = cities.join(reported.select("zone_id").distinct(), "zone_id")
+        weather = self.weather.read(self.weather.partitions_of(batch), keys=affected)
+        rebuilt = (
+            widen_weather(affected, weather)
+            .join(firsts, ["zone_id", "first_pos"], "semi")
+            .join(reported, list(ZONE_KEY), "semi")
+        )
         if moved.isEmpty():
-            self.wide.update(batch, rebuilt)
+            self.wide.replace_groups(rebuilt, ZONE_KEY, reported)
         else:
-            outdated = self.wide.read().join(moved, "zone_id", "semi")
-            self.wide.update(union_all([batch, outdated]), rebuilt, may_empty=True)
+            outdated = self.wide.read(keys=moved).join(moved, "zone_id", "semi")
+            self.wide.replace_groups(rebuilt, ZONE_KEY, union_all([reported, outdated]))
             self.anchors.replace_groups(moved, ["zone_id"])
 
     def result(self) -> DataFrame:

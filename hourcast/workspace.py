@@ -110,9 +110,20 @@ class Folder:
         self._files = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _create_until_exit(self) -> None:
-        self._files.mkdirs(self._hadoop_path(self.path))
+        self.create(".")
         self._files.deleteOnExit(self._hadoop_path(self.path))
 
+    def create(self, name: str) -> None:
+        """Make a folder inside this one, unless it is there."""
+        self._files.mkdirs(self._hadoop_path(self.path, name))
+
+    def move(self, name: str, destination: str) -> None:
+        """Rename an entry to a path that is not in use."""
+        new_path = self._hadoop_path(destination)
+        self._files.mkdirs(new_path.getParent())
+        if not self._files.rename(self._hadoop_path(self.path, name), new_path):
+            raise OSError(f"could not move {self.path}/{name} to {destination}")
+
     def holds(self, name: str) -> bool:
         return self._files.exists(self._hadoop_path(self.path, name))
 

@@ -11,7 +11,7 @@ from hourcast.plans.baselines import archive
 from hourcast.plans.features.prices import refresh_lag_features
 from hourcast.plans.ingest.revisions import merge_price_replies
 from hourcast.sources.tables import BUCKETS_SETTING, Table
-from hourcast.workspace import Scratch, shared_folder, small_table
+from hourcast.workspace import Folder, Scratch, shared_folder, small_table
 from tests.compare import assert_matches_sql, stated
 from tests.markets import at
 
@@ -56,6 +56,13 @@ def test_a_reloaded_key_rewrites_one_of_the_original_buckets(spark, tmp_path, co
     assert [row[2] for row in contents(table)] == [1] * 14 + [2] * 2 + [1] * 64
 
 
+def test_only_folders_from_earlier_runs_are_kept_when_replaced(spark, table):
+    first = {path.name for path in data_files(table.path) if "01-04" in path.parent.name}
+    for version in (2, 3):
+        table.upsert(small_table(spark, [(1, at(100), version)], SCHEMA), ["k", "ts"], ["version"])
+    assert {path.name for path in Path(table.path).glob("_*/**/part-*")} == first
+
+
 def test_reading_some_weeks_prunes_the_others(table, capsys):
     for rows in (table.read([date(2021, 1, 11)]), table.read_between(date(2021, 1, 5))):
         rows.explain("formatted")
@@ -75,13 +82,15 @@ def test_replacing_groups_can_empty_a_partition(spark, table):
 
 
 def test_a_stop_in_the_middle_of_the_folder_swap_loses_nothing(spark, table, monkeypatch):
-    def stop_with_old_rows_gone(self, rows):
-        self._clear(["week=2021-01-04"])
+    move = Folder.move
+
+    def stop_with_old_rows_gone(self, name, destination):
+        move(self, name, destination)
         raise InterruptedError
 
     change = small_table(spark, [(1, at(100), 2)], SCHEMA)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Table, "_write", stop_with_old_rows_gone)
+        patch.setattr(Folder, "move", stop_with_old_rows_gone)
         table.upsert(change, ["k", "ts"], ["version"])
     assert contents(table) == FIRST_ROWS[2:]
 
