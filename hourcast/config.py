@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 MARKET_TIME_ZONE = "Europe/Istanbul"
 
@@ -47,14 +47,22 @@ FUELS = (
 class Period:
     """The whole days of history to load; without ``end``, everything from ``start`` on.
 
-    The first ``warmup_days`` only seed the forward fills and never reach a model.
+    The first ``warmup_days`` only seed the forward fills and never reach a model. Each series is
+    forecast from its own last hour, unless ``origin`` names one full hour for all; history then ends
+    with that hour, and ``end`` is its day.
     """
 
     start: date = date(2021, 1, 1)
     end: date | None = None
     warmup_days: int = 2
+    origin: datetime | None = None
 
     def __post_init__(self) -> None:
+        if self.origin is not None:
+            full_hour = self.origin.replace(minute=0, second=0, microsecond=0)
+            if self.origin != full_hour or self.end not in (None, self.origin.date()):
+                raise ValueError("the origin must be a full hour on the last day of history")
+            object.__setattr__(self, "end", self.origin.date())
         if self.end is not None and self.end < self.start:
             raise ValueError(f"history ends on {self.end}, before it starts on {self.start}")
 

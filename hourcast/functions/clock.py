@@ -89,11 +89,12 @@ def hours_between(earlier: Column | str, later: Column | str) -> Column:
 
 
 def text_within(text: str, period: Period) -> Column:
-    """Whether a readable time text falls on one of the period's days.
+    """Whether a readable time text falls on one of the period's days, and not after its origin.
 
     Such texts sort like their times, and a test on the text itself reaches the file scan.
     """
     from_start = F.col(text) >= period.start.isoformat()
     if period.end is None:
         return from_start
-    return from_start & (F.col(text) < (period.end + timedelta(days=1)).isoformat())
+    after = period.origin + timedelta(hours=1) if period.origin else period.end + timedelta(days=1)
+    return from_start & (F.col(text) < after.isoformat())

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourcast.functions.clock import hour_start, hours_between, on_the_hour, plus_hours
+from hourcast.functions.clock import hour_start, hours_between, moment, on_the_hour, plus_hours
+from hourcast.operators.skew import task_count
 from hourcast.operators.timeline import Timeline
 from hourcast.operators.windows import with_lags
 
@@ -19,8 +22,10 @@ def hours_after(rows: DataFrame, horizon: Column | int) -> DataFrame:
     return stepped.withColumn("ts", plus_hours("origin", "step"))
 
 
-def with_future_hours(rows: DataFrame, timeline: Timeline, horizon: int) -> DataFrame:
-    """Append to each series the ``horizon`` full hours after its last row, with blank values.
+def with_future_hours(
+    rows: DataFrame, timeline: Timeline, horizon: int, origin: datetime | None = None
+) -> DataFrame:
+    """Append to each series ``horizon`` blank full hours, after ``origin`` or else its last row.
 
     ``step`` is 0 on existing rows and counts the hours on new ones. The last row itself grows the
     new ones, which reads the input once and keeps its partitioning.
@@ -28,7 +33,8 @@ def with_future_hours(rows: DataFrame, timeline: Timeline, horizon: int) -> Data
     values = [name for name in rows.columns if name not in (*timeline.keys, "ts")]
     steps = F.expr(f"explode(if(ts = _last_ts, sequence(0, {horizon}), array(0)))")
     exists = F.expr("step = 0")
-    moved = F.when(exists, F.col("ts")).otherwise(plus_hours(hour_start("ts"), "step"))
+    start = moment(origin) if origin else hour_start("ts")
+    moved = F.when(exists, F.col("ts")).otherwise(plus_hours(start, "step"))
     return (
         timeline.with_totals(rows, {"_last_ts": F.max("ts")})
         .withColumn("step", steps)
@@ -59,20 +65,26 @@ def fill_with_source(rows: DataFrame, timeline: Timeline, value: str) -> DataFra
     return timeline.filled(sourced, [value, "source_ts"])
 
 
-def on_hourly_grid(rows: DataFrame, timeline: Timeline, value: str) -> DataFrame:
-    """One row per full hour from each series' first to its last, with values carried forward."""
+def on_hourly_grid(
+    rows: DataFrame, timeline: Timeline, value: str, spread_gaps: bool = False
+) -> DataFrame:
+    """One row per full hour from each series' first to its last, with values carried forward.
+
+    ``spread_gaps`` costs a shuffle, and lets many tasks share a gap of centuries.
+    """
     filled = fill_with_source(rows.where(on_the_hour("ts")), timeline, value)
     carried = [value, "source_ts"]
     missing = F.coalesce(hours_between("lag_1_ts", "ts") - 1, F.lit(0))
     piece = f"sequence(_piece, least(_piece + {_PIECE_HOURS - 1}, _missing))"
-    return (
+    pieces = (
         with_lags(filled, timeline, ["ts", *carried], [1])
         .withColumn("_missing", missing)
         .withColumn("_piece", F.expr(f"explode(sequence(0, _missing, {_PIECE_HOURS}))"))
-        .withColumn("_back", F.expr(f"explode({piece})"))
-        .select(
-            *timeline.keys,
-            plus_hours("ts", F.negative("_back")).alias("ts"),
-            *[F.expr(f"if(_back = 0, `{name}`, `lag_1_{name}`) AS `{name}`") for name in carried],
-        )
+    )
+    if spread_gaps:
+        pieces = pieces.repartition(task_count(rows.sparkSession), *timeline.keys, "ts", "_piece")
+    return pieces.withColumn("_back", F.expr(f"explode({piece})")).select(
+        *timeline.keys,
+        plus_hours("ts", F.negative("_back")).alias("ts"),
+        *[F.expr(f"if(_back = 0, `{name}`, `lag_1_{name}`) AS `{name}`") for name in carried],
     )

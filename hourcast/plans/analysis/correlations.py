@@ -15,15 +15,17 @@ from hourcast.operators.correlation import (
     correlation_matrix,
     target_correlations,
 )
+from hourcast.operators.skew import fan_out
 from hourcast.operators.time_features import with_time_features
-from hourcast.plans.features.frame import build_frame, covariate_columns, rated_rows
-from hourcast.plans.features.zones import with_zone, zone_columns, zone_tables
+from hourcast.plans.features.frame import build_frame, covariate_columns, price_rows, rated_rows
+from hourcast.plans.features.zones import zone_columns, zone_tables
 from hourcast.sources.feeds import ZONE_KEY
 from hourcast.sources.market import Market
 from hourcast.workspace import written
 
 WEEK_ROWS = 168
 _HASH_RANGE = 2**53
+_SERIES_PER_SALT = 32
 
 
 def corr_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,17 +46,25 @@ def target_corr_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def covariate_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' correlation with the optional zone features, to see which are worth a switch.
 
-    Features are joined a week at a time. A join by hour would scatter each series over all tasks,
-    leaving nothing to sum up before the wide rows are shuffled again.
+    Features are joined a week of at most 168 hourly times at a time. A join by hour would scatter
+    each series over all tasks, leaving nothing to sum up before the wide rows are shuffled again.
+    A large zone's series are salted into small groups, and its weeks repeated for each.
     """
     market = Market(spark, data_dir)
-    names, week = zone_columns(ALL_FEATURES), week_start("ts")
+    names = zone_columns(ALL_FEATURES)
+    cell = {"week": week_start("ts"), "past_hour": 60 * F.minute("ts") + F.second("ts")}
     per_feed = zone_tables(market, ALL_FEATURES)
     hourly = reduce(lambda left, right: left.join(right, list(ZONE_KEY), "full"), per_feed)
     by_time = F.expr(f"map_from_entries(collect_list(struct(ts, array({', '.join(names)}))))")
-    weekly = hourly.groupBy("zone_id", week.alias("week")).agg(by_time.alias("by_time"))
-    priced = with_zone(market.prices.where("y IS NOT NULL"), market).withColumn("week", week)
-    rows = priced.join(weekly, ["zone_id", "week"])
+    weekly = hourly.withColumns(cell).groupBy("zone_id", *cell).agg(by_time.alias("by_time"))
+
+    series = market.raw("price_series").select("series_id", "zone_id")
+    salts = series.groupBy("zone_id").agg(F.ceil(F.count("*") / _SERIES_PER_SALT).alias("salts"))
+    salt = F.pmod(F.xxhash64("series_id"), "salts").alias("salt")
+    salted = series.join(salts, "zone_id").select("series_id", "zone_id", salt)
+    repeats = salts.selectExpr("zone_id", "explode(sequence(0, salts - 1)) AS salt")
+    priced = market.prices.where("y IS NOT NULL").join(salted, "series_id").withColumns(cell)
+    rows = priced.join(fan_out(weekly, repeats, ["zone_id"], "week"), ["zone_id", *cell, "salt"])
     return array_correlations(rows, ["series_id"], "y", "by_time[ts]", names).where("n_pairs > 0")
 
 
@@ -71,13 +81,12 @@ def approx_target_correlation(
     """Estimate each covariate's market-wide correlation with the price from a uniform sample.
 
     Rows are drawn by a hash of their key, so the sample does not depend on partitioning. Only drawn
-    rows get their time features.
+    rows are stored and get their time features.
     """
     market = Market(spark, data_dir)
-    observed = written(rated_rows(market))
-    n_rows = observed.count()
+    n_rows = price_rows(market).count()
     draw = F.pmod(F.xxhash64("series_id", "ts", F.lit(seed)), F.lit(_HASH_RANGE)) / _HASH_RANGE
-    sample = observed.where(draw * n_rows < sample_rows)
+    sample = written(rated_rows(market).where(draw * n_rows < sample_rows))
     scores = correlation_matrix(with_time_features(sample), ["y", *covariate_columns()])
     return scores.where("col_a = 'y' AND col_b != 'y'").selectExpr(
         "col_b AS feature", f"{n_rows}L AS n_rows", f"{sample.count()}L AS n_sampled", "corr"

@@ -11,9 +11,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourcast.config import FIVE_DAYS, PRICE_LAGS, REALISED_LAG, FeatureSwitches, Folds, Period
+from hourcast.config import (
+    ALL_FEATURES,
+    DAY_AHEAD,
+    FIVE_DAYS,
+    PRICE_LAGS,
+    REALISED_LAG,
+    FeatureSwitches,
+    Folds,
+    Period,
+)
 from hourcast.functions.calendar import CALENDAR_PARTS, CYCLICAL_COLUMNS, DAY_PART_FLAGS
-from hourcast.functions.clock import hour_start
+from hourcast.functions.clock import hours_between, moment
 from hourcast.operators.folds import assign_folds
 from hourcast.operators.grid import hours_after, with_future_hours
 from hourcast.operators.time_features import SPLINE_COLUMNS, with_time_features
@@ -39,6 +48,11 @@ def clock_columns(switches: FeatureSwitches) -> tuple[str, ...]:
     )
 
 
+def optional_columns(switches: FeatureSwitches) -> tuple[str, ...]:
+    """The features that are off by default: the explicit price lag and the zone's feeds."""
+    return (*((EXPLICIT_PRICE_LAG,) if switches.price_lag else ()), *zone_columns(switches))
+
+
 def feature_columns(switches: FeatureSwitches) -> tuple[str, ...]:
     return (
         *clock_columns(switches),
@@ -46,8 +60,7 @@ def feature_columns(switches: FeatureSwitches) -> tuple[str, ...]:
         "gas_fx_ratio",
         "is_business_time",
         *(DAY_PART_FLAGS if switches.day_parts else ()),
-        *((EXPLICIT_PRICE_LAG,) if switches.price_lag else ()),
-        *zone_columns(switches),
+        *optional_columns(switches),
     )
 
 
@@ -78,9 +91,17 @@ def on_calendar_days(rows: DataFrame, market: Market, switches: FeatureSwitches)
 
 
 def series_origins(market: Market) -> DataFrame:
-    """Each series' ``origin``: its last time, priced or not, cut to the full hour."""
-    ticks = market.feed("price_ticks").versions()
-    return ticks.groupBy("series_id").agg(hour_start(F.max("ts")).alias("origin"))
+    """Each series' ``origin``: the period's, or else the series' own last hour."""
+    origin = moment(market.period.origin) if market.period.origin else F.col("last_hour")
+    return market.last_hours.select("series_id", origin.alias("origin"))
+
+
+def late_series(market: Market) -> DataFrame:
+    """The series whose prices end before the period's origin, or else before the newest series'."""
+    newest = market.last_hours.agg(F.max("last_hour")).scalar()
+    origin = moment(market.period.origin) if market.period.origin else newest
+    behind = hours_between("last_hour", origin).cast("int")
+    return market.last_hours.withColumn("hours_behind", behind).where("hours_behind > 0")
 
 
 def blank_hours(origins: DataFrame, horizon: int) -> DataFrame:
@@ -98,7 +119,7 @@ def lost_hours(origins: DataFrame, market: Market, horizon: int) -> DataFrame:
 def tagged_hours(market: Market, horizon: int = 0) -> DataFrame:
     """Each series' observed rows (``step`` 0, ``split`` train) and its next ``horizon`` hours."""
     if horizon:
-        rows = with_future_hours(market.prices, market.series, horizon)
+        rows = with_future_hours(market.prices, market.series, horizon, market.period.origin)
     else:
         rows = market.prices.withColumn("step", F.lit(0))
     return rows.withColumn("split", F.expr("if(step = 0, 'train', 'pred')"))
@@ -133,17 +154,21 @@ def price_rows(market: Market, horizon: int = 0) -> DataFrame:
     return after_warmup(series_hours(market, horizon), market.period)
 
 
+def with_price_lag(rows: DataFrame, market: Market, switches: FeatureSwitches) -> DataFrame:
+    if not switches.price_lag:
+        return rows
+    return market.series.looking_back(
+        rows,
+        REALISED_LAG,
+        lambda window: {EXPLICIT_PRICE_LAG: F.lag("y", REALISED_LAG).over(window)},
+    )
+
+
 def rated_rows(
     market: Market, horizon: int = 0, switches: FeatureSwitches = FeatureSwitches()
 ) -> DataFrame:
     """The frame's rows with the columns that depend on earlier ones, seeded by the warm-up."""
-    rows = filled_hours(market, horizon, switches)
-    if switches.price_lag:
-        rows = market.series.looking_back(
-            rows,
-            REALISED_LAG,
-            lambda window: {EXPLICIT_PRICE_LAG: F.lag("y", REALISED_LAG).over(window)},
-        )
+    rows = with_price_lag(filled_hours(market, horizon, switches), market, switches)
     return after_warmup(rows, market.period).withColumn("gas_fx_ratio", F.try_divide(*RATES))
 
 
@@ -162,12 +187,23 @@ def build_frame(
     return with_time_features(rows).selectExpr(*_IDENTITY, *feature_columns(switches))
 
 
+def _hourly_features(
+    rows: DataFrame, market: Market, switches: FeatureSwitches, horizon: int = 0
+) -> DataFrame:
+    rows = with_zone_features(with_price_lag(rows, market, switches), market, switches, horizon)
+    features = (*clock_columns(switches), *optional_columns(switches))
+    return with_time_features(rows).selectExpr(*_IDENTITY, *features)
+
+
 def history_features(
-    spark: SparkSession, data_dir: str, switches: FeatureSwitches = FeatureSwitches()
+    spark: SparkSession,
+    data_dir: str,
+    switches: FeatureSwitches = FeatureSwitches(),
+    period: Period = Period(),
 ) -> DataFrame:
-    """Observed hours with calendar parts, cyclical encodings, hour splines and holiday flags."""
-    rows = series_hours(Market(spark, data_dir), switches=switches)
-    return with_time_features(rows).selectExpr(*_IDENTITY, *clock_columns(switches))
+    """Observed hours with their calendar features and any optional feeds that are switched on."""
+    market = Market(spark, data_dir, period)
+    return _hourly_features(series_hours(market, switches=switches), market, switches)
 
 
 def future_features(
@@ -176,18 +212,23 @@ def future_features(
     out_dir: str | None = None,
     horizon: int = FIVE_DAYS,
     switches: FeatureSwitches = FeatureSwitches(),
+    period: Period = Period(),
 ) -> DataFrame:
     """The columns of ``history_features`` for the hours after each series' last, without a price.
 
-    Series that lose hours to a hole in the calendar are listed in ``uncovered_horizons``.
+    Lags of 24 rows reach the first 24 hours and are null beyond. Series that lose hours to a hole in
+    the calendar are listed in ``uncovered_horizons``.
     """
-    market = Market(spark, data_dir)
+    market = Market(spark, data_dir, period)
     out = output_folder(spark, out_dir)
     origins = save(series_origins(market), f"{out}/origins")
     if switches.holidays:
         save(lost_hours(origins, market, horizon), f"{out}/uncovered_horizons")
-    rows = on_calendar_days(blank_hours(origins, horizon), market, switches)
-    return with_time_features(rows).selectExpr(*_IDENTITY, *clock_columns(switches))
+    if switches.price_lag:
+        rows = series_hours(market, horizon, switches)
+    else:
+        rows = on_calendar_days(blank_hours(origins, horizon), market, switches)
+    return _hourly_features(rows, market, switches, horizon).where("split = 'pred'")
 
 
 def uncovered_horizons(spark: SparkSession, data_dir: str, horizon: int = FIVE_DAYS) -> DataFrame:
@@ -202,9 +243,10 @@ def model_frame(
     out_dir: str | None = None,
     horizon: int = FIVE_DAYS,
     switches: FeatureSwitches = FeatureSwitches(),
+    period: Period = Period(),
 ) -> DataFrame:
     """Validate the feeds and store the model frame, replacing the last one."""
-    market = Market(spark, data_dir)
+    market = Market(spark, data_dir, period)
     out = output_folder(spark, out_dir)
     return market.validating(
         frame_feeds(switches),
@@ -213,6 +255,13 @@ def model_frame(
     )
 
 
+def model_frame_all_covariates(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, period: Period = Period()
+) -> DataFrame:
+    """The day-ahead model frame with generation, consumption, weather and the explicit price lag."""
+    return model_frame(spark, data_dir, out_dir, DAY_AHEAD, ALL_FEATURES, period)
+
+
 def training_samples(
     market: Market, lags: Sequence[int] = PRICE_LAGS, switches: FeatureSwitches = FeatureSwitches()
 ) -> DataFrame:
@@ -222,9 +271,11 @@ def training_samples(
     return with_zone_features(samples, market, switches)
 
 
-def lagged_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def lagged_design_matrix(
+    spark: SparkSession, data_dir: str, period: Period = Period()
+) -> DataFrame:
     """The training samples: each hour's price as label, with 11 price lags and 35 covariates."""
-    samples = with_time_features(training_samples(Market(spark, data_dir)))
+    samples = with_time_features(training_samples(Market(spark, data_dir, period)))
     inputs = (*lag_names(["y"], PRICE_LAGS), *covariate_columns())
     return samples.selectExpr("series_id", "ts", "row_idx", "y", *inputs)
 

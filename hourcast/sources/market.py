@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.config import Period
-from hourcast.functions.clock import wall_clock_text
+from hourcast.functions.clock import hour_start, moment, text_within, wall_clock_text
 from hourcast.operators.skew import hot_keys, leaves_cores_idle
 from hourcast.operators.timeline import SlicedTimeline, Timeline, timeline_of
 from hourcast.operators.versions import newest
@@ -120,6 +120,7 @@ class Market:
         if hot is None or isinstance(self.series, SlicedTimeline):
             return self.feed("price_ticks").current(*extra)
         if hot:
+            ticks = ticks.where(text_within("time_text", self.period))
             is_hot = F.col("series_id").isin(hot)
             reloads = ticks.where(is_hot).withColumn("time_text", wall_clock_text("time_text"))
             thinned = newest(reloads, ["series_id", "time_text"], feeds.TICK_VERSION)
@@ -134,8 +135,16 @@ class Market:
         if self._history is None:
             return self.current_prices()
         in_period = F.to_date("ts").between(self.period.start, self.period.end or date.max)
+        if self.period.origin:
+            in_period &= hour_start("ts") <= moment(self.period.origin)
         return self._history.select("series_id", "ts", "y").where(in_period)
 
+    @cached_property
+    def last_hours(self) -> DataFrame:
+        """Each series' ``last_hour``: its last time, priced or not, cut to the full hour."""
+        times = self.feed("price_ticks").versions() if self._history is None else self.prices
+        return times.groupBy("series_id").agg(hour_start(F.max("ts")).alias("last_hour"))
+
     @cached_property
     def series_ids(self) -> DataFrame:
         """Every series that the prices come with, even one without a usable row."""

@@ -75,6 +75,14 @@ def write(folder: Path, tables: Tables) -> str:
     return str(folder)
 
 
+def ticks_of(series: int, prices: dict[float, float | None]) -> list[tuple]:
+    """One tick for each hour and price, all fetched the day before the market opens."""
+    return [
+        (series * 10**7 + nth, series, text(hour), price, at(-24))
+        for nth, (hour, price) in enumerate(prices.items())
+    ]
+
+
 def true_price(series: int, hour: float) -> float:
     """A daily wave with cheap weekends, which same-as-yesterday gets wrong twice a week."""
     weekend = at(hour).weekday() >= 5
