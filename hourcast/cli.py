@@ -5,13 +5,13 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Sequence
-from dataclasses import fields, replace
-from datetime import date
+from dataclasses import fields
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hourcast import catalog
-from hourcast.config import Boosting, FeatureSwitches, Folds, ForecastSettings, Period
+from hourcast.config import TRIAL, Boosting, FeatureSwitches, Folds, ForecastSettings, Period
 from hourcast.plans.forecasts.runs import run_forecast, score_with_models, train_models
 from hourcast.session import local_session, submitted_session
 from hourcast.sources.files import read_csv
@@ -54,8 +54,8 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job = catalog.jobs()[args.job]
     parameters = inspect.signature(job).parameters
     options = {"out_dir": args.out} if "out_dir" in parameters else {}
-    if args.full and "settings" in parameters:
-        options["settings"] = replace(parameters["settings"].default, boosting=Boosting())
+    if args.trial and "settings" in parameters:
+        options["settings"] = TRIAL
     return save(job(spark, args.data, **options), f"{args.out}/results/{args.job}")
 
 
@@ -63,7 +63,7 @@ def _settings(args: argparse.Namespace) -> ForecastSettings:
     switches = dict.fromkeys(args.switched_on, True) | dict.fromkeys(args.switched_off, False)
     return ForecastSettings(
         horizon=args.horizon,
-        period=Period(args.history_start, args.history_end),
+        period=Period(args.history_start, args.history_end, origin=args.origin),
         features=FeatureSwitches(**switches),
         lags=tuple(args.lags),
         folds=Folds(args.folds, args.validation_rows),
@@ -85,6 +85,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--horizon", type=int, default=default.horizon, help="hours to forecast")
     option("--history-start", type=date.fromisoformat, default=default.period.start)
     option("--history-end", type=date.fromisoformat, help="last day to load; default: all")
+    option("--origin", type=datetime.fromisoformat, help="one last known hour for all series")
     option("--with", dest="switched_on", nargs="+", choices=switches, default=[])
     option("--without", dest="switched_off", nargs="+", choices=switches, default=[])
     option("--lags", type=int, nargs="+", default=default.lags, help="price lags, in rows")
@@ -107,5 +108,5 @@ def _parser() -> argparse.ArgumentParser:
     command("score", parents=[source, models, out, learning], help="forecast with saved models")
     run = command("run", parents=[source, out], help="run a job and store its result")
     run.add_argument("job", choices=list(catalog.jobs()), metavar="JOB")
-    run.add_argument("--full", action="store_true", help="fit 1,000 trees, not a trial's 10")
+    run.add_argument("--trial", action="store_true", help="fit 10 trees instead of 1,000")
     return parser

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +18,6 @@ from hourcast.operators.folds import (
     for_each_fold,
     validation_rows,
 )
-from hourcast.operators.recursion import roll_forward
-from hourcast.operators.skew import task_count
 from hourcast.workspace import Scratch
 
 Model = SeriesModels | SharedModel
@@ -38,18 +36,27 @@ class Recipe:
     def learner(self) -> type[Model]:
         return SharedModel if self.boosting.shared else SeriesModels
 
-    def fit_folds(self, observed: DataFrame, folds: Sequence[int], scratch: Scratch) -> list[Model]:
-        """Learn from the labelled rows before each fold that have the longest lag behind them."""
-        samples = (
+    def samples(self, observed: DataFrame, last_fold: int) -> DataFrame:
+        """The labelled rows before a fold that have the longest lag behind them."""
+        return (
             observed.where(f"y IS NOT NULL AND row_idx >= {max(self.inputs.lags)}")
             .withColumn("first_fold", first_training_fold(self.folds))
-            .where(f"first_fold <= {max(folds)}")
+            .where(f"first_fold <= {last_fold}")
         )
+
+    def fit_folds(self, observed: DataFrame, folds: Sequence[int], scratch: Scratch) -> list[Model]:
+        samples = self.samples(observed, max(folds))
         return self.learner.fit(samples, self.inputs, folds, self.boosting, scratch)
 
     def fit(self, observed: DataFrame, scratch: Scratch) -> Ensemble:
         return Ensemble(self, tuple(self.fit_folds(observed, range(self.folds.count), scratch)))
 
+    def fit_shared_grid(self, observed: DataFrame, grid: Sequence[Boosting]) -> list[Ensemble]:
+        """An ensemble of shared models for each setting, from samples that are assembled once."""
+        folds, grid = range(self.folds.count), [replace(point, shared=True) for point in grid]
+        fitted = SharedModel.fit_grid(self.samples(observed, max(folds)), self.inputs, folds, grid)
+        return [Ensemble(replace(self, boosting=b), tuple(models)) for b, models in zip(grid, fitted)]
+
 
 @dataclass(frozen=True)
 class Ensemble:
@@ -72,24 +79,19 @@ class Ensemble:
         predicted = self._predict(for_each_fold(future, n_folds), keys, horizon, "step")
         return average_folds(predicted, [*keys, "ts", "step"], n_folds)
 
+    def missing_models(self, rows: DataFrame) -> DataFrame:
+        """Each ``series_id`` of the rows with every ``fold`` for which only a stand-in predicts."""
+        wanted = for_each_fold(rows.select("series_id").distinct(), len(self.models))
+        return self.recipe.learner.lacking(self.models, wanted)
+
     def _predict(self, rows: DataFrame, keys: Sequence[str], horizon: int, kept: str) -> DataFrame:
         """Add ``prediction`` and ``has_model``.
 
         Where a fold had no label to learn from, the mean of the lags stands in for its model.
         """
         inputs = self.recipe.inputs
-        predict = self.recipe.learner.predictor(self.models)
-        outcome = {
-            "has_model": F.expr("has_model OR prediction IS NOT NULL"),
-            "prediction": F.expr("coalesce(prediction, lag_mean, 0D)"),
-        }
-
-        def score(due: DataFrame) -> DataFrame:
-            return predict(inputs.assembled(due)).withColumns(outcome).drop("lag_mean")
-
-        by_model = rows.repartition(task_count(rows.sparkSession), "series_id", "fold")
-        packed = inputs.packed(by_model, *keys, "fold", "ts", kept, "false AS has_model")
-        predicted = roll_forward(packed, [*keys, "fold"], inputs.lags, horizon, score)
+        packed = inputs.packed(rows, *keys, "fold", "ts", kept)
+        predicted = self.recipe.learner.predict_runs(self.models, packed, keys, inputs, horizon)
         if self.recipe.log_target:
             return predicted.withColumn("prediction", F.exp("prediction"))
         return predicted

@@ -1,8 +1,8 @@
-"""One boosted model per series, all fitted and applied in parallel.
+"""One boosted model per series and fold, all fitted and applied in parallel.
 
 After one shuffle the fits are independent, so the cost of a tree is arithmetic in a task and not a
-pass over the cluster. The models form a table that is never collected: predicting is a join with it
-and an expression that walks the trees.
+pass over the cluster. The models form a table that is never collected. To predict, each forest
+meets all rows of its series once.
 """
 
 from __future__ import annotations
@@ -10,33 +10,36 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourcast.config import Boosting
-from hourcast.models.inputs import Inputs
-from hourcast.models.trees import fit_forest
-from hourcast.operators.recursion import Scorer
+from hourcast.models import trees
+from hourcast.models.inputs import MISSING, Inputs
 from hourcast.operators.sets import stacked
-from hourcast.operators.skew import block_rows, tasks_for
+from hourcast.operators.skew import block_rows, task_count, tasks_for
 from hourcast.workspace import Scratch, save, ship_with_tasks
 
-ship_with_tasks(__name__, fit_forest.__module__)
+ship_with_tasks(__name__, trees.__name__)
 
-_FOREST_SCHEMA = (
-    "series_id bigint, shard bigint, roots array<int>, lefts array<int>, inputs array<int>, "
-    "thresholds array<double>, outputs array<double>"
+# A million hourly samples are 114 years of one series, and take a task about 1.2 GB to fit.
+SAMPLE_LIMIT_SETTING = "spark.hourcast.maxSamplesPerModel"
+_SAMPLE_LIMIT = 1_000_000
+
+_NODES = ("roots", "lefts", "inputs", "thresholds", "outputs")
+FOREST_SCHEMA = (
+    "series_id bigint, n_samples bigint, roots array<int>, lefts array<int>, inputs array<int>, "
+    "thresholds array<double>, outputs array<double>, mape array<double>, rmse array<double>"
 )
 
 
 @dataclass(frozen=True)
 class SeriesModels:
-    """A table of forests by ``series_id`` and ``shard``. A series predicts its forests' mean."""
+    """One fold's table of forests by ``series_id``. A series without a sample has none."""
 
     forests: DataFrame
-    depth: int
-    has_shards: bool
 
     @classmethod
     def fit(
@@ -47,66 +50,93 @@ class SeriesModels:
         boosting: Boosting,
         scratch: Scratch,
     ) -> list[SeriesModels]:
-        """Per fold, learn ``y`` from the samples whose ``first_fold`` is not later.
+        """Per fold, learn ``y`` from all samples whose ``first_fold`` is not later.
 
         A series' rows are sent to one task for all its folds, unless there are too few series to
-        keep the cores busy. A series too long for one task is dealt row by row into shards that
-        each get a forest, so every sample is used.
+        keep the cores busy. A series with too many samples for one task is an error.
         """
         spark = scratch.spark
-        cores, limit = spark.sparkContext.defaultParallelism, block_rows(spark)
-        rows = samples.selectExpr("*", f"row_idx % ceil(n_train / {limit}) AS shard")
-        sizes = ("count(*)", "approx_count_distinct(series_id)", "max(shard)")
-        n_rows, n_series, last_shard = rows.selectExpr(*sizes).first()
+        sizes = samples.groupBy("series_id").count()
+        n_rows, n_series, longest, its_id = sizes.selectExpr(
+            "nvl(sum(count), 0)", "count(*)", "nvl(max(count), 0)", "max_by(series_id, count)"
+        ).first()
+        if longest > int(spark.conf.get(SAMPLE_LIMIT_SETTING, str(_SAMPLE_LIMIT))):
+            raise ValueError(
+                f"series {its_id} has {longest:,} samples, too many for one task: start the history "
+                f"later, fit a shared model, or raise {SAMPLE_LIMIT_SETTING}"
+            )
+        cores = spark.sparkContext.defaultParallelism
         fold_sets = [list(folds)] if n_series >= 4 * cores else [[fold] for fold in folds]
-        tasks = max(3 * cores, tasks_for(spark, n_rows * len(folds), limit))
+        tasks = max(3 * cores, tasks_for(spark, n_rows * len(folds), block_rows(spark)))
 
-        group = ["series_id", "shard", "fold_set"]
+        group = ["series_id", "fold_set"]
         per_set = F.posexplode(F.lit(list(map(max, fold_sets)))).alias("fold_set", "last_fold")
-        dealt = rows.select("*", per_set).where("first_fold <= last_fold")
+        dealt = samples.select("*", per_set).where("first_fold <= last_fold")
         gathered = dealt.repartition(tasks, *group)
         labelled = inputs.labelled(gathered, *group, "row_idx", "first_fold")
 
-        fitter, schema = _fitter(boosting, fold_sets), f"{_FOREST_SCHEMA}, fold bigint"
-        fitted = scratch.keep(labelled.groupBy(group).applyInArrow(fitter, schema))
-        return [
-            cls(fitted.where(f"fold = {fold}").drop("fold"), boosting.depth, bool(last_shard))
-            for fold in folds
-        ]
+        fitter, schema = _fitter(boosting, fold_sets), f"{FOREST_SCHEMA}, fold bigint"
+        return cls.by_fold(scratch.keep(labelled.groupBy(group).applyInArrow(fitter, schema)), folds)
+
+    @classmethod
+    def by_fold(cls, forests: DataFrame, folds: Sequence[int]) -> list[SeriesModels]:
+        return [cls(forests.where(f"fold = {fold}").drop("fold")) for fold in folds]
 
     @staticmethod
-    def predictor(models: Sequence[SeriesModels]) -> Scorer:
-        """Swaps ``features`` for the ``prediction`` of a due row's ``fold``, if it has a forest."""
-        child = "lefts[node] + int(features[inputs[node]] > thresholds[node])"
-        leaf = f"aggregate(sequence(1, {models[0].depth}), root, (node, level) -> {child})"
-        total = f"aggregate(roots, 0D, (so_far, root) -> so_far + outputs[{leaf}])"
-        forests = stacked({fold: model.forests for fold, model in enumerate(models)}, "own_fold")
-        forests = forests.withColumnRenamed("series_id", "own_series")
-        is_own = F.expr("series_id = own_series AND fold = own_fold AND is_due")
-
-        def predict(rows: DataFrame) -> DataFrame:
-            others = [name for name in rows.columns if name != "features"]
-            paired = rows.join(forests, is_own, "left")
-            if any(model.has_shards for model in models):
-                return paired.groupBy(others).agg(F.expr(f"avg({total}) AS prediction"))
-            return paired.selectExpr(*others, f"{total} AS prediction")
-
-        return predict
+    def all_folds(models: Sequence[SeriesModels]) -> DataFrame:
+        return stacked({fold: model.forests for fold, model in enumerate(models)}, "fold")
+
+    @classmethod
+    def lacking(cls, models: Sequence[SeriesModels], wanted: DataFrame) -> DataFrame:
+        """Those of the ``wanted`` pairs of ``series_id`` and ``fold`` that have no forest."""
+        return wanted.join(cls.all_folds(models), ["series_id", "fold"], "anti")
+
+    @classmethod
+    def predict_runs(
+        cls,
+        models: Sequence[SeriesModels],
+        packed: DataFrame,
+        keys: Sequence[str],
+        inputs: Inputs,
+        horizon: int,
+    ) -> DataFrame:
+        """Swap the inputs for ``prediction`` and ``has_model``, in one shuffle for any horizon."""
+        tasks, own = task_count(packed.sparkSession), ["series_id", "fold"]
+        place = F.row_number().over(Window.partitionBy(*keys, "fold").orderBy("ts")) - 1
+        rows = packed.repartition(tasks, *own).withColumn("place", place)
+        forests = cls.all_folds(models).select(*own, *_NODES).repartition(tasks, *own)
+        kept = packed.drop(*inputs.lag_columns, "covariates")
+        schema = kept.selectExpr("*", "double(NULL) AS prediction", "boolean(NULL) AS has_model")
+        predictor = _predictor(inputs.lags, inputs.lag_columns, keys, kept.columns)
+        paired = rows.groupBy(own).cogroup(forests.groupBy(own))
+        return paired.applyInArrow(predictor, schema.schema.toNullable())
 
     def split_counts(self, inputs: Inputs) -> DataFrame:
-        """Per series and ``feature`` in use, the number of tree nodes that split on it."""
-        nodes = self.forests.selectExpr("series_id", "inline(arrays_zip(inputs, thresholds))")
-        feature = F.get(F.lit(list(inputs.names)), "inputs")
-        splits = nodes.where("thresholds < double('inf')").withColumn("feature", feature)
-        return splits.groupBy("series_id", "feature").agg(F.count("*").alias("n_splits"))
+        """Per series and ``feature`` in use, the number of tree nodes that split on it.
+
+        A forest without any split has one row, with a null feature and a count of 0.
+        """
+        used = "filter(inputs, (input, node) -> thresholds[node] < double('inf'))"
+        feature = F.get(F.lit(list(inputs.names)), "input").alias("feature")
+        splits = self.forests.selectExpr("series_id", f"explode_outer({used}) AS input")
+        return splits.groupBy("series_id", feature).agg(F.count("input").alias("n_splits"))
+
+    def training_curves(self) -> DataFrame:
+        """Per series and tree ``iter``, the errors on its samples of all trees up to that one."""
+        points = "posexplode(arrays_zip(mape, rmse)) AS (iter, errors)"
+        curves = self.forests.selectExpr("series_id", "n_samples", points)
+        return curves.select("series_id", "iter", "n_samples", "errors.*")
 
     def save(self, path: str) -> None:
         save(self.forests, path)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str, boosting: Boosting) -> SeriesModels:
-        forests = spark.read.schema(_FOREST_SCHEMA).parquet(path)
-        return cls(forests, boosting.depth, not forests.where("shard > 0").isEmpty())
+    def load(cls, spark: SparkSession, path: str) -> SeriesModels:
+        return cls(spark.read.schema(FOREST_SCHEMA).parquet(path))
+
+
+def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
+    return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), -1)
 
 
 def _fitter(boosting: Boosting, fold_sets: list[list[int]]) -> Callable[[pa.Table], pa.Table]:
@@ -114,11 +144,9 @@ def _fitter(boosting: Boosting, fold_sets: list[list[int]]) -> Callable[[pa.Tabl
     options = {name: getattr(boosting, name) for name in names}
 
     def fit_fold(samples: pa.Table, fold: int) -> pa.Table:
-        x = samples["features"].combine_chunks().flatten().to_numpy().reshape(len(samples), -1)
-        forest = fit_forest(x, samples["y"].to_numpy(), **options)
-        owner = {name: samples[name][:1] for name in ("series_id", "shard")}
-        nodes = {name: [array] for name, array in forest.items()}
-        return pa.table({**owner, **nodes, "fold": [fold]})
+        forest = trees.fit_forest(_matrix(samples["features"]), samples["y"].to_numpy(), **options)
+        about = {"series_id": samples["series_id"][:1], "n_samples": [len(samples)]}
+        return pa.table(about | {name: [array] for name, array in forest.items()} | {"fold": [fold]})
 
     def fit_group(samples: pa.Table) -> pa.Table:
         samples = samples.sort_by("row_idx")
@@ -127,3 +155,29 @@ def _fitter(boosting: Boosting, fold_sets: list[list[int]]) -> Callable[[pa.Tabl
         return pa.concat_tables(fit_fold(samples[:end], f) for f, end in zip(folds, ends) if end)
 
     return fit_group
+
+
+def _predictor(
+    lags: Sequence[int], lag_columns: Sequence[str], keys: Sequence[str], kept: Sequence[str]
+) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Rows less than the shortest lag apart are scored together, and then feed the later ones."""
+
+    def predict(rows: pa.Table, forests: pa.Table) -> pa.Table:
+        rows = rows.sort_by([(name, "ascending") for name in (*keys, "ts")])
+        forest = {name: forests[name].combine_chunks().flatten().to_numpy() for name in _NODES}
+        place, prediction = rows["place"].to_numpy(), np.zeros(len(rows))
+        observed = np.column_stack([rows[name].to_numpy() for name in lag_columns])
+        for block in np.unique(place // min(lags)):
+            due = np.flatnonzero(place // min(lags) == block)
+            fed_back = prediction.take(due[:, None] - lags, mode="clip")
+            lagged = np.where(place[due, None] >= lags, fed_back, observed[due])
+            n_known = np.count_nonzero(~np.isnan(lagged), axis=1)
+            prediction[due] = mean = np.nansum(lagged, axis=1) / np.maximum(n_known, 1)
+            if len(forests):
+                lagged = np.where(np.isnan(lagged), np.where(n_known, mean, MISSING)[:, None], lagged)
+                covariates = _matrix(rows["covariates"].take(due))
+                prediction[due] = trees.predict(forest, np.column_stack([lagged, covariates]))
+        scored = rows.select(kept).append_column("prediction", pa.array(prediction))
+        return scored.append_column("has_model", pa.array(np.full(len(rows), len(forests) > 0)))
+
+    return predict

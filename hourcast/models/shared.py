@@ -15,13 +15,25 @@ from pyspark.sql import functions as F
 from hourcast.config import Boosting
 from hourcast.functions.numeric import TRAINING_FLOOR
 from hourcast.models.inputs import Inputs
-from hourcast.operators.recursion import Scorer
-from hourcast.operators.skew import tasks_for
+from hourcast.operators.recursion import roll_forward
+from hourcast.operators.skew import task_count
 from hourcast.workspace import Folder, Scratch, side_by_side
 
 # Every tree level is a Spark job, so tasks must be large enough to be worth scheduling.
 _MIN_TASK_ROWS = 50_000
 _MAX_TASK_ROWS = 1_000_000
+_USUAL_TASKS = 64
+_ROWS_PER_CORE = 500_000
+
+
+def sample_partitions(n_rows: int) -> int:
+    """MLlib samples its bin edges per partition, so their number must follow from the data alone."""
+    return ceil(n_rows / min(max(n_rows / _USUAL_TASKS, _MIN_TASK_ROWS), _MAX_TASK_ROWS))
+
+
+def fits_at_once(spark: SparkSession, n_rows: int) -> int:
+    """Small fits mostly wait for the scheduler; large ones would only crowd each other's caches."""
+    return max(spark.sparkContext.defaultParallelism * _ROWS_PER_CORE // max(n_rows, 1), 1)
 
 
 @dataclass(frozen=True)
@@ -39,52 +51,64 @@ class SharedModel:
         boosting: Boosting,
         scratch: Scratch,
     ) -> list[SharedModel]:
-        """Per fold, learn from the samples whose ``first_fold`` is not later."""
-        parts = [samples.where(f"first_fold <= {fold}") for fold in folds]
-        fits = [partial(cls.fit_one, part, inputs, boosting) for part in parts]
-        return side_by_side(scratch.spark, fits)
+        """Per fold, learn ``y`` from the samples whose ``first_fold`` is not later."""
+        return cls.fit_grid(samples, inputs, folds, [boosting])[0]
 
     @classmethod
     def fit_one(cls, samples: DataFrame, inputs: Inputs, boosting: Boosting) -> SharedModel:
-        """Learn ``y`` from the inputs.
+        """Learn ``y`` from all the samples."""
+        return cls.fit_grid(samples.withColumn("first_fold", F.lit(0)), inputs, [0], [boosting])[0][0]
 
-        MLlib samples its bin edges per partition, so rows are laid out by key to make a fit
-        repeatable. It fits each tree to twice the residual, which halving the step undoes.
-        """
-        n_rows = samples.count()
-        if not n_rows:
-            return cls(None)
-        spark = samples.sparkSession
-        per_core = ceil(n_rows / spark.sparkContext.defaultParallelism)
-        tasks = tasks_for(spark, n_rows, min(max(per_core, _MIN_TASK_ROWS), _MAX_TASK_ROWS))
-        key = ("series_id", "row_idx")
-        laid_out = samples.repartition(tasks, *key).sortWithinPartitions(*key)
-        learner = GBTRegressor(
-            labelCol="y",
-            lossType="squared",
-            maxIter=boosting.trees,
-            maxDepth=boosting.depth,
-            stepSize=boosting.learning_rate / 2,
-            maxBins=boosting.bins,
-            minInstancesPerNode=boosting.min_leaf_rows,
-            seed=boosting.seed,
-        )
-        return cls(learner.fit(_vectorised(inputs.labelled(laid_out))))
+    @classmethod
+    def fit_grid(
+        cls, samples: DataFrame, inputs: Inputs, folds: Sequence[int], grid: Sequence[Boosting]
+    ) -> list[list[SharedModel]]:
+        """The fold models of each setting, all from one set of vectors that is laid out by key."""
+        spark, sizes = samples.sparkSession, dict(samples.groupBy("first_fold").count().collect())
+        n_rows, key = sum(sizes.values()), ("series_id", "row_idx")
+        laid_out = samples.repartition(max(sample_partitions(n_rows), 1), *key)
+        vectors = _vectorised(inputs.labelled(laid_out.sortWithinPartitions(*key), "first_fold"))
+
+        def fit(boosting: Boosting, fold: int) -> SharedModel:
+            if not any(first_fold <= fold for first_fold in sizes):
+                return cls(None)
+            return cls(_learner(boosting).fit(vectors.where(f"first_fold <= {fold}")))
+
+        fits = [partial(fit, boosting, fold) for boosting in grid for fold in folds]
+        try:
+            vectors.persist().count()
+            models = side_by_side(spark, fits, fits_at_once(spark, n_rows))
+        finally:
+            vectors.unpersist()
+        return [models[first : first + len(folds)] for first in range(0, len(models), len(folds))]
 
     @staticmethod
-    def predictor(models: Sequence[SharedModel]) -> Scorer:
-        """Swaps ``features`` for the ``prediction`` of the row's ``fold``, if that has trees."""
-
-        def predict(rows: DataFrame) -> DataFrame:
-            rows = _vectorised(rows).selectExpr("*", "double(NULL) AS _chosen")
-            for fold, model in enumerate(models):
-                if model.trees:
-                    chosen = F.expr(f"if(fold = {fold}, prediction, _chosen)")
-                    rows = model.trees.transform(rows).withColumn("_chosen", chosen)
-                    rows = rows.drop("prediction")
-            return rows.drop("features").withColumnRenamed("_chosen", "prediction")
+    def lacking(models: Sequence[SharedModel], wanted: DataFrame) -> DataFrame:
+        """Those of the ``wanted`` pairs of ``series_id`` and ``fold`` whose fold has no trees."""
+        blank = [fold for fold, model in enumerate(models) if not model.trees]
+        return wanted.where(F.col("fold").isin(blank))
 
-        return predict
+    @staticmethod
+    def predict_runs(
+        models: Sequence[SharedModel],
+        packed: DataFrame,
+        keys: Sequence[str],
+        inputs: Inputs,
+        horizon: int,
+    ) -> DataFrame:
+        """Add ``prediction`` and ``has_model``, by the trees of each row's ``fold``."""
+        fitted = {fold: model.trees for fold, model in enumerate(models) if model.trees}
+
+        def score(due: DataFrame) -> DataFrame:
+            rows = _vectorised(inputs.assembled(due)).selectExpr("*", "nvl(lag_mean, 0D) AS _chosen")
+            for fold, trees in fitted.items():
+                chosen = F.expr(f"if(fold = {fold}, prediction, _chosen)")
+                rows = trees.transform(rows).withColumn("_chosen", chosen).drop("prediction")
+            return rows.drop("features", "lag_mean").withColumnRenamed("_chosen", "prediction")
+
+        by_run = packed.repartition(task_count(packed.sparkSession), "series_id", "fold")
+        predicted = roll_forward(by_run, [*keys, "fold"], inputs.lags, horizon, score)
+        return predicted.withColumn("has_model", F.col("fold").isin(list(fitted)))
 
     def staged_errors(self, samples: DataFrame, inputs: Inputs) -> list[tuple[float, float]]:
         """MAPE and RMSE on the samples after each tree, in two passes for any number of trees.
@@ -115,9 +139,23 @@ class SharedModel:
             self.trees.write().overwrite().save(path)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str, boosting: Boosting) -> SharedModel:
+    def load(cls, spark: SparkSession, path: str) -> SharedModel:
         return cls(GBTRegressionModel.load(path) if Folder(spark, path).names() else None)
 
 
+def _learner(boosting: Boosting) -> GBTRegressor:
+    """MLlib fits each tree to twice the residual, which halving the step undoes."""
+    return GBTRegressor(
+        labelCol="y",
+        lossType="squared",
+        maxIter=boosting.trees,
+        maxDepth=boosting.depth,
+        stepSize=boosting.learning_rate / 2,
+        maxBins=boosting.bins,
+        minInstancesPerNode=boosting.min_leaf_rows,
+        seed=boosting.seed,
+    )
+
+
 def _vectorised(rows: DataFrame) -> DataFrame:
     return rows.withColumn("features", array_to_vector("features"))

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import numpy as np
 
+from hourcast.functions.numeric import TRAINING_FLOOR
+
 
 def fit_forest(
     x: np.ndarray,
@@ -22,16 +24,18 @@ def fit_forest(
 
     A row goes from a node to ``lefts[node]``, or to the node after that if its ``inputs[node]`` is
     above ``thresholds[node]``. A leaf leads to itself. The prediction is the sum of the ``outputs``
-    of the leaves reached.
+    of the leaves reached. ``mape`` and ``rmse`` hold the training errors after each tree.
     """
     binned, heap = _Binned(x, bins), 2 ** (depth + 1) - 1
     splits, outputs = np.empty((trees, heap), np.intp), np.empty((trees, heap))
-    residual = y - y.mean()
+    residual, mape, rmse = y - y.mean(), np.empty(trees), np.empty(trees)
+    scale = np.maximum(np.abs(y), TRAINING_FLOOR)
     for tree in range(trees):
         splits[tree], leaf = _grow(binned, residual, depth, min_leaf_rows)
         sizes = np.maximum(np.bincount(leaf, minlength=heap), 1)
         outputs[tree] = learning_rate * np.bincount(leaf, residual, heap) / sizes
         residual -= outputs[tree, leaf]
+        mape[tree], rmse[tree] = np.mean(np.abs(residual) / scale), np.sqrt(np.mean(residual**2))
     outputs[0] += y.mean()
 
     is_split = binned.threshold[splits] < np.inf
@@ -45,16 +49,27 @@ def fit_forest(
         "inputs": binned.input[splits[in_use]].astype(np.int32),
         "thresholds": binned.threshold[splits[in_use]],
         "outputs": outputs[in_use],
+        "mape": mape,
+        "rmse": rmse,
     }
 
 
+def predict(forest: dict[str, np.ndarray], x: np.ndarray) -> np.ndarray:
+    """Walk all rows down all trees at once, a level at a time."""
+    node, previous = np.tile(forest["roots"], (len(x), 1)), None
+    while not np.array_equal(node, previous):
+        values = np.take_along_axis(x, forest["inputs"][node], axis=1)
+        node, previous = forest["lefts"][node] + (values > forest["thresholds"][node]), node
+    return forest["outputs"][node].sum(axis=1)
+
+
 class _Binned:
     """Samples as bin numbers. The quantile bins of all inputs are numbered in one run."""
 
     def __init__(self, x: np.ndarray, bins: int):
         ranks = np.arange(1, bins) * len(x) // bins
-        self.cells, edges, n_bins = np.empty(x.shape, np.intp), [], 0
-        for index, ordered in enumerate(np.sort(x.T)):
+        self.cells, edges, n_bins = np.empty(x.shape, np.min_scalar_type(bins * x.shape[1])), [], 0
+        for index, ordered in enumerate(map(np.sort, x.T)):
             steps = np.flatnonzero(ordered[1:] > ordered[:-1])
             if len(steps) >= bins:
                 steps = np.unique(steps.take(steps.searchsorted(ranks), mode="clip"))
@@ -109,7 +124,7 @@ def _grow(
             offsets = np.full(len(splits), -1)
             offsets[smaller] = slots * len(binned.counts)
             rows = np.flatnonzero(offsets[node] >= 0)
-            shifted = cells.take(rows, axis=0)
+            shifted = cells.take(rows, axis=0).astype(np.intp)
             shifted += offsets[node[rows], None]
             counted = binned.left_totals(shifted, residual[rows], len(growing))
             growing = np.concatenate([smaller, 2 * growing + 2 - right_is_smaller])

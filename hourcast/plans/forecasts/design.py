@@ -34,7 +34,7 @@ def target_rows(market: Market, settings: ForecastSettings, horizon: int) -> Dat
 
 @dataclass(frozen=True)
 class Design:
-    """The rows of long enough series from the longest lag on, and every series' first as a summary.
+    """The rows of long enough series from the longest lag on; of others, the first and the future.
 
     ``rows`` leaves out what follows from the time alone, which is cheaper to compute than to store.
     """
@@ -46,7 +46,7 @@ class Design:
     def lazy(cls, market: Market, settings: ForecastSettings, with_future: bool = True) -> Design:
         horizon = settings.horizon if with_future else 0
         usable = f"n_train > {settings.reserved_rows} AND row_idx >= {max(settings.lags)}"
-        rows = target_rows(market, settings, horizon).where(f"row_idx = 0 OR {usable}")
+        rows = target_rows(market, settings, horizon).where(f"row_idx = 0 OR step > 0 OR {usable}")
         zoned = with_zone_features(rows, market, settings.features, horizon)
         return cls(zoned.drop("split", "day_key"), settings)
 
@@ -63,7 +63,8 @@ class Design:
 
     @property
     def future(self) -> DataFrame:
-        return self.rows.where("row_idx > 0 AND step > 0")
+        """The rows to predict."""
+        return self.rows.where(f"step > 0 AND n_train > {self.settings.reserved_rows}")
 
     @property
     def series(self) -> DataFrame:

@@ -1,22 +1,20 @@
-"""The main job and its variants: from raw feeds through a backtest to a stored forecast.
-
-``run_forecast`` fits the full 1,000 trees by default. The named variants default to the short
-``TRIAL`` fit; pass ``ForecastSettings()`` for the full one.
-"""
+"""The main job and its variants: from raw feeds through a backtest to a stored forecast."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourcast.config import ALL_FEATURES, DAY_AHEAD, FIVE_DAYS, TRIAL, ForecastSettings
+from hourcast.config import ALL_FEATURES, DAY_AHEAD, FIVE_DAYS, ForecastSettings
 from hourcast.models.store import ModelStore
 from hourcast.operators.folds import fold_scores
-from hourcast.plans.features.frame import frame_feeds
+from hourcast.plans.features.frame import RATES, frame_feeds, late_series
 from hourcast.plans.forecasts.design import Design, recipe_for
 from hourcast.sources.history import PriceHistory
 from hourcast.sources.market import Market
+from hourcast.sources.staging import publish
 from hourcast.workspace import Scratch, output_folder, save, side_by_side
 
 
@@ -27,6 +25,8 @@ class ForecastRun:
     forecast: DataFrame
     fold_scores: DataFrame
     short_series: DataFrame
+    late_series: DataFrame
+    missing_models: DataFrame
 
 
 def run_forecast(
@@ -34,8 +34,11 @@ def run_forecast(
 ) -> ForecastRun:
     """Validate the feeds, fit and score a model per fold, and store their averaged forecast.
 
-    The fold models are not refitted on the held-out rows, but forecast from the whole history.
-    Every output replaces the last run's, and only once all learning has succeeded.
+    The fold models are not refitted on the held-out rows, but forecast from the whole history. The
+    outputs replace the last run's together, and only once all of them are written.
+
+    If the period names an origin, each forecast row also shows what it rests on: the series' length,
+    how many hours its prices are behind, and the rates carried into that hour.
     """
     spark, market = market.spark, market.during(settings.period)
     out = output_folder(spark, out_dir)
@@ -44,27 +47,36 @@ def run_forecast(
             frame_feeds(settings.features), out, lambda: Design.build(market, settings, scratch)
         )
         ensemble = recipe_for(settings).fit(design.observed, scratch)
-        backtest = fold_scores(ensemble.backtest(design.observed), ["series_id"])
-        forecast, scores, short = side_by_side(
+        forecast, scores, late = side_by_side(
             spark,
             [
                 lambda: scratch.keep(ensemble.forecast(design.future, settings.horizon)),
-                lambda: save(backtest, f"{out}/fold_scores"),
-                lambda: save(design.short_series(market), f"{out}/short_series"),
+                lambda: scratch.keep(fold_scores(ensemble.backtest(design.observed), ["series_id"])),
+                lambda: scratch.keep(late_series(market)),
             ],
         )
         about = scores.where("fold = 0").select("series_id", "cv_mape")
         if settings.log_target:
             about = about.join(design.series.select("series_id", "n_nonpositive"), "series_id")
-        published = save(forecast.join(about, "series_id"), f"{out}/forecast")
-    return ForecastRun(published, scores, short)
+        if settings.period.origin:
+            key, known = ["series_id", "ts", "step"], design.future.join(late, "series_id", "left")
+            basis = known.fillna(0, "hours_behind").select(*key, "n_train", "hours_behind", *RATES)
+            forecast = basis.join(forecast, key)
+        tables = {
+            "forecast": forecast.join(about, "series_id"),
+            "fold_scores": scores,
+            "short_series": design.short_series(market),
+            "late_series": late,
+            "missing_models": ensemble.missing_models(design.future),
+        }
+        return ForecastRun(**publish(spark, out, tables))
 
 
 def forecast_day_ahead(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    settings: ForecastSettings = TRIAL,
+    settings: ForecastSettings = ForecastSettings(),
 ) -> DataFrame:
     """The next 24 hours of every series long enough to train on, with its backtest score."""
     day_ahead = replace(settings, horizon=DAY_AHEAD)
@@ -75,18 +87,31 @@ def forecast_five_days(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    settings: ForecastSettings = TRIAL,
+    settings: ForecastSettings = ForecastSettings(),
 ) -> DataFrame:
     """The next 120 hours, in which each fold model feeds on its own earlier predictions."""
     five_days = replace(settings, horizon=FIVE_DAYS)
     return run_forecast(Market(spark, data_dir), out_dir, five_days).forecast
 
 
+def forecast_for_period(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: ForecastSettings = ForecastSettings(),
+    start: date = date(2021, 1, 9),
+    origin: datetime = datetime(2021, 3, 30, 23),
+) -> DataFrame:
+    """Every series' forecast from one origin and one history range, however early its prices end."""
+    period = replace(settings.period, start=start, end=None, origin=origin)
+    return run_forecast(Market(spark, data_dir), out_dir, replace(settings, period=period)).forecast
+
+
 def forecast_long_validation(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    settings: ForecastSettings = TRIAL,
+    settings: ForecastSettings = ForecastSettings(),
 ) -> DataFrame:
     """The day-ahead forecast of models validated on five-day folds, without day-part flags."""
     long_folds = replace(settings.folds, rows=FIVE_DAYS)
@@ -98,7 +123,7 @@ def forecast_all_covariates(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    settings: ForecastSettings = TRIAL,
+    settings: ForecastSettings = ForecastSettings(),
 ) -> DataFrame:
     """The day-ahead forecast with generation, consumption, weather and the explicit price lag."""
     return forecast_day_ahead(spark, data_dir, out_dir, replace(settings, features=ALL_FEATURES))
@@ -108,7 +133,7 @@ def forecast_shared_models(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    settings: ForecastSettings = TRIAL,
+    settings: ForecastSettings = ForecastSettings(),
 ) -> DataFrame:
     """The day-ahead forecast from one model per fold for all series, which helps the young ones."""
     return forecast_day_ahead(spark, data_dir, out_dir, settings.with_boosting(shared=True))
@@ -118,7 +143,7 @@ def forecast_merged_history(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    settings: ForecastSettings = TRIAL,
+    settings: ForecastSettings = ForecastSettings(),
 ) -> DataFrame:
     """The daily routine: merge the feed's replies into the stored history and forecast from it."""
     market = Market(spark, data_dir, settings.period)
@@ -133,7 +158,7 @@ def forecast_log_target(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    settings: ForecastSettings = TRIAL,
+    settings: ForecastSettings = ForecastSettings(),
 ) -> DataFrame:
     """The day-ahead forecast of models trained on log prices, which damps spikes.
 
@@ -148,7 +173,7 @@ def backtest_boosted_trees(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    settings: ForecastSettings = TRIAL,
+    settings: ForecastSettings = ForecastSettings(),
 ) -> DataFrame:
     """Every validation row with its fold model's prediction, and the fold's and series' scores."""
     market = Market(spark, data_dir, settings.period)
@@ -156,13 +181,11 @@ def backtest_boosted_trees(
     with Scratch(spark) as scratch:
         design = Design.build(market, settings, scratch, with_future=False)
         ensemble = recipe_for(settings).fit(design.observed, scratch)
-        predicted, _ = side_by_side(
-            spark,
-            [
-                lambda: save(ensemble.backtest(design.observed), f"{out}/backtest"),
-                lambda: save(design.short_series(market), f"{out}/short_series"),
-            ],
-        )
+        tables = {
+            "backtest": ensemble.backtest(design.observed),
+            "short_series": design.short_series(market),
+        }
+        predicted = publish(spark, out, tables)["backtest"]
     key = ["series_id", "fold"]
     scores = fold_scores(predicted, ["series_id"]).selectExpr(*key, "mape AS fold_mape", "cv_mape")
     return predicted.drop("has_model").join(scores, key)
@@ -192,18 +215,27 @@ def score_with_models(
     out_dir: str | None = None,
     settings: ForecastSettings = ForecastSettings(),
 ) -> DataFrame:
-    """Forecast from the current feeds with saved models, which must match the frame's inputs."""
+    """Forecast from the current feeds with saved models, which must match the frame's inputs.
+
+    The mean of its lags stands in for a series' missing model, and ``missing_models`` lists each
+    such series and fold. They need a new training run.
+    """
     ensemble = ModelStore(spark, model_dir).load(recipe_for(settings).inputs, settings.log_target)
     market = Market(spark, data_dir, settings.period)
-    forecast = ensemble.forecast(Design.lazy(market, settings).future, settings.horizon)
-    return save(forecast, f"{output_folder(spark, out_dir)}/forecast")
+    with Scratch(spark) as scratch:
+        future = scratch.keep(Design.lazy(market, settings).future)
+        tables = {
+            "forecast": ensemble.forecast(future, settings.horizon),
+            "missing_models": ensemble.missing_models(future),
+        }
+        return publish(spark, output_folder(spark, out_dir), tables)["forecast"]
 
 
 def forecast_from_saved_models(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    settings: ForecastSettings = TRIAL,
+    settings: ForecastSettings = ForecastSettings(),
 ) -> DataFrame:
     """Train and save the fold models, then forecast in a separate run that only loads them."""
     out = output_folder(spark, out_dir)

@@ -7,15 +7,18 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourcast.config import DAY_AHEAD, FIVE_DAYS, TRIAL, ForecastSettings
+from hourcast.config import DAY_AHEAD, FIVE_DAYS, ForecastSettings
 from hourcast.models.store import ModelStore
+from hourcast.operators.folds import fold_scores
 from hourcast.operators.sets import stacked
+from hourcast.operators.time_features import with_time_features
 from hourcast.plans.baselines.rules import YESTERDAY, backtest_rule, score_forecast
-from hourcast.plans.features.frame import build_frame
+from hourcast.plans.features.frame import feature_columns
 from hourcast.plans.forecasts.design import Design, recipe_for
-from hourcast.plans.forecasts.runs import run_forecast
+from hourcast.plans.forecasts.runs import backtest_boosted_trees, run_forecast
 from hourcast.sources.feeds import PRICE_KEY
 from hourcast.sources.market import Market
+from hourcast.sources.staging import publish
 from hourcast.workspace import Scratch, output_folder
 
 
@@ -23,7 +26,7 @@ def fit_boosted_trees(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    settings: ForecastSettings = TRIAL,
+    settings: ForecastSettings = ForecastSettings(),
 ) -> DataFrame:
     """Fit and save each series' fold models, and count how often they split on each input."""
     recipe = recipe_for(settings.with_boosting(shared=False))
@@ -37,32 +40,61 @@ def fit_boosted_trees(
     return stacked(counts, "fold").select("series_id", "fold", "feature", "n_splits")
 
 
+def fold_training_curves(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: ForecastSettings = ForecastSettings(),
+) -> DataFrame:
+    """Each series' fold models' training error after every tree, next to their validation score.
+
+    The errors are noted while fitting, so the curves cost no pass of their own. They are stored as
+    a tab-separated log.
+    """
+    market = Market(spark, data_dir, settings.period)
+    log = f"{output_folder(spark, out_dir)}/fold_training_curves"
+    with Scratch(spark) as scratch:
+        observed = Design.build(market, settings, scratch, with_future=False).observed
+        ensemble = recipe_for(settings.with_boosting(shared=False)).fit(observed, scratch)
+        key, scores = ["series_id", "fold"], fold_scores(ensemble.backtest(observed), ["series_id"])
+        by_fold = {fold: model.training_curves() for fold, model in enumerate(ensemble.models)}
+        curves = stacked(by_fold, "fold").join(scores.selectExpr(*key, "mape AS fold_mape"), key)
+        curves.write.csv(log, mode="overwrite", sep="\t", header=True)
+    return spark.read.csv(log, curves.schema, sep="\t", header=True)
+
+
 def attach_forecast(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    settings: ForecastSettings = TRIAL,
+    settings: ForecastSettings = ForecastSettings(),
 ) -> DataFrame:
     """The frame's future rows with their forecast, which is null for series too short to train."""
     market = Market(spark, data_dir, settings.period)
-    forecast = run_forecast(market, out_dir, settings).forecast
-    future = build_frame(market, settings.horizon, settings.features).where("split = 'pred'")
-    predictions = forecast.select(*PRICE_KEY, "prediction")
-    return future.drop("y", "split").join(predictions, list(PRICE_KEY), "left")
+    with Scratch(spark) as scratch:
+        design = Design.build(market, settings, scratch)
+        ensemble = recipe_for(settings).fit(design.observed, scratch)
+        forecast = ensemble.forecast(design.future, settings.horizon)
+        future = with_time_features(design.rows.where("step > 0")).selectExpr(
+            *PRICE_KEY, "date(ts) AS day_key", *feature_columns(settings.features)
+        )
+        attached = future.join(forecast.select(*PRICE_KEY, "prediction"), list(PRICE_KEY), "left")
+        tables = {"future_rows": attached, "missing_models": ensemble.missing_models(design.future)}
+        return publish(spark, output_folder(spark, out_dir), tables)["future_rows"]
 
 
 def cv_mean_score(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    settings: ForecastSettings = TRIAL,
+    settings: ForecastSettings = ForecastSettings(),
 ) -> DataFrame:
     """Each series' mean backtest score under the trees and under same-as-yesterday."""
     market = Market(spark, data_dir, settings.period)
-    trees = run_forecast(market, out_dir, settings).fold_scores
+    trees = backtest_boosted_trees(spark, data_dir, out_dir, settings)
     naive = backtest_rule(market, F.col(YESTERDAY), [DAY_AHEAD], settings.folds)
     marks = naive.where("fold = 0").selectExpr("series_id", "cv_mape AS naive_cv_mape")
-    scores = trees.where("fold = 0").select("series_id", "cv_mape").join(marks, "series_id", "left")
+    scores = trees.select("series_id", "cv_mape").distinct().join(marks, "series_id", "left")
     return scores.withColumn("beats_naive", F.expr("cv_mape < naive_cv_mape"))
 
 
@@ -70,7 +102,7 @@ def forecast_accuracy(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    settings: ForecastSettings = TRIAL,
+    settings: ForecastSettings = ForecastSettings(),
 ) -> DataFrame:
     """The trees' five-day forecast scored against the prices that arrived later, by day of lead."""
     market = Market(spark, data_dir)

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hourcast.config import DAY_AHEAD, TRIAL, ForecastSettings
+from hourcast.config import DAY_AHEAD, ForecastSettings
 from hourcast.functions.clock import day_start, plus_hours
 from hourcast.functions.numeric import error_measures
 from hourcast.models.ensemble import Ensemble
-from hourcast.models.store import ModelStore
+from hourcast.models.per_series import FOREST_SCHEMA, SeriesModels
 from hourcast.operators.grid import hours_after
+from hourcast.operators.sets import union_all
 from hourcast.operators.timeline import timeline_of
 from hourcast.operators.versions import newest
 from hourcast.plans.baselines.persistence import AVERAGED_DAYS, same_hour_forecast
@@ -25,12 +24,16 @@ from hourcast.sources.market import Market
 from hourcast.sources.tables import Table
 from hourcast.streaming.job import StreamJob, replay
 from hourcast.streaming.prices import TickJob
-from hourcast.workspace import Scratch, side_by_side, small_table
+from hourcast.workspace import Scratch
 
-_DECISION_SCHEMA = (
-    "batch_id bigint, n_days bigint, model_version bigint, "
-    "champion_mae double, challenger_mae double"
+_ISSUED_SCHEMA = (
+    "batch_id bigint, series_id bigint, ts timestamp_ntz, step int, prediction double, "
+    "model_version bigint, n_models int, champion_mae double, challenger_mae double"
+)
+_CHAMPION_SCHEMA = (
+    f"{FOREST_SCHEMA}, fold int, model_version bigint, last_day date, last_batch bigint"
 )
+_N_MODELS = "int(count(*)) AS n_models"
 
 
 class ForecastRefresh(StreamJob):
@@ -61,14 +64,15 @@ class ForecastRefresh(StreamJob):
         self.history.merge(batch)
         self.forecasts.recover()
         replied = batch.select("series_id").distinct()
-        origins = self.forecasts.read().where("step = 1").selectExpr("series_id", "origin AS ts")
+        first_steps = self.forecasts.read(keys=replied).where("step = 1")
+        origins = first_steps.selectExpr("series_id", "origin AS ts")
         ends = batch.select(*PRICE_KEY).union(origins.join(replied, "series_id", "semi"))
         needed_times = (
             ends.groupBy("series_id")
             .agg(F.max("ts").alias("ts"))
             .selectExpr(f"explode(array(ts - INTERVAL {AVERAGED_DAYS} DAYS, ts)) AS ts")
         )
-        recent = self.history.table.read(self.history.table.partitions_of(needed_times))
+        recent = self.history.table.read(self.history.table.partitions_of(needed_times), replied)
         self.forecasts.replace_groups(self._forecast(recent, replied), ["series_id"], replied)
 
     def result(self) -> DataFrame:
@@ -125,11 +129,12 @@ class RequestPublisher(StreamJob):
 
 
 class ModelRetraining(TickJob):
-    """Forecasts from fold models that are challenged by fresh ones whenever a new day arrives.
+    """Forecasts from each series' fold models, which fresh ones challenge when it gets a new day.
 
-    Both are backtested on the same, newest folds, and the challenger takes over only if it errs
-    less. A model's version is the batch that trained it. The decision log is written last, so a
-    repeated batch decides again from the same starting point.
+    Both are backtested on the series' newest folds, and the challenger takes over only if it errs
+    less or fills a fold that had no model. A model's version is the batch that trained it, and
+    ``n_models`` says how many folds have one. A batch works only on the series that it touches.
+    Champions are stored last, so a repeated batch decides again from the same starting point.
     """
 
     def __init__(
@@ -138,52 +143,81 @@ class ModelRetraining(TickJob):
         out_dir: str | None = None,
         settings: ForecastSettings = ForecastSettings(),
     ):
+        if settings.boosting.shared:
+            raise ValueError("a stream retrains series by series, so it cannot use a shared model")
         super().__init__(market, out_dir)
-        self.settings = settings
+        self.settings, self.recipe = settings, recipe_for(settings)
         self.history = self.history_table()
-        self.issued = Table(
-            self.spark,
-            f"{self.out}/forecasts",
-            "batch_id bigint, series_id bigint, ts timestamp_ntz, step int, prediction double",
-            "batch_id",
-        )
-        self.decisions = Table(self.spark, f"{self.out}/decisions", _DECISION_SCHEMA, "batch_id")
+        self.issued = Table(self.spark, f"{self.out}/forecasts", _ISSUED_SCHEMA, "batch_id")
+        self.models = Table.by_key(self.spark, f"{self.out}/models", _CHAMPION_SCHEMA, "series_id")
 
     def apply(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         self.history.upsert(batch, PRICE_KEY, TICK_VERSION)
-        prices = self.history.read()
+        self.models.recover()
+        touched = scratch.keep(batch.select("series_id").distinct())
+        champions = self.models.read(keys=touched).join(touched, "series_id", "semi")
+        if not champions.where(f"last_batch = {batch_id}").isEmpty():
+            return
+        prices = self.history.read(keys=touched).join(touched, "series_id", "semi")
         design = Design.build(self.market.with_history(prices), self.settings, scratch)
         if design.observed.isEmpty():
             return
-        recipe = recipe_for(self.settings)
-        n_days = prices.select(F.to_date("ts")).distinct().count()
-        earlier = self.decisions.read().where(f"batch_id < {batch_id}")
-        last = earlier.orderBy(F.desc("batch_id")).first()
-        entrants = {}
-        if last:
-            champion = self._store(last.model_version)
-            entrants[last.model_version] = champion.load(recipe.inputs, recipe.log_target)
-        if not last or n_days > last.n_days:
-            entrants[batch_id] = self._store(batch_id).train(recipe, design.observed, scratch)
-        backtests = [partial(_backtest_error, models, design) for models in entrants.values()]
-        errors = dict(zip(entrants, side_by_side(self.spark, backtests)))
-        winner = min(entrants, key=lambda version: errors[version] or 0.0)
-
-        forecast = entrants[winner].forecast(design.future, self.settings.horizon)
-        self.issued.replace_partitions(forecast.withColumn("batch_id", F.lit(batch_id)))
-        champion_error = errors[last.model_version] if last else None
-        decision = (batch_id, n_days, winner, champion_error, errors.get(batch_id))
-        self.decisions.replace_partitions(small_table(self.spark, [decision], _DECISION_SCHEMA))
-
-    def result(self) -> DataFrame:
-        return self.issued.read().join(self.decisions.read(), "batch_id")
-
-    def _store(self, version: int) -> ModelStore:
-        return ModelStore(self.spark, f"{self.out}/models/version-{version}")
 
+        contest, challengers = self._contest(champions, design.observed, scratch)
+        winners = union_all(
+            [
+                champions.join(contest.where("NOT is_won"), "series_id", "semi"),
+                challengers.join(contest.where("is_won"), "series_id", "semi"),
+            ]
+        )
+        winners = scratch.keep(
+            winners.drop("last_day")
+            .join(contest.select("series_id", "last_day"), "series_id")
+            .fillna(batch_id, "model_version")
+            .withColumn("last_batch", F.lit(batch_id).cast("long"))
+        )
+        versions = winners.groupBy("series_id", "model_version").agg(F.expr(_N_MODELS))
+        self.issued.replace_partitions(
+            self._ensemble(winners)
+            .forecast(design.future, self.settings.horizon)
+            .join(contest, "series_id")
+            .join(versions, "series_id", "left")
+            .fillna(0, "n_models")
+            .withColumn("batch_id", F.lit(batch_id))
+        )
+        self.models.replace_groups(winners, ["series_id"])
+
+    def _contest(
+        self, champions: DataFrame, observed: DataFrame, scratch: Scratch
+    ) -> tuple[DataFrame, DataFrame]:
+        """Per series, both errors and whether a challenger ``is_won``; and the challengers."""
+        known_day = F.max("last_day").alias("known_day")
+        reigning = champions.groupBy("series_id").agg(known_day, F.expr(_N_MODELS))
+        days = observed.groupBy("series_id").agg(F.to_date(F.max("ts")).alias("last_day"))
+        contest = days.join(reigning, "series_id", "left").fillna(0, "n_models")
+        due = contest.where(f"last_day > known_day OR n_models < {self.settings.folds.count}")
+        fresh = self.recipe.fit(observed.join(due, "series_id", "semi"), scratch)
+        challengers = SeriesModels.all_folds(fresh.models)
+        for role, forests in (("champion", champions), ("challenger", challengers)):
+            entered = observed.join(forests.select("series_id"), "series_id", "semi")
+            scores = (
+                self._ensemble(forests)
+                .backtest(entered)
+                .groupBy("series_id")
+                .agg(*error_measures("mae"), F.expr("count(DISTINCT fold) FILTER (WHERE has_model)"))
+            )
+            named = scores.toDF("series_id", f"{role}_mae", f"{role}_folds")
+            contest = contest.join(named, "series_id", "left")
+        wins = "coalesce(challenger_folds > n_models OR challenger_mae < champion_mae, false)"
+        outcome = "series_id", "last_day", "champion_mae", "challenger_mae", f"{wins} AS is_won"
+        return scratch.keep(contest.selectExpr(*outcome)), challengers
+
+    def _ensemble(self, forests: DataFrame) -> Ensemble:
+        folds = range(self.settings.folds.count)
+        return Ensemble(self.recipe, tuple(SeriesModels.by_fold(forests, folds)))
 
-def _backtest_error(models: Ensemble, design: Design) -> float | None:
-    return models.backtest(design.observed).agg(*error_measures("mae")).first().mae
+    def result(self) -> DataFrame:
+        return self.issued.read()
 
 
 def stream_forecast_refresh(
@@ -204,7 +238,7 @@ def stream_model_retraining(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    settings: ForecastSettings = TRIAL,
+    settings: ForecastSettings = ForecastSettings(),
 ) -> DataFrame:
     """Stream the tick archive, and list each forecast issued with the model contest behind it."""
     return replay(ModelRetraining(Market(spark, data_dir, settings.period), out_dir, settings))

@@ -1,15 +1,18 @@
 """The tree forecasts: their rows, their held-out accuracy, and what they must not see."""
 
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
+from inspect import signature
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark import TaskContext
 
-from hourcast import Market
+from hourcast import Market, catalog
 from hourcast.config import TRIAL, Folds, Period
+from hourcast.models.ensemble import Ensemble, Recipe
 from hourcast.plans.forecasts import requests, runs, skill
 from tests import markets
 from tests.compare import local, stated
@@ -41,6 +44,12 @@ def with_changed_prices(first_hour):
     return tables
 
 
+def serve(spark, data_dir, out):
+    """Answers from models that are renewed every 17 days, and so on 10 March."""
+    answers = requests.serve_forecast_requests(spark, data_dir, out, TRIAL, retrain_days=17)
+    return local(answers, "request_id", "step")
+
+
 @pytest.fixture(scope="module")
 def day_ahead(spark, odd_dir):
     return runs.run_forecast(Market(spark, odd_dir), settings=TRIAL)
@@ -48,13 +57,13 @@ def day_ahead(spark, odd_dir):
 
 @pytest.fixture(scope="module")
 def backtest(spark, odd_dir):
-    return local(runs.backtest_boosted_trees(spark, odd_dir), *KEY)
+    return local(runs.backtest_boosted_trees(spark, odd_dir, settings=TRIAL), *KEY)
 
 
 @pytest.fixture(scope="module")
 def served(spark, odd_dir, tmp_path_factory):
     out = tmp_path_factory.mktemp("served")
-    return local(requests.serve_forecast_requests(spark, odd_dir, out), "request_id", "step"), out
+    return serve(spark, odd_dir, out), out
 
 
 def test_the_day_ahead_forecast_is_the_mean_of_the_backtested_models(day_ahead, backtest, odd_dir):
@@ -66,10 +75,14 @@ def test_the_day_ahead_forecast_is_the_mean_of_the_backtested_models(day_ahead,
     np.testing.assert_allclose(forecast.query("series_id == 3").prediction, 123.45)
 
 
-def test_a_run_reports_fold_scores_and_short_series(day_ahead):
+def test_a_run_reports_fold_scores_and_the_series_that_need_attention(day_ahead):
     assert day_ahead.fold_scores.count() == 4 * 3
     short = {row.series_id: row.n_train for row in day_ahead.short_series.collect()}
     assert short == {-6: 408, 4: 0, 5: 0, 8: 1, 10: 0}
+    late = {row.series_id: row.hours_behind for row in day_ahead.late_series.collect()}
+    assert late == {2: 30, 4: 1824, -6: 1392, 8: 947}
+    missing = sorted(day_ahead.missing_models.collect())
+    assert missing == [(markets.UNPRICED_SERIES, fold) for fold in range(3)]
 
 
 def test_lost_tasks_and_another_row_order_change_nothing(spark, odd_dir, day_ahead):
@@ -86,30 +99,88 @@ def test_lost_tasks_and_another_row_order_change_nothing(spark, odd_dir, day_ahe
 
 
 def test_five_days_begin_with_the_day_ahead(spark, odd_dir, day_ahead):
-    forecast = local(runs.forecast_five_days(spark, odd_dir), *KEY)
+    forecast = local(runs.forecast_five_days(spark, odd_dir, settings=TRIAL), *KEY)
     assert_is_useful_forecast(forecast, odd_dir, horizon=120)
     first_day = forecast.query("step <= 24").reset_index(drop=True)
     pd.testing.assert_frame_equal(first_day, local(day_ahead.forecast, *KEY))
 
 
-def test_long_validation_needs_longer_series(spark, odd_dir):
-    forecast = local(runs.forecast_long_validation(spark, odd_dir), *KEY)
+def test_long_validation_needs_longer_series_and_has_no_day_parts(spark, odd_dir, monkeypatch):
+    fit, recipes = Recipe.fit, []
+    monkeypatch.setattr(Recipe, "fit", lambda self, *rest: recipes.append(self) or fit(self, *rest))
+    forecast = local(runs.forecast_long_validation(spark, odd_dir, settings=TRIAL), *KEY)
     assert_is_useful_forecast(forecast, odd_dir, reserved_rows=1384)
+    (recipe,) = recipes
+    assert (len(recipe.inputs.names), recipe.folds) == (42, Folds(3, 120))
+    assert "is_morning" not in recipe.inputs.names
 
 
 def test_series_without_zone_feeds_are_still_forecast(spark, odd_dir):
-    assert_is_useful_forecast(local(runs.forecast_all_covariates(spark, odd_dir), *KEY), odd_dir)
+    forecast = runs.forecast_all_covariates(spark, odd_dir, settings=TRIAL)
+    assert_is_useful_forecast(local(forecast, *KEY), odd_dir)
+
+
+def test_a_price_that_follows_the_weather_needs_the_weather_inputs(spark, tmp_path):
+    temperature = np.random.default_rng(0).uniform(-10, 10, 424)
+    tables = markets.odd_market() | {
+        "price_ticks": markets.ticks_of(1, dict(enumerate(200 - 8 * temperature[:400]))),
+        "weather_obs": [
+            (hour, 41.0, 29.0, markets.at(hour - 3), degrees, None, markets.at(0))
+            for hour, degrees in enumerate(temperature)
+        ],
+    }
+    data_dir, settings = markets.write(tmp_path, tables), replace(TRIAL, lags=(24,))
+    plain, informed = (
+        local(job(spark, data_dir, settings=settings), "ts").prediction - 200 + 8 * temperature[400:]
+        for job in (runs.forecast_day_ahead, runs.forecast_all_covariates)
+    )
+    assert informed.abs().mean() < plain.abs().mean() / 5
+
+
+def test_one_origin_serves_all_series_and_nothing_outside_the_range_counts(spark, odd_dir, tmp_path):
+    origin, start = markets.at(markets.HOURS - 7), date(2021, 1, 9)
+    tables = with_changed_prices(markets.HOURS - 6)
+    tables["price_ticks"].append((10**6, 1, markets.text(191), 9999.0, markets.at(9999)))
+    forecast, changed = (
+        local(runs.forecast_for_period(spark, data, tmp_path, TRIAL, start, origin), *KEY)
+        for data in (odd_dir, markets.write(tmp_path / "changed", tables))
+    )
+    pd.testing.assert_frame_equal(forecast, changed)
+    assert (forecast.ts - pd.to_timedelta(forecast.step, "h") == origin).all()
+    series = forecast.groupby("series_id").first()
+    assert series.hours_behind.to_dict() == {1: 0, 2: 24, 3: 0, 7: 0}
+    assert series.n_train[1] == markets.HOURS - 6 - 24 * (8 + 2 + 1)
+    first = forecast.query("series_id == 1")
+    truth = [markets.true_price(1, markets.HOURS - 7 + step) for step in first.step]
+    assert np.abs(first.prediction - truth).mean() < 15
+    assert set(pd.read_parquet(tmp_path / "late_series").series_id) == {2, -6, 8}
+
+
+def test_a_failed_write_leaves_the_whole_last_run_in_place(spark, odd_dir, day_ahead, monkeypatch):
+    out = Path(day_ahead.forecast.inputFiles()[0].removeprefix("file://")).parents[1]
+    before = set(out.glob("[!_]*/part-*"))
+    failing = spark.range(1).selectExpr("int(raise_error('disk full, made up for the test')) AS fold")
+    monkeypatch.setattr(Ensemble, "missing_models", lambda *_: failing)
+    with pytest.raises(Exception, match="disk full"):
+        runs.run_forecast(Market(spark, odd_dir), out, TRIAL.with_boosting(trees=1))
+    assert set(out.glob("[!_]*/part-*")) == before
+
+
+def test_every_job_fits_a_thousand_trees_unless_told_otherwise():
+    jobs = [*catalog.jobs().values(), runs.run_forecast, runs.train_models]
+    settings = [signature(job).parameters.get("settings") for job in jobs]
+    assert {given.default.boosting.trees for given in settings if given} == {1000}
 
 
 def test_shared_models_replace_the_last_result(spark, sample_dir, odd_dir, tmp_path):
-    first = local(runs.forecast_day_ahead(spark, sample_dir, tmp_path), *KEY)
+    first = local(runs.forecast_day_ahead(spark, sample_dir, tmp_path, settings=TRIAL), *KEY)
     assert_is_useful_forecast(first, sample_dir)
     runs.forecast_shared_models(spark, odd_dir, tmp_path, SHARED)
     assert_is_useful_forecast(pd.read_parquet(tmp_path / "forecast").sort_values(KEY), odd_dir)
 
 
 def test_merged_replies_move_the_origin(spark, odd_dir, tmp_path):
-    forecast = local(runs.forecast_merged_history(spark, odd_dir, tmp_path), *KEY)
+    forecast = local(runs.forecast_merged_history(spark, odd_dir, tmp_path, settings=TRIAL), *KEY)
     hours = range(markets.HOURS + 120, markets.HOURS + 144)
     first_series = forecast.query("series_id == 1")
     assert list(first_series.ts) == [markets.at(hour) for hour in hours]
@@ -118,7 +189,7 @@ def test_merged_replies_move_the_origin(spark, odd_dir, tmp_path):
 
 
 def test_log_models_skip_prices_at_or_below_zero(spark, odd_dir):
-    forecast = local(runs.forecast_log_target(spark, odd_dir), *KEY)
+    forecast = local(runs.forecast_log_target(spark, odd_dir, settings=TRIAL), *KEY)
     assert_is_useful_forecast(forecast, odd_dir)
     exponentials = np.exp(forecast.filter(like="log_fold"))
     np.testing.assert_allclose(forecast.prediction, exponentials.mean(axis=1))
@@ -127,11 +198,19 @@ def test_log_models_skip_prices_at_or_below_zero(spark, odd_dir):
     assert forecast.n_nonpositive.any()
 
 
-def test_saved_models_forecast_like_fresh_ones(spark, odd_dir, day_ahead):
-    forecast = local(runs.forecast_from_saved_models(spark, odd_dir), *KEY)
+def test_saved_models_forecast_like_fresh_ones_and_name_new_series(
+    spark, odd_dir, day_ahead, tmp_path
+):
+    forecast = local(runs.forecast_from_saved_models(spark, odd_dir, tmp_path, TRIAL), *KEY)
     np.testing.assert_array_equal(forecast.prediction, forecast.prediction_before_save)
     np.testing.assert_allclose(forecast.prediction, local(day_ahead.forecast, *KEY).prediction)
 
+    tables = markets.odd_market()
+    tables["price_ticks"] += markets.ticks_of(50, dict.fromkeys(range(markets.HOURS), 80.0))
+    runs.score_with_models(spark, markets.write(tmp_path, tables), f"{tmp_path}/models", tmp_path)
+    missing = pd.read_parquet(tmp_path / "missing_models")
+    assert missing.series_id.value_counts().to_dict() == {markets.UNPRICED_SERIES: 3, 50: 3}
+
 
 def test_the_backtest_scores_the_validation_rows_and_beats_yesterday(backtest, odd_dir):
     folds = stated("expanding_folds", odd_dir).query("fold_role == 'validation'")
@@ -185,11 +264,29 @@ def test_requests_are_answered_or_explained(served, odd_dir):
 def test_a_restart_does_not_answer_again(spark, odd_dir, served):
     answers, out = served
     written = set(out.glob("answers/*/part-*"))
-    again = requests.serve_forecast_requests(spark, odd_dir, out)
-    assert local(again, "request_id", "step").equals(answers)
+    assert serve(spark, odd_dir, out).equals(answers)
     assert set(out.glob("answers/*/part-*")) == written
 
 
+def test_answers_depend_neither_on_other_requests_nor_on_restarts(spark, served, tmp_path):
+    def asked(request_id, option, day):
+        return request_id, 1, option, markets.at(24 * day + 12)
+
+    def answer_to(request_id, answers):
+        return list(answers.query(f"request_id == {request_id} and step <= 24").prediction)
+
+    tables = markets.odd_market() | {"forecast_requests": [asked(1, "1", 72)]}
+    alone = serve(spark, markets.write(tmp_path / "first", tables), tmp_path)
+    among_others = served[0].merge(alone[[*KEY, "step"]]).drop_duplicates("step")
+    assert answer_to(1, alone) == list(among_others.prediction)
+
+    tables["forecast_requests"] += [asked(2, "1", 60), asked(3, "1", 69), asked(4, "5", 72)]
+    tables["price_ticks"].append((10**6, 1, markets.text(1730), 9999.0, markets.at(9999)))
+    restarted = serve(spark, markets.write(tmp_path / "second", tables), tmp_path)
+    assert set(restarted.request_id) == {1, 2, 3, 4}
+    assert answer_to(4, restarted) == answer_to(1, restarted) == answer_to(1, alone)
+
+
 def test_an_answer_equals_the_forecast_run_on_that_day(spark, odd_dir, served):
     answers = served[0].query("series_id == 1").drop_duplicates(["ts", "step"])
     origin = datetime(2021, 3, 10, 23)
@@ -216,30 +313,33 @@ def test_nothing_after_its_origin_influences_an_answer(spark, odd_dir, tmp_path,
 
 
 def test_split_counts_show_what_each_model_uses(spark, odd_dir):
-    counts = local(skill.fit_boosted_trees(spark, odd_dir))
+    counts = local(skill.fit_boosted_trees(spark, odd_dir, settings=TRIAL))
     per_model = counts.groupby(["series_id", "fold"]).n_splits.sum()
-    assert list(per_model.index) == [(series, fold) for series in (1, 2) for fold in range(3)]
-    assert per_model.between(10, 10 * 63).all()
+    assert list(per_model.index) == [(series, fold) for series in (1, 2, 3) for fold in range(3)]
+    assert per_model[[1, 2]].between(10, 10 * 63).all()
+    assert list(per_model[3]) == [0, 0, 0]
     assert "dayofweek" in set(counts.feature)
     assert "quarter" not in set(counts.feature)
 
 
 def test_attached_forecasts_leave_short_series_blank(spark, odd_dir, day_ahead):
-    attached = local(skill.attach_forecast(spark, odd_dir), *KEY)
+    attached = local(skill.attach_forecast(spark, odd_dir, settings=TRIAL), *KEY)
     assert len(attached) == len(stated("frame_rows", odd_dir).query("0 < step <= 24"))
     expected = local(day_ahead.forecast, *KEY).prediction
     np.testing.assert_allclose(attached.prediction.dropna(), expected)
 
 
 def test_mean_scores_compare_the_trees_with_yesterday(spark, odd_dir, backtest):
-    scores = local(skill.cv_mean_score(spark, odd_dir), "series_id").set_index("series_id")
+    scores = local(skill.cv_mean_score(spark, odd_dir, settings=TRIAL), "series_id")
+    scores = scores.set_index("series_id")
     naive = stated("backtest_naive", odd_dir).groupby("series_id").cv_mape.first()
     np.testing.assert_allclose(scores.cv_mape, backtest.groupby("series_id").cv_mape.first())
     np.testing.assert_allclose(scores.naive_cv_mape, naive[scores.index])
 
 
 def test_accuracy_holds_up_over_five_days(spark, odd_dir):
-    scores = local(skill.forecast_accuracy(spark, odd_dir), "lead_day").query("series_id == 1")
+    scores = local(skill.forecast_accuracy(spark, odd_dir, settings=TRIAL), "lead_day")
+    scores = scores.query("series_id == 1")
     assert list(scores.lead_day) == [1, 2, 4, 5]
     assert set(scores.n_scored) == {24}
     assert scores.mae.max() < 15

@@ -1,15 +1,19 @@
 """The learners on small samples: exact trees, storage, and the training log."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from hourcast.config import Boosting, FeatureSwitches, Folds, ForecastSettings
 from hourcast.models.ensemble import Ensemble, Recipe
-from hourcast.models.inputs import Inputs
+from hourcast.models.inputs import MISSING, Inputs
+from hourcast.models.per_series import SAMPLE_LIMIT_SETTING
 from hourcast.models.shared import SharedModel
 from hourcast.models.store import ModelError, ModelStore
-from hourcast.models.trees import fit_forest
+from hourcast.models.trees import fit_forest, predict
 from hourcast.workspace import Scratch
 from tests.compare import local
 
@@ -85,13 +89,59 @@ def test_a_series_learns_the_same_alone_and_among_many(observed, scratch):
     assert alone.equals(among_many)
 
 
-def test_a_series_too_long_for_one_task_is_learned_in_shards(observed, scratch, limit_groups):
-    limit_groups(20 * 40)
-    ensemble = Recipe(INPUTS, ONE_FOLD, SMALL).fit(observed, scratch)
-    assert ensemble.models[0].forests.count() == 2 * 2
-    rows = in_sample(ensemble, observed).query("series_id < 2")
-    assert len(rows) == 2 * 78
-    assert (rows.y - rows.prediction).std() < rows.y.std() / 2
+def test_task_sizes_never_change_a_model(observed, scratch, limit_groups):
+    def predictions(limit):
+        limit_groups(limit)
+        return in_sample(Recipe(INPUTS, ONE_FOLD, SMALL).fit(observed, scratch), observed)
+
+    assert predictions(200).equals(predictions(10**9))
+
+
+def test_a_series_too_long_for_one_task_is_refused(observed, scratch, configure):
+    configure(SAMPLE_LIMIT_SETTING, 50)
+    with pytest.raises(ValueError, match="has 78 samples"):
+        Recipe(INPUTS, ONE_FOLD, SMALL).fit(observed, scratch)
+
+
+def test_the_shared_model_is_the_same_on_any_number_of_cores(spark, monkeypatch):
+    samples = spark.range(120_000).selectExpr(
+        "id % 7 AS series_id",
+        "id AS row_idx",
+        "timestamp_ntz'2021-01-01' AS ts",
+        "sin(id) AS lag_1_y",
+        "cos(id * id) AS x",
+        "sin(id) + cos(id * id) AS y",
+    )
+
+    def trees_on(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        model = SharedModel.fit_one(samples.repartition(cores), INPUTS, Boosting(trees=1, depth=2))
+        return model.trees.toDebugString.splitlines()[1:]
+
+    assert trees_on(1) == trees_on(6)
+
+
+def test_a_run_scored_in_blocks_equals_one_scored_row_by_row(observed, scratch):
+    lagged = observed.selectExpr("*", "lag_1_y AS lag_2_y", "if(x = 1, NULL, y / 2) AS lag_3_y")
+    ensemble = Recipe(Inputs((2, 3), ("x",)), ONE_FOLD, SMALL).fit(lagged, scratch)
+    run = lagged.where("series_id = 1 AND row_idx < 9").withColumn("step", F.col("row_idx") + 1)
+    stored = ensemble.models[0].forests.where("series_id = 1").first()
+    forest, expected = {name: np.array(value) for name, value in stored.asDict().items()}, []
+    for row in local(run, "ts").fillna({"x": MISSING}).itertuples():
+        lags = [getattr(row, f"lag_{n}_y") if row.step <= n else expected[-n] for n in (2, 3)]
+        features = [*np.nan_to_num(lags, nan=np.nanmean(lags)), row.x]
+        expected.extend(predict(forest, np.array([features])))
+    np.testing.assert_allclose(local(ensemble.forecast(run, 9), "ts").prediction, expected)
+
+
+def test_a_series_curve_follows_the_exhaustive_search(observed, scratch):
+    (model,) = Recipe(INPUTS, ONE_FOLD, SMALL).fit(observed, scratch).models
+    rows = local(observed.where("series_id = 0 AND row_idx BETWEEN 1 AND 78"), "row_idx")
+    x, y = rows[["lag_1_y", "x"]].fillna(-1).to_numpy(), rows.y.to_numpy()
+    for point in model.training_curves().where("series_id = 0").collect():
+        miss = np.abs(y - best_boosting(x, y, replace(SMALL, trees=point.iter + 1)))
+        assert point.mape == pytest.approx(np.mean(miss / np.abs(y).clip(min=1)))
+        assert (point.n_samples, point.rmse) == (78, pytest.approx(np.sqrt(np.mean(miss**2))))
 
 
 @pytest.mark.parametrize("x, y", [([[1.0, 2.0]], [5.0]), ([[1.0]] * 9, [4.0, 5.0, 6.0] * 3)])

@@ -6,6 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from hourcast import Market, catalog
+from hourcast.sources import market
+from tests import markets
+from tests.compare import assert_matches_sql
 
 
 @pytest.fixture
@@ -20,6 +23,13 @@ def plan_of(spark, sample_dir, capsys, configure):
     return explain
 
 
+@pytest.fixture
+def hot_first_series(monkeypatch):
+    """Plans as for an archive of many files in which series 1 is reloaded all the time."""
+    monkeypatch.setattr(market, "hot_keys", lambda *_: [1])
+    monkeypatch.setattr(market, "leaves_cores_idle", lambda _: False)
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -51,6 +61,34 @@ def test_time_filters_reach_the_file_scan(plan_of):
     assert "LessThanOrEqual(fetched_at" in pushed
 
 
+def test_time_bounds_reach_both_scans_when_a_series_is_hot(plan_of, hot_first_series):
+    pushed = re.findall(r"PushedFilters: (.*)", plan_of("filter_time_range"))
+    assert len(pushed) == 2 and all("EqualTo(series_id,1)" in filters for filters in pushed)
+    for filters in pushed:
+        assert "GreaterThanOrEqual(time_text" in filters and "LessThan(time_text" in filters
+
+
+@pytest.mark.parametrize("name", ["price_lags", "lagged_design_matrix", "forecast_input_drift"])
+def test_a_hot_series_adds_only_its_own_reduction(plan_of, hot_first_series, name):
+    keys = re.findall(r"hashpartitioning\((.*), \d+\)", plan_of(name))
+    shuffles = sorted(re.sub(r"#\w+", "", key) for key in keys if "series_id" in key)
+    assert shuffles == ["series_id", "series_id, time_text"]
+
+
+def test_a_zone_with_most_series_is_salted(spark, tmp_path, capsys, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    prices = [{hour: float(hour * series % 17) for hour in range(20, 90)} for series in range(100)]
+    tables = markets.odd_market() | {
+        "price_series": [(series, 1) for series in range(100)],
+        "price_ticks": [tick for pair in enumerate(prices) for tick in markets.ticks_of(*pair)],
+    }
+    data_dir = markets.write(tmp_path, tables)
+    screened = catalog.jobs()["covariate_screening"](spark, data_dir)
+    screened.explain("formatted")
+    assert len(re.findall(r"hashpartitioning\(zone_id.*week.*salt", capsys.readouterr().out)) == 2
+    assert_matches_sql(screened, "covariate_screening", data_dir)
+
+
 def test_times_are_parsed_once_and_unused_columns_are_not_read(plan_of):
     plan = plan_of("lagged_generation")
     assert len(re.findall(r"try_cast\(substring", plan)) == 2

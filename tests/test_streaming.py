@@ -1,16 +1,19 @@
 """Streams reach the batch result whatever the order of arrival, and across a failed batch."""
 
+from dataclasses import replace
 from pathlib import Path
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from hourcast import Market
 from hourcast.config import TRIAL
 from hourcast.sources.files import read_stream
-from hourcast.sources.tables import BUCKETS_SETTING
+from hourcast.sources.tables import BUCKETS_SETTING, Table
 from hourcast.streaming import covariates, forecasts, prices
 from tests import markets
 from tests.compare import assert_matches_sql, local
@@ -91,20 +94,89 @@ def test_a_price_withdrawn_takes_the_next_days_score_with_it(spark, tmp_path):
     assert job.result().count() == 0
 
 
-def test_models_are_replaced_only_by_better_ones(spark, odd_dir, tmp_path):
-    issued = local(forecasts.stream_model_retraining(spark, odd_dir, tmp_path), "batch_id")
-    first, second = issued.drop_duplicates("batch_id").itertuples()
-    assert (first.batch_id, first.model_version) == (1, 1)
-    assert second.model_version == (2 if second.challenger_mae < second.champion_mae else 1)
-    latest = issued.query("batch_id == 2 and series_id == 1").sort_values("step")
+@pytest.fixture
+def table_traffic(monkeypatch):
+    """The buckets that stored tables open, and the tables that are written, once per write."""
+    scan, writer, traffic = Table._scan, Table._writer, SimpleNamespace(read=set(), written=[])
+
+    def spied_scan(self, wanted):
+        rows = scan(self, wanted)
+        if self.exists():
+            files = rows.select(F.input_file_name()).distinct().collect()
+            traffic.read.update((Path(self.path).name, Path(file).parent.name) for (file,) in files)
+        return rows
+
+    def spied_writer(self, rows):
+        traffic.written.append(Path(self.path).name)
+        return writer(self, rows)
+
+    def watch():
+        monkeypatch.setattr(Table, "_scan", spied_scan)
+        monkeypatch.setattr(Table, "_writer", spied_writer)
+        return traffic
+
+    return watch
+
+
+def apply_rows(job, batch_id, rows):
+    (feed,) = job.feeds
+    job.on_batch(job.events(job.spark.createDataFrame(markets.arrow_table(feed, rows))), batch_id)
+
+
+@pytest.mark.parametrize("kind", [prices.LagFeatures, prices.ErrorMonitor, covariates.WeatherWide])
+def test_a_small_batch_reads_one_bucket_of_each_table_and_writes_it_once(
+    spark, tmp_path, configure, table_traffic, kind
+):
+    configure(BUCKETS_SETTING, 4)
+    cities = [(zone, 1, "Köy", float(zone), 29.0) for zone in range(12)]
+    job = kind(Market(spark, markets.write(tmp_path, {"zone_cities": cities})), tmp_path / "out")
+
+    def row(key, hour):
+        if kind is covariates.WeatherWide:
+            return hour, float(key), 29.0, at(hour), 5.0, None, at(hour)
+        return hour, key, text(hour), 5.0, at(hour)
+
+    apply_rows(job, 0, [row(key, hour) for key in range(12) for hour in range(0, 400, 2)])
+    before, traffic = set(tmp_path.glob("out/*/*=*/*=*/part-*")), table_traffic()
+    apply_rows(job, 1, [row(7, 301), row(7, 325)])
+    tables = [table for table, _ in traffic.read]
+    assert tables and len(tables) == len(set(tables))
+    replaced = [file.parents[2].name for file in before if not file.exists()]
+    assert sorted(replaced) == sorted(traffic.written) == sorted(set(traffic.written))
+
+
+def test_each_series_keeps_its_models_until_better_ones_are_found(spark, tmp_path, table_traffic):
+    def days(series, first, end):
+        hours = range(24 * first, 24 * end)
+        return markets.ticks_of(series, {hour: 100.0 + hour % 24 + hour // 480 * 50 for hour in hours})
+
+    def issued(batch_id, settings, ticks):
+        job = forecasts.ModelRetraining(Market(spark, data_dir), tmp_path / "out", settings)
+        apply_rows(job, batch_id, ticks)
+        rows = local(job.issued.read([batch_id]), "series_id", "step")
+        return rows.groupby("series_id").first()
+
+    data_dir = markets.write(tmp_path, {})
+    good = replace(TRIAL.with_features(holidays=False), lags=(24,))
+    first = issued(0, good, days(1, 0, 12) + days(2, 0, 12) + days(3, 0, 3))
+    assert first.model_version.to_dict() == {1: 0, 2: 0}
+
+    poor = good.with_boosting(trees=1, learning_rate=0.01)
+    second = issued(1, poor, days(1, 12, 13) + days(3, 3, 13))
+    assert second.model_version.to_dict() == {1: 0, 3: 1}
+    assert second.challenger_mae[1] > second.champion_mae[1]
+
+    ticks = days(1, 13, 30) + days(2, 5, 6)
+    third = issued(2, good, ticks)
+    assert third.model_version.to_dict() == {1: 2, 2: 0} and set(third.n_models) == {3}
+    assert np.isnan(third.challenger_mae[2])
+    assert list(third.prediction) == pytest.approx([150, 100], abs=4)
+    assert issued(2, poor, ticks).equals(third)
+
+
+def test_the_replayed_archive_ends_in_a_useful_forecast(spark, odd_dir):
+    issued = forecasts.stream_model_retraining(spark, odd_dir, settings=TRIAL)
+    latest = local(issued.where("batch_id = 2"), "step").groupby("series_id")
     truth = [markets.true_price(1, markets.HOURS + hour) for hour in range(24)]
-    assert np.abs(latest.prediction - truth).mean() < 15
-
-    job = forecasts.ModelRetraining(Market(spark, odd_dir), tmp_path, TRIAL)
-    correction = [(10**6, 1, text(1700), 201.0, at(9999))]
-    ticks = spark.createDataFrame(markets.arrow_table("price_ticks", correction))
-    job.on_batch(job.events(ticks), 3)
-    (third,) = local(job.decisions.read([3])).itertuples()
-    assert third.model_version == second.model_version
-    assert np.isnan(third.challenger_mae)
-    assert job.issued.read([3]).count() == (issued.batch_id == 2).sum()
+    assert np.abs(latest.get_group(1).prediction - truth).mean() < 15
+    assert latest.n_models.max().to_dict() == {1: 3, 2: 3, 3: 3, markets.UNPRICED_SERIES: 0}

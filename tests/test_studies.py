@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from hourcast.config import TRIAL
-from hourcast.plans.forecasts import studies
+from hourcast.plans.forecasts import skill, studies
 from tests import markets
 from tests.compare import local, stated
 
@@ -27,7 +27,8 @@ def error_of_the_mean(odd_dir):
 
 
 def test_each_series_gets_one_best_lag_set(spark, odd_dir, tmp_path):
-    result = local(studies.compare_lag_sets(spark, odd_dir, tmp_path), "series_id", "lag_set")
+    compared = studies.compare_lag_sets(spark, odd_dir, tmp_path, TRIAL)
+    result = local(compared, "series_id", "lag_set")
     rows = stored_backtests(tmp_path / "lag_set_backtests")
     key = ["series_id", "variant"]
     assert list(result.n_scored) == list(rows.groupby(key).miss.count())
@@ -40,7 +41,8 @@ def test_each_series_gets_one_best_lag_set(spark, odd_dir, tmp_path):
 
 
 def test_switches_change_inputs_but_never_rows(spark, odd_dir, tmp_path, error_of_the_mean):
-    result = local(studies.feature_switch_ablation(spark, odd_dir, tmp_path), "variant", "fold")
+    ablation = studies.feature_switch_ablation(spark, odd_dir, tmp_path, TRIAL)
+    result = local(ablation, "variant", "fold")
     assert dict(zip(result.variant, result.n_inputs)) == {
         "default": 46,
         "no_holidays": 41,
@@ -92,6 +94,21 @@ def test_the_training_curve_falls_and_is_logged(spark, odd_dir, tmp_path):
     pd.testing.assert_frame_equal(pd.read_csv(log, sep="\t"), curve, check_dtype=False)
 
 
+def test_every_fold_model_has_a_curve_over_its_own_samples(spark, odd_dir, tmp_path):
+    key = ["series_id", "fold"]
+    curves = local(skill.fold_training_curves(spark, odd_dir, tmp_path, FIVE_TREES), *key, "iter")
+    training = stated("expanding_folds", odd_dir).query("fold_role == 'train'")
+    labels = training.merge(stated("lagged_design_matrix", odd_dir)).groupby(key).y
+    by_model = curves.groupby(key)
+    assert by_model.n_samples.first().to_dict() == labels.count().to_dict()
+    assert set(by_model.iter.agg(tuple)) == {(0, 1, 2, 3, 4)}
+    assert (by_model.rmse.last() <= labels.std() / 2 + 1e-9).all()
+    assert (by_model.rmse.diff().dropna() < 1e-9).all()
+    assert (by_model.fold_mape.nunique() == 1).all()
+    logs = [pd.read_csv(log, sep="\t") for log in tmp_path.glob("fold_training_curves/*.csv")]
+    assert pd.concat(logs).shape == curves.shape
+
+
 def test_importances_are_shares_and_zero_for_a_constant(spark, odd_dir):
     result = local(studies.feature_importance(spark, odd_dir, FIVE_TREES), "importance_rank")
     inputs = stated("lagged_design_matrix", odd_dir).iloc[:, 4:]
