@@ -12,7 +12,7 @@ SYLLABLES = {
     "cc": ["да", "ко", "ни", "ст", "вы", "ё", "пра", "ж"],
 }
 
-# Texts that tend to break tokenisers: nothing, blanks of every kind, control bytes, wide characters.
+# Texts that tend to break tokenisers: nothing, odd blanks, control bytes, wide characters.
 ODD_TEXTS = [
     None,
     "",

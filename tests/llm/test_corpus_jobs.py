@@ -1,12 +1,14 @@
 """The pipeline on planted cases, and the learned jobs on held-out rows of the sample corpus."""
 
+import duckdb
 import pandas as pd
 import pytest
 
 import corpus_pipeline
 from hourcast.llm import queries
+from hourcast.sql_checks import statement
 from hourcast.workspace import small_table, written
-from tests.compare import local
+from tests.compare import assert_same_rows, local
 from tests.llm.corpora import ODD_TEXTS, edited, prose
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, kept int, `a.b` int"
@@ -56,6 +58,15 @@ def test_an_empty_corpus_packs_into_nothing(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [])).collect() == []
 
 
+@pytest.mark.parametrize("name", ["url_verdicts", "nearest_embeddings", "near_duplicate_groups"])
+def test_a_job_equals_its_sql_statement(spark, sample_dir, name):
+    with duckdb.connect() as database:
+        for table in ("documents", "embeddings", "pages"):
+            database.read_parquet(f"{sample_dir}/{table}.parquet").create_view(table)
+        expected = database.sql(statement(name)).to_arrow_table()
+    assert_same_rows(getattr(queries, name)(spark, sample_dir).toArrow(), expected)
+
+
 def test_held_out_languages_are_right(spark, sample_dir):
     found = local(queries.document_languages(spark, sample_dir))
     rows = found.merge(pd.read_parquet(f"{sample_dir}/documents.parquet"))

@@ -19,7 +19,7 @@ def model(spark):
 
 
 @settings(max_examples=60, deadline=None)
-@given(st.lists(st.integers(0, 400), min_size=1, max_size=5), st.integers(0, 300), st.integers(0, 9))
+@given(st.lists(st.integers(0, 400), max_size=5), st.integers(0, 300), st.integers(0, 9))
 def test_the_path_scores_as_high_as_a_word_by_word_search(lengths, penalty, seed):
     bounds = arrays.bounds_of(lengths)
     scores = np.random.default_rng(seed).integers(-5, 5, (3, bounds[-1]), np.int32)
@@ -58,7 +58,8 @@ def test_texts_without_letters_or_in_unknown_scripts_are_rejected(spark, model):
     docs = documents(spark, list(enumerate(texts)), "row", "lang_pred")
     for text, row in zip(texts, identify_languages(docs, model).collect(), strict=True):
         has_letter = any(map(str.isalpha, text or ""))
-        assert row.lang_pred in (SYLLABLES if has_letter else ["und"]) and 0 <= row.score <= has_letter
+        assert row.lang_pred in (SYLLABLES if has_letter else ["und"])
+        assert 0 <= row.score <= has_letter
     kept = keep_identified(docs, model).collect()
     assert (4, "one two three four", "row", "lang_pred") in kept
     assert not {None, "", "12 34 !! ??", "漢字 かな"} & {row.text for row in kept}

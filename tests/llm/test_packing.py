@@ -48,7 +48,7 @@ def test_two_items_are_traded_for_one():
 def test_the_search_keeps_every_item_and_never_loses_fill(lengths):
     greedy = bins.best_fit(lengths, 50)
     better = bins.improved(greedy, lengths, 50)
-    before, after = ([sum(lengths[i] for i in items) for items in made] for made in (greedy, better))
+    before, after = ([sum(lengths[i] for i in one) for one in made] for made in (greedy, better))
     assert sorted(sum(better, [])) == list(range(len(lengths))) and max(after, default=0) <= 50
     assert len(after) <= len(before) and np.dot(after, after) >= np.dot(before, before)
 
@@ -88,7 +88,8 @@ def test_groups_cost_little_and_a_hot_id_is_split(spark):
     chance = random.Random(0)
     rows = [(7 if n % 3 == 0 else n, 0, chance.randint(1, 60), "x") for n in range(6000)]
     schema = "doc_id long, piece int, length long, sequence_id string"
-    placed = packing.pack(small_table(spark, [*rows, (1, 1, None, "x")], schema), 100, 500).collect()
+    pieces = small_table(spark, [*rows, (1, 1, None, "x")], schema)
+    placed = packing.pack(pieces, 100, pieces_per_group=500).collect()
     fills = filled_sequences(placed, 100)
     groups = Counter(row.sequence_id >> 32 for row in placed)
     assert len(placed) == 6001 and max(groups.values()) < 1000

@@ -10,6 +10,8 @@ from hourcast.llm import suffix_array
 from hourcast.llm.repeats import find_repeats, without_repeats
 from tests.llm.corpora import ODD_TEXTS, documents, edited, plan_of, prose
 
+PARTS = [b"\0", b"a", b"\xff", b"ab" * 30, b"\0" * 70]
+
 
 def brute_force(rows, length):
     """Per id, the spans and the remaining bytes, from a set of every window seen so far."""
@@ -28,10 +30,7 @@ def brute_force(rows, length):
 
 
 @settings(max_examples=150, deadline=None)
-@given(
-    st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"ab" * 30, b"\0" * 70]), min_size=1, max_size=30),
-    st.integers(1, 200),
-)
+@given(st.lists(st.sampled_from(PARTS), min_size=1, max_size=30), st.integers(1, 200))
 def test_suffixes_are_sorted_and_their_common_prefixes_exact(parts, min_depth):
     text = b"".join(parts)
     data = np.frombuffer(text, np.uint8)

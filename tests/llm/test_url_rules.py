@@ -43,8 +43,8 @@ def test_the_longest_fitting_rule_decides(spark):
 
 
 def test_ties_conflicts_and_faulty_rules(spark):
-    rules = [("a.b", "/", "allow"), ("b", "/xy", "block"), ("C", None, "allow"), ("c", "/", "block")]
-    rules += [(None, "/", "block"), ("d", "/", "maybe")]
+    rules = [("a.b", "/", "allow"), ("b", "/xy", "block"), ("C", None, "allow")]
+    rules += [("c", "/", "block"), (None, "/", "block"), ("d", "/", "maybe")]
     found = judged(spark, ["://a.b/xy", "://c/", "://d/"], rules, default="block")
     assert [row[3:] for row in found] == [("a.b/", "allow"), ("c/", "block"), (None, "block")]
 
