@@ -69,9 +69,12 @@ def hot_keys(rows: DataFrame, key: str) -> list[object] | None:
     n_rows = rows.count()
     fair_share = n_rows // (2 * spark.sparkContext.defaultParallelism)
     threshold = min(max(fair_share, _NEVER_HOT_ROWS), group_limit(spark))
-    if n_rows <= threshold:
-        return []
-    found = large_groups(rows, [key], threshold).take(_MAX_HOT_KEYS + 1)
+    return listed_keys(rows, key, threshold) if n_rows > threshold else []
+
+
+def listed_keys(rows: DataFrame, key: str, size: int) -> list[object] | None:
+    """The keys with more than about ``size`` rows, or ``None`` if they are too many for a plan."""
+    found = large_groups(rows, [key], size).take(_MAX_HOT_KEYS + 1)
     return [row[0] for row in found] if len(found) <= _MAX_HOT_KEYS else None
 
 

@@ -2,7 +2,7 @@
 
 An hourly series has 8,760 rows a year, so a window per series is normally the best plan: one
 shuffle serves a whole chain of operators. ``SlicedTimeline`` gives the same results without ever
-holding a series in one task. ``timeline_of`` chooses between them from a measured length.
+holding a series in one task. ``timeline_of`` measures which series need it, and slices only those.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hourcast.operators.skew import block_rows, group_limit
+from hourcast.operators.skew import block_rows, group_limit, listed_keys
 from hourcast.workspace import written
 
 WindowColumns = Callable[[WindowSpec], Mapping[str, Column]]
@@ -127,12 +127,43 @@ class SlicedTimeline(Timeline):
         return joined.select(*sliced.columns, *across)
 
 
+@dataclass(frozen=True)
+class MixedTimeline(Timeline):
+    """Slices the series whose only key is among ``long_keys``, and gives all others one window."""
+
+    long_keys: tuple[object, ...] = ()
+
+    def numbered(self, rows: DataFrame) -> DataFrame:
+        return self._each(rows, lambda timeline, part: timeline.numbered(part))
+
+    def with_totals(self, rows: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
+        return self._each(rows, lambda timeline, part: timeline.with_totals(part, totals))
+
+    def looking_back(self, rows: DataFrame, reach: int, columns: WindowColumns) -> DataFrame:
+        return self._each(rows, lambda timeline, part: timeline.looking_back(part, reach, columns))
+
+    def filled(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        return self._each(rows, lambda timeline, part: timeline.filled(part, columns))
+
+    def _each(self, rows: DataFrame, step: Callable[[Timeline, DataFrame], DataFrame]) -> DataFrame:
+        """Filtering the sliced side again lets the next step's plan drop it from the other side."""
+        is_long, shape = F.col(*self.keys).isin(*self.long_keys), (self.keys, self.order)
+        short = step(Timeline(*shape, self.backward), rows.where(~is_long))
+        long = step(SlicedTimeline(*shape, self.backward), rows.where(is_long))
+        return short.unionByName(long.where(is_long))
+
+
 def timeline_of(source: DataFrame, key: str, time: Column | str = "ts") -> Timeline:
-    """The timeline for series made from a table, sliced if one may exceed the group limit.
+    """The timeline for series made from a table, sliced for those that may exceed the group limit.
 
     No series is longer than the table has distinct times. They are counted only if the table as a
     whole is over the limit, which Parquet footers tell without a scan.
     """
     limit = group_limit(source.sparkSession)
     fits = source.count() <= limit or source.agg(F.approx_count_distinct(time)).first()[0] <= limit
-    return Timeline((key,)) if fits else SlicedTimeline((key,))
+    if fits:
+        return Timeline((key,))
+    long_keys = listed_keys(source, key, limit) if key in source.columns else None
+    if long_keys is None:
+        return SlicedTimeline((key,))
+    return MixedTimeline((key,), long_keys=tuple(long_keys)) if long_keys else Timeline((key,))

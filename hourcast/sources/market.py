@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hourcast.config import Period
 from hourcast.functions.clock import hour_start, moment, text_within, wall_clock_text
 from hourcast.operators.skew import hot_keys, leaves_cores_idle
-from hourcast.operators.timeline import SlicedTimeline, Timeline, timeline_of
+from hourcast.operators.timeline import MixedTimeline, SlicedTimeline, Timeline, timeline_of
 from hourcast.operators.versions import newest
 from hourcast.sources import feeds
 from hourcast.sources.feeds import Feed
@@ -117,7 +117,7 @@ class Market:
         that they would swamp a task are first reduced to one tick per time, spread over all tasks.
         """
         ticks, hot = self.raw("price_ticks"), self._hot_series
-        if hot is None or isinstance(self.series, SlicedTimeline):
+        if hot is None or isinstance(self.series, SlicedTimeline | MixedTimeline):
             return self.feed("price_ticks").current(*extra)
         if hot:
             ticks = ticks.where(text_within("time_text", self.period))

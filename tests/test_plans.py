@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hourcast import Market, catalog
+from hourcast.operators.timeline import Timeline, timeline_of
 from hourcast.sources import market
 from tests import markets
 from tests.compare import assert_matches_sql
@@ -75,6 +76,25 @@ def test_a_hot_series_adds_only_its_own_reduction(plan_of, hot_first_series, nam
     assert shuffles == ["series_id", "series_id, time_text"]
 
 
+def test_only_the_long_series_is_sliced(spark, limit_groups, capsys, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    limit_groups(300)
+    rows = spark.range(2000).selectExpr(
+        "if(id < 1000, -1, id % 20) AS series_id",
+        "timestampadd(HOUR, id, timestamp_ntz'2021-01-01') AS ts",
+        "if(id % 7 = 0, NULL, id) AS y",
+    )
+    mixed, plain = (
+        timeline.numbered(timeline.filled(rows, ["y"]))
+        for timeline in (timeline_of(rows, "series_id"), Timeline(("series_id",)))
+    )
+    mixed.explain("formatted")
+    assert len(re.findall(r"hashpartitioning\(series_id#\w+, \d", capsys.readouterr().out)) == 1
+    assert sorted(mixed.collect()) == sorted(plain.collect())
+    stored = spark.read.schema("series_id long").parquet(*mixed.inputFiles())
+    assert stored.distinct().collect() == [(-1,)]
+
+
 def test_a_zone_with_most_series_is_salted(spark, tmp_path, capsys, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     prices = [{hour: float(hour * series % 17) for hour in range(20, 90)} for series in range(100)]

@@ -12,7 +12,7 @@ from hourcast.operators import grid
 from hourcast.operators.folds import assign_folds, first_training_fold
 from hourcast.operators.recursion import lags_after_origins, roll_forward, rule_scorer
 from hourcast.operators.skew import hot_keys
-from hourcast.operators.timeline import SlicedTimeline, Timeline, timeline_of
+from hourcast.operators.timeline import MixedTimeline, SlicedTimeline, Timeline, timeline_of
 from hourcast.operators.versions import as_of_join
 from hourcast.operators.windows import with_lags, with_rolling, with_upcoming_counts
 from hourcast.workspace import small_table
@@ -75,7 +75,7 @@ def test_a_series_is_sliced_for_its_length_and_not_for_its_copies(spark, limit_g
     copies = spark.range(1000).selectExpr("0 AS k", "id % 10 AS ts")
     long_series = spark.range(1000).selectExpr("0 AS k", "id AS ts")
     assert type(timeline_of(copies, "k")) is Timeline
-    assert type(timeline_of(long_series, "k")) is SlicedTimeline
+    assert timeline_of(long_series, "k") == MixedTimeline(("k",), long_keys=(0,))
 
 
 def test_a_key_with_a_third_of_the_rows_is_hot(spark):
