@@ -48,8 +48,8 @@ class Period:
     """The whole days of history to load; without ``end``, everything from ``start`` on.
 
     The first ``warmup_days`` only seed the forward fills and never reach a model. Each series is
-    forecast from its own last hour, unless ``origin`` names one full hour for all; history then ends
-    with that hour, and ``end`` is its day.
+    forecast from its own last hour, unless ``origin`` names one full hour for all; history then
+    ends with that hour, and ``end`` is its day.
     """
 
     start: date = date(2021, 1, 1)

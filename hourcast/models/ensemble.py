@@ -55,7 +55,8 @@ class Recipe:
         """An ensemble of shared models for each setting, from samples that are assembled once."""
         folds, grid = range(self.folds.count), [replace(point, shared=True) for point in grid]
         fitted = SharedModel.fit_grid(self.samples(observed, max(folds)), self.inputs, folds, grid)
-        return [Ensemble(replace(self, boosting=b), tuple(models)) for b, models in zip(grid, fitted)]
+        recipes = [replace(self, boosting=point) for point in grid]
+        return [Ensemble(recipe, tuple(models)) for recipe, models in zip(recipes, fitted)]
 
 
 @dataclass(frozen=True)

@@ -62,8 +62,8 @@ class SeriesModels:
         ).first()
         if longest > int(spark.conf.get(SAMPLE_LIMIT_SETTING, str(_SAMPLE_LIMIT))):
             raise ValueError(
-                f"series {its_id} has {longest:,} samples, too many for one task: start the history "
-                f"later, fit a shared model, or raise {SAMPLE_LIMIT_SETTING}"
+                f"series {its_id} has {longest:,} samples, too many for one task: start the "
+                f"history later, fit a shared model, or raise {SAMPLE_LIMIT_SETTING}"
             )
         cores = spark.sparkContext.defaultParallelism
         fold_sets = [list(folds)] if n_series >= 4 * cores else [[fold] for fold in folds]
@@ -76,7 +76,8 @@ class SeriesModels:
         labelled = inputs.labelled(gathered, *group, "row_idx", "first_fold")
 
         fitter, schema = _fitter(boosting, fold_sets), f"{FOREST_SCHEMA}, fold bigint"
-        return cls.by_fold(scratch.keep(labelled.groupBy(group).applyInArrow(fitter, schema)), folds)
+        fitted = scratch.keep(labelled.groupBy(group).applyInArrow(fitter, schema))
+        return cls.by_fold(fitted, folds)
 
     @classmethod
     def by_fold(cls, forests: DataFrame, folds: Sequence[int]) -> list[SeriesModels]:
@@ -146,7 +147,8 @@ def _fitter(boosting: Boosting, fold_sets: list[list[int]]) -> Callable[[pa.Tabl
     def fit_fold(samples: pa.Table, fold: int) -> pa.Table:
         forest = trees.fit_forest(_matrix(samples["features"]), samples["y"].to_numpy(), **options)
         about = {"series_id": samples["series_id"][:1], "n_samples": [len(samples)]}
-        return pa.table(about | {name: [array] for name, array in forest.items()} | {"fold": [fold]})
+        nodes = {name: [array] for name, array in forest.items()}
+        return pa.table({**about, **nodes, "fold": [fold]})
 
     def fit_group(samples: pa.Table) -> pa.Table:
         samples = samples.sort_by("row_idx")
@@ -174,7 +176,8 @@ def _predictor(
             n_known = np.count_nonzero(~np.isnan(lagged), axis=1)
             prediction[due] = mean = np.nansum(lagged, axis=1) / np.maximum(n_known, 1)
             if len(forests):
-                lagged = np.where(np.isnan(lagged), np.where(n_known, mean, MISSING)[:, None], lagged)
+                stand_in = np.where(n_known, mean, MISSING)
+                lagged = np.where(np.isnan(lagged), stand_in[:, None], lagged)
                 covariates = _matrix(rows["covariates"].take(due))
                 prediction[due] = trees.predict(forest, np.column_stack([lagged, covariates]))
         scored = rows.select(kept).append_column("prediction", pa.array(prediction))

@@ -27,7 +27,7 @@ _ROWS_PER_CORE = 500_000
 
 
 def sample_partitions(n_rows: int) -> int:
-    """MLlib samples its bin edges per partition, so their number must follow from the data alone."""
+    """MLlib samples its bin edges per partition, so their number may depend on the data only."""
     return ceil(n_rows / min(max(n_rows / _USUAL_TASKS, _MIN_TASK_ROWS), _MAX_TASK_ROWS))
 
 
@@ -57,7 +57,8 @@ class SharedModel:
     @classmethod
     def fit_one(cls, samples: DataFrame, inputs: Inputs, boosting: Boosting) -> SharedModel:
         """Learn ``y`` from all the samples."""
-        return cls.fit_grid(samples.withColumn("first_fold", F.lit(0)), inputs, [0], [boosting])[0][0]
+        one_fold = samples.withColumn("first_fold", F.lit(0))
+        return cls.fit_grid(one_fold, inputs, [0], [boosting])[0][0]
 
     @classmethod
     def fit_grid(
@@ -100,7 +101,8 @@ class SharedModel:
         fitted = {fold: model.trees for fold, model in enumerate(models) if model.trees}
 
         def score(due: DataFrame) -> DataFrame:
-            rows = _vectorised(inputs.assembled(due)).selectExpr("*", "nvl(lag_mean, 0D) AS _chosen")
+            rows = _vectorised(inputs.assembled(due))
+            rows = rows.withColumn("_chosen", F.coalesce("lag_mean", F.lit(0.0)))
             for fold, trees in fitted.items():
                 chosen = F.expr(f"if(fold = {fold}, prediction, _chosen)")
                 rows = trees.transform(rows).withColumn("_chosen", chosen).drop("prediction")

@@ -216,8 +216,8 @@ def future_features(
 ) -> DataFrame:
     """The columns of ``history_features`` for the hours after each series' last, without a price.
 
-    Lags of 24 rows reach the first 24 hours and are null beyond. Series that lose hours to a hole in
-    the calendar are listed in ``uncovered_horizons``.
+    Lags of 24 rows reach the first 24 hours and are null beyond. Series that lose hours to a hole
+    in the calendar are listed in ``uncovered_horizons``.
     """
     market = Market(spark, data_dir, period)
     out = output_folder(spark, out_dir)
@@ -258,7 +258,7 @@ def model_frame(
 def model_frame_all_covariates(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, period: Period = Period()
 ) -> DataFrame:
-    """The day-ahead model frame with generation, consumption, weather and the explicit price lag."""
+    """The day-ahead model frame with generation, consumption, weather and the price lag."""
     return model_frame(spark, data_dir, out_dir, DAY_AHEAD, ALL_FEATURES, period)
 
 

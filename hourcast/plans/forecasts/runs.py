@@ -37,8 +37,8 @@ def run_forecast(
     The fold models are not refitted on the held-out rows, but forecast from the whole history. The
     outputs replace the last run's together, and only once all of them are written.
 
-    If the period names an origin, each forecast row also shows what it rests on: the series' length,
-    how many hours its prices are behind, and the rates carried into that hour.
+    If the period names an origin, each forecast row also shows what it rests on: the series'
+    length, how many hours its prices are behind, and the rates carried into that hour.
     """
     spark, market = market.spark, market.during(settings.period)
     out = output_folder(spark, out_dir)
@@ -47,11 +47,12 @@ def run_forecast(
             frame_feeds(settings.features), out, lambda: Design.build(market, settings, scratch)
         )
         ensemble = recipe_for(settings).fit(design.observed, scratch)
+        backtest = fold_scores(ensemble.backtest(design.observed), ["series_id"])
         forecast, scores, late = side_by_side(
             spark,
             [
                 lambda: scratch.keep(ensemble.forecast(design.future, settings.horizon)),
-                lambda: scratch.keep(fold_scores(ensemble.backtest(design.observed), ["series_id"])),
+                lambda: scratch.keep(backtest),
                 lambda: scratch.keep(late_series(market)),
             ],
         )
@@ -102,7 +103,7 @@ def forecast_for_period(
     start: date = date(2021, 1, 9),
     origin: datetime = datetime(2021, 3, 30, 23),
 ) -> DataFrame:
-    """Every series' forecast from one origin and one history range, however early its prices end."""
+    """Every series' forecast from one origin and history range, however early its prices end."""
     period = replace(settings.period, start=start, end=None, origin=origin)
     return run_forecast(Market(spark, data_dir), out_dir, replace(settings, period=period)).forecast
 

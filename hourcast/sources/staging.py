@@ -57,12 +57,13 @@ def finish_staged(spark: SparkSession, target: str) -> None:
 
 
 def publish(spark: SparkSession, out: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Replace several Parquet tables in ``out``, none before all are written, and read them back."""
+    """Replace Parquet tables in ``out``, none before all are written, and read them back."""
     finish_staged(spark, out)
     with Staging(spark, out) as stage:
         writes = [partial(stage.keep, rows, f"new/{name}") for name, rows in tables.items()]
         side_by_side(spark, writes)
         stage.commit(tables)
     return {
-        name: spark.read.schema(rows.schema).parquet(f"{out}/{name}") for name, rows in tables.items()
+        name: spark.read.schema(rows.schema).parquet(f"{out}/{name}")
+        for name, rows in tables.items()
     }

@@ -81,7 +81,7 @@ class Table:
     def read(
         self, partitions: Collection[Any] | None = None, keys: DataFrame | None = None
     ) -> DataFrame:
-        """The stored rows: all, or only those in some partitions and in the buckets of some keys."""
+        """The stored rows: all, or those in some partitions and in the buckets of some keys."""
         wanted = F.lit(True)
         if partitions is not None:
             wanted &= F.col(self._partition).isin(list(partitions))

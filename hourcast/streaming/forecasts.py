@@ -198,14 +198,11 @@ class ModelRetraining(TickJob):
         due = contest.where(f"last_day > known_day OR n_models < {self.settings.folds.count}")
         fresh = self.recipe.fit(observed.join(due, "series_id", "semi"), scratch)
         challengers = SeriesModels.all_folds(fresh.models)
+        modelled_folds = F.expr("count(DISTINCT fold) FILTER (WHERE has_model)")
         for role, forests in (("champion", champions), ("challenger", challengers)):
             entered = observed.join(forests.select("series_id"), "series_id", "semi")
-            scores = (
-                self._ensemble(forests)
-                .backtest(entered)
-                .groupBy("series_id")
-                .agg(*error_measures("mae"), F.expr("count(DISTINCT fold) FILTER (WHERE has_model)"))
-            )
+            by_series = self._ensemble(forests).backtest(entered).groupBy("series_id")
+            scores = by_series.agg(*error_measures("mae"), modelled_folds)
             named = scores.toDF("series_id", f"{role}_mae", f"{role}_folds")
             contest = contest.join(named, "series_id", "left")
         wins = "coalesce(challenger_folds > n_models OR challenger_mae < champion_mae, false)"

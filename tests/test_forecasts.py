@@ -122,8 +122,9 @@ def test_series_without_zone_feeds_are_still_forecast(spark, odd_dir):
 
 def test_a_price_that_follows_the_weather_needs_the_weather_inputs(spark, tmp_path):
     temperature = np.random.default_rng(0).uniform(-10, 10, 424)
+    prices = 200 - 8 * temperature
     tables = markets.odd_market() | {
-        "price_ticks": markets.ticks_of(1, dict(enumerate(200 - 8 * temperature[:400]))),
+        "price_ticks": markets.ticks_of(1, dict(enumerate(prices[:400]))),
         "weather_obs": [
             (hour, 41.0, 29.0, markets.at(hour - 3), degrees, None, markets.at(0))
             for hour, degrees in enumerate(temperature)
@@ -131,13 +132,13 @@ def test_a_price_that_follows_the_weather_needs_the_weather_inputs(spark, tmp_pa
     }
     data_dir, settings = markets.write(tmp_path, tables), replace(TRIAL, lags=(24,))
     plain, informed = (
-        local(job(spark, data_dir, settings=settings), "ts").prediction - 200 + 8 * temperature[400:]
+        local(job(spark, data_dir, settings=settings), "ts").prediction - prices[400:]
         for job in (runs.forecast_day_ahead, runs.forecast_all_covariates)
     )
     assert informed.abs().mean() < plain.abs().mean() / 5
 
 
-def test_one_origin_serves_all_series_and_nothing_outside_the_range_counts(spark, odd_dir, tmp_path):
+def test_one_origin_serves_all_series_and_only_the_range_counts(spark, odd_dir, tmp_path):
     origin, start = markets.at(markets.HOURS - 7), date(2021, 1, 9)
     tables = with_changed_prices(markets.HOURS - 6)
     tables["price_ticks"].append((10**6, 1, markets.text(191), 9999.0, markets.at(9999)))
@@ -159,7 +160,7 @@ def test_one_origin_serves_all_series_and_nothing_outside_the_range_counts(spark
 def test_a_failed_write_leaves_the_whole_last_run_in_place(spark, odd_dir, day_ahead, monkeypatch):
     out = Path(day_ahead.forecast.inputFiles()[0].removeprefix("file://")).parents[1]
     before = set(out.glob("[!_]*/part-*"))
-    failing = spark.range(1).selectExpr("int(raise_error('disk full, made up for the test')) AS fold")
+    failing = spark.sql("SELECT int(raise_error('disk full, made up for the test')) AS fold")
     monkeypatch.setattr(Ensemble, "missing_models", lambda *_: failing)
     with pytest.raises(Exception, match="disk full"):
         runs.run_forecast(Market(spark, odd_dir), out, TRIAL.with_boosting(trees=1))

@@ -157,6 +157,6 @@ def test_autocorrelation_equals_pandas_wherever_a_series_ends_in_its_block(spark
     rows = rows.where(f"ts < array{tuple(lengths.values())}[series_id]")
     found = local(autocorrelations(rows, Timeline(("series_id",)), "y", [1, 24, 1024]))
     series = local(rows, "series_id", "ts").groupby("series_id").y
-    expected = [series.get_group(row.series_id).autocorr(row.lag_rows) for row in found.itertuples()]
+    expected = [series.get_group(key).autocorr(lag) for _, key, lag, *_ in found.itertuples()]
     assert len(found) == 6 * 3
     np.testing.assert_allclose(found["corr"], expected, atol=1e-9)

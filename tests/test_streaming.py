@@ -145,10 +145,11 @@ def test_a_small_batch_reads_one_bucket_of_each_table_and_writes_it_once(
     assert sorted(replaced) == sorted(traffic.written) == sorted(set(traffic.written))
 
 
-def test_each_series_keeps_its_models_until_better_ones_are_found(spark, tmp_path, table_traffic):
+def test_each_series_keeps_its_models_until_better_ones_are_found(spark, tmp_path):
     def days(series, first, end):
+        """A daily ramp, which jumps by 50 on day 20."""
         hours = range(24 * first, 24 * end)
-        return markets.ticks_of(series, {hour: 100.0 + hour % 24 + hour // 480 * 50 for hour in hours})
+        return markets.ticks_of(series, {h: 100.0 + h % 24 + h // 480 * 50 for h in hours})
 
     def issued(batch_id, settings, ticks):
         job = forecasts.ModelRetraining(Market(spark, data_dir), tmp_path / "out", settings)

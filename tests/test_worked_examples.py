@@ -144,7 +144,8 @@ def test_optional_feeds_reach_history_and_future_rows(run, four_days):
     assert history[23:25] == [(at(23), None, None, None, 23, 12), (at(24), 1e3, 2e3, 3e3, 24, 13)]
     future = run("future_features", four_days, OPTIONAL, switches=ALL_FEATURES)
     assert len(future) == 120 and future[0] == (at(96), 1072, 2072, 3072, 96, 85)
-    assert future[23:25] == [(at(119), 1095, 2095, 3095, 119, 108), (at(120), *[None] * 3, 120, 109)]
+    assert future[23] == (at(119), 1095, 2095, 3095, 119, 108)
+    assert future[24] == (at(120), None, None, None, 120, 109)
     frame = run("model_frame_all_covariates", four_days)
     assert len(frame[0]) == 41 + 70
     picked = [tuple(row[name] for name in OPTIONAL.split()) for row in frame]
@@ -158,6 +159,8 @@ def test_feature_jobs_take_a_history_range_and_an_origin(run, four_days):
     assert frame[0] == (at(48), "train")
     assert frame[-3:] == [(at(95), "train"), (at(101), "pred"), (at(102), "pred")]
 
-    long = {"price_ticks": ticks_of(1, dict.fromkeys(range(1200), 1.0)), "calendar_lines": calendar(50)}
-    samples = run("lagged_design_matrix", long, "ts", period=Period(date(2021, 1, 2), origin=at(1097)))
+    ticks = ticks_of(1, dict.fromkeys(range(1200), 1.0))
+    long = {"price_ticks": ticks, "calendar_lines": calendar(50)}
+    period = Period(date(2021, 1, 2), origin=at(1097))
+    samples = run("lagged_design_matrix", long, "ts", period=period)
     assert samples == [(at(1096),), (at(1097),)]
