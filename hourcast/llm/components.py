@@ -5,29 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hourcast.llm import tasks
 from hourcast.workspace import Scratch
 
 
-def _rehung(edges: DataFrame) -> DataFrame:
+def _rehung(edges: DataFrame, n_edges: int) -> DataFrame:
     """One step of each kind on edges that point from a ``node`` to a smaller ``root``.
 
     Neighbourhoods are reduced to their minimum and joined back, never gathered in one place.
     """
-    least = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
-    large = edges.join(least, "root", "left").select(
+
+    def least_roots(of: DataFrame, name: str) -> DataFrame:
+        least = of.groupBy(F.col("node").alias(name)).agg(F.min("root").alias("least"))
+        return tasks.broadcast_if_few(least, n_edges)
+
+    large = edges.join(least_roots(edges, "root"), "root", "left").select(
         "node", F.coalesce("least", "root").alias("root")
     )
-    least = large.groupBy("node").agg(F.min("root").alias("least"))
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    small = large.join(least, "node").select(moved.alias("node"), F.col("least").alias("root"))
-    return small.distinct()
+    small = large.join(least_roots(large, "node"), "node")
+    return small.select(moved.alias("node"), F.col("least").alias("root")).distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that points to a root is on no other edge."""
     ends = edges.select(F.posexplode(F.array("root", "node")).alias("points", "end"))
     counts = ends.groupBy("end").agg(F.max("points").alias("points"), F.count("*").alias("edges"))
-    return not counts.where((F.col("points") == 1) & (F.col("edges") > 1)).count()
+    return counts.where((F.col("points") == 1) & (F.col("edges") > 1)).isEmpty()
 
 
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
@@ -42,5 +46,5 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     )
     edges = scratch.keep(edges)
     while not _are_stars(edges):
-        edges = scratch.keep(_rehung(edges))
+        edges = scratch.keep(_rehung(edges, edges.count()))
     return edges

@@ -6,18 +6,20 @@
 3. Each node first tries the one hub nearest to it. That connects a group of near copies of any size
    with one comparison a member.
 4. Neighbourhoods that still span several components are compared in tiles of bounded size, only
-   across components. Nodes try their nearest partners first, and then ever more, until no close
-   pair in different components is left untried.
+   across components. A pass over signatures finds the members with any close partner, and a pass
+   over just their texts confirms the links. Pairs never leave a task, only the merges they cause.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.llm import arrays, minhash, tasks
@@ -26,11 +28,14 @@ from hourcast.workspace import Scratch, written
 
 _KEYS_PER_TASK = 1 << 22
 _NODES_PER_KEY = 512
-_TILE_ROWS_PER_GROUP = 1 << 14
+_TILE = "hub", "low_block", "high_block"
+_BLOCK_SIZE = 2048
+_BLOCKS_PER_GROUP = 4
 _GROUPS_PER_TASK = 8
-_PAIRS_PER_STEP = 1 << 10
-_BLOCK_SIZE = 1024
-_PARTNER_GROWTH = 32
+# In a block, a text takes the place of one signature for every so many shingles.
+_SHINGLES_PER_PLACE = 256
+
+Sizes = TypeVar("Sizes", np.ndarray, Column)
 
 
 @dataclass(frozen=True)
@@ -45,8 +50,11 @@ class Similarity:
         if self.index.miss_chance(self.min_percent / 100) > 0.01:
             raise ValueError("this index would miss over 1% of such links; use shorter chunks")
 
+    def shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return minhash.shingle_sets(texts, self.shingle_words)
+
     def sketch(self, texts: pa.Array) -> dict:
-        shingles, bounds = minhash.shingle_sets(texts, self.shingle_words)
+        shingles, bounds = self.shingles(texts)
         return dict(
             n_shingles=np.diff(bounds),
             set_high=arrays.row_sums(shingles, bounds).view(np.int64),
@@ -75,48 +83,69 @@ class Similarity:
             verdicts = []
             for block in arrays.blocks(left):
                 others = right.slice(block.offset - left.offset, len(block))
-                common, union = minhash.overlaps(block, others, self.shingle_words)
-                verdicts.append(100 * common >= self.min_percent * union)
+                verdicts.append(self.is_met(*minhash.overlaps(block, others, self.shingle_words)))
             return pa.array(np.concatenate(verdicts))
 
         return is_similar(first, second)
 
-    def sizes_allow(self, one: np.ndarray | Column, other: np.ndarray | Column):
+    def is_met(self, common: Sizes, union: Sizes) -> Sizes:
+        return 100 * common >= self.min_percent * union
+
+    def sizes_allow(self, one: Sizes, other: Sizes) -> Sizes:
         """Sets whose sizes differ too much cannot be similar."""
-        return (100 * one >= self.min_percent * other) & (100 * other >= self.min_percent * one)
-
-
-def _close_pairs(tiles: pa.Table, similarity: Similarity, limit: int) -> dict[str, np.ndarray]:
-    """Per tile, each node's ``limit`` nearest partners in other components."""
-    tile_key = ["hub", "low_block", "high_block"]
-    tiles = tiles.sort_by([(name, "ascending") for name in (*tile_key, "block")])
-    node, root, size, block = (
-        tiles[name].to_numpy() for name in ("node", "root", "n_shingles", "block")
-    )
-    index, signatures = similarity.index, similarity.index.matrix(tiles["signature"])
-    hub, low_block, high_block = (tiles[name].to_numpy() for name in tile_key)
-    found = [np.empty((3, 0), np.int64)]
-    for first, end in pairwise(arrays.run_bounds(hub, low_block, high_block)):
-        left = first + np.flatnonzero(block[first:end] == low_block[first])
-        right = first + np.flatnonzero(block[first:end] == high_block[first])
-        wanted = (left[:, None] < right) & (root[left, None] != root[right])
-        rows, columns = np.nonzero(wanted & similarity.sizes_allow(size[left, None], size[right]))
-        left, right, distance = left[rows], right[columns], np.empty(len(rows), np.int64)
-        for start in range(0, len(rows), _PAIRS_PER_STEP):
-            step = slice(start, start + _PAIRS_PER_STEP)
-            distance[step] = index.distances(signatures[left[step]], signatures[right[step]])
-        close = np.flatnonzero(distance <= index.max_distance)
-        if len(close):
-            pairs = np.stack([node[left[close]], distance[close], node[right[close]]])
-            pairs = np.concatenate([pairs, pairs[::-1]], axis=1)
-            pairs = pairs[:, np.lexsort(pairs[::-1])]
-            runs = arrays.run_bounds(pairs[0])
-            found.append(pairs[:, arrays.ranges(runs[:-1], np.minimum(np.diff(runs), limit))])
-    return dict(zip(("node", "distance", "partner"), np.concatenate(found, axis=1)))
-
-
-def _unordered(first: str, second: str) -> tuple[Column, Column]:
-    return F.least(first, second).alias("low"), F.greatest(first, second).alias("high")
+        return self.is_met(one, other) & self.is_met(other, one)
+
+
+class _Tile:
+    """Two blocks of a neighbourhood, or one that is compared with itself."""
+
+    def __init__(self, rows: pa.Table, similarity: Similarity):
+        self.rows, self.similarity = rows, similarity
+        self.roots = rows["root"].to_numpy().copy()
+
+    @classmethod
+    def all_in(cls, rows: pa.Table, similarity: Similarity) -> Iterator[_Tile]:
+        rows = rows.sort_by([(name, "ascending") for name in (*_TILE, "block", "n_shingles")])
+        for first, end in pairwise(arrays.run_bounds(*(rows[name].to_numpy() for name in _TILE))):
+            yield cls(rows.slice(first, end - first), similarity)
+
+    def _close_partners(self) -> Iterator[tuple[int, np.ndarray]]:
+        """Each row with the later rows that are within the distance and have another root."""
+        index = self.similarity.index
+        signatures = index.matrix(self.rows["signature"])
+        sizes, block = self.rows["n_shingles"].to_numpy(), self.rows["block"].to_numpy()
+        low, high = (np.flatnonzero(block == self.rows[name][0].as_py()) for name in _TILE[1:])
+        for row in low:
+            others = high[(high > row) & (self.roots[high] != self.roots[row])]
+            others = others[self.similarity.sizes_allow(sizes[row], sizes[others])]
+            if len(others):
+                distances = index.distances(signatures[row], signatures[others])
+                if distances.min() <= index.max_distance:
+                    yield row, others[distances <= index.max_distance]
+
+    def undecided(self) -> dict[str, np.ndarray]:
+        """The members that have any close partner."""
+        found = np.zeros(len(self.rows), bool)
+        for row, partners in self._close_partners():
+            found[row] = found[partners] = True
+        names = "hub", "node", "root", "outside", "n_shingles"
+        return {name: self.rows[name].to_numpy()[found] for name in names}
+
+    def merges(self) -> dict[str, np.ndarray]:
+        """Roots that confirmed links unite. Rows that are united already are not compared again."""
+        texts = self.rows["text"].combine_chunks()
+        sets = [self.similarity.shingles(block) for block in arrays.blocks(texts)]
+        known, shingles = np.unique(np.concatenate([own for own, _ in sets]), return_inverse=True)
+        sizes = self.rows["n_shingles"].to_numpy()
+        starts, holder = arrays.bounds_of(sizes), np.full(len(known), -1)
+        for row, partners in self._close_partners():
+            holder[shingles[starts[row] : starts[row + 1]]] = row
+            is_common = holder[shingles[arrays.ranges(starts[partners], sizes[partners])]] == row
+            common = arrays.row_sums(is_common, arrays.bounds_of(sizes[partners]))
+            linked = partners[self.similarity.is_met(common, sizes[row] + sizes[partners] - common)]
+            self.roots[np.isin(self.roots, self.roots[linked])] = self.roots[row]
+        before = self.rows["root"].to_numpy()
+        return {"root": before[before != self.roots], "other": self.roots[before != self.roots]}
 
 
 def _in_role(table: DataFrame, role: str) -> DataFrame:
@@ -124,19 +153,37 @@ def _in_role(table: DataFrame, role: str) -> DataFrame:
     return table.toDF(*(role if name == "node" else f"{role}_{name}" for name in table.columns))
 
 
+def _lookup(stored: DataFrame, row_bytes: int = 32) -> DataFrame:
+    return tasks.broadcast_if_few(stored, stored.count(), row_bytes)
+
+
 def _identity() -> Column:
     """Tells documents apart even where ids are null or repeated."""
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("identity")
 
 
 class _Linker:
-    """Finds the components of the stored table of nodes."""
+    """Finds the components of the stored table of nodes.
+
+    After the index, all steps see only the nodes that share a key. Their tables are counted, and
+    joined by broadcast while they are small.
+    """
 
-    def __init__(self, docs: DataFrame, nodes: DataFrame, similarity: Similarity, scratch: Scratch):
-        self.spark, self.similarity, self.scratch = docs.sparkSession, similarity, scratch
+    def __init__(
+        self,
+        docs: DataFrame,
+        nodes: DataFrame,
+        similarity: Similarity,
+        block_size: int,
+        scratch: Scratch,
+    ):
+        self.spark, self.similarity = docs.sparkSession, similarity
+        self.block_size, self.scratch = block_size, scratch
         self.members = scratch.keep(self._neighbourhoods(nodes))
-        self.nodes = scratch.keep(nodes.join(self.members.select("node").distinct(), "node"))
-        wanted = tasks.broadcast_if_few(self.nodes.select("node", "identity"), self.nodes.count())
+        involved = scratch.keep(nodes.join(_lookup(self.members.select("node")), "node", "semi"))
+        sketches = involved.select("node", "n_shingles", "signature")
+        self.sketches = _lookup(sketches, row_bytes=32 + 2 * similarity.index.length)
+        wanted = _lookup(involved.select("node", "identity"), row_bytes=48)
         texts = docs.select(_identity(), "text").join(wanted, "identity")
         self.texts = scratch.keep(texts.select("node", "text"))
 
@@ -165,11 +212,10 @@ class _Linker:
 
     def _nearest_hubs(self) -> DataFrame:
         """Each node with the closest of its hubs, if any is close enough."""
-        sketches = self.nodes.select("node", "n_shingles", "signature")
         pairs = (
             self.members.where(F.col("node") != F.col("hub"))
-            .join(_in_role(sketches, "hub"), "hub")
-            .join(sketches, "node")
+            .join(_in_role(self.sketches, "hub"), "hub")
+            .join(self.sketches, "node")
             .where(self.similarity.sizes_allow(F.col("n_shingles"), F.col("hub_n_shingles")))
         )
         distance = self.similarity.distance("signature", "hub_signature").alias("distance")
@@ -178,97 +224,90 @@ class _Linker:
             .groupBy("node")
             .agg(F.min("nearest").alias("nearest"))
             .where(F.col("nearest.distance") <= self.similarity.index.max_distance)
-            .select(*_unordered("node", "nearest.hub"))
+            .select("node", "nearest.hub")
         )
 
     def _confirmed(self, pairs: DataFrame) -> DataFrame:
         """The stored pairs whose full shingle sets are similar enough."""
-        count = pairs.count()
+        needed = _lookup(pairs)
 
         def texts_of(role: str) -> DataFrame:
-            needed = tasks.broadcast_if_few(pairs.select(role).distinct(), count)
-            return _in_role(self.texts, role).join(needed, role, "semi")
+            return _in_role(self.texts, role).join(needed.select(role), role, "semi")
 
-        both = pairs.join(texts_of("low"), "low").join(texts_of("high"), "high")
-        return both.where(self.similarity.holds("low_text", "high_text")).select("low", "high")
+        both = pairs.join(texts_of("hub"), "hub").join(texts_of("node"), "node")
+        return both.where(self.similarity.holds("hub_text", "node_text")).select("node", "hub")
 
-    def _tiles(self, roots: DataFrame, block_size: int) -> tuple[DataFrame, int]:
-        """The members of unsettled neighbourhoods, once per pair of blocks, and a row estimate.
+    def _in_tiles(
+        self, members: DataFrame, details: DataFrame, compare: Callable[[_Tile], dict], fields: str
+    ) -> DataFrame:
+        """Run ``compare`` on pairs of blocks of each neighbourhood that has an ``outside`` member.
 
-        Members outside the hub's component fill the first blocks, and only pairs of blocks that
-        include one of those are formed.
+        Such members fill the first blocks, and only pairs that include one of those are formed. A
+        member takes up its ``places`` in a block, and is joined with its row of ``details``.
         """
-        members = (
-            self.members.join(_in_role(roots, "hub"), "hub", "left")
-            .join(roots, "node", "left")
-            .withColumn("root", F.coalesce("root", "node"))
-            .withColumn("outside", F.col("root") != F.coalesce("hub_root", "hub"))
-        )
-        members = self.scratch.keep(members.select("hub", "node", "root", "outside"))
-        is_small = F.count("*") <= block_size
-        outer = F.ceil(F.count_if("outside") / block_size)
-        inner = F.when(is_small, 0).otherwise(F.ceil(F.count_if(~F.col("outside")) / block_size))
-        shapes = self.scratch.keep(
-            members.groupBy("hub")
-            .agg(outer.alias("outer"), inner.alias("inner"), F.count("*").alias("size"))
-            .where(F.col("outer") > 0)
-        )
-        n_shapes, rows = shapes.agg(F.count("*"), F.sum(2 * F.col("outer") * F.col("size"))).first()
 
+        def blocks(wanted: Column) -> Column:
+            return F.ceil(F.sum(F.when(wanted, F.col("places")).otherwise(0)) / self.block_size)
+
+        outside, is_small = F.col("outside"), F.sum("places") <= self.block_size
+        shapes = members.groupBy("hub").agg(
+            blocks(outside).alias("outer"),
+            F.when(is_small, 0).otherwise(blocks(~outside)).alias("inner"),
+            F.sum("places").alias("size"),
+        )
         outer, inner, lot = F.col("outer"), F.col("inner"), F.xxhash64("node")
-        in_front = F.col("outside") | (inner == 0)
+        shapes = self.scratch.keep(shapes.where(outer > 0))
+        n_shapes, load = shapes.agg(F.count("*"), F.sum(2 * outer * F.col("size"))).first()
+        per_task = self.block_size * _BLOCKS_PER_GROUP * _GROUPS_PER_TASK
+        n_tasks = tasks.task_count(self.spark, (load or 0) // per_task)
+
+        in_front = outside | (inner == 0)
         block = F.when(in_front, F.pmod(lot, outer)).otherwise(outer + F.pmod(lot, inner))
         met = F.sequence(F.lit(0), F.when(in_front, outer + inner).otherwise(outer) - 1)
-        tiles = (
-            members.join(tasks.broadcast_if_few(shapes, n_shapes), "hub")
-            .join(self.nodes.select("node", "n_shingles", "signature"), "node")
-            .withColumns({"block": block, "met": F.explode(met)})
-            .select(
-                "hub",
-                F.least("block", "met").alias("low_block"),
-                F.greatest("block", "met").alias("high_block"),
-                *("block", "node", "root", "n_shingles", "signature"),
-            )
-        )
-        return tiles, rows or 0
-
-    def _partners(self, roots: DataFrame, block_size: int, limit: int) -> DataFrame:
-        """Each node's ``limit`` nearest partners in other components, with their ``rank``."""
-        tiles, rows = self._tiles(roots, block_size)
-        n_tasks = tasks.task_count(self.spark, rows // (_GROUPS_PER_TASK * _TILE_ROWS_PER_GROUP))
-        lot = F.xxhash64("hub", "low_block", "high_block")
-        layout, similarity = tasks.Layout("node long, distance int, partner long"), self.similarity
+        layout, similarity = tasks.Layout(fields), self.similarity
 
-        def compare(rows: pa.Table) -> pa.Table:
-            return layout.table([layout.batch(**_close_pairs(rows, similarity, limit))])
+        def compare_all(rows: pa.Table) -> pa.Table:
+            found = [compare(tile) for tile in _Tile.all_in(rows, similarity)]
+            columns = {name: np.concatenate([part[name] for part in found]) for name in found[0]}
+            return layout.table([layout.batch(**columns)])
 
-        nearest_first = Window.partitionBy("node").orderBy("distance", "partner")
         return (
-            tiles.withColumn("group", F.pmod(lot, F.lit(_GROUPS_PER_TASK * n_tasks)))
+            members.join(tasks.broadcast_if_few(shapes, n_shapes), "hub")
+            .join(details, "node")
+            .withColumns({"block": block, "met": F.explode(met)})
+            .withColumn("low_block", F.least("block", "met"))
+            .withColumn("high_block", F.greatest("block", "met"))
+            .withColumn("group", F.pmod(F.xxhash64(*_TILE), F.lit(_GROUPS_PER_TASK * n_tasks)))
             .repartition(n_tasks, "group")
             .groupBy("group")
-            .applyInArrow(compare, layout.fields)
-            .withColumn("rank", F.dense_rank().over(nearest_first))
-            .where(F.col("rank") <= limit)
-            .distinct()
+            .applyInArrow(compare_all, layout.fields)
         )
 
-    def components(self, block_size: int, limit: int) -> DataFrame:
+    def components(self) -> DataFrame:
         """Each linked ``node`` with the ``root`` of its component."""
         keep = self.scratch.keep
-        tried = keep(self._nearest_hubs())
-        roots = connected_components(self._confirmed(tried), self.scratch)
-        while True:
-            partners = keep(self._partners(roots, block_size, limit))
-            fresh = keep(partners.select(*_unordered("node", "partner")).subtract(tried))
-            if fresh.count():
-                roots = connected_components(roots.union(self._confirmed(fresh)), self.scratch)
-            if not partners.where(F.col("rank") == limit).count():
-                return roots
-            tried, limit = tried.union(fresh), limit * _PARTNER_GROWTH
-
-
-def _classify(docs: DataFrame, similarity: Similarity, block_size: int, partners: int) -> DataFrame:
+        roots = connected_components(self._confirmed(keep(self._nearest_hubs())), self.scratch)
+        known = _lookup(roots)
+        members = keep(
+            self.members.join(_in_role(known, "hub"), "hub", "left")
+            .join(known, "node", "left")
+            .withColumn("root", F.coalesce("root", "node"))
+            .withColumn("outside", F.col("root") != F.coalesce("hub_root", "hub"))
+            .select("hub", "node", "root", "outside", F.lit(1).alias("places"))
+        )
+        fields = "hub long, node long, root long, outside boolean, n_shingles long"
+        undecided = keep(self._in_tiles(members, self.sketches, _Tile.undecided, fields).distinct())
+        if not undecided.count():
+            return roots
+        places = F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE)
+        members = undecided.withColumn("places", places).drop("n_shingles")
+        texts = self.texts.join(_lookup(undecided.select("node")), "node", "semi")
+        details = texts.join(self.sketches, "node")
+        merges = self._in_tiles(members, details, _Tile.merges, "root long, other long")
+        return connected_components(roots.union(merges), self.scratch)
+
+
+def _classify(docs: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
     fields = "n_shingles long, set_high long, set_low long, signature binary"
     same_set = ["set_high", "set_low"]
     with Scratch(docs.sparkSession) as scratch:
@@ -277,18 +316,22 @@ def _classify(docs: DataFrame, similarity: Similarity, block_size: int, partners
             .drop("text")
             .withColumn("node", F.monotonically_increasing_id())
         )
-        sets = scratch.keep(
+        first = F.min(F.struct("node", "identity", "n_shingles", "signature")).alias("first")
+        nodes = scratch.keep(
             sketches.where(F.col("n_shingles") > 0)
             .groupBy(same_set)
-            .agg(F.min("node").alias("node"), F.min("identity.doc_id").alias("first_id"))
+            .agg(first, F.min("identity.doc_id").alias("first_id"))
+            .select(*same_set, "first_id", "first.*")
         )
-        nodes = scratch.keep(sketches.join(sets, "node", "semi").drop(*same_set))
-        roots = _Linker(docs, nodes, similarity, scratch).components(block_size, partners)
-
-        rooted = sets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-        named = rooted.join(names, "root").select(*same_set, "root", "component_id")
-        component = F.coalesce("component_id", "identity.doc_id")
+        roots = _Linker(docs, nodes, similarity, block_size, scratch).components()
+
+        rooted = nodes.join(_lookup(roots), "node", "left")
+        rooted = rooted.withColumn("root", F.coalesce("root", "node"))
+        linked = rooted.join(_lookup(roots.select("root")), "root", "semi")
+        names = linked.groupBy("root").agg(F.min("first_id").alias("linked_id"))
+        named = rooted.join(tasks.broadcast_if_few(names, roots.count()), "root", "left")
+        named = named.select(*same_set, "root", "linked_id", "first_id")
+        component = F.coalesce("linked_id", "first_id", "identity.doc_id")
         return written(
             sketches.join(named, same_set, "left").select(
                 "identity",
@@ -301,10 +344,7 @@ def _classify(docs: DataFrame, similarity: Similarity, block_size: int, partners
 
 
 def near_duplicates(
-    docs: DataFrame,
-    similarity: Similarity = Similarity(),
-    block_size: int = _BLOCK_SIZE,
-    first_partners: int = _PARTNER_GROWTH,
+    docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = _BLOCK_SIZE
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
 
@@ -316,16 +356,16 @@ def near_duplicates(
 
     A text without words, null or not, is linked with nothing. Repeated rows get equal results. A
     null id never names a component, so such a row is kept only if its component has no id at all.
-    Other columns are ignored, and an empty table gives an empty one. ``block_size`` and
-    ``first_partners`` bound the work done at once and never change the result.
+    Other columns are ignored, and an empty table gives an empty one. ``block_size`` bounds a task's
+    memory and never changes the result.
     """
-    classes = _classify(docs, similarity, block_size, first_partners)
+    classes = _classify(docs, similarity, block_size)
     return classes.select("identity.doc_id", "n_shingles", "component_id", "kept")
 
 
 def without_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row, unchanged, of each component of ``near_duplicates``: one with its smallest id."""
-    classes = _classify(docs, similarity, _BLOCK_SIZE, _PARTNER_GROWTH)
+    classes = _classify(docs, similarity, _BLOCK_SIZE)
     chosen = classes.where("kept").groupBy("root").agg(F.min("identity").alias("identity"))
     rows = docs.select(_identity(), F.struct("*").alias("row")).join(chosen, "identity", "semi")
     return rows.dropDuplicates(["identity"]).select("row.*")

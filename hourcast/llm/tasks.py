@@ -15,8 +15,8 @@ from pyspark.sql.types import StructType
 
 from hourcast.llm.arrays import blocks
 
-BROADCAST_ROWS_SETTING = "spark.hourcast.maxBroadcastKeys"
-_BROADCAST_ROWS = 500_000
+BROADCAST_SETTING = "spark.hourcast.maxBroadcastBytes"
+_BROADCAST_BYTES = 16 << 20
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 8 << 20
 
@@ -114,10 +114,10 @@ def task_count(spark: SparkSession, needed: int) -> int:
     return max(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
-    """Broadcast ``count`` narrow rows if they are few; otherwise leave the join to a shuffle."""
-    limit = int(keys.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_BROADCAST_ROWS)))
-    return F.broadcast(keys) if count <= limit else keys
+def broadcast_if_few(rows: DataFrame, count: int, row_bytes: int = 32) -> DataFrame:
+    """Broadcast up to ``count`` rows of fixed width if they are few; else leave it to a shuffle."""
+    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
+    return F.broadcast(rows) if count * row_bytes <= limit else rows
 
 
 def is_scouted(member: str) -> Column:

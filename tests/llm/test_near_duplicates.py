@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from hourcast.llm.components import connected_components
 from hourcast.llm.minhash import MultiIndex
 from hourcast.llm.near_duplicates import Similarity, near_duplicates, without_near_duplicates
-from hourcast.llm.tasks import BROADCAST_ROWS_SETTING
+from hourcast.llm.tasks import BROADCAST_SETTING
 from hourcast.workspace import Scratch, small_table
 from tests.llm.corpora import ODD_TEXTS, documents, edited, lower_words, prose
 
@@ -57,7 +57,7 @@ def test_long_chains_and_cycles_become_stars(spark):
 
 
 def test_groups_equal_brute_force_even_in_tiny_tiles_without_broadcasts(spark, configure):
-    configure(BROADCAST_ROWS_SETTING, 0)
+    configure(BROADCAST_SETTING, 0)
     numbered = [f"w{n}" for n in range(400)]
     base, long = prose(1, 200), prose(2, 30_000)
     texts = [*ODD_TEXTS, "ONE two\nthree  four", "", long, edited(long, 0, 100), base, base.upper()]
@@ -71,7 +71,7 @@ def test_groups_equal_brute_force_even_in_tiny_tiles_without_broadcasts(spark, c
     rows = [((place * 389) % 1009, text) for place, text in enumerate(texts)]
     rows += [rows[3], rows[18], (None, base), (None, "only here"), (rows[4][0], prose(9, 20))]
     docs = documents(spark, rows, "node", "signature", "kept")
-    found = near_duplicates(docs, block_size=8, first_partners=2).collect()
+    found = near_duplicates(docs, block_size=8).collect()
     assert Counter(map(tuple, found)) == Counter(brute_force(rows))
 
 
