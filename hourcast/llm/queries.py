@@ -11,6 +11,7 @@ from hourcast.llm.near_duplicates import near_duplicates
 from hourcast.llm.repeats import find_repeats
 from hourcast.llm.tokenizer import tokenizer_file
 from hourcast.llm.url_rules import judge_urls
+from hourcast.operators.skew import leaves_cores_idle
 from hourcast.workspace import small_table, written
 
 SEQUENCE_TOKENS = 4096
@@ -29,6 +30,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``documents`` table. One that is a single small file is first spread over all cores."""
+    docs = read_table(spark, data_dir, "documents")
+    if leaves_cores_idle(docs):
+        return docs.repartition(spark.sparkContext.defaultParallelism, "doc_id")
+    return docs
+
+
 def _held_out(folds: int) -> Column:
     """One of ``folds`` parts of the documents, by the checksum of their id. Null ids are not."""
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
@@ -58,7 +67,7 @@ def packed_documents(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """All documents packed into as few training sequences as the search finds."""
-    return placed_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    return placed_pieces(read_documents(spark, data_dir), tokenizer_dir)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +79,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that learns from three quarters of them."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", _held_out(4), "text", "lang")
+    docs = read_documents(spark, data_dir).select("doc_id", _held_out(4), "text", "lang")
     model = language_id.fit_languages(docs.where(~F.col("held_out")))
     return language_id.identify_languages(docs, model).select(
         "doc_id", "held_out", "lang_pred", "score", F.size("spans").alias("n_spans")
@@ -79,7 +88,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log probability, by a model that learns from six sevenths of them."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", _held_out(7), "text")
+    docs = read_documents(spark, data_dir).select("doc_id", _held_out(7), "text")
     model = lm_scoring.fit_ngram_model(docs.where(~F.col("held_out")))
     train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
     return lm_scoring.score_texts(docs, model).select(
@@ -89,7 +98,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, by five-word shingles that overlap by 75%."""
-    return near_duplicates(read_table(spark, data_dir, "documents"))
+    return near_duplicates(read_documents(spark, data_dir))
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +112,7 @@ def byte_pair_round_trip(
 ) -> DataFrame:
     """Each document's number of byte-level tokens, with digests of its ids and their decoding."""
     bpe = ByteBpe(read_ranks(tokenizer_file(BYTE_VOCABULARY, tokenizer_dir)))
-    encoded = encode_texts(read_table(spark, data_dir, "documents"), bpe)
+    encoded = encode_texts(read_documents(spark, data_dir), bpe)
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
@@ -114,7 +123,7 @@ def byte_pair_round_trip(
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's rule statistics, and whether the rules and the isolation forest keep it."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
     measured = written(quality.with_rule_statistics(docs).drop("text"))
     model = quality.fit_quality(measured, read_table(spark, data_dir, "labels"))
     return quality.judge_quality(measured, model).select(
