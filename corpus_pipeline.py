@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hourcast.llm import language_id, quality
 from hourcast.llm.near_duplicates import without_near_duplicates
-from hourcast.llm.queries import placed_pieces, read_table
+from hourcast.llm.queries import placed_pieces, read_documents, read_table
 from hourcast.llm.repeats import without_repeats
 from hourcast.workspace import written
 
@@ -68,7 +68,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Further columns pass through all stages but the last, and an empty table gives an empty one.
     """
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir))
     return docs
