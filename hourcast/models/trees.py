@@ -64,7 +64,11 @@ def predict(forest: dict[str, np.ndarray], x: np.ndarray) -> np.ndarray:
 
 
 class _Binned:
-    """Samples as bin numbers. The quantile bins of all inputs are numbered in one run."""
+    """Samples as bin numbers. The quantile bins of all inputs are numbered in one run.
+
+    Inputs that take few values together, as all those that follow from the hour do, form a bundle.
+    Rows are counted once per bundle, by their combination, and not once per input.
+    """
 
     def __init__(self, x: np.ndarray, bins: int):
         ranks = np.arange(1, bins) * len(x) // bins
@@ -78,19 +82,46 @@ class _Binned:
             n_bins += len(edges[-1])
         self.threshold = np.concatenate(edges)
         self.input = np.repeat(np.arange(len(edges)), list(map(len, edges)))
-        self.last_bins = np.flatnonzero(self.threshold == np.inf)
-        self.counts = np.bincount(self.cells.ravel(), minlength=n_bins)
 
-    def left_totals(self, cells: np.ndarray, residual: np.ndarray, n_nodes: int = 1) -> np.ndarray:
+        codes, self.bundles, n_codes = [], [], 0
+        for inputs, code in _bundles(self.cells):
+            _, examples = np.unique(code, return_index=True)
+            own = np.flatnonzero(np.isin(self.input, inputs))
+            goes_left = self.cells[examples][:, self.input[own]] <= own
+            self.bundles.append((slice(n_codes, n_codes + len(examples)), own, 1.0 * goes_left))
+            codes.append(n_codes + code)
+            n_codes += len(examples)
+        self.codes = np.column_stack(codes)
+        self.counts = np.bincount(self.codes.ravel())
+        self.places = np.argsort(np.concatenate([own for _, own, _ in self.bundles]))
+
+    def left_totals(self, codes: np.ndarray, residual: np.ndarray, n_nodes: int = 1) -> np.ndarray:
         """Per node and bin, the count and the residual sum of the rows in or below that bin."""
         size = n_nodes * len(self.counts)
         totals = np.empty((2, size))
-        totals[0] = self.counts if cells is self.cells else np.bincount(cells.ravel(), None, size)
-        totals[1] = np.bincount(cells.ravel(), residual.repeat(cells.shape[1]), size)
-        totals = totals.reshape(2, n_nodes, -1)
-        per_input = totals[..., : self.last_bins[0] + 1].sum(axis=2, keepdims=True)
-        totals[..., self.last_bins[:-1] + 1] -= per_input
-        return totals.cumsum(axis=2, out=totals)
+        totals[0] = self.counts if codes is self.codes else np.bincount(codes.ravel(), None, size)
+        totals[1] = np.bincount(codes.ravel(), residual.repeat(codes.shape[1]), size)
+        totals = totals.reshape(2 * n_nodes, -1)
+        lefts = [totals[:, combinations] @ goes_left for combinations, _, goes_left in self.bundles]
+        return np.concatenate(lefts, axis=1).take(self.places, axis=1).reshape(2, n_nodes, -1)
+
+
+def _bundles(cells: np.ndarray) -> list[tuple[list[int], np.ndarray]]:
+    """Inputs and each row's combination. An input joins a bundle if that needs no more counters."""
+    bundles: list[tuple[list[int], np.ndarray]] = []
+    for index, column in enumerate(cells.T):
+        _, column = np.unique(column, return_inverse=True)
+        n_bins = column.max() + 1
+        for inputs, code in reversed(bundles):
+            joint = code * n_bins + column
+            occurs = np.bincount(joint) > 0
+            if np.count_nonzero(occurs) <= len(occurs) // n_bins + n_bins:
+                inputs.append(index)
+                code[:] = occurs.cumsum()[joint] - 1
+                break
+        else:
+            bundles.append(([index], column))
+    return bundles
 
 
 def _grow(
@@ -100,10 +131,10 @@ def _grow(
 
     Node ``i`` has the children ``2i + 1`` and ``2i + 2``. A top bin stands for no split.
     """
-    cells, top_bin = binned.cells, binned.last_bins[0]
+    cells, top_bin = binned.cells, binned.threshold.argmax()
     row_starts = np.arange(0, cells.size, cells.shape[1])
     splits, node = np.full(2 ** (depth + 1) - 1, top_bin), np.zeros(len(cells), np.intp)
-    growing, totals = np.zeros(1, np.intp), binned.left_totals(cells, residual)
+    growing, totals = np.zeros(1, np.intp), binned.left_totals(binned.codes, residual)
     rounding_noise = 1e-18 * (residual @ residual)
     for level in range(depth):
         large = totals[0, :, top_bin] >= 2 * min_leaf_rows
@@ -124,7 +155,7 @@ def _grow(
             offsets = np.full(len(splits), -1)
             offsets[smaller] = slots * len(binned.counts)
             rows = np.flatnonzero(offsets[node] >= 0)
-            shifted = cells.take(rows, axis=0).astype(np.intp)
+            shifted = binned.codes.take(rows, axis=0)
             shifted += offsets[node[rows], None]
             counted = binned.left_totals(shifted, residual[rows], len(growing))
             growing = np.concatenate([smaller, 2 * growing + 2 - right_is_smaller])
