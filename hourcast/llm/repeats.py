@@ -65,7 +65,7 @@ class _Shard:
         counts = np.column_stack([inside, np.diff(bounds) - inside]).ravel()
         self.is_window = np.repeat(np.tile([True, False], len(inside)), counts)
 
-        self.gram = max(8, length // 24 * 8)
+        self.gram = max(8, length // 32 * 8)
         loads = arrays.eight_bytes(data)
         self.hashes = np.ones(len(data) - self.gram + 1, np.uint64)
         for skip in range(0, self.gram, 8):
