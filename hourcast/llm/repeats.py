@@ -6,7 +6,8 @@ and each bundle's bytes are cut into overlapping shards.
 1. A shard's suffix array and common prefixes show which of its windows repeat inside it. Only the
    first of each goes on, so a passage leaves a shard once however often it is copied.
 2. Equal windows have the same anchor, the smallest hash of their short substrings. Each shard
-   slices its suffix array by anchor, and ships the slices whose anchor another shard has too.
+   slices its suffix array by anchor, and ships the slices whose anchor another shard has too. Of
+   wholly equal slices, a task ships only the first.
 3. The sorted slices of an anchor meet in one task and are merged by binary search on their bytes.
 
 Hashes only decide where windows meet. Whether two are equal is always decided by their bytes.
@@ -29,6 +30,7 @@ from hourcast.workspace import written
 _RESULT = (
     "n_bytes long, n_removed long, removed array<struct<start: long, end: long>>, kept_bytes binary"
 )
+_MERGE_ORDER = "key", "doc", "bundle", "start"
 _SHARDS_PER_BUNDLE = 4
 _BUNDLES_PER_TASK = 16
 _ROW_BYTES = 64
@@ -93,7 +95,8 @@ class _Shard:
         differs = suffix_array.common_prefixes(self.data, suffixes) < self.length
         firsts = np.where(self.is_window[suffixes.order], suffixes.order, len(self.data))
         repeats = np.flatnonzero(~differs)
-        np.minimum.at(firsts, np.flatnonzero(differs)[repeats - 1 - np.arange(len(repeats))], firsts[repeats])
+        heads = np.flatnonzero(differs)[repeats - 1 - np.arange(len(repeats))]
+        np.minimum.at(firsts, heads, firsts[repeats])
         return firsts[differs & (firsts < len(self.data))]
 
 
@@ -133,8 +136,8 @@ class _Search:
         keys, parts = shared["key"].to_numpy(), shared["parts"].to_numpy()
         for shard in bundle.shards(self.length, self.shard_bytes):
             firsts = shard.first_windows()
-            parts_of_stretch = arrays.looked_up(shard.anchors, keys, parts)
-            for columns in self._repeats(shard, firsts), self._slices(shard, firsts, parts_of_stretch):
+            slices = self._slices(shard, firsts, arrays.looked_up(shard.anchors, keys, parts))
+            for columns in self._repeats(shard, firsts), slices:
                 docs = bundle.docs[bundle.document_at(columns["start"])]
                 number = np.full(len(docs), bundle.number)
                 found.append(self.slice_rows.batch(bundle=number, doc=docs, **columns))
@@ -146,8 +149,7 @@ class _Search:
         edges = np.flatnonzero(np.diff(repeated, prepend=False, append=False))
         starts, nothing = shard.start + edges[::2], pa.nulls(len(edges) // 2)
         sizes = edges[1::2] - edges[::2] + self.length - 1
-        keys = starts ^ shard.prints(firsts[:1]).sum()
-        return dict(start=starts, size=sizes, key=keys, bytes=nothing, suffixes=nothing)
+        return dict(start=starts, size=sizes, key=nothing, bytes=nothing, suffixes=nothing)
 
     def _slices(self, shard: _Shard, firsts: np.ndarray, parts: np.ndarray) -> dict:
         """Slices of the suffix array, each of overlapping windows with one anchor.
@@ -178,6 +180,15 @@ class _Search:
             suffixes=arrays.binary_column(offsets, bounds),
         )
 
+    def settle_copies(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Turn a task's sorted slices into plain repeats where they equal an earlier one."""
+        for batch in batches:
+            columns = dict(zip(batch.column_names, batch.columns))
+            travels = pa.array(np.arange(len(batch)), mask=_equals_earlier_slice(batch))
+            for name in ("key", "doc", "bytes", "suffixes"):
+                columns[name] = columns[name].take(travels)
+            yield self.slice_rows.batch(**columns)
+
     def merge(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The spans to remove, from slices in the order of key and corpus.
 
@@ -258,7 +269,8 @@ class _Search:
 def _equals_earlier_slice(slices: pa.RecordBatch) -> np.ndarray:
     """Such a slice needs no search: all its windows would be found."""
     text, order = (
-        slices[name].dictionary_encode().indices.to_numpy() for name in ("bytes", "suffixes")
+        slices[name].dictionary_encode("encode").indices.to_numpy().astype(np.int64)
+        for name in ("bytes", "suffixes")
     )
     is_copy = np.ones(len(slices), bool)
     is_copy[np.unique(text * len(slices) + order, return_index=True)[1]] = False
@@ -326,8 +338,10 @@ def find_repeats(
         bundles()
         .cogroup(shared.repartition(n_tasks, "bundle").groupBy("bundle"))
         .applyInArrow(lambda rows, keys: search.index(rows, keys), search.slice_rows.fields)
-        .repartition(n_tasks, "key")
-        .sortWithinPartitions("key", "doc", "bundle", "start")
+        .sortWithinPartitions(*_MERGE_ORDER)
+        .mapInArrow(search.settle_copies, search.slice_rows.fields)
+        .repartition(n_tasks, F.coalesce("key", "bundle"))
+        .sortWithinPartitions(*_MERGE_ORDER)
         .mapInArrow(search.merge, search.span_rows.fields)
     )
     return (
