@@ -48,6 +48,7 @@ class ConsumptionJoin(StreamJob):
             f"{self.out}/consumption_day_before",
             "zone_id bigint, ts timestamp_ntz, consumption_day_before double, "
             "fetched_at timestamp_ntz, reply_id bigint, position int",
+            key="zone_id",
         )
         schema = f"{TICK_HISTORY_SCHEMA}, zone_id bigint, consumption_day_before double"
         path = f"{self.out}/prices_with_consumption"
@@ -73,9 +74,9 @@ class ConsumptionJoin(StreamJob):
         zoned = with_zone(ticks, self.market)
 
         def rejoined(stored: DataFrame, weeks: Partitions) -> DataFrame:
-            prices = newest(stored.select(zoned.columns).union(zoned), PRICE_KEY, TICK_VERSION)
-            consumption = self.consumption.read(weeks).drop(*REPLY_VERSION)
-            return prices.join(consumption, list(ZONE_KEY), "left")
+            versions = stored.select(zoned.columns).union(zoned)
+            used = self.consumption.read(weeks, keys=versions).drop(*REPLY_VERSION)
+            return newest(versions, PRICE_KEY, TICK_VERSION).join(used, list(ZONE_KEY), "left")
 
         self.joined.update(union_all([ticks, series_weeks]), rejoined)
 

@@ -97,7 +97,7 @@ class RequestPublisher(StreamJob):
 
     def __init__(self, market: Market, out_dir: str | None = None):
         super().__init__(market, out_dir)
-        self.prices = Table.by_week(self.spark, f"{self.out}/prices", PRICE_SCHEMA)
+        self.prices = Table.by_week(self.spark, f"{self.out}/prices", PRICE_SCHEMA, key="series_id")
         self.published = Table.by_key(
             self.spark,
             f"{self.out}/published",
@@ -116,7 +116,8 @@ class RequestPublisher(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         weeks = self.prices.partitions_of(batch.selectExpr("origin AS ts"))
-        known = self.prices.read(weeks).selectExpr("series_id", "ts AS source", "y AS prediction")
+        prices = self.prices.read(weeks, keys=batch)
+        known = prices.selectExpr("series_id", "ts AS source", "y AS prediction")
         answers = (
             hours_after(batch, F.col("horizon"))
             .withColumn("source", plus_hours(day_start("origin"), F.hour("ts")))

@@ -123,7 +123,10 @@ def apply_rows(job, batch_id, rows):
     job.on_batch(job.events(job.spark.createDataFrame(markets.arrow_table(feed, rows))), batch_id)
 
 
-@pytest.mark.parametrize("kind", [prices.LagFeatures, prices.ErrorMonitor, covariates.WeatherWide])
+@pytest.mark.parametrize(
+    "kind",
+    [prices.LagFeatures, prices.ErrorMonitor, forecasts.ModelRetraining, covariates.WeatherWide],
+)
 def test_a_small_batch_reads_one_bucket_of_each_table_and_writes_it_once(
     spark, tmp_path, configure, table_traffic, kind
 ):
