@@ -31,7 +31,7 @@ _WORDWISE_SPLITTERS = [
 ]
 _FIRST_BYTE_OF_COMBINING_MARKS = 0xCC
 _REMEMBERED_BYTES = 32 << 20
-_BYTES_PER_CALL = 1 << 16
+_BYTES_PER_STEP = 1 << 16
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -60,6 +60,7 @@ class Encoder:
         self.tokenizer.no_padding()
         self.wordwise = _is_wordwise(json.loads(definition))
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self._model = self.tokenizer.model
         self._forget()
 
     def _forget(self) -> None:
@@ -78,11 +79,16 @@ class Encoder:
 
     def _by_library(self, texts: pa.Array) -> pa.Array:
         found = [self.ids[:0]]
-        for block in arrays.blocks(texts, _BYTES_PER_CALL):
-            encoded = self.tokenizer.encode_batch_fast(block.to_pylist(), add_special_tokens=False)
-            found.append(pa.array([text.ids for text in encoded], self.ids.type))
+        for block in arrays.blocks(texts, _BYTES_PER_STEP):
+            found.append(pa.array(list(map(self._ids, block.to_pylist())), self.ids.type))
         return pa.concat_arrays(found)
 
+    def _ids(self, text: str) -> list[int]:
+        """One text at a time, as the batch calls start threads that Spark has not allotted."""
+        if self.wordwise and text.isascii() and text.isalpha() and text.islower():
+            return [token.id for token in self._model.tokenize(text)]
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
     def _by_word(self, texts: pa.Array) -> pa.Array:
         if not len(texts):
             return self.ids[:0]
