@@ -35,7 +35,7 @@ class IsolationForest:
 
     @classmethod
     def grow(
-        cls, sample: np.ndarray, n_trees: int = 100, resolution: float = 0.25, seed: int = 0
+        cls, sample: np.ndarray, n_trees: int = 100, resolution: float = 0.05, seed: int = 0
     ) -> IsolationForest:
         """Grow each tree on up to 256 rows. No range counts as narrower than ``resolution``."""
         random = np.random.default_rng(seed)
@@ -54,7 +54,8 @@ class IsolationForest:
                     continue
                 values = rows[:, feature[at]]
                 low[at], high[at], steps[at] = values.min(), values.max(), 1
-                cut[at] = random.uniform(low[at], high[at])
+                if low[at] < high[at]:
+                    cut[at] = random.uniform(low[at], high[at])
                 above = values > cut[at]
                 pending += [(2 * node, rows[~above]), (2 * node + 1, rows[above])]
         return cls(feature, cut, low, high, steps, _usual_path_length(size), resolution)
