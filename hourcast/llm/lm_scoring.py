@@ -55,7 +55,7 @@ def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     for start_marker in range(1, order):
         history = np.roll(grams[-1], 1)
         history[bounds[:-1]] = start_marker
-        grams.append(arrays.mixed(history * arrays.GOLDEN + tokens))
+        grams.append(arrays.mixed(arrays.mixed(history) + tokens))
     return np.stack(grams), bounds
 
 
