@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,6 +31,18 @@ STATISTICS = (
     "n_echoed_words",
 )
 
+_FIELDS = ", ".join(f"{name} long" for name in STATISTICS)
+_SHARES = (
+    ("n_words", "word_chars"),
+    ("n_symbols", "word_chars"),
+    ("n_symbols", "n_words"),
+    ("n_capitals", "word_chars"),
+    ("n_non_letters", "word_chars"),
+    ("n_short_words", "n_words"),
+    ("n_echoed_words", "n_words"),
+    ("n_repeat_words", "n_words"),
+    ("n_dup_lines", "n_lines"),
+)
 _SHORT_WORD_BYTES = 3
 _MIN_GOOD_ROWS = 10
 _SCORE_STEPS = 1000
@@ -90,43 +103,18 @@ def with_rule_statistics(docs: DataFrame) -> DataFrame:
     empty text has no words and fails. Each row, repeated or not, gives one row, and the new columns
     replace any of the same names.
     """
-    fields = ", ".join(f"{name} long" for name in STATISTICS)
-    too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
-    return tasks.with_measures(docs, _statistics, fields).withColumn(
-        "base_failed", (F.col("n_words") < MIN_WORDS) | too_repetitive
-    )
-
-
-def _shares() -> Column:
-    """The forest's inputs. All are ratios, since neither a long nor a short text is a fault."""
-
-    def share(part: str, whole: str) -> Column:
-        return F.col(part) / F.greatest(whole, F.lit(1))
-
-    return F.array(
-        share("n_words", "word_chars"),
-        share("n_symbols", "word_chars"),
-        F.least(share("n_symbols", "n_words"), F.lit(1.0)),
-        share("n_capitals", "word_chars"),
-        share("n_non_letters", "word_chars"),
-        share("n_short_words", "n_words"),
-        share("n_echoed_words", "n_words"),
-        share("n_repeat_words", "n_words"),
-        share("n_dup_lines", "n_lines"),
-    )
+    return tasks.with_measures(docs, _statistics, _FIELDS).withColumn("base_failed", _fails_base())
 
 
-def _matrix(lists: pa.Array) -> np.ndarray:
-    return lists.flatten().to_numpy().reshape(len(lists), -1)
-
+def _fails_base() -> Column:
+    too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
+    return (F.col("n_words") < MIN_WORDS) | too_repetitive
 
-def _anomaly(forest: IsolationForest, shares: Column) -> Column:
-    @F.arrow_udf("double")
-    def anomaly(lists: pa.Array) -> pa.Array:
-        parts = np.array_split(_matrix(lists), tasks.shares(len(lists), _ROWS_PER_WALK))
-        return pa.array(np.concatenate([forest.anomaly(rows) for rows in parts]))
 
-    return anomaly(shares)
+def _shares(counts: Mapping[str, np.ndarray]) -> np.ndarray:
+    """The forest's inputs. All are ratios, since neither a long nor a short text is a fault."""
+    shares = [np.divide(counts[part], np.maximum(counts[whole], 1)) for part, whole in _SHARES]
+    return np.minimum(np.column_stack(shares), 1)
 
 
 @dataclass(frozen=True)
@@ -136,6 +124,25 @@ class QualityModel:
     forest: IsolationForest | None = None
     threshold: float = 1.0
 
+    def anomalies(self, counts: Mapping[str, np.ndarray]) -> np.ndarray:
+        rows = _shares(counts)
+        if not self.forest:
+            return np.zeros(len(rows))
+        parts = np.array_split(rows, tasks.shares(len(rows), _ROWS_PER_WALK))
+        return np.concatenate([self.forest.anomaly(part) for part in parts])
+
+    def anomaly(self) -> Column:
+        """The same for rows that have the columns in ``STATISTICS``."""
+
+        @F.arrow_udf("double")
+        def anomaly(counts: pa.Array) -> pa.Array:
+            return pa.array(self.anomalies(pa.RecordBatch.from_struct_array(counts)))
+
+        return anomaly(F.struct(*STATISTICS))
+
+    def keeps(self) -> Column:
+        return ~_fails_base() & (F.col("anomaly") < self.threshold)
+
 
 def _threshold(good: np.ndarray, bad: np.ndarray, max_good_loss: float) -> float:
     """The cut with the fewest errors on two histograms, and of several such the middle one."""
@@ -163,15 +170,15 @@ def fit_quality(
         .groupBy("doc_id")
         .agg((F.min("quality") == 1).alias("good"))
     )
-    passing = measured.where(~F.col("base_failed")).select("doc_id", _shares().alias("shares"))
+    passing = measured.where(~F.col("base_failed")).select("doc_id", *STATISTICS)
     with Scratch(measured.sparkSession) as scratch:
         labelled = scratch.keep(passing.join(verdicts, "doc_id"))
-        sample = labelled.where("good").orderBy(F.xxhash64("doc_id", "shares")).limit(sample_rows)
-        sample = sample.toArrow()["shares"].combine_chunks()
+        sample = labelled.where("good").orderBy(F.xxhash64("doc_id", *STATISTICS))
+        sample = sample.limit(sample_rows).toArrow()
         if len(sample) < _MIN_GOOD_ROWS:
             return QualityModel()
-        forest = IsolationForest.grow(_matrix(sample))
-        step = F.floor(_anomaly(forest, F.col("shares")) * _SCORE_STEPS).alias("step")
+        forest = IsolationForest.grow(_shares(sample))
+        step = F.floor(QualityModel(forest).anomaly() * _SCORE_STEPS).alias("step")
         histogram = labelled.select("good", step).groupBy("good", "step").count().collect()
     counts = np.zeros((2, _SCORE_STEPS), np.int64)
     for good, step, count in histogram:
@@ -181,13 +188,17 @@ def fit_quality(
 
 def judge_quality(measured: DataFrame, model: QualityModel) -> DataFrame:
     """Add ``anomaly`` (0 without a forest) and ``kept`` to the rows of ``with_rule_statistics``."""
-    anomaly = _anomaly(model.forest, _shares()) if model.forest else F.lit(0.0)
-    return tasks.with_fields(measured, F.struct(anomaly.alias("anomaly"))).withColumn(
-        "kept", ~F.col("base_failed") & (F.col("anomaly") < model.threshold)
-    )
+    judged = tasks.with_fields(measured, F.struct(model.anomaly().alias("anomaly")))
+    return judged.withColumn("kept", model.keeps())
 
 
 def keep_good(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """The rows, unchanged, that pass both the base rules and the forest. Nothing is shuffled."""
-    measured = with_rule_statistics(docs.select("text", F.struct("*").alias("row")))
-    return judge_quality(measured, model).where("kept").select("row.*")
+    """The rows, unchanged, that pass the base rules and the forest, in one step and no shuffle."""
+
+    def measure(texts: pa.Array) -> dict[str, np.ndarray]:
+        counts = _statistics(texts)
+        return counts | {"anomaly": model.anomalies(counts)}
+
+    rows = docs.select("text", F.struct("*").alias("row"))
+    judged = tasks.with_measures(rows, measure, f"{_FIELDS}, anomaly double")
+    return judged.where(model.keeps()).select("row.*")

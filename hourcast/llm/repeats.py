@@ -6,8 +6,7 @@ and each bundle's bytes are cut into overlapping shards.
 1. A shard's suffix array and common prefixes show which of its windows repeat inside it. Only the
    first of each goes on, so a passage leaves a shard once however often it is copied.
 2. Equal windows have the same anchor, the smallest hash of their short substrings. Each shard
-   slices its suffix array by anchor, and ships the slices whose anchor another shard has too. Of
-   wholly equal slices, a task ships only the first.
+   slices its suffix array by anchor, and ships the slices whose anchor another shard has too.
 3. The sorted slices of an anchor meet in one task and are merged by binary search on their bytes.
 
 Hashes only decide where windows meet. Whether two are equal is always decided by their bytes.
@@ -30,7 +29,6 @@ from hourcast.workspace import written
 _RESULT = (
     "n_bytes long, n_removed long, removed array<struct<start: long, end: long>>, kept_bytes binary"
 )
-_MERGE_ORDER = "key", "doc", "bundle", "start"
 _SHARDS_PER_BUNDLE = 4
 _BUNDLES_PER_TASK = 16
 _ROW_BYTES = 64
@@ -52,6 +50,13 @@ class _Bundle:
     def document_at(self, positions: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.bounds, positions, side="right") - 1
 
+    def off_characters(self, positions: np.ndarray, direction: int) -> np.ndarray:
+        """The positions, moved in one direction until none is inside a UTF-8 character."""
+        for _ in range(3):
+            is_inside = self.data.take(positions, mode="clip") & 0xC0 == 0x80
+            positions = positions + direction * (is_inside & ~np.isin(positions, self.bounds))
+        return positions
+
     def shards(self, length: int, size: int) -> Iterator[_Shard]:
         for start in range(0, len(self.data) - length + 1, size):
             data = self.data[start : start + size + length - 1]
@@ -180,15 +185,6 @@ class _Search:
             suffixes=arrays.binary_column(offsets, bounds),
         )
 
-    def settle_copies(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Turn a task's sorted slices into plain repeats where they equal an earlier one."""
-        for batch in batches:
-            columns = dict(zip(batch.column_names, batch.columns))
-            travels = pa.array(np.arange(len(batch)), mask=_equals_earlier_slice(batch))
-            for name in ("key", "doc", "bytes", "suffixes"):
-                columns[name] = columns[name].take(travels)
-            yield self.slice_rows.batch(**columns)
-
     def merge(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The spans to remove, from slices in the order of key and corpus.
 
@@ -239,11 +235,13 @@ class _Search:
         )
         return spans.filter(last >= 0), windows[alive[family[alive] == family[-1]]]
 
-    def cut(self, rows: pa.Table, spans: pa.Table) -> pa.Table:
+    def cut(self, rows: pa.Table, spans: pa.Table, whole_characters: bool) -> pa.Table:
         """Unite the spans of each document and take them out of its text."""
         bundle, spans = _Bundle(rows), spans.sort_by("start")
         starts = spans["start"].to_numpy()
         ends = np.maximum.accumulate(starts + spans["size"].to_numpy())
+        if whole_characters:
+            starts, ends = bundle.off_characters(starts, -1), bundle.off_characters(ends, 1)
         gaps = np.cumsum(starts > np.roll(ends, 1))
         united = arrays.run_bounds(gaps, bundle.document_at(starts))
         starts, ends = starts[united[:-1]], ends[united[1:] - 1]
@@ -269,8 +267,7 @@ class _Search:
 def _equals_earlier_slice(slices: pa.RecordBatch) -> np.ndarray:
     """Such a slice needs no search: all its windows would be found."""
     text, order = (
-        slices[name].dictionary_encode("encode").indices.to_numpy().astype(np.int64)
-        for name in ("bytes", "suffixes")
+        slices[name].dictionary_encode().indices.to_numpy() for name in ("bytes", "suffixes")
     )
     is_copy = np.ones(len(slices), bool)
     is_copy[np.unique(text * len(slices) + order, return_index=True)[1]] = False
@@ -278,12 +275,17 @@ def _equals_earlier_slice(slices: pa.RecordBatch) -> np.ndarray:
 
 
 def find_repeats(
-    docs: DataFrame, min_length: int = 100, shard_bytes: int = 1 << 18, slices_per_key: int = 4096
+    docs: DataFrame,
+    min_length: int = 100,
+    whole_characters: bool = False,
+    shard_bytes: int = 1 << 18,
+    slices_per_key: int = 4096,
 ) -> DataFrame:
     """Remove each byte that lies in a string of ``min_length`` bytes which also starts earlier.
 
     Earlier means in a document of smaller ``doc_id``, or further up in the same one. Matches never
-    cross documents and are judged on the input, so the first occurrence always stays.
+    cross documents and are judged on the input, so the first occurrence always stays. With
+    ``whole_characters``, a character that would lose some of its bytes goes entirely.
 
     Returns a row per input row with all columns but ``text``, and with ``n_bytes``, ``n_removed``,
     ``removed`` (the maximal spans, as half-open UTF-8 offsets) and ``kept_bytes``, which replace
@@ -338,16 +340,18 @@ def find_repeats(
         bundles()
         .cogroup(shared.repartition(n_tasks, "bundle").groupBy("bundle"))
         .applyInArrow(lambda rows, keys: search.index(rows, keys), search.slice_rows.fields)
-        .sortWithinPartitions(*_MERGE_ORDER)
-        .mapInArrow(search.settle_copies, search.slice_rows.fields)
-        .repartition(n_tasks, F.coalesce("key", "bundle"))
-        .sortWithinPartitions(*_MERGE_ORDER)
+        # Side by side, a task's equal slices all but vanish in the shuffle's compression.
+        .sortWithinPartitions("key")
+        .repartition(n_tasks, F.coalesce("key", F.xxhash64("bundle", "start")))
+        .sortWithinPartitions("key", "doc", "bundle", "start")
         .mapInArrow(search.merge, search.span_rows.fields)
     )
     return (
         bundles()
         .cogroup(spans.repartition(n_tasks, "bundle").groupBy("bundle"))
-        .applyInArrow(lambda rows, found: search.cut(rows, found), search.result_rows.fields)
+        .applyInArrow(
+            lambda rows, found: search.cut(rows, found, whole_characters), search.result_rows.fields
+        )
         .select("row.*", *added)
     )
 
@@ -358,14 +362,9 @@ def without_repeats(docs: DataFrame, min_length: int = 100) -> DataFrame:
     A character that loses some of its bytes goes entirely, and so does a document that loses all
     its text. A null text comes back empty.
     """
-
-    @F.arrow_udf("string")
-    def whole_characters(texts: pa.Array) -> pa.Array:
-        return pa.array([text.decode(errors="ignore") for text in texts.to_pylist()], pa.string())
-
     others = F.struct("*").dropFields("text").alias("others")
-    found = find_repeats(docs.select("doc_id", "text", others), min_length)
+    found = find_repeats(docs.select("doc_id", "text", others), min_length, whole_characters=True)
     left = found.where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_bytes")))
-    return left.select("others.*", whole_characters("kept_bytes").alias("text")).select(
+    return left.select("others.*", F.col("kept_bytes").cast("string").alias("text")).select(
         *(f"`{name}`" for name in docs.columns)
     )

@@ -75,6 +75,7 @@ class Encoder:
         ids = pa.concat_arrays(
             [self._by_word(texts.filter(~whole)), self._by_library(texts.filter(whole))]
         ).take(np.argsort(np.argsort(whole, kind="stable")))
+        pa.default_memory_pool().release_unused()
         return ids.flatten().to_numpy(), ids.offsets.to_numpy().astype(np.int64)
 
     def _by_library(self, texts: pa.Array) -> pa.Array:
