@@ -61,6 +61,9 @@ class Encoder:
         self.wordwise = _is_wordwise(json.loads(definition))
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self._model = self.tokenizer.model
+        # The library's own word cache outlives its tokenizer, and so piles up in reused workers.
+        if self.wordwise and hasattr(self._model, "_resize_cache"):
+            self._model._resize_cache(0)
         self._forget()
 
     def _forget(self) -> None:
