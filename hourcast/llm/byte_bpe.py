@@ -23,6 +23,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # and in the high half the rank of merging it with the next part.
 _RANK_UNIT = 1 << 32
 _NO_MERGE = 2**31 - 1
+_FEW_PARTS = 32
 _LONGEST_LISTED_WORD = 32
 _WORDS_PER_TASK = 1 << 15
 
@@ -41,9 +42,10 @@ def _without_absorbed(parts: Column, best: Column) -> Column:
     """Drop the second part of every pair that has the rank of ``best``, the first such pair.
 
     In a run of equal parts the pairs overlap and every other one merges. That is done at once for
-    the first run; later runs merge their first pair now and the others in the next steps.
+    the first run; later runs merge their first pair now and the others in the next steps. A short
+    word, where steps are cheap, leaves all pairs but the first to the next steps.
     """
-    ceiling = best.bitwiseOR(_RANK_UNIT - 1)
+    ceiling, second = best.bitwiseOR(_RANK_UNIT - 1), F.array_position(parts, best).cast("int")
 
     def is_best(at: Column) -> Column:
         return F.coalesce(F.get(parts, at) <= ceiling, F.lit(False))
@@ -60,7 +62,8 @@ def _without_absorbed(parts: Column, best: Column) -> Column:
         run_end = F.when(is_best(first + 1), _start_of(after_run)).otherwise(0)
         return tasks.named(run_end, lambda end: dropping(first, end))
 
-    return tasks.named((F.array_position(parts, best) - 1).cast("int"), from_first)
+    once = F.array_remove(parts, F.get(parts, second))
+    return F.when(F.size(parts) <= _FEW_PARTS, once).otherwise(tasks.named(second - 1, from_first))
 
 
 class ByteBpe:
@@ -109,11 +112,18 @@ class ByteBpe:
 
         def step(parts: Column, _: Column) -> Column:
             def merged(best: Column) -> Column:
-                fewer = tasks.named(_without_absorbed(parts, best), lambda left: reranked(left, best))
+                left = _without_absorbed(parts, best)
+                fewer = tasks.named(left, lambda named_left: reranked(named_left, best))
                 return F.when(best < _NO_MERGE * _RANK_UNIT, fewer).otherwise(parts)
 
             return tasks.named(F.array_min(parts), merged)
 
+        def steps(parts: Column, power: Column) -> Column:
+            """A fold cannot stop early, so steps come in doubling batches that can be skipped."""
+            count = F.least(F.pow(2, power).cast("int"), F.size(parts) - 2)
+            folded = F.aggregate(F.array_repeat(F.lit(0), count), parts, step)
+            return F.when(F.array_min(parts) < _NO_MERGE * _RANK_UNIT, folded).otherwise(parts)
+
         def ids(parts: Column) -> Column:
             return F.transform(
                 F.slice(parts, 1, F.size(parts) - 1),
@@ -123,7 +133,8 @@ class ByteBpe:
         # One more part, which never merges, marks the word's end.
         starts = F.sequence(F.lit(1), size + 1)
         parts = F.transform(starts, lambda start: part(start, F.when(start < size, start + 2)))
-        return F.aggregate(F.array_repeat(F.lit(0), size - 1), parts, step, ids)
+        powers = F.sequence(F.lit(5), F.greatest(F.ceil(F.log2(size)), F.lit(5)))
+        return F.aggregate(powers, parts, steps, ids)
 
     def decode(self, ids: Column) -> Column:
         """The pieces of an array of ids as one binary value. Null and unknown ids add nothing."""
@@ -131,8 +142,15 @@ class ByteBpe:
         return tasks.concatenated(F.transform(ids, lambda token: F.get(pieces, token)))
 
 
-def _word_list(docs: DataFrame, bpe: ByteBpe, limit: int) -> tuple[pa.Array, pa.Array]:
-    """Up to ``limit`` of the corpus's most frequent short words, and their ids."""
+def _prints(words: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    found = [np.empty(0, np.uint64)]
+    for data, bounds in map(arrays.flat_bytes, arrays.blocks(words)):
+        found.append(arrays.fingerprints(data, bounds[:-1], bounds[1:]))
+    return np.concatenate(found)
+
+
+def _word_list(docs: DataFrame, bpe: ByteBpe, limit: int) -> tuple[np.ndarray, pa.Array, pa.Array]:
+    """Up to ``limit`` of the most frequent short words: sorted fingerprints, words and ids."""
     words = docs.select(F.explode(bpe.words(tasks.valid_text())).alias("word"))
     short = words.where(F.octet_length("word") <= _LONGEST_LISTED_WORD)
     with Scratch(docs.sparkSession) as scratch:
@@ -147,13 +165,26 @@ def _word_list(docs: DataFrame, bpe: ByteBpe, limit: int) -> tuple[pa.Array, pa.
         frequent = counts.where(grade >= lowest).select(F.col("word").cast("binary"))
         frequent = frequent.repartition(tasks.shares(listed, _WORDS_PER_TASK))
         found = frequent.select("word", bpe.word_ids(F.col("word")).alias("ids")).toArrow()
-    return found["word"].combine_chunks().cast(pa.string()), found["ids"].combine_chunks()
+    prints = _prints(found["word"])
+    words, ids = found.take(np.argsort(prints)).columns
+    return np.sort(prints), words.combine_chunks().cast(pa.string()), ids.combine_chunks()
+
+
+def _places(words: pa.Array, prints: np.ndarray, listed: pa.Array) -> pa.Array:
+    """Where each word is in the list, or null: found by fingerprint and confirmed by its bytes."""
+    if not len(listed):
+        return pa.nulls(len(words), pa.int64())
+    words = words.dictionary_encode()
+    near = np.searchsorted(prints, _prints(words.dictionary)).clip(max=len(listed) - 1)
+    return pc.if_else(pc.equal(listed.take(near), words.dictionary), near, None).take(words.indices)
 
 
-def _looked_up(texts: pa.Array, listed: pa.Array, listed_ids: pa.Array) -> pa.Array:
+def _looked_up(
+    texts: pa.Array, prints: np.ndarray, listed: pa.Array, listed_ids: pa.Array
+) -> pa.Array:
     """For each text's words: the distinct unlisted ones, and the runs of ids between their uses."""
     words, bounds = texts.flatten(), arrays.bounds_of(texts.value_lengths().to_numpy())
-    places = pc.index_in(words, listed)
+    places = _places(words, prints, listed)
     ids = listed_ids.take(places)
     missing = pc.indices_nonzero(places.is_null()).to_numpy().view(np.int64)
     missing_bounds = np.searchsorted(missing, bounds)

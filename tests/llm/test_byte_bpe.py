@@ -14,7 +14,7 @@ def texts():
     runs = ["".join(chance.choices(letters, k=300)) for letters in ("ab", "ACGT", "0001", "=- \n")]
     scripts = ["".join(chr(chance.randrange(0x3000)) for _ in range(200)) for _ in range(20)]
     made_up = [prose(seed, 300, language) for language in SYLLABLES for seed in range(3)]
-    return [*ODD_TEXTS, *runs, *scripts, *made_up, made_up[0], "a" * 20_001, prose(9, 20_000)]
+    return [*ODD_TEXTS, *runs, *scripts, *made_up, made_up[0], "a" * 300_001, prose(9, 20_000)]
 
 
 @pytest.mark.parametrize(
