@@ -367,5 +367,8 @@ def without_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity
     """One row, unchanged, of each component of ``near_duplicates``: one with its smallest id."""
     classes = _classify(docs, similarity, _BLOCK_SIZE)
     chosen = classes.where("kept").groupBy("root").agg(F.min("identity").alias("identity"))
-    rows = docs.select(_identity(), F.struct("*").alias("row")).join(chosen, "identity", "semi")
-    return rows.dropDuplicates(["identity"]).select("row.*")
+    rows = docs.select(_identity(), F.struct("*").alias("row"))
+    # With flat keys, the join and the removal of repeated rows share one shuffle of the texts.
+    key = {"id_hash": F.xxhash64("identity.doc_id"), "text_hash": F.col("identity.text_hash")}
+    rows, chosen = (side.withColumns(key).drop("identity") for side in (rows, chosen))
+    return rows.join(chosen, list(key)).dropDuplicates(list(key)).select("row.*")

@@ -12,7 +12,7 @@ from hourcast.llm.minhash import MultiIndex
 from hourcast.llm.near_duplicates import Similarity, near_duplicates, without_near_duplicates
 from hourcast.llm.tasks import BROADCAST_SETTING
 from hourcast.workspace import Scratch, small_table
-from tests.llm.corpora import ODD_TEXTS, documents, edited, lower_words, prose
+from tests.llm.corpora import ODD_TEXTS, documents, edited, lower_words, plan_of, prose
 
 
 def shingles(text):
@@ -75,11 +75,14 @@ def test_groups_equal_brute_force_even_in_tiny_tiles_without_broadcasts(spark, c
     assert Counter(map(tuple, found)) == Counter(brute_force(rows))
 
 
-def test_a_huge_group_of_near_copies_keeps_one_row(spark):
+def test_a_huge_group_of_near_copies_keeps_one_row(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
     base = prose(1, 150)
     rows = [(n + 10, edited(base, n, 1) if n % 4 else base) for n in range(3000)]
     rows += [(1, None), (2, None), (3, "alone"), (3, "alone"), (4, edited(base, 0, 12))]
-    left = without_near_duplicates(documents(spark, rows, "identity", "row")).collect()
+    unique = without_near_duplicates(documents(spark, rows, "identity", "row"))
+    assert plan_of(unique).count("hashpartitioning(id_hash") == 2
+    left = unique.collect()
     assert sorted(left) == sorted((*row, "identity", "row") for row in {rows[0], *rows[-5:]})
 
 
