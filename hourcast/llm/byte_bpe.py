@@ -72,7 +72,9 @@ class ByteBpe:
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         if any(bytes([value]) not in ranks for value in range(256)):
             raise ValueError("a byte-level vocabulary needs a rank for each of the 256 bytes")
-        self._pattern = f"(?U){pattern}"
+        # No contraction starts like a word, so trying words first finds the same matches sooner.
+        shortcut = r" ?\p{L}+|" if pattern == SPLIT_PATTERN else ""
+        self._pattern = f"(?U){shortcut}{pattern}"
         # Spark searches a map from front to back, so the rank map is cut into tiny ones by hash.
         self._n_maps = 1 << (len(ranks).bit_length() - 2)
         maps, pieces = [{} for _ in range(self._n_maps)], [None] * (max(ranks.values()) + 1)
