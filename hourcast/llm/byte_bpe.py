@@ -4,21 +4,20 @@ from __future__ import annotations
 
 import base64
 import zlib
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.llm import arrays, tasks
+from hourcast.llm.word_split import character_classes, split_words
 from hourcast.workspace import Scratch
 
-# The split pattern that belongs to GPT-2 style rank files.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 # While a word is folded, each of its parts is one number: its first byte's place in the low half,
 # and in the high half the rank of merging it with the next part.
 _RANK_UNIT = 1 << 32
@@ -69,12 +68,9 @@ def _without_absorbed(parts: Column, best: Column) -> Column:
 class ByteBpe:
     """Column expressions for one trained vocabulary, whose ranks are literals in the plan."""
 
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
+    def __init__(self, ranks: Mapping[bytes, int]):
         if any(bytes([value]) not in ranks for value in range(256)):
             raise ValueError("a byte-level vocabulary needs a rank for each of the 256 bytes")
-        # No contraction starts like a word, so trying words first finds the same matches sooner.
-        shortcut = r" ?\p{L}+|" if pattern == SPLIT_PATTERN else ""
-        self._pattern = f"(?U){shortcut}{pattern}"
         # Spark searches a map from front to back, so the rank map is cut into tiny ones by hash.
         self._n_maps = 1 << (len(ranks).bit_length() - 2)
         maps, pieces = [{} for _ in range(self._n_maps)], [None] * (max(ranks.values()) + 1)
@@ -84,12 +80,8 @@ class ByteBpe:
         self._rank_maps = tasks.literal(maps, "array<map<string, int>>")
         self._pieces = tasks.literal(pieces, "array<binary>")
 
-    def words(self, text: Column) -> Column:
-        """The matches of the split pattern."""
-        return F.regexp_extract_all(text, F.lit(self._pattern), 0)
-
     def word_ids(self, word: Column) -> Column:
-        """The ids of one non-empty binary word."""
+        """The ids of one non-empty binary word. A word that has a rank of its own is one id."""
         return tasks.named(self._rank_maps, lambda maps: self._folded(word, maps))
 
     def _folded(self, word: Column, maps: Column) -> Column:
@@ -136,7 +128,9 @@ class ByteBpe:
         starts = F.sequence(F.lit(1), size + 1)
         parts = F.transform(starts, lambda start: part(start, F.when(start < size, start + 2)))
         powers = F.sequence(F.lit(5), F.greatest(F.ceil(F.log2(size)), F.lit(5)))
-        return F.aggregate(powers, parts, steps, ids)
+        whole = rank(F.lit(1), size + 1)
+        folded = F.aggregate(powers, parts, steps, ids)
+        return F.when(whole.isNull(), folded).otherwise(F.array(whole))
 
     def decode(self, ids: Column) -> Column:
         """The pieces of an array of ids as one binary value. Null and unknown ids add nothing."""
@@ -151,12 +145,25 @@ def _prints(words: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.concatenate(found)
 
 
-def _word_list(docs: DataFrame, bpe: ByteBpe, limit: int) -> tuple[np.ndarray, pa.Array, pa.Array]:
-    """Up to ``limit`` of the most frequent short words: sorted fingerprints, words and ids."""
-    words = docs.select(F.explode(bpe.words(tasks.valid_text())).alias("word"))
-    short = words.where(F.octet_length("word") <= _LONGEST_LISTED_WORD)
-    with Scratch(docs.sparkSession) as scratch:
-        counts = scratch.keep(short.groupBy("word").count().where(F.col("count") > 1))
+def _word_counts(docs: DataFrame, classes: Broadcast) -> DataFrame:
+    """Each short ``word`` with its ``count``. A batch of texts hands each of its words on once."""
+    layout = tasks.Layout("word binary, count long")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, _ = split_words(batch["text"], classes.value)
+            distinct, counts = words.value_counts().flatten()
+            is_short = pc.less_equal(pc.binary_length(distinct), _LONGEST_LISTED_WORD)
+            yield layout.batch(word=distinct, count=counts).filter(is_short)
+
+    counted = docs.select(tasks.valid_text().alias("text")).mapInArrow(count, layout.fields)
+    return counted.groupBy("word").agg(F.sum("count").alias("count"))
+
+
+def _word_list(words: DataFrame, bpe: ByteBpe, limit: int) -> tuple[np.ndarray, pa.Array, pa.Array]:
+    """Up to ``limit`` of the most frequent counted words: sorted fingerprints, words and ids."""
+    with Scratch(words.sparkSession) as scratch:
+        counts = scratch.keep(words.where(F.col("count") > 1))
         # Grades of about 4% in frequency keep the histogram small for any corpus.
         grade = F.floor(16 * F.log2("count"))
         listed, lowest = 0, float("inf")
@@ -164,12 +171,12 @@ def _word_list(docs: DataFrame, bpe: ByteBpe, limit: int) -> tuple[np.ndarray, p
             if listed + n_words > limit:
                 break
             listed, lowest = listed + n_words, step
-        frequent = counts.where(grade >= lowest).select(F.col("word").cast("binary"))
+        frequent = counts.where(grade >= lowest).select("word")
         frequent = frequent.repartition(tasks.shares(listed, _WORDS_PER_TASK))
         found = frequent.select("word", bpe.word_ids(F.col("word")).alias("ids")).toArrow()
     prints = _prints(found["word"])
-    words, ids = found.take(np.argsort(prints)).columns
-    return np.sort(prints), words.combine_chunks().cast(pa.string()), ids.combine_chunks()
+    found = found.take(np.argsort(prints))
+    return np.sort(prints), found["word"].combine_chunks(), found["ids"].combine_chunks()
 
 
 def _places(words: pa.Array, prints: np.ndarray, listed: pa.Array) -> pa.Array:
@@ -182,10 +189,9 @@ def _places(words: pa.Array, prints: np.ndarray, listed: pa.Array) -> pa.Array:
 
 
 def _looked_up(
-    texts: pa.Array, prints: np.ndarray, listed: pa.Array, listed_ids: pa.Array
+    words: pa.Array, bounds: np.ndarray, prints: np.ndarray, listed: pa.Array, listed_ids: pa.Array
 ) -> pa.Array:
     """For each text's words: the distinct unlisted ones, and the runs of ids between their uses."""
-    words, bounds = texts.flatten(), arrays.bounds_of(texts.value_lengths().to_numpy())
     places = _places(words, prints, listed)
     ids = listed_ids.take(places)
     missing = pc.indices_nonzero(places.is_null()).to_numpy().view(np.int64)
@@ -208,21 +214,23 @@ def _looked_up(
 def encode_texts(docs: DataFrame, bpe: ByteBpe, max_listed_words: int = 1 << 20) -> DataFrame:
     """Add ``ids``, the encoding of each whole ``text`` without special tokens.
 
-    Merges are folded over distinct words. The corpus's most frequent words of up to 32 bytes, at
-    most ``max_listed_words``, are folded once and broadcast; any other word is folded once in each
-    text that has it. So no text is shuffled, and the limit never changes a result.
+    Merges are folded over distinct words, the matches of ``word_split.SPLIT_PATTERN``. The corpus's
+    most frequent words of up to 32 bytes, at most ``max_listed_words``, are folded once and
+    broadcast; any other word is folded once in each text that has it. So no text is shuffled, and
+    the limit never changes a result.
 
     Of equally ranked pairs the first merges first. A null text is empty and has no ids. Each row,
-    repeated or not, gives one row, and ``ids`` replaces a column of that name. Letters and digits
-    are those of the JVM's Unicode version.
+    repeated or not, gives one row, and ``ids`` replaces a column of that name. An empty table gives
+    an empty one.
     """
-    spark = docs.sparkSession
-    tasks.bound_batches(spark)
-    listed = spark.sparkContext.broadcast(_word_list(docs, bpe, max_listed_words))
+    tasks.bound_batches(docs.sparkSession)
+    context = docs.sparkSession.sparkContext
+    classes = context.broadcast(character_classes())
+    listed = context.broadcast(_word_list(_word_counts(docs, classes), bpe, max_listed_words))
 
-    @F.arrow_udf("unlisted array<string>, uses array<int>, runs array<array<int>>")
+    @F.arrow_udf("unlisted array<binary>, uses array<int>, runs array<array<int>>")
     def look_up(texts: pa.Array) -> pa.Array:
-        return _looked_up(texts, *listed.value)
+        return _looked_up(*split_words(texts, classes.value), *listed.value)
 
     def interleaved(found: Column, folded: Column) -> Column:
         def with_next_word(run: Column, use: Column) -> Column:
@@ -232,7 +240,7 @@ def encode_texts(docs: DataFrame, bpe: ByteBpe, max_listed_words: int = 1 << 20)
 
     name = tasks.spare_name()
     found = F.col(name)
-    folded = F.transform(found.unlisted.cast("array<binary>"), lambda word: bpe.word_ids(word))
+    folded = F.transform(found.unlisted, lambda word: bpe.word_ids(word))
     ids = tasks.named(folded, lambda words: interleaved(found, words))
-    looked_up = docs.withColumn(name, F.explode(F.array(look_up(bpe.words(tasks.valid_text())))))
+    looked_up = docs.withColumn(name, F.explode(F.array(look_up(tasks.valid_text()))))
     return tasks.with_fields(looked_up, F.struct(ids.alias("ids"))).drop(name)

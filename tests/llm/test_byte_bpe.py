@@ -4,8 +4,9 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from hourcast.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, encode_texts, read_ranks
+from hourcast.llm.byte_bpe import ByteBpe, encode_texts, read_ranks
 from hourcast.llm.tokenizer import tokenizer_file
+from hourcast.llm.word_split import SPLIT_PATTERN
 from tests.llm.corpora import ODD_TEXTS, SYLLABLES, documents, plan_of, prose
 
 
@@ -14,6 +15,7 @@ def texts():
     runs = ["".join(chance.choices(letters, k=300)) for letters in ("ab", "ACGT", "0001", "=- \n")]
     scripts = ["".join(chr(chance.randrange(0x3000)) for _ in range(200)) for _ in range(20)]
     made_up = [prose(seed, 300, language) for language in SYLLABLES for seed in range(3)]
+    scripts.append("a\U00031350's \U0001e4d0'll 1\U0001e4f0.")
     return [*ODD_TEXTS, *runs, *scripts, *made_up, made_up[0], "a" * 300_001, prose(9, 20_000)]
 
 
@@ -38,3 +40,10 @@ def test_empty_tables_unknown_ids_and_partial_vocabularies(spark):
     assert spark.range(1).select(bpe.decode(ids)).first()[0] == b"\xff\0"
     with pytest.raises(ValueError, match="256 bytes"):
         ByteBpe({b"a": 0})
+
+
+def test_a_ranked_word_is_one_id_even_if_no_merges_lead_to_it(spark):
+    ranks = {bytes([value]): value for value in range(256)} | {b"abc": 256}
+    library = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    (row,) = encode_texts(documents(spark, [(1, "abc.abcd")]), ByteBpe(ranks)).collect()
+    assert row.ids == library.encode_ordinary("abc.abcd") == [256, *b".abcd"]
