@@ -17,7 +17,7 @@ from hourcast.functions.numeric import TRAINING_FLOOR
 from hourcast.models.inputs import Inputs
 from hourcast.operators.recursion import roll_forward
 from hourcast.operators.skew import task_count
-from hourcast.workspace import Folder, Scratch, side_by_side
+from hourcast.workspace import Folder, Scratch, replace_folder, side_by_side
 
 # Every tree level is a Spark job, so tasks must be large enough to be worth scheduling.
 _MIN_TASK_ROWS = 50_000
@@ -138,7 +138,7 @@ class SharedModel:
 
     def save(self, path: str) -> None:
         if self.trees:
-            self.trees.write().overwrite().save(path)
+            replace_folder(SparkSession.active(), path, self.trees.save)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> SharedModel:

@@ -17,6 +17,7 @@ from hourcast.plans.features.frame import feature_columns
 from hourcast.plans.forecasts.design import Design, recipe_for
 from hourcast.plans.forecasts.runs import backtest_boosted_trees, run_forecast
 from hourcast.sources.feeds import PRICE_KEY
+from hourcast.sources.files import save_log
 from hourcast.sources.market import Market
 from hourcast.sources.staging import publish
 from hourcast.workspace import Scratch, output_folder
@@ -59,8 +60,7 @@ def fold_training_curves(
         key, scores = ["series_id", "fold"], fold_scores(ensemble.backtest(observed), ["series_id"])
         by_fold = {fold: model.training_curves() for fold, model in enumerate(ensemble.models)}
         curves = stacked(by_fold, "fold").join(scores.selectExpr(*key, "mape AS fold_mape"), key)
-        curves.write.csv(log, mode="overwrite", sep="\t", header=True)
-    return spark.read.csv(log, curves.schema, sep="\t", header=True)
+        return save_log(curves, log)
 
 
 def attach_forecast(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.sources.schemas import COLUMNS, declared_schema
+from hourcast.workspace import replace_folder
 
 # Fetch times decide which version wins, so JSON must keep their microseconds.
 _JSON_WRITE_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -71,8 +72,15 @@ def read_stream(
 
 
 def land_json(rows: DataFrame, path: str) -> None:
-    rows.write.mode("overwrite").options(**_JSON_WRITE_OPTIONS).json(path)
+    replace_folder(rows.sparkSession, path, rows.write.options(**_JSON_WRITE_OPTIONS).json)
 
 
 def land_csv(rows: DataFrame, path: str) -> None:
-    rows.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    replace_folder(rows.sparkSession, path, rows.write.options(**_CSV_OPTIONS).csv)
+
+
+def save_log(rows: DataFrame, path: str) -> DataFrame:
+    """Write a tab-separated log in place of the last one at ``path`` and read it back."""
+    layout = {"sep": "\t", "header": True}
+    replace_folder(rows.sparkSession, path, rows.write.options(**layout).csv)
+    return rows.sparkSession.read.csv(path, rows.schema, **layout)

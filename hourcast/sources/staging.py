@@ -11,10 +11,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourcast.workspace import Folder, Scratch, side_by_side
+from hourcast.workspace import REPLACED, STAGED, Folder, Scratch, side_by_side
 
-# Readers skip names with a leading underscore.
-_STAGED, _REPLACED = "_staged", "_replaced"
 _NAMES, _COMPLETE = "_NAMES", "_COMPLETE"
 
 
@@ -22,7 +20,7 @@ class Staging(Scratch):
     """New versions of some folders in ``target``, which has one writer at a time."""
 
     def __init__(self, spark: SparkSession, target: str):
-        super().__init__(spark, f"{target}/{_STAGED}")
+        super().__init__(spark, f"{target}/{STAGED}")
         self._target = Folder(spark, target)
         self.new = Folder(spark, f"{self.path}/new")
 
@@ -40,7 +38,7 @@ class Staging(Scratch):
 
 def _swap_in(stage: Folder, target: Folder, own: Collection[str] = ()) -> None:
     """Can be repeated after a stop at any point, as a folder leaves the stage when it is done."""
-    kept = f"{target.path}/{_REPLACED}/{stage.path.rpartition('/')[2]}"
+    kept = f"{target.path}/{REPLACED}/{stage.path.rpartition('/')[2]}"
     for name in stage.read_text(_NAMES).splitlines():
         if stage.holds(f"new/{name}"):
             if target.holds(name):
@@ -50,8 +48,8 @@ def _swap_in(stage: Folder, target: Folder, own: Collection[str] = ()) -> None:
 
 def finish_staged(spark: SparkSession, target: str) -> None:
     """Finish any swap that an earlier run began but did not see through."""
-    for name in Folder(spark, f"{target}/{_STAGED}").names():
-        stage = Folder(spark, f"{target}/{_STAGED}/{name}")
+    for name in Folder(spark, f"{target}/{STAGED}").names():
+        stage = Folder(spark, f"{target}/{STAGED}/{name}")
         if stage.holds(_COMPLETE):
             _swap_in(stage, Folder(spark, target))
 

@@ -6,6 +6,7 @@ been written survives the loss of any executor.
 
 from __future__ import annotations
 
+import posixpath
 import sys
 import tempfile
 import uuid
@@ -23,6 +24,9 @@ from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Where new folders wait, and where those they replace are kept. Readers skip such names.
+STAGED, REPLACED = "_staged", "_replaced"
+
 T = TypeVar("T")
 
 
@@ -58,9 +62,26 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return str(out_dir).rstrip("/") if out_dir else new_folder(spark, "run")
 
 
+def replace_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Let ``write`` make the folder at ``path``, without deleting one that is there already.
+
+    That one stays readable until the new one is whole, so it survives a failed write and may be
+    among its inputs. It is then kept under ``_replaced``, beside the new one.
+    """
+    parent, name = posixpath.split(path.rstrip("/"))
+    target = Folder(spark, parent or ".")
+    if not target.holds(name):
+        write(path)
+        return
+    with Scratch(spark, f"{target.path}/{STAGED}") as stage:
+        write(f"{stage.path}/{name}")
+        target.move(name, f"{target.path}/{REPLACED}/{uuid.uuid4().hex}/{name}")
+        stage.move(name, path)
+
+
 def save(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table in place of the last one at ``path`` and read it back."""
-    rows.write.mode("overwrite").parquet(path)
+    replace_folder(rows.sparkSession, path, rows.write.parquet)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

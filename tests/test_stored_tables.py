@@ -11,7 +11,7 @@ from hourcast.plans.baselines import archive
 from hourcast.plans.features.prices import refresh_lag_features
 from hourcast.plans.ingest.revisions import merge_price_replies
 from hourcast.sources.tables import BUCKETS_SETTING, Table
-from hourcast.workspace import Folder, Scratch, shared_folder, small_table
+from hourcast.workspace import Folder, Scratch, save, shared_folder, small_table
 from tests.compare import assert_matches_sql, stated
 from tests.markets import at
 
@@ -134,6 +134,23 @@ def test_a_stopped_backfill_resumes_without_redoing_days(spark, odd_dir, tmp_pat
     assert finished < data_files(tmp_path / "backfill")
 
 
+def test_a_saved_table_survives_a_failed_rewrite(spark, tmp_path):
+    path = str(tmp_path / "numbers")
+    save(spark.range(3), path)
+    with pytest.raises(Exception, match="feed broke"):
+        save(spark.range(1).selectExpr("bigint(raise_error('feed broke')) AS id"), path)
+    assert spark.read.parquet(path).count() == 3
+
+
+def test_a_table_can_be_rewritten_from_itself_and_its_last_version_is_kept(spark, tmp_path):
+    path = str(tmp_path / "numbers")
+    first = save(spark.range(3), path)
+    assert save(first.where("id = 2"), path).collect() == [(2,)]
+    (kept,) = tmp_path.glob("_replaced/*/numbers")
+    assert spark.read.parquet(str(kept)).count() == 3
+    assert spark.read.parquet(str(tmp_path), recursiveFileLookup=True).count() == 1
+
+
 def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.iterdir())
