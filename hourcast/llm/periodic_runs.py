@@ -1,14 +1,15 @@
 """Stretches of a text that say the same words over and over, as stuck generators and spam do.
 
 Every run contains a Lyndon word as long as its period, under the order of the words or under its
-opposite, and that word reaches from its position to the next smaller suffix (Bannai et al.). So each
-position has two candidate periods. A candidate is extended to the right in the suffix tree of the
-text, and to the left in that of its reversal, in constant time each.
+opposite, and that word reaches from its position to the next smaller suffix (Bannai et al.). So
+each position has two candidate periods. A candidate is extended to the right in the suffix tree of
+the text, and to the left in that of its reversal, in constant time each.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from hourcast.llm import arrays, tasks
 from hourcast.llm.suffix_tree import RangeMinima, SuffixTrees
 
+_FIELDS = ("start", "length", "period")
 _RUN = "struct<start: long, length: long, period: long>"
 
 
@@ -104,7 +106,7 @@ def _measured(texts: pa.Array, rule: RunRule) -> dict[str, pa.Array]:
 
     run_bounds = np.searchsorted(start, bounds)
     own_start = start - bounds[arrays.owners(run_bounds)]
-    runs = pa.StructArray.from_arrays([own_start, length, period], ["start", "length", "period"])
+    runs = pa.StructArray.from_arrays([own_start, length, period], _FIELDS)
     opened, closed = (np.bincount(start + n, minlength=len(words) + 1) for n in (period, length))
     is_kept = np.cumsum(opened - closed)[:-1] == 0
     kept = arrays.list_column(words.filter(is_kept), arrays.bounds_of(is_kept)[bounds])
@@ -125,11 +127,11 @@ def find_runs(docs: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
 
     A null or empty text has no words and no runs, and collapses to the empty text. A text of any
     length is searched whole, in n log n time and with about 500 bytes a word. Every row is judged
-    alone, so repeated rows stay repeated and an empty table stays empty. Other columns pass through,
-    except those with the three new names, which are replaced.
+    alone, so repeated rows stay repeated and an empty table stays empty. Other columns pass
+    through, except those with the three new names, which are replaced.
     """
     fields = f"n_words long, runs array<{_RUN}>, collapsed string"
-    return tasks.with_measures(docs, lambda texts: _measured(texts, rule), fields, tasks.valid_text())
+    return tasks.with_measures(docs, partial(_measured, rule=rule), fields, tasks.valid_text())
 
 
 def most_repeated(runs: Column | str) -> Column:
@@ -144,9 +146,7 @@ def most_repeated(runs: Column | str) -> Column:
 
 def run_report(docs: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
     """Per document, its number of runs, the most repeated one, and digests of the full results."""
-    lines = F.transform(
-        "runs", lambda run: F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"])
-    )
+    lines = F.transform("runs", lambda r: F.format_string("%d,%d,%d\n", *map(r.getField, _FIELDS)))
     return (
         find_runs(docs.select("doc_id", "text"), rule)
         .withColumn("top", most_repeated("runs"))

@@ -54,7 +54,7 @@ def grow_tree(text: list[int]) -> tuple[list[int], list[int], list[int]]:
     for end, symbol in enumerate(text):
         unlinked = 0
         while True:
-            # The suffixes from ``first`` on have no leaf yet; ``node`` lies on the path of the first.
+            # Suffix ``first`` is the longest without a leaf, and ``node`` lies on its path.
             length = end - first
             branch = text[first + depth]
             child = edges.get(branch)
@@ -145,7 +145,7 @@ def euler_tour(parent: np.ndarray, branch: np.ndarray) -> np.ndarray:
 
 
 class SuffixTrees:
-    """The trees of a ragged column of symbols from 0 up, in which each row ends in a mark of its own.
+    """The trees of a ragged column of symbols from 0 up, whose rows end in marks of their own.
 
     ``rank`` orders the suffixes of each row.
     """
@@ -156,7 +156,7 @@ class SuffixTrees:
         visits = np.flatnonzero(tour < len(symbols))
         self.rank = np.empty(len(symbols), np.int32)
         self.rank[tour[visits]] = np.arange(len(symbols))
-        # Queries begin and end at leaves, so one minimum stands for the tour from a leaf to the next.
+        # Queries begin and end at leaves, so one minimum stands for the tour between two leaves.
         shallowest = np.minimum.reduceat(depth[tour], visits).astype(np.int32)
         self._ancestors = RangeMinima(shallowest, int(np.diff(bounds).max()))
 

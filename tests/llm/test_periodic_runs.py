@@ -70,13 +70,13 @@ def test_all_runs_are_found_once(rows, min_words, min_periods):
 
 
 def test_texts_equal_brute_force_and_are_not_shuffled(spark):
-    chance = random.Random(0)
+    draw = random.Random(0).randint
     loops = [
-        " ".join(f"{prose(n + k, chance.randint(1, 12))}\n" * chance.randint(1, 9) for k in range(6))
-        for n in range(40)
+        "".join(f"{prose(n + k, draw(1, 12))}\n" * draw(1, 9) for k in range(6)) for n in range(40)
     ]
     nested = ("go " * 25 + "stop ") * 3
-    texts = [*ODD_TEXTS, *loops, nested, fibonacci_word(12), "Ha ha " * 12, "ha " * 23, prose(0, 300)]
+    texts = [*ODD_TEXTS, *loops, nested, fibonacci_word(12), prose(0, 300)]
+    texts += ["Ha ha " * 12, "ha " * 23]
     rows = [*enumerate(texts), (None, nested), (3, nested), (3, nested)]
     found = find_runs(documents(spark, rows, "runs", "collapsed", "start", "a.b"))
     assert "Exchange" not in plan_of(found)
