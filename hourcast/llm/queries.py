@@ -9,6 +9,7 @@ from hourcast.llm import language_id, lm_scoring, nearest, packing, quality
 from hourcast.llm.byte_bpe import ByteBpe, encode_texts, read_ranks
 from hourcast.llm.near_duplicates import near_duplicates
 from hourcast.llm.repeats import find_repeats
+from hourcast.llm.sharding import shard_with_copies
 from hourcast.llm.tokenizer import tokenizer_file
 from hourcast.llm.url_rules import judge_urls
 from hourcast.operators.skew import leaves_cores_idle
@@ -137,3 +138,14 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "kept",
         "anomaly",
     )
+
+
+def document_shards(spark: SparkSession, data_dir: str, n_shards: int = 24) -> DataFrame:
+    """Each document's place in shards that keep equal texts together.
+
+    The ``law`` is ``rows``: counts are at most one apart. Another shard count means a new
+    assignment, so there is no ``grown_shard``.
+    """
+    return shard_with_copies(read_table(spark, data_dir, "documents"), n_shards).selectExpr(
+        "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )
