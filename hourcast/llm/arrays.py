@@ -105,6 +105,16 @@ def binary_column(flat: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
+def binary_rows(matrix: np.ndarray) -> pa.Array:
+    """Each row of a matrix as one binary value."""
+    return binary_column(matrix.ravel(), matrix.shape[1] * np.arange(len(matrix) + 1))
+
+
+def matrix_of(rows: pa.Array | pa.ChunkedArray, dtype: np.dtype) -> np.ndarray:
+    """The matrix that ``binary_rows`` made a non-empty column from."""
+    return flat_bytes(rows)[0].view(dtype).reshape(len(rows), -1)
+
+
 def list_column(flat: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), flat)
 
