@@ -2,8 +2,14 @@
 
 import random
 import re
+import shutil
 import string
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from tokenizers import Tokenizer
+
+from hourcast.llm.tokenizer import tokenizer_file
 from hourcast.workspace import small_table
 
 SYLLABLES = {
@@ -63,5 +69,21 @@ def documents(spark, rows, *clashing):
     return small_table(spark, [(*row, *clashing) for row in rows], schema)
 
 
+def write_odd_corpus(sample_dir, folder):
+    """The sample documents followed by the odd texts. Returns each text by id, null as empty."""
+    sample = pq.read_table(f"{sample_dir}/documents.parquet").sort_by("doc_id")
+    odd = [{"doc_id": n, "text": text} for n, text in enumerate(ODD_TEXTS * 5, start=10**6)]
+    docs = pa.concat_tables([sample, pa.Table.from_pylist(odd, sample.schema)])
+    pq.write_table(docs, folder / "documents.parquet")
+    shutil.copy(f"{sample_dir}/labels.parquet", folder)
+    return {row["doc_id"]: row["text"] or "" for row in docs.to_pylist()}
+
+
+def word_ids(texts):
+    library = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    encoded = library.encode_batch_fast(list(texts.values()), add_special_tokens=False)
+    return {doc_id: text.ids for doc_id, text in zip(texts, encoded)}
+
+
 def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
