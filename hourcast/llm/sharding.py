@@ -20,15 +20,17 @@ from pyspark.sql import functions as F
 from hourcast.llm import tasks
 from hourcast.workspace import Scratch, written
 
-_MIN_SALTS = 1024
+_MIN_SALTS = 256
 _ROWS_PER_SALT = 1 << 20
-# Neighbours draw lots for who moves, so one pass without a move does not yet mean the end.
-_IDLE_PASSES = 2
+_PASSES = 12
+# Propagation has settled when so many passes in a row move no more than this share of its nodes.
+_QUIET_PASSES, _QUIET_SHARE = 2, 0.01
+_UNLINKED = -1
 
 
-def _salt(member: str, n_rows: int) -> Column:
+def _salt(member: str, n_rows: int, at_least: int = _MIN_SALTS) -> Column:
     """Splits any key of a table of ``n_rows`` into parts of about a million rows at most."""
-    n_salts = max(_MIN_SALTS, tasks.shares(n_rows, _ROWS_PER_SALT))
+    n_salts = max(at_least, tasks.shares(n_rows, _ROWS_PER_SALT))
     return F.pmod(F.xxhash64(member), F.lit(n_salts)).cast("int")
 
 
@@ -54,39 +56,29 @@ def _interval_of(value: Column, starts: Sequence[int], first: int = 0) -> Column
 
 
 class _Propagation:
-    """The shards of the linked documents, stored anew after every pass."""
+    """The shards of the linked ones among stored ``docs`` with unique ids, pass after pass."""
 
-    def __init__(self, ids: DataFrame, links: DataFrame, n_shards: int, scratch: Scratch):
-        self._scratch, self._n_rows = scratch, ids.count()
+    def __init__(self, docs: DataFrame, links: DataFrame, n_shards: int, scratch: Scratch):
+        self._docs, self._scratch, self._n_rows = docs, scratch, docs.count()
         whole, left_over = divmod(self._n_rows, n_shards)
         self._capacity = [whole + (shard < left_over) for shard in range(n_shards)]
 
-        self._arcs = scratch.keep(self._arcs_among(ids, links))
-        linked = self._arcs.groupBy(F.col("neighbour").alias("doc_id")).agg(
-            F.collect_set("salt").alias("salts"), F.count("*").alias("degree")
-        )
+        both_ways = "stack(2, a, b, b, a) AS (doc_id, neighbour)"
+        arcs = links.toDF("a", "b").where("a != b").selectExpr(both_ways).distinct()
+        self._arcs = scratch.keep(arcs.withColumn("salt", _salt("doc_id", self._n_rows)))
+        ends = self._arcs.groupBy(F.col("neighbour").alias("doc_id"))
+        linked = ends.agg(F.collect_set("salt").alias("salts")).join(docs, "doc_id")
         in_turn = (F.col("place") % n_shards).cast("int")
         self._store(_numbered(linked, self._n_rows).withColumn("shard", in_turn), F.lit(False))
 
-    def _arcs_among(self, ids: DataFrame, links: DataFrame) -> DataFrame:
-        """Both directions of each link between two of the ids, with the ``salt`` of ``doc_id``."""
-        arcs = links.toDF("a", "b").where("a != b")
-        arcs = arcs.selectExpr("least(a, b) AS doc_id", "greatest(a, b) AS neighbour").distinct()
-        turned = ["neighbour AS doc_id", "doc_id AS neighbour"]
-        for _ in turned:
-            salted = arcs.withColumn("salt", _salt("neighbour", self._n_rows))
-            known = salted.select("doc_id", "salt").distinct().join(ids, "doc_id")
-            arcs = salted.join(known, ["doc_id", "salt"], "semi").selectExpr(*turned)
-        both_ways = f"inline(array(struct(doc_id, neighbour), struct({', '.join(turned)})))"
-        return arcs.selectExpr(both_ways).withColumn("salt", _salt("doc_id", self._n_rows))
-
-    def _store(self, placed: DataFrame, has_moved: Column) -> int:
-        columns = ["doc_id", "salts", "degree", "shard", has_moved.alias("has_moved")]
+    def _store(self, placed: DataFrame, has_moved: Column) -> float:
+        """Take note of the shards and the room in them, and return the share of moved nodes."""
+        columns = ["doc_id", "salts", "shard", has_moved.alias("has_moved")]
         self._placed = self._scratch.keep(placed.select(columns))
         counts = self._placed.groupBy("shard").agg(F.count("*"), F.count_if("has_moved")).collect()
         loads = {shard: load for shard, load, _ in counts}
         self._room = [size - loads.get(shard, 0) for shard, size in enumerate(self._capacity)]
-        return sum(n_moved for *_, n_moved in counts)
+        return sum(n_moved for *_, n_moved in counts) / max(sum(loads.values()), 1)
 
     def _told_to_neighbours(self, nodes: DataFrame, *columns: Column | str) -> DataFrame:
         """One row for each neighbour of the nodes, as ``doc_id``, with some columns of the node."""
@@ -94,17 +86,25 @@ class _Propagation:
         return self._arcs.join(nodes.select(*address, *columns), ["neighbour", "salt"])
 
     def _room_in(self, shard: str) -> Column:
-        return F.get(F.lit(self._room), shard)
+        return F.get(tasks.literal(self._room, "array<long>"), shard)
 
     def _wishes(self, draw: int) -> DataFrame:
-        """The nodes that would ``gain`` neighbours in a ``target`` shard, each with a ``claim``."""
+        """The nodes that would ``gain`` neighbours in a ``target`` shard, each with a ``claim``.
+
+        A node ``is_last`` if its id is above all its neighbours'. No two such nodes are linked.
+        """
         votes = self._told_to_neighbours(self._placed, F.col("shard").alias("target"))
-        tallies = votes.groupBy("doc_id", "target").count().join(self._placed, "doc_id")
+        tallies = votes.groupBy("doc_id", "target").agg(
+            F.count("*").alias("count"), F.max("neighbour").alias("neighbour")
+        )
         has_room, lot = self._room_in("target") > 0, F.xxhash64("doc_id", "target", F.lit(draw))
         at_home = F.max(F.when(F.col("target") == F.col("shard"), F.col("count")).otherwise(0))
-        best = tallies.groupBy("doc_id", "salts", "degree", "shard").agg(
+        by_node = tallies.join(self._placed, "doc_id").groupBy("doc_id", "salts", "shard")
+        best = by_node.agg(
             F.max_by("target", F.struct("count", has_room, lot)).alias("target"),
             (F.max("count") - at_home).alias("gain"),
+            F.sum("count").alias("degree"),
+            F.every(F.col("neighbour") < F.col("doc_id")).alias("is_last"),
         )
         claim = F.struct(has_room, "gain", -F.col("degree"), lot, "doc_id")
         return best.where("gain > 0").withColumn("claim", claim)
@@ -119,14 +119,11 @@ class _Propagation:
         told = self._told_to_neighbours(wishes, "shard", "target", "claim")
         reply_to = _salt("neighbour", self._n_rows).alias("salt")
         rivals = told.select("doc_id", reply_to, F.col("claim").alias("rival"), crossings)
-        losses = (
-            rivals.join(wishes.withColumn("salt", F.explode("salts")), ["doc_id", "salt"])
-            .where("rival > claim AND at = if(is_leaving, target, shard)")
-            .groupBy("doc_id")
-            .count()
-        )
-        left = ["doc_id", "shard", "target", "gain - nvl(count, 0) AS gain"]
-        return wishes.join(losses, "doc_id", "left").selectExpr(*left).where("gain > 0")
+        met = rivals.join(wishes.withColumn("salt", F.explode("salts")), ["doc_id", "salt"])
+        losses = met.where("rival > claim AND at = if(is_leaving, target, shard)")
+        move = ["doc_id", "shard", "target"]
+        terms = wishes.select(*move, "gain").union(losses.select(*move, F.lit(-1)))
+        return terms.groupBy(move).agg(F.sum("gain").alias("gain")).where("gain > 0")
 
     def _quotas(self, movers: DataFrame) -> DataFrame:
         """Two shards trade equally many nodes. Further ones may enter while the target has room."""
@@ -134,79 +131,104 @@ class _Propagation:
             F.count("*").alias("asking"), F.avg("gain").alias("worth")
         )
         pair = Window.partitionBy(F.least("shard", "target"), F.greatest("shard", "target"))
-        traded = F.when(F.count("*").over(pair) == 2, F.min("asking").over(pair)).otherwise(0)
+        traded = F.sum("asking").over(pair) - F.max("asking").over(pair)
         surplus = F.col("asking") - F.col("traded")
         queue = Window.partitionBy("target").orderBy(F.desc("worth"), "shard")
         room_left = self._room_in("target") - (F.sum(surplus).over(queue) - surplus)
         quota = F.col("traded") + F.greatest(F.least(surplus, room_left), F.lit(0))
         return demand.withColumn("traded", traded).select("shard", "target", quota.alias("quota"))
 
+    def _admitted(self, movers: DataFrame) -> DataFrame:
+        """The movers within the quotas, larger gains first. If all find room, none has to queue."""
+        arrivals = movers.groupBy("target").count().collect()
+        if all(count <= self._room[target] for target, count in arrivals):
+            return movers
+        route, tiers = ["shard", "target"], movers.withColumn("tier", -F.floor(F.log2("gain")))
+        queued = _numbered(tiers, self._n_rows, route, ["tier"])
+        return queued.join(self._quotas(movers), route).where("place < quota")
+
     def improve(self, passes: int) -> None:
-        """Move nodes within the quotas, those with larger gains first, until none can move."""
-        idle = 0
+        """If half the first wishes come from last nodes, as in stars, just those move at first."""
+        quiet = 0
         for draw in range(passes):
             with Scratch(self._scratch.spark) as scratch:
                 wishes = scratch.keep(self._wishes(draw))
-                if wishes.isEmpty():
+                n_wishes, n_last = wishes.agg(F.count("*"), F.count_if("is_last")).first()
+                if not n_wishes:
                     return
-                route = ["shard", "target"]
-                movers = scratch.keep(self._sure_gains(wishes))
-                tiers = movers.withColumn("tier", -F.floor(F.log2("gain")))
-                queued = _numbered(tiers, self._n_rows, route, ["tier"])
-                admitted = queued.join(self._quotas(movers), route).where("place < quota")
-                moved = self._placed.join(admitted.select("doc_id", "target"), "doc_id", "left")
+                if not draw and 2 * n_last >= n_wishes:
+                    movers = wishes.where("is_last")
+                else:
+                    movers = scratch.keep(self._sure_gains(wishes))
+                admitted = self._admitted(movers).select("doc_id", "target")
+                moved = self._placed.join(admitted, "doc_id", "left")
                 moved = moved.withColumn("shard", F.coalesce("target", "shard"))
-                idle = 0 if self._store(moved, F.isnotnull("target")) else idle + 1
-            if idle == _IDLE_PASSES:
+                quiet = 0 if self._store(moved, F.isnotnull("target")) > _QUIET_SHARE else quiet + 1
+            if quiet == _QUIET_PASSES:
                 return
 
-    def filled_with(self, ids: DataFrame) -> DataFrame:
-        """Every id's shard and slot. Linked documents take the first slots, the others the rest."""
-        linked = _numbered(self._placed.select("doc_id", "shard"), self._n_rows, ["shard"])
-        loose = _numbered(ids.join(self._placed, "doc_id", "anti"), self._n_rows)
-        ends = list(accumulate(self._room))
-        shifts = F.lit([size - end for size, end in zip(self._capacity, ends)])
-        loose = loose.withColumn("shard", _interval_of(F.col("place"), [0, *ends[:-1]]))
-        loose = loose.withColumn("place", F.col("place") + F.get(shifts, "shard"))
-        return linked.unionByName(loose).selectExpr("doc_id", "shard", "place AS slot")
+    def filled(self) -> DataFrame:
+        """Add ``shard`` and ``slot`` to the documents. The linked ones take the first slots."""
+        marked = self._docs.join(self._placed.select("doc_id", "shard"), "doc_id", "left")
+        numbered = _numbered(marked.fillna(_UNLINKED, "shard"), self._n_rows, ["shard"])
+        ends, place = list(accumulate(self._room)), F.col("place")
+        shifts = [size - end for size, end in zip(self._capacity, ends)]
+        filling = F.when(F.col("shard") == _UNLINKED, _interval_of(place, [0, *ends[:-1]]))
+        shift = F.coalesce(F.get(tasks.literal(shifts, "array<long>"), "filling"), F.lit(0))
+        placement = {"shard": F.coalesce("filling", "shard"), "slot": place + shift}
+        placed = numbered.withColumn("filling", filling).withColumns(placement)
+        return placed.select(*self._docs.columns, *placement)
+
+
+def _placed(docs: DataFrame, links: DataFrame, n_shards: int, passes: int) -> DataFrame:
+    with Scratch(docs.sparkSession) as scratch:
+        propagation = _Propagation(docs, links, n_shards, scratch)
+        propagation.improve(passes)
+        return written(propagation.filled())
+
 
+def _require_shards(n_shards: int) -> None:
+    if n_shards < 1:
+        raise ValueError("there must be at least one shard")
 
-def assign_shards(docs: DataFrame, links: DataFrame, n_shards: int, passes: int = 12) -> DataFrame:
+
+def assign_shards(
+    docs: DataFrame, links: DataFrame, n_shards: int, passes: int = _PASSES
+) -> DataFrame:
     """Give each ``doc_id`` a ``shard`` and a ``slot`` in it, both from 0 and without gaps.
 
     The shards' numbers of documents are at most one apart, whatever the links. ``links`` has two
-    columns of ids; as few of them as the ``passes`` achieve have their ends in different shards.
+    columns of ids. Each pass leaves fewer of them with their ends in different shards, until two
+    in a row move at most 1% of the linked documents. That is a local optimum, not the least cut.
 
     Rows that share an id are one document, and so are all rows without one; other columns, texts
     included, are not read. Links are undirected and count once. A link to a null id, to an unknown
     one or from a document to itself is ignored. Ties are settled by hashes of the ids, so neither
     the order of the rows nor the cluster matters. An empty table gives an empty one.
     """
-    if n_shards < 1:
-        raise ValueError("there must be at least one shard")
-    with Scratch(docs.sparkSession) as scratch:
-        ids = scratch.keep(docs.select("doc_id").distinct())
-        propagation = _Propagation(ids, links, n_shards, scratch)
-        propagation.improve(passes)
-        return written(propagation.filled_with(ids))
+    _require_shards(n_shards)
+    return _placed(written(docs.select("doc_id").distinct()), links, n_shards, passes)
 
 
 def group_links(members: DataFrame, key: str, n_shards: int) -> DataFrame:
-    """Link each ``doc_id`` to a ``hub`` among the rows with the same non-null key.
+    """Link each ``doc_id`` to a ``hub``, the lowest id among the rows with its non-null key.
 
-    A group that is larger than a shard has to be cut anyway. It gets a hub for each shard that it
-    can fill, so that it gathers in a few shards and not in one and all the others.
+    A group that is larger than a shard has to be cut anyway. It is linked as the fewest equal
+    stars that fit, so that it gathers in a few shards and not in one and all the others.
     """
+    _require_shards(n_shards)
     n_rows = members.count()
     keyed = members.select("doc_id", F.col(key).alias("key")).dropna()
-    salted = keyed.withColumn("salt", _salt("doc_id", n_rows))
+    salted = keyed.withColumn("salt", _salt("doc_id", n_rows, max(_MIN_SALTS, 8 * n_shards)))
     parts = salted.groupBy("key", "salt").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n"))
-    before = F.sum("n").over(Window.partitionBy("key").orderBy("salt")) - F.col("n")
-    parts = parts.withColumn("star", F.floor(before / tasks.shares(n_rows, n_shards)))
+
+    group = Window.partitionBy("key")
+    size, before = F.sum("n").over(group), F.sum("n").over(group.orderBy("salt")) - F.col("n")
+    n_stars = F.ceil(size / tasks.shares(n_rows, n_shards))
+    parts = parts.withColumns({"star": F.floor(before / size * n_stars), "size": size})
     star = Window.partitionBy("key", "star")
-    parts = parts.withColumns({"hub": F.min("hub").over(star), "n": F.sum("n").over(star)})
-    linked = salted.join(parts.where("n > 1"), ["key", "salt"])
-    return linked.select("doc_id", "hub").where("doc_id != hub")
+    hubs = parts.where("size > 1").withColumn("hub", F.min("hub").over(star))
+    return salted.join(hubs, ["key", "salt"]).select("doc_id", "hub").where("doc_id != hub")
 
 
 def shard_with_copies(docs: DataFrame, n_shards: int, header_bytes: int = 8) -> DataFrame:
@@ -225,6 +247,5 @@ def shard_with_copies(docs: DataFrame, n_shards: int, header_bytes: int = 8) ->
     )
     by_id = docs.select("doc_id", measures.alias("first")).groupBy("doc_id")
     listed = written(by_id.agg(F.min("first").alias("first")).select("doc_id", "first.*"))
-    places = assign_shards(listed, group_links(listed, "digest", n_shards), n_shards)
-    placed = listed.join(places.toDF("id", "shard", "slot"), F.expr("doc_id <=> id"))
-    return placed.select("doc_id", "size", "text_crc32", "shard", "slot")
+    links = group_links(listed, "digest", n_shards)
+    return _placed(listed.drop("digest"), links, n_shards, _PASSES)
