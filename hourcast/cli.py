@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
+import pkgutil
 from collections.abc import Sequence
-from dataclasses import fields
-from datetime import date, datetime
+from dataclasses import fields, replace
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hourcast import catalog
 from hourcast.config import TRIAL, Boosting, FeatureSwitches, Folds, ForecastSettings, Period
@@ -16,8 +19,18 @@ from hourcast.plans.forecasts.runs import run_forecast, score_with_models, train
 from hourcast.session import local_session, submitted_session
 from hourcast.sources.files import read_csv
 from hourcast.sources.market import Market
+from hourcast.sources.releases import Releases
+from hourcast.sources.retention import removable
+from hourcast.sources.tables import read_table
 from hourcast.workspace import save
 
+# Short names for --estimator. Any other is the path of a class or function, as module:name.
+_ESTIMATORS = {
+    "linear": "hourcast:Ridge",
+    "forest": "pyspark.ml.regression:RandomForestRegressor",
+    "boosted": "pyspark.ml.regression:GBTRegressor",
+}
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     parser = _parser()
@@ -27,11 +40,17 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             print(f"{name:28}{catalog.summary(job)}")
         return
     try:
-        settings = None if args.command == "run" else _settings(args)
+        settings = _settings(args) if "horizon" in args else None
     except ValueError as error:
         parser.error(str(error))
     if spark is None:
         spark = local_session(args.cores) if args.cores else submitted_session()
+    if args.command in ("releases", "removable"):
+        print(*_housekeeping(spark, args), sep="\n")
+        return
+    if settings and args.estimator:
+        make = pkgutil.resolve_name(_ESTIMATORS.get(args.estimator, args.estimator))
+        settings = replace(settings, estimator=make(**args.estimator_options))
     if args.command == "run":
         result = _run_job(spark, args)
     elif args.command == "train":
@@ -39,14 +58,32 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     elif args.command == "score":
         result = score_with_models(spark, args.data, args.models, args.out, settings)
     else:
-        result = run_forecast(_market(spark, args), args.out, settings).forecast
+        run = run_forecast(_market(spark, args), args.out, settings, keep_models=args.keep_models)
+        totals = ["count(*) AS n_series", "sum(n_lost) AS hours_lost", "min(first_lost_day) AS day"]
+        run.coverage.groupBy("status").agg(*map(F.expr, totals)).orderBy("status").show()
+        result = run.forecast
     result.show(args.show, truncate=False)
 
 
+def _housekeeping(spark: SparkSession, args: argparse.Namespace) -> list[str]:
+    if args.command == "removable":
+        return removable(spark, args.out, args.keep, timedelta(hours=args.grace_hours))
+    releases = Releases(spark, args.out)
+    if args.roll_back:
+        releases.roll_back(args.roll_back)
+    if args.paths:
+        current = releases.current()
+        return [path for name in current.folders for path in current.paths(name)]
+    return [
+        f"{release.number}\t{release.published_at:%F %T} UTC\t{len(release.folders)} folders"
+        for release in releases.newest_first()
+    ]
+
+
 def _market(spark: SparkSession, args: argparse.Namespace) -> Market:
     exports = {"fx_lines": args.fx_csv, "calendar_lines": args.calendar_csv}
     tables = {table: read_csv(spark, table, path) for table, path in exports.items() if path}
-    history = spark.read.parquet(args.history) if args.history else None
+    history = read_table(spark, args.history) if args.history else None
     return Market(spark, args.data, history=history, **tables)
 
 
@@ -73,9 +110,10 @@ def _settings(args: argparse.Namespace) -> ForecastSettings:
 
 
 def _parser() -> argparse.ArgumentParser:
-    source, out, models, learning = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    session, out, models, learning = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    session.add_argument("--cores", type=int, help="run on this machine, without spark-submit")
+    source = argparse.ArgumentParser(add_help=False, parents=[session])
     source.add_argument("--data", required=True, help="folder that holds <table>.parquet")
-    source.add_argument("--cores", type=int, help="run on this machine, without spark-submit")
     source.add_argument("--show", type=int, default=10, help="rows of the result to print")
     out.add_argument("--out", required=True, help="folder for the tables that are written")
     models.add_argument("--models", required=True, help="folder of one training run's models")
@@ -95,6 +133,8 @@ def _parser() -> argparse.ArgumentParser:
     option("--depth", type=int, default=default.boosting.depth)
     option("--learning-rate", type=float, default=default.boosting.learning_rate)
     option("--shared", action="store_true", help="one model for all series")
+    option("--estimator", help=f"in place of the trees: {', '.join(_ESTIMATORS)} or module:name")
+    option("--estimator-options", type=json.loads, default={}, help="its arguments, as JSON")
     option("--log-target", action="store_true", help="learn the logarithm of the price")
 
     parser = argparse.ArgumentParser(prog="hourcast", description=__doc__)
@@ -104,9 +144,16 @@ def _parser() -> argparse.ArgumentParser:
     forecast.add_argument("--history", help="stored price table to use instead of price_ticks")
     forecast.add_argument("--fx-csv", help="CSV export to use instead of fx_lines")
     forecast.add_argument("--calendar-csv", help="CSV file to use instead of calendar_lines")
+    forecast.add_argument("--keep-models", action="store_true", help="publish the fold models too")
     command("train", parents=[source, models, learning], help="fit and save the fold models")
     command("score", parents=[source, models, out, learning], help="forecast with saved models")
     run = command("run", parents=[source, out], help="run a job and store its result")
     run.add_argument("job", choices=list(catalog.jobs()), metavar="JOB")
     run.add_argument("--trial", action="store_true", help="fit 10 trees instead of 1,000")
+    releases = command("releases", parents=[session, out], help="list a result's releases")
+    releases.add_argument("--roll-back", type=int, metavar="N", help="publish release N again")
+    releases.add_argument("--paths", action="store_true", help="print the current one's folders")
+    expired = command("removable", parents=[session, out], help="list what may be removed")
+    expired.add_argument("--keep", type=int, default=2, help="releases to keep of each result")
+    expired.add_argument("--grace-hours", type=float, default=24, help="time left to slow readers")
     return parser

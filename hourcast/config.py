@@ -4,6 +4,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta
+from typing import Protocol, runtime_checkable
+
+import numpy as np
+from pyspark.ml import Estimator
 
 MARKET_TIME_ZONE = "Europe/Istanbul"
 
@@ -133,9 +137,22 @@ class Boosting:
             raise ValueError("learning_rate must lie above 0 and be at most 1")
 
 
+@runtime_checkable
+class Regressor(Protocol):
+    """A single-machine model in the style of scikit-learn, with one row of ``x`` per sample."""
+
+    def fit(self, x: np.ndarray, y: np.ndarray) -> object: ...
+
+    def predict(self, x: np.ndarray) -> np.ndarray: ...
+
+
 @dataclass(frozen=True)
 class ForecastSettings:
-    """Everything that decides what a forecast run learns and predicts."""
+    """Everything that decides what a forecast run learns and predicts.
+
+    The fold models are the trees of ``boosting``, unless there is an ``estimator``. One from MLlib
+    learns from all series together, and a ``Regressor`` is copied for each series.
+    """
 
     horizon: int = DAY_AHEAD
     period: Period = Period()
@@ -144,6 +161,7 @@ class ForecastSettings:
     folds: Folds = Folds()
     boosting: Boosting = Boosting()
     log_target: bool = False
+    estimator: Estimator | Regressor | None = None
 
     def __post_init__(self) -> None:
         if self.horizon < 1 or not self.lags or min(self.lags) < 1:
@@ -166,7 +184,8 @@ class ForecastSettings:
         return max(self.lags) + self.folds.held_out
 
     def with_boosting(self, **changes: object) -> ForecastSettings:
-        return replace(self, boosting=replace(self.boosting, **changes))
+        """The settings for the built-in trees, with some changes."""
+        return replace(self, boosting=replace(self.boosting, **changes), estimator=None)
 
     def with_features(self, **changes: bool) -> ForecastSettings:
         return replace(self, features=replace(self.features, **changes))

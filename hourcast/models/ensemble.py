@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.config import Boosting, Folds
+from hourcast.models.estimators import AnyEstimator, Model, describe
 from hourcast.models.inputs import Inputs
-from hourcast.models.per_series import SeriesModels
 from hourcast.models.shared import SharedModel
 from hourcast.operators.folds import (
     average_folds,
@@ -20,7 +20,7 @@ from hourcast.operators.folds import (
 )
 from hourcast.workspace import Scratch
 
-Model = SeriesModels | SharedModel
+_SCORED = ("series_id", "fold", "ts", "price AS y", "prediction", "has_model")
 
 
 @dataclass(frozen=True)
@@ -29,12 +29,12 @@ class Recipe:
 
     inputs: Inputs
     folds: Folds
-    boosting: Boosting
+    estimator: AnyEstimator
     log_target: bool = False
 
     @property
     def learner(self) -> type[Model]:
-        return SharedModel if self.boosting.shared else SeriesModels
+        return describe(self.estimator).learner
 
     def samples(self, observed: DataFrame, last_fold: int) -> DataFrame:
         """The labelled rows before a fold that have the longest lag behind them."""
@@ -46,7 +46,7 @@ class Recipe:
 
     def fit_folds(self, observed: DataFrame, folds: Sequence[int], scratch: Scratch) -> list[Model]:
         samples = self.samples(observed, max(folds))
-        return self.learner.fit(samples, self.inputs, folds, self.boosting, scratch)
+        return self.learner.fit(samples, self.inputs, folds, self.estimator, scratch)
 
     def fit(self, observed: DataFrame, scratch: Scratch) -> Ensemble:
         return Ensemble(self, tuple(self.fit_folds(observed, range(self.folds.count), scratch)))
@@ -55,7 +55,7 @@ class Recipe:
         """An ensemble of shared models for each setting, from samples that are assembled once."""
         folds, grid = range(self.folds.count), [replace(point, shared=True) for point in grid]
         fitted = SharedModel.fit_grid(self.samples(observed, max(folds)), self.inputs, folds, grid)
-        recipes = [replace(self, boosting=point) for point in grid]
+        recipes = [replace(self, estimator=point) for point in grid]
         return [Ensemble(recipe, tuple(models)) for recipe, models in zip(recipes, fitted)]
 
 
@@ -70,7 +70,14 @@ class Ensemble:
         """Each fold model's predictions for its own validation rows, next to the real price."""
         folds = self.recipe.folds
         rows = self._predict(validation_rows(observed, folds), ["series_id"], folds.rows, "price")
-        return rows.selectExpr("series_id", "fold", "ts", "price AS y", "prediction", "has_model")
+        return rows.selectExpr(*_SCORED)
+
+    def in_sample(self, observed: DataFrame) -> DataFrame:
+        """Each fold model's predictions for the rows that it learned from, with their real lags."""
+        n_folds = len(self.models)
+        samples = for_each_fold(self.recipe.samples(observed, n_folds - 1), n_folds)
+        own = samples.where("first_fold <= fold")
+        return self._predict(own, ["series_id", "row_idx"], 1, "price").selectExpr(*_SCORED)
 
     def forecast(
         self, future: DataFrame, horizon: int, keys: Sequence[str] = ("series_id",)
@@ -90,9 +97,9 @@ class Ensemble:
 
         Where a fold had no label to learn from, the mean of the lags stands in for its model.
         """
-        inputs = self.recipe.inputs
-        packed = inputs.packed(rows, *keys, "fold", "ts", kept)
-        predicted = self.recipe.learner.predict_runs(self.models, packed, keys, inputs, horizon)
+        learner, inputs = self.recipe.learner, self.recipe.inputs
+        columns = [*keys, "fold", "ts", kept]
+        predicted = learner.predict_runs(self.models, rows, keys, columns, inputs, horizon)
         if self.recipe.log_target:
             return predicted.withColumn("prediction", F.exp("prediction"))
         return predicted

@@ -29,6 +29,10 @@ class Inputs:
     def names(self) -> tuple[str, ...]:
         return self.lag_columns + self.covariates
 
+    def named(self, rows: DataFrame, *kept: str) -> DataFrame:
+        """The kept columns and every input as a column of its own, nulls included."""
+        return with_time_features(rows).selectExpr(*kept, *self.names)
+
     def packed(self, rows: DataFrame, *kept: str) -> DataFrame:
         """The kept columns, the lags, and one array of ``covariates`` with the time features."""
         values = ", ".join(f"coalesce(double(`{name}`), {MISSING}D)" for name in self.covariates)

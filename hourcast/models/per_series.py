@@ -1,4 +1,4 @@
-"""One boosted model per series and fold, all fitted and applied in parallel.
+"""One model per series and fold, all fitted and applied in parallel.
 
 After one shuffle the fits are independent, so the cost of a tree is arithmetic in a task and not a
 pass over the cluster. The models form a table that is never collected. To predict, each forest
@@ -7,15 +7,20 @@ meets all rows of its series once.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import pickle
+from collections.abc import Callable, Mapping, Sequence
+from copy import deepcopy
 from dataclasses import dataclass
+from functools import partial
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hourcast.config import Boosting
+from hourcast.config import Boosting, Regressor
 from hourcast.models import trees
 from hourcast.models.inputs import MISSING, Inputs
 from hourcast.operators.sets import stacked
@@ -34,6 +39,10 @@ FOREST_SCHEMA = (
     "thresholds array<double>, outputs array<double>, mape array<double>, rmse array<double>"
 )
 
+# From inputs and labels to the columns of a model's row, and from that row to its predictions.
+Trainer = Callable[[np.ndarray, np.ndarray], Mapping[str, Any]]
+Scorer = Callable[[np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class SeriesModels:
@@ -41,13 +50,26 @@ class SeriesModels:
 
     forests: DataFrame
 
+    is_shared = False
+    _schema, _parts = FOREST_SCHEMA, _NODES
+
+    @staticmethod
+    def _trainer(boosting: Boosting) -> Trainer:
+        names = ("trees", "depth", "learning_rate", "bins", "min_leaf_rows")
+        return partial(trees.fit_forest, **{name: getattr(boosting, name) for name in names})
+
+    @staticmethod
+    def _scorer(stored: pa.Table) -> Scorer:
+        forest = {name: stored[name].combine_chunks().flatten().to_numpy() for name in _NODES}
+        return partial(trees.predict, forest)
+
     @classmethod
     def fit(
         cls,
         samples: DataFrame,
         inputs: Inputs,
         folds: Sequence[int],
-        boosting: Boosting,
+        estimator: Boosting | Regressor,
         scratch: Scratch,
     ) -> list[SeriesModels]:
         """Per fold, learn ``y`` from all samples whose ``first_fold`` is not later.
@@ -75,7 +97,7 @@ class SeriesModels:
         gathered = dealt.repartition(tasks, *group)
         labelled = inputs.labelled(gathered, *group, "row_idx", "first_fold")
 
-        fitter, schema = _fitter(boosting, fold_sets), f"{FOREST_SCHEMA}, fold bigint"
+        fitter, schema = _fitter(cls._trainer(estimator), fold_sets), f"{cls._schema}, fold bigint"
         fitted = scratch.keep(labelled.groupBy(group).applyInArrow(fitter, schema))
         return cls.by_fold(fitted, folds)
 
@@ -96,19 +118,19 @@ class SeriesModels:
     def predict_runs(
         cls,
         models: Sequence[SeriesModels],
-        packed: DataFrame,
+        rows: DataFrame,
         keys: Sequence[str],
+        kept: Sequence[str],
         inputs: Inputs,
         horizon: int,
     ) -> DataFrame:
-        """Swap the inputs for ``prediction`` and ``has_model``, in one shuffle for any horizon."""
-        tasks, own = task_count(packed.sparkSession), ["series_id", "fold"]
+        """The kept columns, ``prediction`` and ``has_model``, in one shuffle for any horizon."""
+        tasks, own = task_count(rows.sparkSession), ["series_id", "fold"]
         place = F.row_number().over(Window.partitionBy(*keys, "fold").orderBy("ts")) - 1
-        rows = packed.repartition(tasks, *own).withColumn("place", place)
-        forests = cls.all_folds(models).select(*own, *_NODES).repartition(tasks, *own)
-        kept = packed.drop(*inputs.lag_columns, "covariates")
-        schema = kept.selectExpr("*", "double(NULL) AS prediction", "boolean(NULL) AS has_model")
-        predictor = _predictor(inputs.lags, inputs.lag_columns, keys, kept.columns)
+        rows = inputs.packed(rows, *kept).repartition(tasks, *own).withColumn("place", place)
+        forests = cls.all_folds(models).select(*own, *cls._parts).repartition(tasks, *own)
+        schema = rows.selectExpr(*kept, "double(NULL) AS prediction", "boolean(NULL) AS has_model")
+        predictor = _predictor(cls._scorer, inputs.lags, inputs.lag_columns, keys, list(kept))
         paired = rows.groupBy(own).cogroup(forests.groupBy(own))
         return paired.applyInArrow(predictor, schema.schema.toNullable())
 
@@ -133,22 +155,45 @@ class SeriesModels:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> SeriesModels:
-        return cls(spark.read.schema(FOREST_SCHEMA).parquet(path))
+        return cls(spark.read.schema(cls._schema).parquet(path))
+
+
+class SeriesRegressors(SeriesModels):
+    """A caller's regressor in place of the trees: a fitted copy, pickled, in each series' row.
+
+    Executors need the regressor's library, and a saved table must be trusted like code. The
+    regressor never sees a missing input: a lag takes the mean of the row's other lags, and anything
+    else its mean over the model's samples, or 0.
+    """
+
+    _schema, _parts = "series_id bigint, n_samples bigint, pickled binary", ("pickled",)
+
+    @staticmethod
+    def _trainer(regressor: Regressor) -> Trainer:
+        def train(x: np.ndarray, y: np.ndarray) -> dict[str, bytes]:
+            is_known, own = x != MISSING, deepcopy(regressor)
+            means = x.sum(axis=0, where=is_known) / np.maximum(is_known.sum(axis=0), 1)
+            own.fit(np.where(is_known, x, means), y.copy())
+            return {"pickled": cloudpickle.dumps((own, means))}
+
+        return train
+
+    @staticmethod
+    def _scorer(stored: pa.Table) -> Scorer:
+        own, means = pickle.loads(stored["pickled"][0].as_py())
+        return lambda x: np.ravel(own.predict(np.where(x != MISSING, x, means)))
 
 
 def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
     return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), -1)
 
 
-def _fitter(boosting: Boosting, fold_sets: list[list[int]]) -> Callable[[pa.Table], pa.Table]:
-    names = ("trees", "depth", "learning_rate", "bins", "min_leaf_rows")
-    options = {name: getattr(boosting, name) for name in names}
-
+def _fitter(train: Trainer, fold_sets: list[list[int]]) -> Callable[[pa.Table], pa.Table]:
     def fit_fold(samples: pa.Table, fold: int) -> pa.Table:
-        forest = trees.fit_forest(_matrix(samples["features"]), samples["y"].to_numpy(), **options)
+        model = train(_matrix(samples["features"]), samples["y"].to_numpy())
         about = {"series_id": samples["series_id"][:1], "n_samples": [len(samples)]}
-        nodes = {name: [array] for name, array in forest.items()}
-        return pa.table({**about, **nodes, "fold": [fold]})
+        parts = {name: [part] for name, part in model.items()}
+        return pa.table({**about, **parts, "fold": [fold]})
 
     def fit_group(samples: pa.Table) -> pa.Table:
         samples = samples.sort_by("row_idx")
@@ -160,13 +205,17 @@ def _fitter(boosting: Boosting, fold_sets: list[list[int]]) -> Callable[[pa.Tabl
 
 
 def _predictor(
-    lags: Sequence[int], lag_columns: Sequence[str], keys: Sequence[str], kept: Sequence[str]
+    scorer: Callable[[pa.Table], Scorer],
+    lags: Sequence[int],
+    lag_columns: Sequence[str],
+    keys: Sequence[str],
+    kept: Sequence[str],
 ) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """Rows less than the shortest lag apart are scored together, and then feed the later ones."""
 
     def predict(rows: pa.Table, forests: pa.Table) -> pa.Table:
         rows = rows.sort_by([(name, "ascending") for name in (*keys, "ts")])
-        forest = {name: forests[name].combine_chunks().flatten().to_numpy() for name in _NODES}
+        score = scorer(forests) if len(forests) else None
         place, prediction = rows["place"].to_numpy(), np.zeros(len(rows))
         observed = np.column_stack([rows[name].to_numpy() for name in lag_columns])
         for block in np.unique(place // min(lags)):
@@ -175,11 +224,12 @@ def _predictor(
             lagged = np.where(place[due, None] >= lags, fed_back, observed[due])
             n_known = np.count_nonzero(~np.isnan(lagged), axis=1)
             prediction[due] = mean = np.nansum(lagged, axis=1) / np.maximum(n_known, 1)
-            if len(forests):
+            if score:
                 stand_in = np.where(n_known, mean, MISSING)
                 lagged = np.where(np.isnan(lagged), stand_in[:, None], lagged)
                 covariates = _matrix(rows["covariates"].take(due))
-                prediction[due] = trees.predict(forest, np.column_stack([lagged, covariates]))
+                modelled = score(np.column_stack([lagged, covariates]))
+                prediction[due] = np.where(np.isfinite(modelled), modelled, mean)
         scored = rows.select(kept).append_column("prediction", pa.array(prediction))
         return scored.append_column("has_model", pa.array(np.full(len(rows), len(forests) > 0)))
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from math import ceil, sqrt
+from typing import TypeVar
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
@@ -25,6 +26,8 @@ _MAX_TASK_ROWS = 1_000_000
 _USUAL_TASKS = 64
 _ROWS_PER_CORE = 500_000
 
+T = TypeVar("T")
+
 
 def sample_partitions(n_rows: int) -> int:
     """MLlib samples its bin edges per partition, so their number may depend on the data only."""
@@ -36,12 +39,44 @@ def fits_at_once(spark: SparkSession, n_rows: int) -> int:
     return max(spark.sparkContext.defaultParallelism * _ROWS_PER_CORE // max(n_rows, 1), 1)
 
 
+def fit_each_fold(
+    samples: DataFrame,
+    prepare: Callable[[DataFrame], DataFrame],
+    folds: Sequence[int],
+    learners: Sequence[Callable[[DataFrame], T]],
+) -> list[list[T | None]]:
+    """Each learner's model for each fold, or ``None`` for a fold without samples.
+
+    All fits read one cached copy of the prepared samples. It is laid out by key, so that a learner
+    that draws samples sees the same partitions on any cluster and after any lost executor.
+    """
+    spark, sizes = samples.sparkSession, dict(samples.groupBy("first_fold").count().collect())
+    n_rows, key = sum(sizes.values()), ("series_id", "row_idx")
+    laid_out = samples.repartition(max(sample_partitions(n_rows), 1), *key)
+    prepared = prepare(laid_out.sortWithinPartitions(*key))
+
+    def fit(learn: Callable[[DataFrame], T], fold: int) -> T | None:
+        if not any(first_fold <= fold for first_fold in sizes):
+            return None
+        return learn(prepared.where(f"first_fold <= {fold}"))
+
+    fits = [partial(fit, learn, fold) for learn in learners for fold in folds]
+    try:
+        prepared.persist().count()
+        models = side_by_side(spark, fits, fits_at_once(spark, n_rows))
+    finally:
+        prepared.unpersist()
+    return [models[first : first + len(folds)] for first in range(0, len(models), len(folds))]
+
+
 @dataclass(frozen=True)
 class SharedModel:
     """MLlib's boosted trees; ``trees`` is ``None`` if there was nothing to learn from."""
 
     trees: GBTRegressionModel | None
 
+    is_shared = True
+
     @classmethod
     def fit(
         cls,
@@ -64,24 +99,13 @@ class SharedModel:
     def fit_grid(
         cls, samples: DataFrame, inputs: Inputs, folds: Sequence[int], grid: Sequence[Boosting]
     ) -> list[list[SharedModel]]:
-        """The fold models of each setting, all from one set of vectors that is laid out by key."""
-        spark, sizes = samples.sparkSession, dict(samples.groupBy("first_fold").count().collect())
-        n_rows, key = sum(sizes.values()), ("series_id", "row_idx")
-        laid_out = samples.repartition(max(sample_partitions(n_rows), 1), *key)
-        vectors = _vectorised(inputs.labelled(laid_out.sortWithinPartitions(*key), "first_fold"))
-
-        def fit(boosting: Boosting, fold: int) -> SharedModel:
-            if not any(first_fold <= fold for first_fold in sizes):
-                return cls(None)
-            return cls(_learner(boosting).fit(vectors.where(f"first_fold <= {fold}")))
-
-        fits = [partial(fit, boosting, fold) for boosting in grid for fold in folds]
-        try:
-            vectors.persist().count()
-            models = side_by_side(spark, fits, fits_at_once(spark, n_rows))
-        finally:
-            vectors.unpersist()
-        return [models[first : first + len(folds)] for first in range(0, len(models), len(folds))]
+        """The fold models of each setting, all from one set of vectors."""
+
+        def vectors(rows: DataFrame) -> DataFrame:
+            return _vectorised(inputs.labelled(rows, "first_fold"))
+
+        learners = [lambda rows, point=point: boosted_trees(point).fit(rows) for point in grid]
+        return [list(map(cls, fits)) for fits in fit_each_fold(samples, vectors, folds, learners)]
 
     @staticmethod
     def lacking(models: Sequence[SharedModel], wanted: DataFrame) -> DataFrame:
@@ -92,8 +116,9 @@ class SharedModel:
     @staticmethod
     def predict_runs(
         models: Sequence[SharedModel],
-        packed: DataFrame,
+        rows: DataFrame,
         keys: Sequence[str],
+        kept: Sequence[str],
         inputs: Inputs,
         horizon: int,
     ) -> DataFrame:
@@ -108,6 +133,7 @@ class SharedModel:
                 rows = trees.transform(rows).withColumn("_chosen", chosen).drop("prediction")
             return rows.drop("features", "lag_mean").withColumnRenamed("_chosen", "prediction")
 
+        packed = inputs.packed(rows, *kept)
         by_run = packed.repartition(task_count(packed.sparkSession), "series_id", "fold")
         predicted = roll_forward(by_run, [*keys, "fold"], inputs.lags, horizon, score)
         return predicted.withColumn("has_model", F.col("fold").isin(list(fitted)))
@@ -145,8 +171,8 @@ class SharedModel:
         return cls(GBTRegressionModel.load(path) if Folder(spark, path).names() else None)
 
 
-def _learner(boosting: Boosting) -> GBTRegressor:
-    """MLlib fits each tree to twice the residual, which halving the step undoes."""
+def boosted_trees(boosting: Boosting) -> GBTRegressor:
+    """MLlib's learner. It fits each tree to twice the residual, which halving the step undoes."""
     return GBTRegressor(
         labelCol="y",
         lossType="squared",

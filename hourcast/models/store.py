@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import json
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hourcast.config import Boosting, Folds
-from hourcast.models.ensemble import Ensemble, Model, Recipe
+from hourcast.models.ensemble import Ensemble, Recipe
+from hourcast.models.estimators import Description, Model, describe
 from hourcast.models.inputs import Inputs
 from hourcast.workspace import Folder, Scratch, side_by_side
 
@@ -32,18 +33,22 @@ class ModelStore:
         """Fit and save the folds that are not finished yet, and load the others."""
 
         def fold_model(fold: int) -> Model:
-            folder = self._folder(fold)
-            if folder.holds(_FINISHED):
+            if self._folder(fold).holds(_FINISHED):
                 return self._load_fold(recipe, fold)
             (model,) = recipe.fit_folds(observed, [fold], scratch)
-            model.save(f"{folder.path}/model")
-            folder.write_text(_MANIFEST, json.dumps(asdict(recipe), indent=2))
-            folder.write_text(_FINISHED)
+            self._save_fold(recipe, fold, model)
             return model
 
         folds = [partial(fold_model, fold) for fold in range(recipe.folds.count)]
         return Ensemble(recipe, tuple(side_by_side(self.spark, folds)))
 
+    def kept(self, ensemble: Ensemble) -> Ensemble:
+        """Save fitted models and return them as they load, so that the saved ones predict."""
+        recipe = ensemble.recipe
+        saves = [partial(self._save_fold, recipe, *pair) for pair in enumerate(ensemble.models)]
+        side_by_side(self.spark, saves)
+        return self.load(recipe.inputs, recipe.log_target)
+
     def load(self, inputs: Inputs, log_target: bool = False) -> Ensemble:
         """Load all folds, provided that they read exactly these inputs on this scale."""
         recipe = self._recipe(0)
@@ -63,14 +68,26 @@ class ModelStore:
         if not folder.holds(_FINISHED):
             raise ModelError(f"no finished model in {folder.path}")
         saved = json.loads(folder.read_text(_MANIFEST))
+        # Manifests from before version 0.3 know only the built-in trees.
+        old = saved.get("boosting")
         return Recipe(
             Inputs(**{name: tuple(values) for name, values in saved["inputs"].items()}),
             Folds(**saved["folds"]),
-            Boosting(**saved["boosting"]),
+            describe(Boosting(**old)) if old else Description(**saved["estimator"]),
             saved["log_target"],
         )
 
+    def _save_fold(self, recipe: Recipe, fold: int, model: Model) -> None:
+        folder = self._folder(fold)
+        model.save(f"{folder.path}/model")
+        folder.write_text(_MANIFEST, json.dumps(asdict(_described(recipe)), indent=2))
+        folder.write_text(_FINISHED)
+
     def _load_fold(self, recipe: Recipe, fold: int) -> Model:
-        if self._recipe(fold) != recipe:
+        if self._recipe(fold) != _described(recipe):
             raise ModelError(f"fold {fold} in {self.path} was learned with other settings")
         return recipe.learner.load(self.spark, f"{self._folder(fold).path}/model")
+
+
+def _described(recipe: Recipe) -> Recipe:
+    return replace(recipe, estimator=describe(recipe.estimator))

@@ -18,24 +18,30 @@ from hourcast.plans.baselines.persistence import (
 )
 from hourcast.sources.history import PRICE_SCHEMA, archived_rows, with_replies
 from hourcast.sources.market import Market
-from hourcast.sources.tables import Table
+from hourcast.sources.releases import Release
+from hourcast.sources.tables import Table, read_release
 from hourcast.workspace import Folder, Scratch, output_folder
 
 _PUBLISHED_SCHEMA = (
     "series_id bigint, origin_day date, step int, ts timestamp_ntz, prediction double, run_no int"
 )
+_STEP = ["series_id", "origin_day", "step", "ts"]
 _BACKFILL_SCHEMA = (
     "series_id bigint, ts timestamp_ntz, origin_day date, n_inputs int, prediction double"
 )
 
 
 class PublishedForecasts:
-    """Forecasts by series and origin day. A run replaces its own pairs and leaves all others."""
+    """Forecasts by series and origin day. A run replaces its own pairs and leaves all others.
+
+    Each run is one release: readers get all of it or none, and earlier ones can still be read,
+    compared and rolled back to. Days that a run does not touch are shared between releases.
+    """
 
     def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
         self.table = Table(spark, path, _PUBLISHED_SCHEMA, "origin_day", file_format=file_format)
 
-    def publish(self, forecast: DataFrame, run_no: int) -> None:
+    def publish(self, forecast: DataFrame, run_no: int) -> Release:
         """Publish any forecast that has ``series_id``, ``ts``, ``step`` and ``prediction``."""
         labels = {
             "origin_day": F.expr("date(timestampadd(HOUR, -step, ts))"),
@@ -44,6 +50,26 @@ class PublishedForecasts:
         with Scratch(self.table.spark) as scratch:
             rows = scratch.keep(forecast.withColumns(labels).select(self.table.columns))
             self.table.replace_groups(rows, ["series_id", "origin_day"])
+        return self.table.releases.current()
+
+    def changes(self, old: Release, new: Release) -> DataFrame:
+        """The steps that are ``added``, ``withdrawn`` or ``revised`` from one release to another.
+
+        Only the origin days whose folders differ are read.
+        """
+
+        def own_rows(release: Release, other: Release, side: str) -> DataFrame:
+            days = [day for day, own in release.folders.items() if own != other.folders.get(day)]
+            rows = read_release(self.table.spark, release, days) if days else self.table.read([])
+            return rows.selectExpr(*_STEP, f"prediction AS {side}_prediction", f"true AS is_{side}")
+
+        change = (
+            "CASE WHEN is_old IS NULL THEN 'added' WHEN is_new IS NULL THEN 'withdrawn' "
+            "WHEN NOT old_prediction <=> new_prediction THEN 'revised' END AS change"
+        )
+        both = own_rows(old, new, "old").join(own_rows(new, old, "new"), _STEP, "full")
+        compared = both.selectExpr(*_STEP, "old_prediction", "new_prediction", change)
+        return compared.where("change IS NOT NULL")
 
 
 class Backfill:
@@ -79,18 +105,28 @@ def publish_forecasts(
 ) -> DataFrame:
     """Publish a five-day baseline from the archive, then a day-ahead one once the replies are in.
 
-    Where a series' origin day has not moved, the second run wholly replaces the first. Replies
-    never move an origin back, so both runs need only the last archived day of each series.
+    Where a series' origin day has not moved, the second run wholly replaces the first.
     """
-    market = Market(spark, data_dir)
     published = PublishedForecasts(spark, f"{output_folder(spark, out_dir)}/published", file_format)
-    with Scratch(spark) as scratch:
+    _publish_both_runs(Market(spark, data_dir), published)
+    return published.table.read()
+
+
+def published_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What the day-ahead release adds, withdraws and revises in the five-day one before it."""
+    published = PublishedForecasts(spark, f"{output_folder(spark, out_dir)}/published")
+    return published.changes(*_publish_both_runs(Market(spark, data_dir), published))
+
+
+def _publish_both_runs(market: Market, published: PublishedForecasts) -> list[Release]:
+    """Replies never move an origin back, so both runs need only each series' last archived day."""
+    with Scratch(market.spark) as scratch:
         archive = scratch.keep(last_days(archived_rows(market), market.series, days=1))
         merged = with_replies(archive, market.feed("price_replies").versions())
-        for run_no, history, horizon in ((1, archive, FIVE_DAYS), (2, merged, DAY_AHEAD)):
-            series = timeline_of(history, "series_id")
-            published.publish(same_hour_forecast(history, series, horizon), run_no)
-    return published.table.read()
+        return [
+            published.publish(same_hour_forecast(rows, timeline_of(rows, "series_id"), hours), run)
+            for run, rows, hours in ((1, archive, FIVE_DAYS), (2, merged, DAY_AHEAD))
+        ]
 
 
 def backfill_forecasts(

@@ -7,6 +7,7 @@ from the time alone are added last, after every shuffle and sort.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,12 +31,14 @@ from hourcast.operators.windows import lag_names, with_lags
 from hourcast.plans.features.zones import with_zone_features, zone_columns
 from hourcast.sources.feeds import CALENDAR_FLAGS
 from hourcast.sources.market import Market, join_daily
+from hourcast.sources.releases import Releases
 from hourcast.workspace import output_folder, save
 
 RATES = ("gas_price", "fx_rate")
 EXPLICIT_PRICE_LAG = f"price_{REALISED_LAG}_rows_back"
 
 _IDENTITY = ("series_id", "ts", "y", "split", "day_key")
+_SPLITS = ("train", "pred")
 
 
 def clock_columns(switches: FeatureSwitches) -> tuple[str, ...]:
@@ -90,18 +93,23 @@ def on_calendar_days(rows: DataFrame, market: Market, switches: FeatureSwitches)
     return rows.withColumn("day_key", F.to_date("ts"))
 
 
-def series_origins(market: Market) -> DataFrame:
+def off_calendar_days(rows: DataFrame, market: Market, switches: FeatureSwitches) -> DataFrame:
+    """The rows that ``on_calendar_days`` loses, with their ``day_key``."""
+    return join_daily(rows, market.calendar, "left_anti").where(F.lit(switches.holidays))
+
+
+def series_origins(market: Market, last_hours: DataFrame | None = None) -> DataFrame:
     """Each series' ``origin``: the period's, or else the series' own last hour."""
     origin = moment(market.period.origin) if market.period.origin else F.col("last_hour")
-    return market.last_hours.select("series_id", origin.alias("origin"))
+    return (last_hours or market.last_hours).select("series_id", origin.alias("origin"))
 
 
-def late_series(market: Market) -> DataFrame:
+def late_series(market: Market, last_hours: DataFrame) -> DataFrame:
     """The series whose prices end before the period's origin, or else before the newest series'."""
-    newest = market.last_hours.agg(F.max("last_hour")).scalar()
+    newest = last_hours.agg(F.max("last_hour")).scalar()
     origin = moment(market.period.origin) if market.period.origin else newest
     behind = hours_between("last_hour", origin).cast("int")
-    return market.last_hours.withColumn("hours_behind", behind).where("hours_behind > 0")
+    return last_hours.withColumn("hours_behind", behind).where("hours_behind > 0")
 
 
 def blank_hours(origins: DataFrame, horizon: int) -> DataFrame:
@@ -187,6 +195,28 @@ def build_frame(
     return with_time_features(rows).selectExpr(*_IDENTITY, *feature_columns(switches))
 
 
+class Sides(NamedTuple):
+    """Rows with the label ``y`` and its covariates, and later rows with the covariates alone."""
+
+    history: DataFrame
+    future: DataFrame
+
+
+def store_sides(market: Market, path: str, horizon: int, switches: FeatureSwitches) -> Sides:
+    """Publish the frame's history and future in folders of their own, from one pass over the feeds.
+
+    Every frame row is on exactly one side. An observed hour without a price is history all the
+    same, so that lags keep their places. Reading the small future never opens a file of history.
+    """
+    columns = ["series_id", "ts", "y", *covariate_columns(switches)]
+    rows = build_frame(market, horizon, switches).select("split", *columns)
+    draft = Releases(market.spark, path).draft()
+    rows.write.partitionBy("split").parquet(f"{draft.path}/rows")
+    stored = market.spark.read.schema(rows.schema).parquet(draft.publish().path("rows"))
+    history, future = (stored.where(F.col("split") == tag).select(columns) for tag in _SPLITS)
+    return Sides(history, future.drop("y"))
+
+
 def _hourly_features(
     rows: DataFrame, market: Market, switches: FeatureSwitches, horizon: int = 0
 ) -> DataFrame:

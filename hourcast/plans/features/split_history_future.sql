@@ -1,5 +1,7 @@
--- The extent of each series' two splits.
--- uses: frame_rows
-SELECT series_id, split, count(*) AS n_rows, min(ts) AS first_ts, max(ts) AS last_ts
-FROM frame_rows
-GROUP BY ALL
+-- The frame's rows up to each series' last price, and those after it without a label.
+-- uses: model_frame, load_prices
+WITH ends AS (SELECT series_id, max(ts) AS last_ts FROM load_prices GROUP BY ALL)
+SELECT
+    CASE WHEN ts <= last_ts THEN 'train' ELSE 'pred' END AS split,
+    * EXCLUDE (split, day_key, year, last_ts)
+FROM model_frame JOIN ends USING (series_id)

@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourcast.config import FIVE_DAYS
+from hourcast.config import FIVE_DAYS, FeatureSwitches, Period
 from hourcast.functions import calendar
 from hourcast.functions.clock import plus_hours
+from hourcast.operators.sets import stacked
 from hourcast.operators.time_features import SPLINE_COLUMNS, with_hour_splines
 from hourcast.plans.features import frame
 from hourcast.sources.feeds import CALENDAR_FLAGS, PRICE_KEY
 from hourcast.sources.market import Market
+from hourcast.workspace import output_folder
 
 
 def horizon_bounds(spark: SparkSession, data_dir: str, horizon: int = FIVE_DAYS) -> DataFrame:
@@ -106,7 +108,21 @@ def row_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.series.numbered(frame.price_rows(market, FIVE_DAYS)).select(*PRICE_KEY, "row_idx")
 
 
-def split_history_future(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_history_future(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    horizon: int = FIVE_DAYS,
+    switches: FeatureSwitches = FeatureSwitches(),
+    period: Period = Period(),
+) -> DataFrame:
+    """Store the rows to learn from apart from those to predict, and return both as read back."""
+    path = f"{output_folder(spark, out_dir)}/model_rows"
+    sides = frame.store_sides(Market(spark, data_dir, period), path, horizon, switches)
+    return stacked({"train": sides.history, "pred": sides.future}, "split")
+
+
+def split_extents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extent of each series' training rows and of its rows to predict."""
     rows = frame.price_rows(Market(spark, data_dir), FIVE_DAYS)
     return rows.groupBy("series_id", "split").agg(

@@ -19,7 +19,8 @@ from hourcast.workspace import Scratch
 
 def recipe_for(settings: ForecastSettings) -> Recipe:
     inputs = Inputs(tuple(settings.lags), covariate_columns(settings.features))
-    return Recipe(inputs, settings.folds, settings.boosting, settings.log_target)
+    estimator = settings.boosting if settings.estimator is None else settings.estimator
+    return Recipe(inputs, settings.folds, estimator, settings.log_target)
 
 
 def target_rows(market: Market, settings: ForecastSettings, horizon: int) -> DataFrame:
@@ -57,6 +58,12 @@ class Design:
         """Write the rows down, so that the feeds are cleaned and lagged only once."""
         return cls(scratch.keep(cls.lazy(market, settings, with_future).rows), settings)
 
+    @classmethod
+    def for_scoring(cls, market: Market, settings: ForecastSettings, scratch: Scratch) -> Design:
+        """Write down only what a run needs that learns nothing."""
+        rows = cls.lazy(market, settings).rows
+        return cls(scratch.keep(rows.where("row_idx = 0 OR step > 0")), settings)
+
     @property
     def observed(self) -> DataFrame:
         return self.rows.where("row_idx > 0 AND step = 0")
@@ -72,7 +79,9 @@ class Design:
 
     def short_series(self, market: Market) -> DataFrame:
         """The series that are left out, with the rows that they have and would need."""
-        needed = self.settings.reserved_rows + 1
         lengths = self.series.select("series_id", "n_train")
-        sized = market.series_ids.join(lengths, "series_id", "left")
-        return sized.fillna(0).where(f"n_train < {needed}").withColumn("n_needed", F.lit(needed))
+        return self.too_short(market.series_ids.join(lengths, "series_id", "left").fillna(0))
+
+    def too_short(self, lengths: DataFrame) -> DataFrame:
+        needed = self.settings.reserved_rows + 1
+        return lengths.where(f"n_train < {needed}").withColumn("n_needed", F.lit(needed))

@@ -20,7 +20,8 @@ def forecast_input_drift(
     """Per series and model input, how often the forecast rows lack it or leave its training range.
 
     Training values are the last fold's samples, and ``mean_shift`` is in their standard deviations.
-    Both sides are summed up in one pass, which keeps just the horizon's values of each input.
+    Both sides are summed up in one pass, which keeps just the horizon's values of each input. A
+    series whose whole horizon is missing from the calendar has no forecast, and so no rows here.
     """
     names = recipe_for(settings).inputs.names
     is_sample = F.isnotnull("y") & (first_training_fold(settings.folds) < settings.folds.count)
@@ -45,6 +46,7 @@ def forecast_input_drift(
         .select("series_id", "step", values.alias("nth", "value"))
         .groupBy("series_id", "nth")
         .agg(*map(F.expr, totals))
+        .where("n_forecast > 0")
         .withColumn("feature", F.get(F.lit(list(names)), "nth"))
         .selectExpr(
             *("series_id", "feature", "n_train", "train_min", "train_max", "n_forecast"),

@@ -2,75 +2,122 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, fields, replace
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hourcast.config import ALL_FEATURES, DAY_AHEAD, FIVE_DAYS, ForecastSettings
+from hourcast.models.estimators import AnyEstimator, describe
 from hourcast.models.store import ModelStore
 from hourcast.operators.folds import fold_scores
-from hourcast.plans.features.frame import RATES, frame_feeds, late_series
+from hourcast.plans.features.frame import RATES, frame_feeds
+from hourcast.plans.forecasts.coverage import write_reports
 from hourcast.plans.forecasts.design import Design, recipe_for
 from hourcast.sources.history import PriceHistory
 from hourcast.sources.market import Market
-from hourcast.sources.staging import publish
+from hourcast.sources.releases import Releases, publish
 from hourcast.workspace import Scratch, output_folder, save, side_by_side
 
+Tables = dict[str, DataFrame]
+
 
 @dataclass(frozen=True)
 class ForecastRun:
-    """The tables that a run has written, each in the folder of its name."""
+    """The tables that a run has published together."""
 
     forecast: DataFrame
+    backtest: DataFrame
     fold_scores: DataFrame
+    missing_models: DataFrame
+    coverage: DataFrame
+    lost_hours: DataFrame
     short_series: DataFrame
     late_series: DataFrame
-    missing_models: DataFrame
-
-
-def run_forecast(
-    market: Market, out_dir: str | None = None, settings: ForecastSettings = ForecastSettings()
-) -> ForecastRun:
-    """Validate the feeds, fit and score a model per fold, and store their averaged forecast.
-
-    The fold models are not refitted on the held-out rows, but forecast from the whole history. The
-    outputs replace the last run's together, and only once all of them are written.
 
-    If the period names an origin, each forecast row also shows what it rests on: the series'
-    length, how many hours its prices are behind, and the rates carried into that hour.
-    """
-    spark, market = market.spark, market.during(settings.period)
-    out = output_folder(spark, out_dir)
-    with Scratch(spark) as scratch:
-        design = market.validating(
-            frame_feeds(settings.features), out, lambda: Design.build(market, settings, scratch)
-        )
-        ensemble = recipe_for(settings).fit(design.observed, scratch)
-        backtest = fold_scores(ensemble.backtest(design.observed), ["series_id"])
-        forecast, scores, late = side_by_side(
+    @classmethod
+    def load(cls, spark: SparkSession, out_dir: str, number: int | None = None) -> ForecastRun:
+        """The tables of one release, by default the current one. Later runs leave them intact."""
+        releases = Releases(spark, out_dir)
+        release = releases.get(number) if number else releases.current()
+        return cls(*[spark.read.parquet(release.path(table.name)) for table in fields(cls)])
+
+
+class Preparation:
+    """What a run's estimators share: validated feeds, the stored design and a draft release."""
+
+    def __init__(
+        self, market: Market, out_dir: str | None, settings: ForecastSettings, scratch: Scratch
+    ):
+        self.market, self.settings, self.scratch = market.during(settings.period), settings, scratch
+        out = output_folder(market.spark, out_dir)
+        self.draft = Releases(market.spark, out).draft()
+        build = partial(Design.build, self.market, settings, scratch)
+        self.design = self.market.validating(frame_feeds(settings.features), out, build)
+
+    def reports(self) -> Tables:
+        return write_reports(self.market, self.design, self.draft, self.scratch)
+
+    def outcome(self, estimator: AnyEstimator, model_folder: str | None = None) -> Tables:
+        """Fit, backtest and forecast. Models that are to be kept are saved and read back first."""
+        spark, design, keep = self.market.spark, self.design, self.scratch.keep
+        recipe = replace(recipe_for(self.settings), estimator=estimator)
+        ensemble = recipe.fit(design.observed, self.scratch)
+        if model_folder:
+            ensemble = ModelStore(spark, f"{self.draft.path}/{model_folder}").kept(ensemble)
+        forecast, backtest = side_by_side(
             spark,
             [
-                lambda: scratch.keep(ensemble.forecast(design.future, settings.horizon)),
-                lambda: scratch.keep(backtest),
-                lambda: scratch.keep(late_series(market)),
+                lambda: keep(ensemble.forecast(design.future, self.settings.horizon)),
+                lambda: keep(ensemble.backtest(design.observed)),
             ],
         )
+        scores = fold_scores(backtest, ["series_id"])
         about = scores.where("fold = 0").select("series_id", "cv_mape")
-        if settings.log_target:
+        if self.settings.log_target:
             about = about.join(design.series.select("series_id", "n_nonpositive"), "series_id")
-        if settings.period.origin:
-            key, known = ["series_id", "ts", "step"], design.future.join(late, "series_id", "left")
-            basis = known.fillna(0, "hours_behind").select(*key, "n_train", "hours_behind", *RATES)
-            forecast = basis.join(forecast, key)
-        tables = {
+        return {
             "forecast": forecast.join(about, "series_id"),
+            "backtest": backtest,
             "fold_scores": scores,
-            "short_series": design.short_series(market),
-            "late_series": late,
             "missing_models": ensemble.missing_models(design.future),
         }
-        return ForecastRun(**publish(spark, out, tables))
+
+    def publish(self, reports: Tables, outcome: Tables) -> ForecastRun:
+        if self.settings.period.origin:
+            key = ["series_id", "ts", "step"]
+            known = self.design.future.join(reports["late_series"], "series_id", "left")
+            basis = known.fillna(0, "hours_behind").select(*key, "n_train", "hours_behind", *RATES)
+            outcome = {**outcome, "forecast": basis.join(outcome["forecast"], key)}
+        stored = self.draft.add_all(outcome)
+        self.draft.publish()
+        return ForecastRun(**stored, **reports)
+
+
+def run_forecast(
+    market: Market,
+    out_dir: str | None = None,
+    settings: ForecastSettings = ForecastSettings(),
+    estimator: AnyEstimator | None = None,
+    keep_models: bool = False,
+) -> ForecastRun:
+    """Validate the feeds, fit and score a model per fold, and publish their averaged forecast.
+
+    The fold models come from ``estimator``, or else from the settings. They are not refitted on the
+    held-out rows, but forecast from the whole history. All tables, and with ``keep_models`` the
+    ``models``, replace the last run's in one release. Every series is accounted for in
+    ``coverage``, and every hour that the calendar costs in ``lost_hours``.
+
+    If the period names an origin, each forecast row also shows what it rests on: the series'
+    length, how many hours its prices are behind, and the rates carried into that hour.
+    """
+    estimator = recipe_for(settings).estimator if estimator is None else estimator
+    describe(estimator)
+    with Scratch(market.spark) as scratch:
+        run = Preparation(market, out_dir, settings, scratch)
+        outcome = partial(run.outcome, estimator, "models" if keep_models else None)
+        return run.publish(*side_by_side(market.spark, [run.reports, outcome]))
 
 
 def forecast_day_ahead(
@@ -219,17 +266,23 @@ def score_with_models(
     """Forecast from the current feeds with saved models, which must match the frame's inputs.
 
     The mean of its lags stands in for a series' missing model, and ``missing_models`` lists each
-    such series and fold. They need a new training run.
+    such series and fold. They need a new training run. Gaps are reported as in ``run_forecast``.
     """
     ensemble = ModelStore(spark, model_dir).load(recipe_for(settings).inputs, settings.log_target)
     market = Market(spark, data_dir, settings.period)
+    draft = Releases(spark, output_folder(spark, out_dir)).draft()
     with Scratch(spark) as scratch:
-        future = scratch.keep(Design.lazy(market, settings).future)
-        tables = {
-            "forecast": ensemble.forecast(future, settings.horizon),
-            "missing_models": ensemble.missing_models(future),
-        }
-        return publish(spark, output_folder(spark, out_dir), tables)["forecast"]
+        design = Design.for_scoring(market, settings, scratch)
+        forecast, *_ = side_by_side(
+            spark,
+            [
+                lambda: draft.add("forecast", ensemble.forecast(design.future, settings.horizon)),
+                lambda: draft.add("missing_models", ensemble.missing_models(design.future)),
+                lambda: write_reports(market, design, draft, scratch),
+            ],
+        )
+    draft.publish()
+    return forecast
 
 
 def forecast_from_saved_models(

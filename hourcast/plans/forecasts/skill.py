@@ -19,7 +19,7 @@ from hourcast.plans.forecasts.runs import backtest_boosted_trees, run_forecast
 from hourcast.sources.feeds import PRICE_KEY
 from hourcast.sources.files import save_log
 from hourcast.sources.market import Market
-from hourcast.sources.staging import publish
+from hourcast.sources.releases import publish
 from hourcast.workspace import Scratch, output_folder
 
 

@@ -1,8 +1,8 @@
-"""Partitioned output tables that are updated in place, one set of folders at a time."""
+"""Partitioned output tables, in which every change is a release of the folders that it touches."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from datetime import date
 from typing import Any
 
@@ -12,16 +12,18 @@ from pyspark.sql.types import StructType
 
 from hourcast.functions.clock import week_start
 from hourcast.operators.versions import newest
-from hourcast.sources.staging import Staging, finish_staged
+from hourcast.sources.releases import VERSIONS, Draft, Release, Releases
 from hourcast.workspace import Folder, is_local
 
 BUCKETS_SETTING = "spark.hourcast.tableBuckets"
 _CLUSTER_BUCKETS = 256
 
-_FORMAT_OPTIONS = {"parquet": {}, "csv": {"header": True}}
+# A folder is rewritten once it has this many sets of appended changes.
+CHANGES_SETTING = "spark.hourcast.changesPerFolder"
+_CHANGES_PER_FOLDER = 8
 
-# Readers skip names with a leading underscore.
-_COMPLETE = "_COMPLETE"
+_FORMAT_OPTIONS = {"parquet": {}, "csv": {"header": True}}
+_FOLDER_VALUES = {"date": date.fromisoformat, "int": int, "bigint": int, "string": str}
 
 # Values of a table's first partition column, such as weeks.
 Partitions = set[Any]
@@ -30,8 +32,8 @@ Partitions = set[Any]
 class Table:
     """A folder-partitioned Parquet or CSV table with one writer at a time.
 
-    An update reads only the folders it touches, writes their new rows once, and swaps those in by
-    renaming. After a stop, the next update finishes the swap. Repeating an update changes nothing.
+    Every change becomes visible at once and as a whole, and repeating it changes no row. What
+    ``read`` returns stays as it was at that moment, so a change may be computed from the table.
 
     ``layout`` names a column of the schema, or gives further columns to partition by.
     """
@@ -46,14 +48,15 @@ class Table:
     ):
         self.spark = spark
         self.path = path
+        self.releases = Releases(spark, path)
         self._layout = {layout: F.col(layout)} if isinstance(layout, str) else dict(layout)
         self._partition = next(iter(self._layout))
         self._format = file_format
-        self._rewritten: set[str] = set()
-        fields = StructType.fromDDL(schema)
-        self.columns = fields.names
-        nulls = [f"cast(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields]
-        self._empty = spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0").withColumns(self._layout)
+        empty = _empty(spark, schema)
+        self.columns = empty.columns
+        placed = empty.withColumns(self._layout)
+        self._types = dict(placed.dtypes)
+        self._about = {"format": file_format, "schema": schema, "stored": placed.schema.toDDL()}
 
     @classmethod
     def by_week(
@@ -62,7 +65,7 @@ class Table:
         """For rows with a fixed time: new data touches the latest weeks and leaves the rest.
 
         With a ``key``, weeks are divided into buckets, so that a reload of one key's whole history
-        rewrites one bucket of each week and not the whole table.
+        touches one bucket of each week and not the whole table.
         """
         layout = {"week": week_start(time)}
         if key and (buckets := _bucket_count(spark, path)) > 1:
@@ -76,47 +79,49 @@ class Table:
         return cls(spark, path, schema, {"bucket": bucket})
 
     def exists(self) -> bool:
-        return Folder(self.spark, self.path).holds(".")
+        return self.releases.current().number > 0
 
     def read(
         self, partitions: Collection[Any] | None = None, keys: DataFrame | None = None
     ) -> DataFrame:
         """The stored rows: all, or those in some partitions and in the buckets of some keys."""
-        wanted = F.lit(True)
-        if partitions is not None:
-            wanted &= F.col(self._partition).isin(list(partitions))
+        wanted = {} if partitions is None else {self._partition: set(partitions)}
         if keys is not None and "bucket" in self._layout:
-            wanted &= F.col("bucket").isin(list(_distinct(keys, self._layout["bucket"])))
-        return self._scan(wanted)
+            wanted["bucket"] = _distinct(keys, self._layout["bucket"])
+        return self._scan(lambda folder: all(folder[name] in wanted[name] for name in wanted))
 
     def read_since(self, rows: DataFrame) -> DataFrame:
         """Each bucket that ``rows`` belong in, from the earliest week that they have there."""
         bucket = F.col("bucket") if "bucket" in self._layout else F.lit("all")
-        placed = rows.withColumns(self._layout)
-        firsts = placed.groupBy(bucket).agg(F.unix_date(F.min("week"))).collect()
-        if not firsts:
-            return self._scan("false")
-        first_of = F.create_map(*(F.lit(value) for pair in firsts for value in pair))
-        return self._scan(F.unix_date("week") >= first_of[bucket])
+        firsts = dict(rows.withColumns(self._layout).groupBy(bucket).agg(F.min("week")).collect())
+        return self._scan(lambda at: at["week"] >= firsts.get(at.get("bucket", "all"), date.max))
 
     def read_between(self, first: date, last: date = date.max) -> DataFrame:
         """The rows of the partitions dated from ``first`` to ``last``."""
-        return self._scan(f"{self._partition} BETWEEN date'{first}' AND date'{last}'")
+        return self._scan(lambda folder: first <= folder[self._partition] <= last)
+
+    def read_matching(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The stored rows with the keys of ``rows``, from just the folders that these belong in."""
+        names = self._folders_of(rows)
+        stored = self._scan(lambda folder: _folder_name(folder) in names)
+        return stored.join(rows.select(*keys), list(keys), "semi")
 
     def partitions_of(self, rows: DataFrame) -> Partitions:
         return _distinct(rows, self._layout[self._partition])
 
     def create(self, rows: Callable[[], DataFrame]) -> None:
         """Write the table's first content, unless an earlier run has finished doing so."""
-        folder = Folder(self.spark, self.path)
-        if not folder.holds(_COMPLETE):
-            self.replace_partitions(rows())
-            folder.write_text(_COMPLETE)
+        if not self.exists():
+            self.overwrite(rows())
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Make ``rows`` the table's whole content."""
+        draft = self.releases.draft()
+        self._rewrite(draft, rows, draft.base.folders)
 
     def replace_partitions(self, rows: DataFrame) -> None:
-        """Overwrite the folders of ``rows``, which must not be computed from this table."""
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.save(self.path, mode="overwrite")
+        """Make ``rows`` the whole content of the folders that they belong in."""
+        self._rewrite(self.releases.draft(), rows)
 
     def update(
         self, touching: DataFrame, change: Callable[[DataFrame, Partitions], DataFrame]
@@ -125,22 +130,37 @@ class Table:
 
         ``change`` makes the folders' new rows from their stored rows and those partitions.
         """
-        self.recover()
-        placed = touching.withColumns(self._layout)
-        folders = dict(placed.selectExpr(self._folder_name, self._partition).distinct().collect())
-        if not folders:
-            return set()
-        stored = self._scan(f"{self._folder_name} IN ({', '.join(map(repr, folders))})")
-        with Staging(self.spark, self.path) as stage:
-            self._writer(change(stored, set(folders.values()))).save(stage.new.path)
-            stage.commit(folders, own=self._rewritten)
-        self._rewritten.update(folders)
-        return set(folders.values())
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> Partitions:
-        """Insert new keys, and let the higher version win where a key is stored already."""
+        draft, names = self.releases.draft(), self._folders_of(touching)
+        if names:
+            stored = self._scan(lambda folder: _folder_name(folder) in names)
+            self._rewrite(draft, change(stored, self._partitions(names)), names)
+        return self._partitions(names)
+
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], version: Sequence[str] = ()
+    ) -> Partitions:
+        """Insert new keys, and let the higher ``version`` win where a key is stored already.
+
+        Without a version, ``rows`` must have unique keys, and they win. They are appended beside
+        the stored files, so however scattered they are, only they are written. Reading picks the
+        winners, until a folder has gathered enough changes to be compacted.
+        """
+        draft, rule = self.releases.draft(), {"keys": list(keys), "version": list(version)}
+        if any(draft.base.about.get(name, columns) != columns for name, columns in rule.items()):
+            raise ValueError(f"{self.path} has been upserted by other keys or versions")
         incoming = rows.selectExpr(*self.columns)
-        return self.update(rows, lambda stored, _: newest(stored.union(incoming), keys, version))
+        names = self._write(newest(incoming, keys, version) if version else incoming, draft)
+        grown = {name: [*draft.base.folders.get(name, []), draft.version] for name in names}
+        self.releases.switch(draft.base, {**draft.base.folders, **grown}, self._about | rule)
+        self.compact(int(self.spark.conf.get(CHANGES_SETTING, str(_CHANGES_PER_FOLDER))))
+        return self._partitions(names)
+
+    def compact(self, min_changes: int = 1) -> None:
+        """Rewrite the folders that have at least so many sets of changes, with the winners only."""
+        draft = self.releases.draft()
+        names = {name for name, parts in draft.base.folders.items() if len(parts) > min_changes}
+        if names:
+            self._rewrite(draft, read_release(self.spark, draft.base, names), names)
 
     def replace_groups(
         self, rows: DataFrame, keys: Sequence[str], groups: DataFrame | None = None
@@ -157,22 +177,34 @@ class Table:
 
         return self.update(replaced, swapped)
 
-    def recover(self) -> None:
-        """Finish an update that an earlier run staged in full but did not see through."""
-        finish_staged(self.spark, self.path)
+    def _folders_of(self, rows: DataFrame) -> set[str]:
+        folders = rows.withColumns(self._layout).select(*self._layout).distinct().collect()
+        return {_folder_name(folder.asDict()) for folder in folders}
+
+    def _values(self, name: str) -> dict[str, Any]:
+        """The partition columns as a folder's name gives them."""
+        levels = dict(level.split("=") for level in name.split("/"))
+        return {name: _FOLDER_VALUES[self._types[name]](text) for name, text in levels.items()}
 
-    @property
-    def _folder_name(self) -> str:
-        """SQL for a row's folder, relative to the table."""
-        levels = ", ".join(f"'{name}=' || {name}" for name in self._layout)
-        return f"concat_ws('/', {levels})"
+    def _partitions(self, names: Iterable[str]) -> Partitions:
+        return {self._values(name)[self._partition] for name in names}
 
-    def _scan(self, wanted: Column | str) -> DataFrame:
-        rows = self._empty
-        if self.exists():
-            options = _FORMAT_OPTIONS[self._format]
-            rows = self.spark.read.load(self.path, self._format, rows.schema, **options)
-        return rows.where(wanted).selectExpr(*self.columns)
+    def _scan(self, wanted: Callable[[dict[str, Any]], bool]) -> DataFrame:
+        """Folders are chosen from the release's note, so the others are not even listed."""
+        release = self.releases.current()
+        names = [name for name in release.folders if wanted(self._values(name))]
+        if not names:
+            return _empty(self.spark, self._about["schema"])
+        return read_release(self.spark, release, names)
+
+    def _rewrite(self, draft: Draft, rows: DataFrame, emptied: Collection[str] = ()) -> None:
+        kept = {name: parts for name, parts in draft.base.folders.items() if name not in emptied}
+        new = {name: [draft.version] for name in self._write(rows, draft)}
+        self.releases.switch(draft.base, kept | new, {**draft.base.about, **self._about})
+
+    def _write(self, rows: DataFrame, draft: Draft) -> list[str]:
+        self._writer(rows).save(draft.path)
+        return draft.matching("/".join(f"{name}=*" for name in self._layout))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         """Rebalancing gives a small folder one file and splits a large one over many tasks."""
@@ -181,6 +213,45 @@ class Table:
         return writer.format(self._format).options(**_FORMAT_OPTIONS[self._format])
 
 
+def read_table(spark: SparkSession, path: str, number: int | None = None) -> DataFrame:
+    """A stored table as it is now or was in some release. Plain Parquet is read as it is."""
+    releases = Releases(spark, path)
+    release = releases.get(number) if number else releases.current()
+    return read_release(spark, release) if release.number else spark.read.parquet(releases.root)
+
+
+def read_release(
+    spark: SparkSession, release: Release, names: Iterable[str] | None = None
+) -> DataFrame:
+    """The rows in all or some folders of a table's release.
+
+    Only the keys that have appended changes compete; all other rows pass through an anti-join.
+    """
+    about = release.about
+    parts = [release.paths(name) for name in (release.folders if names is None else names)]
+    if not parts:
+        return _empty(spark, about["schema"])
+    options = {"basePath": f"{release.root}/{VERSIONS}", **_FORMAT_OPTIONS[about["format"]]}
+    reader = spark.read.format(about["format"]).schema(f"{about['stored']}, _version string")
+    rows = reader.load([first for first, *_ in parts], **options)
+    if appended := [path for _, *later in parts for path in later]:
+        changes, keys = reader.load(appended, **options), about["keys"]
+        contested = rows.join(changes.select(keys), keys, "semi").unionByName(changes)
+        winners = newest(contested, keys, [*about["version"], "_version"])
+        rows = rows.join(changes.select(keys), keys, "anti").unionByName(winners)
+    return rows.selectExpr(*StructType.fromDDL(about["schema"]).names)
+
+
+def _empty(spark: SparkSession, schema: str) -> DataFrame:
+    fields = StructType.fromDDL(schema)
+    nulls = [f"cast(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields]
+    return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+
+
+def _folder_name(values: Mapping[str, Any]) -> str:
+    return "/".join(f"{name}={value}" for name, value in values.items())
+
+
 def _distinct(rows: DataFrame, folder_value: Column) -> set[Any]:
     """As many values as there are folders, however many rows."""
     return {row[0] for row in rows.select(folder_value).distinct().collect()}

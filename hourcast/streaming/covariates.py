@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.config import REALISED_LAG
-from hourcast.functions.clock import day_start, plus_hours, week_start
+from hourcast.functions.clock import plus_hours
 from hourcast.operators.sets import union_all
 from hourcast.operators.skew import fan_out
-from hourcast.operators.versions import newest
 from hourcast.plans.features.zones import (
     PLACE,
     WEATHER_COLUMNS,
@@ -27,7 +26,7 @@ from hourcast.sources.feeds import (
     ZONE_KEY,
 )
 from hourcast.sources.market import Market
-from hourcast.sources.tables import Partitions, Table
+from hourcast.sources.tables import Table
 from hourcast.streaming.job import StreamJob, replay
 from hourcast.streaming.prices import TICK_HISTORY_SCHEMA
 from hourcast.workspace import Scratch
@@ -67,18 +66,18 @@ class ConsumptionJoin(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         """Join anew wherever a tick has landed, or a series' zone has new consumption."""
         replied = batch.where("reply_id IS NOT NULL")
-        self.consumption.upsert(replied, ZONE_KEY, REPLY_VERSION)
-        zone_weeks = replied.select("zone_id", day_start(week_start("ts")).alias("ts")).distinct()
-        series_weeks = fan_out(zone_weeks, self.market.raw("price_series"), ["zone_id"], "ts")
+        weeks = self.consumption.upsert(replied, ZONE_KEY, REPLY_VERSION)
+        zones = replied.select("zone_id").distinct()
+        in_zones = self.market.raw("price_series").join(zones, "zone_id", "semi")
+        outdated = self.joined.read(weeks, keys=in_zones).join(replied, list(ZONE_KEY), "semi")
         ticks = batch.where("tick_id IS NOT NULL").select(*PRICE_KEY, "y", *TICK_VERSION)
         zoned = with_zone(ticks, self.market)
-
-        def rejoined(stored: DataFrame, weeks: Partitions) -> DataFrame:
-            versions = stored.select(zoned.columns).union(zoned)
-            used = self.consumption.read(weeks, keys=versions).drop(*REPLY_VERSION)
-            return newest(versions, PRICE_KEY, TICK_VERSION).join(used, list(ZONE_KEY), "left")
-
-        self.joined.update(union_all([ticks, series_weeks]), rejoined)
+        used = self.consumption.read(
+            weeks | self.joined.partitions_of(ticks), keys=zones.union(zoned.select("zone_id"))
+        )
+        versions = outdated.select(zoned.columns).union(zoned)
+        rejoined = versions.join(used.drop(*REPLY_VERSION), list(ZONE_KEY), "left")
+        self.joined.upsert(rejoined, PRICE_KEY, TICK_VERSION)
 
     def result(self) -> DataFrame:
         return self.joined.read().drop(*TICK_VERSION)
@@ -113,8 +112,6 @@ class WeatherWide(StreamJob):
 
         Anchors are stored last, so that a repeated batch still sees them move.
         """
-        self.anchors.recover()
-        self.wide.recover()
         cities = listed_cities(self.market.raw("zone_cities"))
         reported = scratch.keep(fan_out(batch.select(*WEATHER_KEY), cities, PLACE, spread_by="ts"))
         earlier = self.anchors.read(keys=reported)
@@ -137,7 +134,7 @@ class WeatherWide(StreamJob):
             .join(reported, list(ZONE_KEY), "semi")
         )
         if moved.isEmpty():
-            self.wide.replace_groups(rebuilt, ZONE_KEY, reported)
+            self.wide.upsert(rebuilt, ZONE_KEY)
         else:
             outdated = self.wide.read(keys=moved).join(moved, "zone_id", "semi")
             self.wide.replace_groups(rebuilt, ZONE_KEY, union_all([reported, outdated]))

@@ -62,7 +62,6 @@ class ForecastRefresh(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         """Only the weeks that hold the last days of the replied series are read back."""
         self.history.merge(batch)
-        self.forecasts.recover()
         replied = batch.select("series_id").distinct()
         first_steps = self.forecasts.read(keys=replied).where("step = 1")
         origins = first_steps.selectExpr("series_id", "origin AS ts")
@@ -73,7 +72,7 @@ class ForecastRefresh(StreamJob):
             .selectExpr(f"explode(array(ts - INTERVAL {AVERAGED_DAYS} DAYS, ts)) AS ts")
         )
         recent = self.history.table.read(self.history.table.partitions_of(needed_times), replied)
-        self.forecasts.replace_groups(self._forecast(recent, replied), ["series_id"], replied)
+        self.forecasts.upsert(self._forecast(recent, replied), ["series_id", "step"])
 
     def result(self) -> DataFrame:
         return self.forecasts.read()
@@ -144,8 +143,8 @@ class ModelRetraining(TickJob):
         out_dir: str | None = None,
         settings: ForecastSettings = ForecastSettings(),
     ):
-        if settings.boosting.shared:
-            raise ValueError("a stream retrains series by series, so it cannot use a shared model")
+        if recipe_for(settings).learner is not SeriesModels:
+            raise ValueError("a stream retrains series by series, with the built-in trees only")
         super().__init__(market, out_dir)
         self.settings, self.recipe = settings, recipe_for(settings)
         self.history = self.history_table()
@@ -154,7 +153,6 @@ class ModelRetraining(TickJob):
 
     def apply(self, batch: DataFrame, batch_id: int, scratch: Scratch) -> None:
         self.history.upsert(batch, PRICE_KEY, TICK_VERSION)
-        self.models.recover()
         touched = scratch.keep(batch.select("series_id").distinct())
         champions = self.models.read(keys=touched).join(touched, "series_id", "semi")
         if not champions.where(f"last_batch = {batch_id}").isEmpty():

@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
+from datetime import datetime, timezone
 from functools import cache
 from typing import TypeVar
 
@@ -155,6 +156,16 @@ class Folder:
         entries = self._files.listStatus(self._hadoop_path(self.path))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def matching(self, pattern: str) -> list[str]:
+        """The relative paths that match a glob pattern, which may span several levels."""
+        found = self._files.globStatus(self._hadoop_path(self.path, pattern))
+        paths = [entry.getPath().toString().split("/") for entry in found or []]
+        return sorted("/".join(levels[-pattern.count("/") - 1 :]) for levels in paths)
+
+    def changed_at(self, name: str) -> datetime:
+        status = self._files.getFileStatus(self._hadoop_path(self.path, name))
+        return datetime.fromtimestamp(status.getModificationTime() / 1000, timezone.utc)
+
     def write_text(self, name: str, text: str = "") -> None:
         """Write a small file; without text it serves as a marker."""
         with closing(self._files.create(self._hadoop_path(self.path, name))) as stream:

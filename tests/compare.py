@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from pathlib import Path
 
 import duckdb
@@ -28,6 +29,25 @@ def local(rows: DataFrame, *order: str) -> pd.DataFrame:
     return rows.toArrow().to_pandas().sort_values(list(order), ignore_index=True)
 
 
+def current_folders(root: Path | str) -> dict[str, list[Path]]:
+    """The folders of the current release, found as a reader without Spark would."""
+    note = json.loads(max(Path(root).glob("_releases/*.json")).read_text())
+    return {
+        name: [Path(root, "_versions", version, name) for version in versions]
+        for name, versions in note["folders"].items()
+    }
+
+
+def current_files(root: Path | str) -> set[Path]:
+    folders = sum(current_folders(root).values(), [])
+    return {file for folder in folders for file in folder.glob("part-*")}
+
+
+def published(root: Path | str, name: str) -> pd.DataFrame:
+    (folder,) = current_folders(root)[name]
+    return pd.read_parquet(folder, partitioning=None)
+
+
 def stated(name: str, data_dir: str) -> pd.DataFrame:
     """What the SQL statement of that name returns."""
     return run_sql(statement(name), data_dir).to_pandas()

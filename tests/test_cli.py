@@ -3,6 +3,7 @@ import pytest
 
 from hourcast.cli import main
 from tests import markets
+from tests.compare import current_folders, published
 
 
 def test_listing_needs_no_session(capsys):
@@ -23,7 +24,7 @@ def test_a_forecast_follows_its_options(spark, odd_dir, tmp_path):
     options = "--horizon 6 --lags 24 48 --trees 2 --folds 2 --history-end 2021-01-31"
     switches = "--with consumption --without holidays splines"
     main(f"forecast --data {odd_dir} --out {tmp_path} {options} {switches}".split(), spark)
-    forecast = pd.read_parquet(tmp_path / "forecast").query("series_id == 1")
+    forecast = published(tmp_path, "forecast").query("series_id == 1")
     assert sorted(forecast.ts) == list(pd.date_range("2021-02-01", periods=6, freq="h"))
     assert list(forecast.filter(like="fold")) == ["pred_fold_0", "pred_fold_1"]
     assert (tmp_path / "quarantine/consumption_replies").exists()
@@ -44,11 +45,19 @@ def test_a_forecast_can_read_a_stored_history_and_csv_files(spark, tmp_path):
     files = f"--fx-csv {tmp_path}/fx --calendar-csv {tmp_path}/calendar"
     options = f"--history {tmp_path}/history --lags 24 --trees 200"
     main(f"forecast {folders} {files} {options}".split(), spark)
-    forecast = pd.read_parquet(tmp_path / "forecast")
+    forecast = published(tmp_path, "forecast")
     assert len(forecast) == 24
     assert (forecast.prediction - 100 - forecast.ts.dt.hour).abs().max() < 2
 
 
+def test_a_forecast_can_name_its_estimator(spark, odd_dir, tmp_path, capsys):
+    options = '--folds 1 --estimator linear --estimator-options {"penalty":7} --keep-models'
+    main(f"forecast --data {odd_dir} --out {tmp_path} {options}".split(), spark)
+    assert "too_short" in capsys.readouterr().out
+    (models,) = current_folders(tmp_path)["models"]
+    assert '"penalty": "7.0"' in (models / "fold-0/manifest.json").read_text()
+
+
 def test_contradictory_options_are_refused_before_spark_starts(capsys):
     with pytest.raises(SystemExit):
         main("forecast --data in --out out --horizon 120 --with generation".split())

@@ -15,7 +15,7 @@ from hourcast.config import TRIAL, Folds, Period
 from hourcast.models.ensemble import Ensemble, Recipe
 from hourcast.plans.forecasts import requests, runs, skill
 from tests import markets
-from tests.compare import local, stated
+from tests.compare import current_files, local, published, stated
 
 KEY = ["series_id", "ts"]
 FOLD_COLUMNS = ["pred_fold_0", "pred_fold_1", "pred_fold_2"]
@@ -154,17 +154,17 @@ def test_one_origin_serves_all_series_and_only_the_range_counts(spark, odd_dir,
     first = forecast.query("series_id == 1")
     truth = [markets.true_price(1, markets.HOURS - 7 + step) for step in first.step]
     assert np.abs(first.prediction - truth).mean() < 15
-    assert set(pd.read_parquet(tmp_path / "late_series").series_id) == {2, -6, 8}
+    assert set(published(tmp_path, "late_series").series_id) == {2, -6, 8}
 
 
 def test_a_failed_write_leaves_the_whole_last_run_in_place(spark, odd_dir, day_ahead, monkeypatch):
-    out = Path(day_ahead.forecast.inputFiles()[0].removeprefix("file://")).parents[1]
-    before = set(out.glob("[!_]*/part-*"))
+    out = Path(day_ahead.forecast.inputFiles()[0].removeprefix("file://")).parents[3]
+    before = current_files(out)
     failing = spark.sql("SELECT int(raise_error('disk full, made up for the test')) AS fold")
     monkeypatch.setattr(Ensemble, "missing_models", lambda *_: failing)
     with pytest.raises(Exception, match="disk full"):
         runs.run_forecast(Market(spark, odd_dir), out, TRIAL.with_boosting(trees=1))
-    assert set(out.glob("[!_]*/part-*")) == before
+    assert current_files(out) == before
 
 
 def test_every_job_fits_a_thousand_trees_unless_told_otherwise():
@@ -177,7 +177,7 @@ def test_shared_models_replace_the_last_result(spark, sample_dir, odd_dir, tmp_p
     first = local(runs.forecast_day_ahead(spark, sample_dir, tmp_path, settings=TRIAL), *KEY)
     assert_is_useful_forecast(first, sample_dir)
     runs.forecast_shared_models(spark, odd_dir, tmp_path, SHARED)
-    assert_is_useful_forecast(pd.read_parquet(tmp_path / "forecast").sort_values(KEY), odd_dir)
+    assert_is_useful_forecast(published(tmp_path, "forecast").sort_values(KEY), odd_dir)
 
 
 def test_merged_replies_move_the_origin(spark, odd_dir, tmp_path):
@@ -186,7 +186,7 @@ def test_merged_replies_move_the_origin(spark, odd_dir, tmp_path):
     first_series = forecast.query("series_id == 1")
     assert list(first_series.ts) == [markets.at(hour) for hour in hours]
     assert np.abs(first_series.prediction - [markets.true_price(1, h) for h in hours]).mean() < 15
-    assert 11 in set(pd.read_parquet(tmp_path / "short_series").series_id)
+    assert 11 in set(published(tmp_path, "short_series").series_id)
 
 
 def test_log_models_skip_prices_at_or_below_zero(spark, odd_dir):
@@ -209,7 +209,7 @@ def test_saved_models_forecast_like_fresh_ones_and_name_new_series(
     tables = markets.odd_market()
     tables["price_ticks"] += markets.ticks_of(50, dict.fromkeys(range(markets.HOURS), 80.0))
     runs.score_with_models(spark, markets.write(tmp_path, tables), f"{tmp_path}/models", tmp_path)
-    missing = pd.read_parquet(tmp_path / "missing_models")
+    missing = published(tmp_path, "missing_models")
     assert missing.series_id.value_counts().to_dict() == {markets.UNPRICED_SERIES: 3, 50: 3}
 
 
@@ -253,6 +253,8 @@ def test_requests_are_answered_or_explained(served, odd_dir):
     scored = answers.merge(frame, on=KEY)
     assert (scored.y - scored.prediction).abs().mean() < (scored.y - scored.y.mean()).abs().mean()
 
+    lost = pd.read_parquet(out / "unanswered_hours").sort_values(["request_id", "step"])
+    assert lost[identity].values.tolist() == hours.drop(due.index)[identity].values.tolist() != []
     unanswered = pd.read_parquet(out / "unanswered")
     assert sorted(unanswered.reason) == [
         "history too short",
@@ -264,9 +266,9 @@ def test_requests_are_answered_or_explained(served, odd_dir):
 
 def test_a_restart_does_not_answer_again(spark, odd_dir, served):
     answers, out = served
-    written = set(out.glob("answers/*/part-*"))
+    written = current_files(out / "answers")
     assert serve(spark, odd_dir, out).equals(answers)
-    assert set(out.glob("answers/*/part-*")) == written
+    assert current_files(out / "answers") == written
 
 
 def test_answers_depend_neither_on_other_requests_nor_on_restarts(spark, served, tmp_path):

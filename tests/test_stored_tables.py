@@ -1,18 +1,20 @@
 """Stored tables survive stops, and repeating a job on them changes nothing."""
 
-import re
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from hourcast.plans.baselines import archive
 from hourcast.plans.features.prices import refresh_lag_features
 from hourcast.plans.ingest.revisions import merge_price_replies
-from hourcast.sources.tables import BUCKETS_SETTING, Table
+from hourcast.sources.history import PriceHistory
+from hourcast.sources.market import Market
+from hourcast.sources.tables import BUCKETS_SETTING, CHANGES_SETTING, Table, read_table
 from hourcast.workspace import Folder, Scratch, save, shared_folder, small_table
-from tests.compare import assert_matches_sql, stated
+from tests.compare import assert_matches_sql, current_files, stated
 from tests.markets import at
 
 SCHEMA = "k bigint, ts timestamp_ntz, version int"
@@ -23,10 +25,6 @@ def contents(table):
     return sorted(map(tuple, table.read().collect()))
 
 
-def data_files(folder):
-    return set(Path(folder).glob("*=*/**/part-*"))
-
-
 @pytest.fixture
 def table(spark, tmp_path):
     table = Table.by_week(spark, str(tmp_path / "table"), SCHEMA)
@@ -35,38 +33,55 @@ def table(spark, tmp_path):
 
 
 def test_an_upsert_keeps_newer_rows_and_leaves_other_weeks_alone(spark, table):
-    before = data_files(table.path)
+    before = current_files(table.path)
     changes = [(1, at(100), 2), (2, at(100), 4), (3, at(101), 1)]
     weeks = table.upsert(small_table(spark, changes, SCHEMA), ["k", "ts"], ["version"])
     assert contents(table) == [(1, at(100), 2), (1, at(400), 1), (2, at(100), 5), (3, at(101), 1)]
     assert weeks == {date(2021, 1, 4)}
-    assert [path.parent.name for path in before & data_files(table.path)] == ["week=2021-01-11"]
+    assert [path.parent.name for path in before ^ current_files(table.path)] == ["week=2021-01-04"]
 
 
-def test_a_reloaded_key_rewrites_one_of_the_original_buckets(spark, tmp_path, configure):
+def test_a_reloaded_key_touches_one_of_the_original_buckets(spark, tmp_path, configure):
     configure(BUCKETS_SETTING, 4)
     rows = small_table(spark, [(k, at(hour), 1) for k in range(40) for hour in (100, 400)], SCHEMA)
     Table.by_week(spark, f"{tmp_path}/table", SCHEMA, key="k").create(lambda: rows)
-    before = data_files(tmp_path / "table")
+    before = current_files(tmp_path / "table")
 
     configure(BUCKETS_SETTING, 3)
     table = Table.by_week(spark, f"{tmp_path}/table", SCHEMA, key="k")
     table.upsert(rows.where("k = 7").replace(1, 2, "version"), ["k", "ts"], ["version"])
-    assert (len(before), len(before - data_files(table.path))) == (8, 2)
+    table.compact()
+    assert (len(before), len(before - current_files(table.path))) == (8, 2)
     assert [row[2] for row in contents(table)] == [1] * 14 + [2] * 2 + [1] * 64
 
 
-def test_only_folders_from_earlier_runs_are_kept_when_replaced(spark, table):
-    first = {path.name for path in data_files(table.path) if "01-04" in path.parent.name}
-    for version in (2, 3):
-        table.upsert(small_table(spark, [(1, at(100), version)], SCHEMA), ["k", "ts"], ["version"])
-    assert {path.name for path in Path(table.path).glob("_*/**/part-*")} == first
+def test_scattered_corrections_write_only_the_rows_that_they_name(spark, odd_dir, tmp_path):
+    history = PriceHistory(spark, str(tmp_path / "history"))
+    history.seed(Market(spark, odd_dir))
+    before, n_rows = current_files(history.table.path), history.table.read().count()
+    corrections = [(1, at(hour), -1.0, at(9999), 1, 0) for hour in range(100, 1800, 168)]
+    schema = "series_id long, ts timestamp_ntz, y double, fetched_at timestamp_ntz, reply_id long"
+    assert len(history.merge(small_table(spark, corrections, f"{schema}, position int"))) == 11
+    written = current_files(history.table.path) ^ before
+    assert sum(pq.read_metadata(file).num_rows for file in written) == 11
+    outcomes = history.outcomes().groupBy("outcome").count().collect()
+    assert dict(outcomes) == {"changed": 11, "same": n_rows - 11}
+
+
+def test_appended_changes_win_in_order_until_their_folder_is_compacted(spark, table, configure):
+    configure(CHANGES_SETTING, 3)
+    for value, n_files in [(9, 3), (4, 4), (7, 2), (0, 3)]:
+        table.upsert(small_table(spark, [(2, at(100), value)], SCHEMA), ["k", "ts"])
+        assert len(current_files(table.path)) == n_files
+        rows = sorted(read_table(spark, table.path).collect())
+        assert rows == [(1, at(100), 1), (1, at(400), 1), (2, at(100), value)]
+    with pytest.raises(ValueError, match="other keys"):
+        table.upsert(table.read(), ["k"])
 
 
-def test_reading_some_weeks_prunes_the_others(table, capsys):
+def test_reading_some_weeks_prunes_the_others(table):
     for rows in (table.read([date(2021, 1, 11)]), table.read_between(date(2021, 1, 5))):
-        rows.explain("formatted")
-        assert re.search(r"PartitionFilters: .*2021-01", capsys.readouterr().out)
+        assert {Path(file).parent.name for file in rows.inputFiles()} == {"week=2021-01-11"}
         assert rows.collect() == FIRST_ROWS[2:]
 
 
@@ -81,23 +96,23 @@ def test_replacing_groups_can_empty_a_partition(spark, table):
     assert contents(table) == FIRST_ROWS[:2]
 
 
-def test_a_stop_in_the_middle_of_the_folder_swap_loses_nothing(spark, table, monkeypatch):
+def test_a_stop_just_after_the_switch_can_be_followed_by_a_rerun(spark, table, monkeypatch):
     move = Folder.move
 
-    def stop_with_old_rows_gone(self, name, destination):
+    def switch_and_stop(self, name, destination):
         move(self, name, destination)
         raise InterruptedError
 
     change = small_table(spark, [(1, at(100), 2)], SCHEMA)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Folder, "move", stop_with_old_rows_gone)
+        patch.setattr(Folder, "move", switch_and_stop)
         table.upsert(change, ["k", "ts"], ["version"])
-    assert contents(table) == FIRST_ROWS[2:]
+    expected = [(1, at(100), 2), (1, at(400), 1), (2, at(100), 5)]
+    assert contents(table) == expected
 
     table.upsert(change, ["k", "ts"], ["version"])
-    assert contents(table) == [(1, at(100), 2), (1, at(400), 1), (2, at(100), 5)]
+    assert contents(table) == expected
     table.upsert(small_table(spark, [(2, at(100), 6)], SCHEMA), ["k", "ts"], ["version"])
-    table.recover()
     assert contents(table)[-1] == (2, at(100), 6)
 
 
@@ -110,7 +125,7 @@ def test_merging_the_same_replies_again_changes_nothing(spark, odd_dir, tmp_path
 def test_a_refreshed_lag_table_equals_a_rebuild(spark, odd_dir, tmp_path):
     refresh_lag_features(spark, odd_dir, tmp_path, lags=[24, 60])
     assert refresh_lag_features(spark, odd_dir, tmp_path, lags=[24, 60]).count() == 0
-    stored = spark.read.parquet(str(tmp_path / "price_lags")).toArrow().to_pandas()
+    stored = read_table(spark, tmp_path / "price_lags").toArrow().to_pandas()
     stored = stored.sort_values(["series_id", "ts"], ignore_index=True)
     merged = stated("merge_price_replies", odd_dir).sort_values(["series_id", "ts"])
     series = merged.reset_index().groupby("series_id").y
@@ -122,16 +137,16 @@ def test_publishing_as_csv_twice_leaves_one_result(spark, odd_dir, tmp_path):
     archive.publish_forecasts(spark, odd_dir, tmp_path, "csv")
     again = archive.publish_forecasts(spark, odd_dir, tmp_path, "csv")
     assert_matches_sql(again, "publish_forecasts", odd_dir)
-    assert list(tmp_path.glob("published/origin_day=2021-03-18/*.csv"))
+    assert list(tmp_path.glob("published/_versions/*/origin_day=2021-03-18/*.csv"))
 
 
 def test_a_stopped_backfill_resumes_without_redoing_days(spark, odd_dir, tmp_path):
     partial = archive.backfill_forecasts(spark, odd_dir, tmp_path, span_days=10, max_spans=1)
     assert partial.select("origin_day").distinct().count() == 10
-    finished = data_files(tmp_path / "backfill")
+    finished = current_files(tmp_path / "backfill")
     resumed = archive.backfill_forecasts(spark, odd_dir, tmp_path)
     assert_matches_sql(resumed, "backfill_forecasts", odd_dir)
-    assert finished < data_files(tmp_path / "backfill")
+    assert finished < current_files(tmp_path / "backfill")
 
 
 def test_a_saved_table_survives_a_failed_rewrite(spark, tmp_path):

@@ -8,7 +8,6 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
 from hourcast import Market
 from hourcast.config import TRIAL
@@ -101,9 +100,8 @@ def table_traffic(monkeypatch):
 
     def spied_scan(self, wanted):
         rows = scan(self, wanted)
-        if self.exists():
-            files = rows.select(F.input_file_name()).distinct().collect()
-            traffic.read.update((Path(self.path).name, Path(file).parent.name) for (file,) in files)
+        buckets = [Path(file).parent.name for file in rows.inputFiles()]
+        traffic.read.update((Path(self.path).name, bucket) for bucket in buckets)
         return rows
 
     def spied_writer(self, rows):
@@ -140,12 +138,13 @@ def test_a_small_batch_reads_one_bucket_of_each_table_and_writes_it_once(
         return hour, key, text(hour), 5.0, at(hour)
 
     apply_rows(job, 0, [row(key, hour) for key in range(12) for hour in range(0, 400, 2)])
-    before, traffic = set(tmp_path.glob("out/*/*=*/*=*/part-*")), table_traffic()
+    files = "out/*/_versions/*/*=*/*=*/part-*"
+    before, traffic = set(tmp_path.glob(files)), table_traffic()
     apply_rows(job, 1, [row(7, 301), row(7, 325)])
     tables = [table for table, _ in traffic.read]
     assert tables and len(tables) == len(set(tables))
-    replaced = [file.parents[2].name for file in before if not file.exists()]
-    assert sorted(replaced) == sorted(traffic.written) == sorted(set(traffic.written))
+    added = [file.parents[4].name for file in set(tmp_path.glob(files)) - before]
+    assert sorted(added) == sorted(traffic.written) == sorted(set(traffic.written))
 
 
 def test_each_series_keeps_its_models_until_better_ones_are_found(spark, tmp_path):
