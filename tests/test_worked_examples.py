@@ -7,8 +7,9 @@ from datetime import date
 
 import pytest
 
-from hourcast import catalog
-from hourcast.config import ALL_FEATURES, FUELS, Period
+from hourcast import Market, catalog
+from hourcast.config import ALL_FEATURES, FUELS, FeatureSwitches, Period
+from hourcast.plans.features.frame import store_sides
 from tests import markets
 from tests.markets import at, text, ticks_of
 
@@ -164,3 +165,113 @@ def test_feature_jobs_take_a_history_range_and_an_origin(run, four_days):
     period = Period(date(2021, 1, 2), origin=at(1097))
     samples = run("lagged_design_matrix", long, "ts", period=period)
     assert samples == [(at(1096),), (at(1097),)]
+
+
+def test_history_and_future_are_disjoint_and_make_up_the_frame(spark, run, tmp_path):
+    # Series 1 ends on an hour without a price, and series 2 on a half hour.
+    ticks = ticks_of(1, {47: 1.0, 48: 2.0, 49: None}) + ticks_of(2, {69.5: 3.0})
+    tables = {"price_ticks": ticks, "calendar_lines": calendar(3)}
+    assert run("split_history_future", tables, "series_id ts split y hour", horizon=3) == [
+        (1, at(48), "train", 2.0, 0),
+        (1, at(49), "train", None, 1),
+        (1, at(50), "pred", None, 2),
+        (1, at(51), "pred", None, 3),
+        (1, at(52), "pred", None, 4),
+        (2, at(69.5), "train", 3.0, 21),
+        (2, at(70), "pred", None, 22),
+        (2, at(71), "pred", None, 23),
+    ]
+    market = Market(spark, str(tmp_path))
+    sides = store_sides(market, f"{tmp_path}/sides", 3, FeatureSwitches())
+    history, future = (set(side.select("series_id", "ts").collect()) for side in sides)
+    assert sorted([*history, *future]) == run("model_frame", tables, "series_id ts", horizon=3)
+    assert (len(history), len(sides.history.columns), len(sides.future.columns)) == (3, 38, 37)
+    assert "y" not in sides.future.columns
+
+
+def test_correlations_rank_by_sign_with_ties_by_name_and_nulls_last(run):
+    # One price at midnight from Sunday to Tuesday, rising evenly, so only daily inputs vary. Gas
+    # falls evenly. The weekdays are 6, 0 and 1. The exchange rate is known from Monday on.
+    tables = {
+        "price_ticks": ticks_of(1, {48: 1.0, 72: 2.0, 96: 3.0}) + ticks_of(2, {48: 5.0, 72: 5.0}),
+        "calendar_lines": calendar(5, holidays=[3]),
+        "gas_replies": [(1, [text(56), text(80), text(104)], [30.0, 20.0, 10.0], at(200))],
+        "fx_lines": [(1, "01/04/2021", 8.0), (2, "01/05/2021", 2.0)],
+    }
+    rows = run("target_corr_ranking", tables, "series_id corr_rank feature n_pairs corr")
+    assert [row.corr_rank for row in rows] == [*range(1, 37)] * 2
+    assert [row[2:] for row in rows[:9]] == [
+        ("day", 3, pytest.approx(1)),
+        ("gas_fx_ratio", 2, pytest.approx(1)),
+        ("y", 3, pytest.approx(1)),
+        ("is_public_holiday", 3, pytest.approx(0)),
+        ("dayofweek", 3, pytest.approx(-5 / (2 * 62 / 3) ** 0.5)),
+        ("is_weekend", 3, pytest.approx(-(0.75**0.5))),
+        ("weekofyear", 3, pytest.approx(-(0.75**0.5))),
+        ("fx_rate", 2, pytest.approx(-1)),
+        ("gas_price", 3, pytest.approx(-1)),
+    ]
+    for unranked in (rows[9:36], rows[36:]):
+        assert {row.corr for row in unranked} == {None}
+        assert [row.feature for row in unranked] == sorted(row.feature for row in unranked)
+
+
+@pytest.fixture
+def sparse_quotes():
+    """Gas is quoted on days 0, 1, 4, 5 and 6, without a value on day 4; rates on three days."""
+    gas = {0: 10.0, 1: 11.0, 4: None, 5: 15.0, 6: 16.0}
+    return {
+        "gas_replies": [(1, [text(24 * day + 8) for day in gas], list(gas.values()), at(999))],
+        "fx_lines": [(1, "01/05/2021", 7.4), (2, "01/03/2021", 7.2), (3, "12/30/2020", 6.9)],
+    }
+
+
+def test_daily_lags_count_quotes_and_are_blank_on_days_without_one(run, sparse_quotes):
+    ticks = ticks_of(1, dict.fromkeys([0, 47, 48, 96, 120, 144]))
+    lags = "lag_1_gas_price lag_2_gas_price lag_4_gas_price lag_1_fx_rate lag_2_fx_rate"
+    assert run("daily_covariate_lags", sparse_quotes | {"price_ticks": ticks}, f"ts {lags}") == [
+        (at(0), None, None, None, None, None),
+        (at(47), 10.0, None, None, None, None),
+        (at(48), None, None, None, 6.9, None),
+        (at(96), 11.0, 10.0, None, 7.2, 6.9),
+        (at(120), None, 11.0, None, None, None),
+        (at(144), 15.0, None, 10.0, None, None),
+    ]
+
+
+def test_gaps_are_filled_from_the_series_own_next_value_but_not_at_its_end(run, sparse_quotes):
+    # The previous quote is 10 on day 1, 11 on day 4 and 15 on day 6, and unknown on all others.
+    ticks = ticks_of(1, dict.fromkeys([0, 24, 25, 48, 100, 120, 150, 168, 192]))
+    ticks += ticks_of(2, dict.fromkeys([48, 160])) + ticks_of(3, dict.fromkeys([0, 48]))
+    assert run("backward_fill_gas_lag", sparse_quotes | {"price_ticks": ticks}) == [
+        (1, at(0), 10.0, at(24)),
+        (1, at(24), 10.0, at(24)),
+        (1, at(25), 10.0, at(25)),
+        (1, at(48), 11.0, at(100)),
+        (1, at(100), 11.0, at(100)),
+        (1, at(120), 15.0, at(150)),
+        (1, at(150), 15.0, at(150)),
+        (1, at(168), None, None),
+        (1, at(192), None, None),
+        (2, at(48), 15.0, at(160)),
+        (2, at(160), 15.0, at(160)),
+        (3, at(0), None, None),
+        (3, at(48), None, None),
+    ]
+
+
+def test_cities_find_their_weather_by_coordinates_alone(run):
+    cities = [(1, 1, " Köy ", 41.0, 29.0), (1, 2, "Köy", 42.0, 29.0), (1, 3, "KÖY", 41.0, 29.0)]
+    cities += [(2, 1, "Shared", 41.0, 29.0), (2, 2, "Nowhere", None, 29.0)]
+    cities += [(3, 1, "Nearby", 41.0, 29.0001), (3, 2, "Swapped", 29.0, 41.0)]
+    observed = weather(41.0, {10: 1.0, 11: None}) + weather(42.0, {12: 2.0})
+    unlisted = weather(None, {13: 8.0}) + weather(43.0, {14: 9.0})
+    assert run("city_weather", {"zone_cities": cities, "weather_obs": observed + unlisted}) == [
+        (1, 1, at(10), " Köy ", 1.0, None),
+        (1, 1, at(11), " Köy ", None, None),
+        (1, 2, at(12), "Köy", 2.0, None),
+        (1, 3, at(10), "KÖY", 1.0, None),
+        (1, 3, at(11), "KÖY", None, None),
+        (2, 1, at(10), "Shared", 1.0, None),
+        (2, 1, at(11), "Shared", None, None),
+    ]
