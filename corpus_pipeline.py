@@ -1,11 +1,13 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. Its
-result is stored as Parquet under ``spark.checkpoint.dir`` before the next one reads it.
+result is stored as Parquet under ``spark.checkpoint.dir`` until the next stage's is written.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,44 +15,56 @@ from hourcast.llm import language_id, quality
 from hourcast.llm.near_duplicates import without_near_duplicates
 from hourcast.llm.queries import placed_pieces, read_documents, read_table
 from hourcast.llm.repeats import without_repeats
-from hourcast.workspace import written
+from hourcast.llm.tasks import bound_batches
+from hourcast.workspace import Scratch, written
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents unless half their letters are in one language learned from ``lang``.
 
-    Null texts and texts without letters go. If no row has a ``lang``, only those do.
+    Null texts and texts without letters go. If no row has a ``lang``, only those do. A very long
+    text is judged whole, and repeated rows all stay or all go.
     """
+    bound_batches(spark)
     return language_id.keep_identified(docs, language_id.fit_languages(docs))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the base rules, as null and empty texts do, or look anomalous.
 
-    Without enough labelled documents, the base rules alone decide.
+    With fewer than ten good labelled documents, the base rules alone decide. A very long text is
+    measured whole and its length is no fault. Repeated rows all stay or all go.
     """
+    bound_batches(spark)
     labels = read_table(spark, sf_dir, "labels")
     return quality.keep_good(docs, quality.fit_quality(quality.with_rule_statistics(docs), labels))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies, once.
+    """Keep the document with the smallest id of each group of near copies, and repeated rows once.
 
-    Texts without words are copies of nothing and stay.
+    Texts without words are copies of nothing and stay. Very long texts are compared whole.
     """
+    bound_batches(spark)
     return without_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 100 bytes or more that occurred earlier, and recount ``n_chars``.
 
-    A document that loses all its text goes. A null text stays, as an empty one.
+    A document that loses all its text goes. A null text stays, as an empty one. A very long text is
+    searched whole, over several shards, and repeated rows are one document that all of them get.
     """
+    bound_batches(spark)
     return without_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences of 4,096. A null or empty text is just an end token."""
+    """Place every row's tokens in sequences of 4,096, also those of a repeated row.
+
+    A null or empty text is just an end token, and a very long one is cut into pieces.
+    """
+    bound_batches(spark)
     return placed_pieces(docs)
 
 
@@ -68,7 +82,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Further columns pass through all stages but the last, and an empty table gives an empty one.
     """
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir))
-    return docs
+
+    def after(n_stages: int, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        if not n_stages:
+            return read_documents(spark, sf_dir)
+        _, stage = STAGES[n_stages - 1]
+        with Scratch(spark) as scratch:
+            return store(stage(spark, after(n_stages - 1, scratch.keep), sf_dir))
+
+    return after(len(STAGES), written)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import zlib
 from collections.abc import Iterator, Mapping
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -23,6 +24,7 @@ from hourcast.workspace import Scratch
 _RANK_UNIT = 1 << 32
 _NO_MERGE = 2**31 - 1
 _FEW_PARTS = 32
+_UNCUT_BYTES = 64
 _LONGEST_LISTED_WORD = 32
 _WORDS_PER_TASK = 1 << 15
 
@@ -74,24 +76,56 @@ class ByteBpe:
         # Spark searches a map from front to back, so the rank map is cut into tiny ones by hash.
         self._n_maps = 1 << (len(ranks).bit_length() - 2)
         maps, pieces = [{} for _ in range(self._n_maps)], [None] * (max(ranks.values()) + 1)
+        joinable = bytearray(1 << 16)
         for piece, rank in sorted(ranks.items(), key=lambda entry: entry[1]):
+            for first, second in pairwise(piece):
+                joinable[first << 8 | second] = 1
             maps[zlib.crc32(piece) % self._n_maps][piece.hex().upper()] = rank
             pieces[rank] = base64.b64encode(piece).decode()
         self._rank_maps = tasks.literal(maps, "array<map<string, int>>")
         self._pieces = tasks.literal(pieces, "array<binary>")
+        self._joinable = F.lit(joinable)
 
     def word_ids(self, word: Column) -> Column:
         """The ids of one non-empty binary word. A word that has a rank of its own is one id."""
-        return tasks.named(self._rank_maps, lambda maps: self._folded(word, maps))
+
+        def ids(maps: Column) -> Column:
+            folded = F.transform(self._stretches(word), lambda part: self._folded(part, maps))
+            whole = self._rank(word, maps)
+            return F.when(whole.isNull(), F.flatten(folded)).otherwise(F.array(whole))
+
+        return tasks.named(self._rank_maps, ids)
+
+    def _rank(self, piece: Column, maps: Column) -> Column:
+        found = F.get(maps, F.crc32(piece).bitwiseAND(self._n_maps - 1).cast("int"))
+        return F.try_element_at(found, F.hex(piece))
+
+    def _stretches(self, word: Column) -> Column:
+        """A long word, cut between any two bytes that are neighbours in no piece.
+
+        No merge can span such a cut, so the stretches fold separately, and each step is short.
+        """
+        size = F.octet_length(word)
+
+        def is_edge(at: Column) -> Column:
+            pair = F.conv(F.hex(F.substring(word, at - 1, 2)), 16, 10).cast("int")
+            return (at == 1) | (at > size) | (F.substring(self._joinable, pair + 1, 1) == b"\0")
+
+        def between(edges: Column) -> Column:
+            return F.transform(
+                F.slice(edges, 1, F.size(edges) - 1),
+                lambda start, at: F.substring(word, start, F.get(edges, at + 1) - start),
+            )
+
+        cut = tasks.named(F.filter(F.sequence(F.lit(1), size + 1), is_edge), between)
+        return F.when(size <= _UNCUT_BYTES, F.array(word)).otherwise(cut)
 
     def _folded(self, word: Column, maps: Column) -> Column:
         """Start from single bytes, and in each step apply the lowest-ranked merge everywhere."""
         size = F.octet_length(word)
 
         def rank(start: Column, end: Column) -> Column:
-            piece = F.substring(word, start, end - start)
-            found = F.get(maps, F.crc32(piece).bitwiseAND(self._n_maps - 1).cast("int"))
-            return F.try_element_at(found, F.hex(piece))
+            return self._rank(F.substring(word, start, end - start), maps)
 
         def part(start: Column, pair_end: Column) -> Column:
             return F.coalesce(rank(start, pair_end), F.lit(_NO_MERGE)) * _RANK_UNIT + start
@@ -128,9 +162,7 @@ class ByteBpe:
         starts = F.sequence(F.lit(1), size + 1)
         parts = F.transform(starts, lambda start: part(start, F.when(start < size, start + 2)))
         powers = F.sequence(F.lit(5), F.greatest(F.ceil(F.log2(size)), F.lit(5)))
-        whole = rank(F.lit(1), size + 1)
-        folded = F.aggregate(powers, parts, steps, ids)
-        return F.when(whole.isNull(), folded).otherwise(F.array(whole))
+        return F.aggregate(powers, parts, steps, ids)
 
     def decode(self, ids: Column) -> Column:
         """The pieces of an array of ids as one binary value. Null and unknown ids add nothing."""
@@ -221,9 +253,8 @@ def encode_texts(docs: DataFrame, bpe: ByteBpe, max_listed_words: int = 1 << 20)
 
     Of equally ranked pairs the first merges first. A null text is empty and has no ids. Each row,
     repeated or not, gives one row, and ``ids`` replaces a column of that name. An empty table gives
-    an empty one.
+    an empty one. Very long texts and words are encoded whole, in memory proportional to their size.
     """
-    tasks.bound_batches(docs.sparkSession)
     context = docs.sparkSession.sparkContext
     classes = context.broadcast(character_classes())
     listed = context.broadcast(_word_list(_word_counts(docs, classes), bpe, max_listed_words))

@@ -4,7 +4,8 @@ A key with count ``c`` is inserted once for each level from 1 to ``1 + floor(log
 probes level after level until one is missing, so a count can be overstated but never lost.
 
 The filter consists of segments, each built by the task that counted its keys and sized for them.
-All bits of one entry lie in one 64-bit word, which makes a probe a single memory access.
+All bits of one entry lie in one 64-bit word, which makes a probe a single memory access. A key's
+high half picks its segment, and its low half is all that the segment needs to know of it.
 """
 
 from __future__ import annotations
@@ -22,6 +23,10 @@ def segment_of(keys: np.ndarray, n_segments: int) -> np.ndarray:
     return ((keys >> 32) * np.uint64(n_segments) >> 32).view(np.int64)
 
 
+def low_halves(keys: np.ndarray) -> np.ndarray:
+    return keys.astype(np.uint32, copy=False)
+
+
 def levels_of(counts: np.ndarray) -> np.ndarray:
     return np.frexp(counts)[1]
 
@@ -34,7 +39,7 @@ def expected_counts(levels: np.ndarray) -> np.ndarray:
 
 def _entries(keys: np.ndarray, level: int, n_words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each key at one level, its word within a segment and the bits to set there."""
-    hashes = arrays.mixed(keys + np.uint64(level * int(arrays.GOLDEN) % 2**64))
+    hashes = arrays.mixed(low_halves(keys) + np.uint64(level * int(arrays.GOLDEN) % 2**64))
     masks = np.zeros(len(keys), np.uint64)
     for bit in range(_BITS_SET):
         masks |= np.uint64(1) << ((hashes >> 6 * bit) & 63)

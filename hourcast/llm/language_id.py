@@ -123,7 +123,6 @@ def fit_languages(docs: DataFrame, max_languages: int = 256) -> LanguageProfiles
     most of the corpus is no hot key. The model takes 0.5 MB a language. A language without any
     letter is not learned, and more than ``max_languages`` of them is an error.
     """
-    tasks.bound_batches(docs.sparkSession)
     characters = _character_table()
     table = docs.sparkSession.sparkContext.broadcast(characters)
     layout = tasks.Layout("lang string, cells array<int>, counts array<long>")
@@ -239,7 +238,8 @@ def identify_languages(
 
     A text that is null or has no letter is ``und`` with score 0, as is any text if no language was
     learned. Each row, repeated or not, gives one row, and the new columns replace any of the same
-    names. Nothing is shuffled.
+    names. A very long text is labelled whole, with a score in memory for each word and language.
+    An empty table gives an empty one. Nothing is shuffled.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
     penalty = min(round(switch_penalty * _UNITS_PER_NAT), -_RULED_OUT // 8)

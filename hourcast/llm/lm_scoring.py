@@ -7,13 +7,16 @@ identified by 64-bit fingerprints.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hourcast.llm import arrays, count_filter, tasks
 from hourcast.workspace import written
@@ -21,8 +24,13 @@ from hourcast.workspace import written
 _END = arrays.GOLDEN
 _ROW_BYTES = 8
 _KEYS_PER_FLUSH = 1 << 21
-_PROBES_PER_TASK = 1 << 21
+_PARCEL_BYTES = 4 << 20
+_PARCELS_PER_TASK = 16
 _LOG_UNITS = 2.0**35
+_MEASURES = "n_tokens long, n_frequent long, frequent_logs double, rare array<long>, score double"
+
+# Gives the filter's level for each of some sorted, distinct keys.
+Probe = Callable[[np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -79,7 +87,6 @@ def fit_ngram_model(
     token.
     """
     spark = docs.sparkSession
-    tasks.bound_batches(spark)
     n_segments = tasks.shares(tasks.text_bytes(docs, _ROW_BYTES), segment_text_bytes)
     tallies = tasks.Layout("segment int, single boolean, keys binary, counts binary")
     segments = tasks.Layout("segment int, bits binary, tokens array<long>, counts array<long>")
@@ -89,6 +96,8 @@ def fit_ngram_model(
             keys, counts = np.unique(grams, return_counts=True)
             segment = count_filter.segment_of(keys, n_segments)
             bounds = arrays.run_bounds(segment)
+            if length > 1:
+                keys = count_filter.low_halves(keys)
             yield tallies.batch(
                 segment=segment[bounds[:-1]],
                 single=np.full(len(bounds) - 1, length == 1),
@@ -107,14 +116,16 @@ def fit_ngram_model(
         if waiting:
             yield from tallied(waiting)
 
-    def totals(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        keys = arrays.flat_bytes(rows["keys"])[0].view(np.uint64)
+    def totals(rows: pa.Table, key_type: type) -> tuple[np.ndarray, np.ndarray]:
+        keys = arrays.flat_bytes(rows["keys"])[0].view(key_type)
         counts = arrays.flat_bytes(rows["counts"])[0].view(np.uint32)
         return _summed(keys, counts.astype(np.int64))
 
     def build(rows: pa.Table) -> pa.Table:
-        bits = count_filter.build_segment(*totals(rows), bits_per_entry)
-        tokens, counts = totals(rows.filter(rows["single"]))
+        is_single = rows["single"].to_numpy()
+        tokens, counts = totals(rows.filter(is_single), np.uint64)
+        entries = map(np.append, totals(rows.filter(~is_single), np.uint32), (tokens, counts))
+        bits = count_filter.build_segment(*entries, bits_per_entry)
         built = segments.batch(
             segment=[rows["segment"][0]],
             bits=[bits.tobytes()],
@@ -185,58 +196,77 @@ def _frequent_tokens(model: NgramModel, limit: int) -> tuple[np.ndarray, np.ndar
     return _summed(found["token"].to_numpy().view(np.uint64), found["count"].to_numpy())
 
 
-def _routed_scores(rows: DataFrame, model: NgramModel, smoothing: Smoothing) -> DataFrame:
-    """Add ``score`` when the filter is too large to broadcast: n-grams go to their segments.
+def _measured_by_post(
+    rows: DataFrame, model: NgramModel, measure: Callable[[pa.Array, Probe], dict]
+) -> DataFrame:
+    """``carried`` and the measures, when the filter is too large to broadcast.
 
-    A segment that is asked very often, as a frequent word's is, is copied to several tasks.
+    Texts are dealt into parcels. A parcel sends each segment one packed array of its distinct keys
+    there, and gets back a byte for each. So even the most frequent word asks only once a parcel.
     """
-    order, n_segments, total = model.order, model.n_segments, model.add_one_total
-    questions = tasks.Layout("row long, segment int, key long")
-    answers = tasks.Layout("row long, key long, level byte")
+    order, n_segments = model.order, model.n_segments
+    n_parcels = tasks.shares(tasks.text_bytes(rows, _ROW_BYTES), _PARCEL_BYTES)
+    n_tasks = tasks.task_count(rows.sparkSession, max(n_parcels, n_segments) // _PARCELS_PER_TASK)
+    letters = tasks.Layout("segment int, parcel int, content binary")
+    result = tasks.Layout(StructType.fromDDL(_MEASURES).add(rows.schema["carried"]))
+
+    def parcels() -> GroupedData:
+        """The one shuffle of the texts, which asking and scoring share."""
+        lot = F.pmod(F.xxhash64("text", F.col("carried").cast("string")), F.lit(n_parcels))
+        dealt = rows.withColumn("parcel", lot.cast("int")).repartition(n_tasks, "parcel")
+        return dealt.toDF(*dealt.columns).groupBy("parcel")
+
+    def opened(parcel: pa.Table) -> tuple[list[pa.Array], np.ndarray]:
+        blocks = list(arrays.blocks(parcel["text"].combine_chunks()))
+        keys = np.sort(np.concatenate([_ngrams(block, order)[0].ravel() for block in blocks]))
+        return blocks, keys[arrays.run_bounds(keys)[:-1]]
+
+    def ask(parcel: pa.Table) -> pa.Table:
+        keys = opened(parcel)[1]
+        segment = count_filter.segment_of(keys, n_segments)
+        bounds = arrays.run_bounds(segment)
+        asked = letters.batch(
+            segment=segment[bounds[:-1]],
+            parcel=pa.repeat(parcel["parcel"][0], len(bounds) - 1),
+            content=arrays.binary_column(count_filter.low_halves(keys), bounds),
+        )
+        return letters.table([asked])
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A segment's bits, which have no parcel, come just before the questions for it."""
+        held = {}
         for batch in batches:
-            keys, bounds = arrays.flat_bytes(batch["grams"])
-            keys, row = keys.view(np.uint64), arrays.owners(bounds // 8)
-            distinct = np.delete(np.arange(len(keys)), arrays.equal_in_row(keys, row)[1])
-            yield questions.batch(
-                row=batch["row"].take(row[distinct]),
-                segment=count_filter.segment_of(keys[distinct], n_segments),
-                key=keys[distinct].view(np.int64),
-            )
-
-    def answer(asked: pa.Table, segment: pa.Table) -> pa.Table:
-        words = arrays.flat_bytes(segment["bits"])[0].view(np.uint64)
-        keys = asked["key"].to_numpy()
-        levels = count_filter.probe(words, np.array([0, len(words)]), keys.view(np.uint64))
-        return answers.table([answers.batch(row=asked["row"].to_numpy(), key=keys, level=levels)])
-
-    @F.arrow_udf("double")
-    def score(grams: pa.Array, levels: pa.Array) -> pa.Array:
-        found = []
-        for keys, known in zip(grams, levels):
-            _, places = np.unique(np.frombuffer(keys.as_py(), np.int64), return_inverse=True)
-            found.append(known.values.to_numpy()[places].reshape(-1, order))
-        bounds = arrays.bounds_of(list(map(len, found)))
-        return pa.array(smoothing.log_probabilities(np.concatenate(found).T, bounds, total))
-
-    asked = rows.select("row", "grams").mapInArrow(ask, questions.fields)
-    copies = asked.groupBy("segment").agg(F.ceil(F.count("*") / _PROBES_PER_TASK).alias("copies"))
-    copies = tasks.broadcast_if_few(written(copies), n_segments)
-    asked = asked.join(copies, "segment").select(
-        "segment", F.pmod(F.xxhash64("row"), "copies").alias("copy"), "row", "key"
+            for first, end in pairwise(arrays.run_bounds(batch["segment"].to_numpy())):
+                mail, segment = batch[first:end], batch["segment"][first].as_py()
+                if not mail["parcel"][0].is_valid:
+                    held, mail = {segment: mail["content"][0].as_py()}, mail[1:]
+                words = np.frombuffer(held.get(segment, b""), np.uint64)
+                keys, bounds = arrays.flat_bytes(mail["content"])
+                keys = keys.view(np.uint32).astype(np.uint64)
+                levels = count_filter.probe(words, np.array([0, len(words)]), keys)
+                content = arrays.binary_column(levels, bounds // 4)
+                yield letters.batch(segment=mail["segment"], parcel=mail["parcel"], content=content)
+
+    def score(parcel: pa.Table, answers: pa.Table) -> pa.Table:
+        blocks, keys = opened(parcel)
+        levels = arrays.flat_bytes(answers.sort_by("segment")["content"])[0].view(np.int8)
+        carried, scored = parcel["carried"].combine_chunks(), []
+        for block in blocks:
+            measures = measure(block, lambda wanted: levels[np.searchsorted(keys, wanted)])
+            scored.append(result.batch(carried=carried[: len(block)], **measures))
+            carried = carried[len(block) :]
+        return result.table(scored)
+
+    answers = (
+        parcels()
+        .applyInArrow(ask, letters.fields)
+        .union(model.segments.select("segment", F.lit(None).cast("int"), "bits"))
+        .repartition(n_tasks, "segment")
+        .sortWithinPartitions("segment", "parcel")
+        .mapInArrow(answer, letters.fields)
+        .repartition(n_tasks, "parcel")
     )
-    segments = model.segments.join(copies, "segment").select(
-        "segment", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy"), "bits"
-    )
-    levels = (
-        asked.groupBy("segment", "copy")
-        .cogroup(segments.groupBy("segment", "copy"))
-        .applyInArrow(answer, answers.fields)
-        .groupBy("row")
-        .agg(F.sort_array(F.collect_list(F.struct("key", "level"))).level.alias("levels"))
-    )
-    return rows.join(levels, "row").withColumn("score", score("grams", "levels"))
+    return parcels().cogroup(answers.groupBy("parcel")).applyInArrow(score, result.fields)
 
 
 def score_texts(
@@ -255,40 +285,38 @@ def score_texts(
     The filter is broadcast if it fits ``max_broadcast_bytes``, and else probed through a shuffle.
     Likewise the exact counts of frequent tokens are broadcast and the rest are joined. Neither
     limit changes a result. A null text is empty and has just the end token. Each row, repeated or
-    not, gives one row.
+    not, gives one row, and an empty table none. A very long text is scored whole, in memory
+    proportional to its length.
     """
     context = docs.sparkSession.sparkContext
     order, total = model.order, model.add_one_total
     frequent = context.broadcast(_frequent_tokens(model, max_broadcast_tokens))
-    fits = model.filter_bytes <= max_broadcast_bytes
-    whole = context.broadcast(_whole_filter(model)) if fits else None
 
-    def measure(texts: pa.Array) -> dict:
+    def measure(texts: pa.Array, probe: Probe) -> dict:
         grams, bounds = _ngrams(texts, order)
         distinct = [np.unique(keys, return_inverse=True) for keys in grams]
         tokens, places = distinct[0]
         counts = arrays.looked_up(tokens, *frequent.value)[places]
         rare = np.flatnonzero(counts == 0)
-        columns = dict(
+        levels = np.stack([probe(keys)[at] for keys, at in distinct])
+        return dict(
             n_tokens=np.diff(bounds),
             n_frequent=arrays.row_sums(counts > 0, bounds),
             frequent_logs=arrays.row_sums(np.log10(counts + 1), bounds),
             rare=arrays.list_column(grams[0, rare].view(np.int64), np.searchsorted(rare, bounds)),
+            score=smoothing.log_probabilities(levels, bounds, total),
         )
-        if not fits:
-            return columns | {"grams": arrays.binary_column(grams.T.ravel(), order * bounds)}
-        levels = np.stack([count_filter.probe(*whole.value, keys)[at] for keys, at in distinct])
-        return columns | {"score": smoothing.log_probabilities(levels, bounds, total)}
 
     added = "n_tokens", "n_known", "base_score", "score"
-    fields = "n_tokens long, n_frequent long, frequent_logs double, rare array<long>"
-    fields += ", score double" if fits else ", grams binary"
     carried = docs.drop(*added).select("text", F.struct("*").dropFields("text").alias("carried"))
-    rows = written(
-        tasks.with_measures(carried, measure, fields)
-        .drop("text")
-        .withColumn("row", F.monotonically_increasing_id())
-    )
+    if model.filter_bytes <= max_broadcast_bytes:
+        whole = context.broadcast(_whole_filter(model))
+        in_place = partial(measure, probe=lambda keys: count_filter.probe(*whole.value, keys))
+        measured = tasks.with_measures(carried, in_place, _MEASURES).drop("text")
+    else:
+        measured = _measured_by_post(carried, model, measure)
+    rows = written(measured.withColumn("row", F.monotonically_increasing_id()))
+
     # Whole numbers add up alike in any order.
     rare_log = (F.log10(F.col("count") + 1) * _LOG_UNITS + 0.5).cast("long")
     rare = (
@@ -298,8 +326,7 @@ def score_texts(
         .agg(F.count("*").alias("n_rare"), F.sum(rare_log).alias("rare_logs"))
     )
     logs = F.col("frequent_logs") + F.coalesce("rare_logs", F.lit(0)) / _LOG_UNITS
-    scored = rows if fits else _routed_scores(rows, model, smoothing)
-    return scored.join(rare, "row", "left").select(
+    return rows.join(rare, "row", "left").select(
         "carried.*",
         "n_tokens",
         (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),

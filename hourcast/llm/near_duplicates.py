@@ -8,6 +8,8 @@
 4. Neighbourhoods that still span several components are compared in tiles of bounded size, only
    across components. A pass over signatures finds the members with any close partner, and a pass
    over just their texts confirms the links. Pairs never leave a task, only the merges they cause.
+5. Where such a neighbourhood is crowded, as with pages of one template, the shingles that only one
+   member has are counted first. Two members that both have too many of those are never compared.
 """
 
 from __future__ import annotations
@@ -29,7 +31,8 @@ from hourcast.workspace import Scratch, written
 _KEYS_PER_TASK = 1 << 22
 _NODES_PER_KEY = 512
 _TILE = "hub", "low_block", "high_block"
-_BLOCK_SIZE = 2048
+_MIN_BLOCK_SIZE, _BLOCK_SIZE = 64, 2048
+_CROWD = 256
 _BLOCKS_PER_GROUP = 4
 _GROUPS_PER_TASK = 8
 # In a block, a text takes the place of one signature for every so many shingles.
@@ -62,6 +65,14 @@ class Similarity:
             signature=self.index.signatures(shingles, bounds),
         )
 
+    def shingles_of(self, text: str) -> Column:
+        @F.arrow_udf("array<long>")
+        def shingle_lists(texts: pa.Array) -> pa.Array:
+            sets = map(self.shingles, arrays.blocks(texts))
+            return pa.concat_arrays([arrays.list_column(s.view(np.int64), at) for s, at in sets])
+
+        return shingle_lists(text)
+
     def keys(self, signature: str) -> Column:
         @F.arrow_udf("array<long>")
         def index_keys(signatures: pa.Array) -> pa.Array:
@@ -110,13 +121,18 @@ class _Tile:
             yield cls(rows.slice(first, end - first), similarity)
 
     def _close_partners(self) -> Iterator[tuple[int, np.ndarray]]:
-        """Each row with the later rows that are within the distance and have another root."""
+        """Each row with the later rows that are within the distance and have another root.
+
+        At least one of the two must lead.
+        """
         index = self.similarity.index
         signatures = index.matrix(self.rows["signature"])
         sizes, block = self.rows["n_shingles"].to_numpy(), self.rows["block"].to_numpy()
         low, high = (np.flatnonzero(block == self.rows[name][0].as_py()) for name in _TILE[1:])
+        leads = self.rows["leads"].to_numpy()
         for row in low:
-            others = high[(high > row) & (self.roots[high] != self.roots[row])]
+            others = high if leads[row] else high[leads[high]]
+            others = others[(others > row) & (self.roots[others] != self.roots[row])]
             others = others[self.similarity.sizes_allow(sizes[row], sizes[others])]
             if len(others):
                 distances = index.distances(signatures[row], signatures[others])
@@ -128,7 +144,7 @@ class _Tile:
         found = np.zeros(len(self.rows), bool)
         for row, partners in self._close_partners():
             found[row] = found[partners] = True
-        names = "hub", "node", "root", "outside", "n_shingles"
+        names = "hub", "node", "root", "leads", "n_shingles"
         return {name: self.rows[name].to_numpy()[found] for name in names}
 
     def merges(self) -> dict[str, np.ndarray]:
@@ -157,6 +173,15 @@ def _lookup(stored: DataFrame, row_bytes: int = 32) -> DataFrame:
     return tasks.broadcast_if_few(stored, stored.count(), row_bytes)
 
 
+def _with_hub(
+    rows: DataFrame, stored: DataFrame, row_bytes: int = 32, how: str = "inner"
+) -> DataFrame:
+    """Join a table by ``hub``, which a huge group may share: by broadcast, or else with a salt."""
+    if tasks.are_few(rows.sparkSession, stored.count(), row_bytes):
+        return rows.join(F.broadcast(stored), "hub", how)
+    return tasks.salted_join(rows, stored, "hub", "node", how)
+
+
 def _identity() -> Column:
     """Tells documents apart even where ids are null or repeated."""
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("identity")
@@ -182,7 +207,8 @@ class _Linker:
         self.members = scratch.keep(self._neighbourhoods(nodes))
         involved = scratch.keep(nodes.join(_lookup(self.members.select("node")), "node", "semi"))
         sketches = involved.select("node", "n_shingles", "signature")
-        self.sketches = _lookup(sketches, row_bytes=32 + 2 * similarity.index.length)
+        self.sketch_bytes = 32 + 2 * similarity.index.length
+        self.sketches = _lookup(sketches, self.sketch_bytes)
         wanted = _lookup(involved.select("node", "identity"), row_bytes=48)
         texts = docs.select(_identity(), "text").join(wanted, "identity")
         self.texts = scratch.keep(texts.select("node", "text"))
@@ -212,9 +238,9 @@ class _Linker:
 
     def _nearest_hubs(self) -> DataFrame:
         """Each node with the closest of its hubs, if any is close enough."""
+        spokes = self.members.where(F.col("node") != F.col("hub"))
         pairs = (
-            self.members.where(F.col("node") != F.col("hub"))
-            .join(_in_role(self.sketches, "hub"), "hub")
+            _with_hub(spokes, _in_role(self.sketches, "hub"), self.sketch_bytes)
             .join(self.sketches, "node")
             .where(self.similarity.sizes_allow(F.col("n_shingles"), F.col("hub_n_shingles")))
         )
@@ -229,39 +255,47 @@ class _Linker:
 
     def _confirmed(self, pairs: DataFrame) -> DataFrame:
         """The stored pairs whose full shingle sets are similar enough."""
-        needed = _lookup(pairs)
+        n_pairs = pairs.count()
 
         def texts_of(role: str) -> DataFrame:
-            return _in_role(self.texts, role).join(needed.select(role), role, "semi")
+            texts = _in_role(self.texts, role)
+            if tasks.are_few(self.spark, n_pairs, 32):
+                return texts.join(F.broadcast(pairs.select(role)), role, "semi")
+            return texts
 
-        both = pairs.join(texts_of("hub"), "hub").join(texts_of("node"), "node")
+        with_hub_text = tasks.salted_join(pairs, texts_of("hub"), "hub", "node", "inner")
+        both = with_hub_text.join(texts_of("node"), "node")
         return both.where(self.similarity.holds("hub_text", "node_text")).select("node", "hub")
 
     def _in_tiles(
         self, members: DataFrame, details: DataFrame, compare: Callable[[_Tile], dict], fields: str
     ) -> DataFrame:
-        """Run ``compare`` on pairs of blocks of each neighbourhood that has an ``outside`` member.
+        """Run ``compare`` on pairs of blocks of each neighbourhood in which a member ``leads``.
 
         Such members fill the first blocks, and only pairs that include one of those are formed. A
-        member takes up its ``places`` in a block, and is joined with its row of ``details``.
+        member takes up its ``places`` in a block, and is joined with its row of ``details``. Blocks
+        stay well below a task's fair share of the members, so that no tile holds up the others.
         """
+        n_places = members.agg(F.sum("places")).first()[0] or 0
+        fair_size = n_places // (_BLOCKS_PER_GROUP * tasks.task_count(self.spark, 1))
+        block_size = min(max(fair_size, _MIN_BLOCK_SIZE), self.block_size)
 
         def blocks(wanted: Column) -> Column:
-            return F.ceil(F.sum(F.when(wanted, F.col("places")).otherwise(0)) / self.block_size)
+            return F.ceil(F.sum(F.when(wanted, F.col("places")).otherwise(0)) / block_size)
 
-        outside, is_small = F.col("outside"), F.sum("places") <= self.block_size
+        leads, is_small = F.col("leads"), F.sum("places") <= block_size
         shapes = members.groupBy("hub").agg(
-            blocks(outside).alias("outer"),
-            F.when(is_small, 0).otherwise(blocks(~outside)).alias("inner"),
+            blocks(leads).alias("outer"),
+            F.when(is_small, 0).otherwise(blocks(~leads)).alias("inner"),
             F.sum("places").alias("size"),
         )
         outer, inner, lot = F.col("outer"), F.col("inner"), F.xxhash64("node")
         shapes = self.scratch.keep(shapes.where(outer > 0))
-        n_shapes, load = shapes.agg(F.count("*"), F.sum(2 * outer * F.col("size"))).first()
+        (load,) = shapes.agg(F.sum(2 * outer * F.col("size"))).first()
         per_task = self.block_size * _BLOCKS_PER_GROUP * _GROUPS_PER_TASK
         n_tasks = tasks.task_count(self.spark, (load or 0) // per_task)
 
-        in_front = outside | (inner == 0)
+        in_front = leads | (inner == 0)
         block = F.when(in_front, F.pmod(lot, outer)).otherwise(outer + F.pmod(lot, inner))
         met = F.sequence(F.lit(0), F.when(in_front, outer + inner).otherwise(outer) - 1)
         layout, similarity = tasks.Layout(fields), self.similarity
@@ -272,7 +306,7 @@ class _Linker:
             return layout.table([layout.batch(**columns)])
 
         return (
-            members.join(tasks.broadcast_if_few(shapes, n_shapes), "hub")
+            _with_hub(members, shapes)
             .join(details, "node")
             .withColumns({"block": block, "met": F.explode(met)})
             .withColumn("low_block", F.least("block", "met"))
@@ -283,19 +317,50 @@ class _Linker:
             .applyInArrow(compare_all, layout.fields)
         )
 
+    def _loners(self, nodes: DataFrame) -> DataFrame:
+        """Those of the nodes that have too many shingles which none of the others has.
+
+        A node counts if it would miss the threshold even with a twin that differs from it in just
+        these. Then no two loners can reach it.
+        """
+        texts = self.texts.join(_lookup(nodes), "node", "semi")
+        uses = texts.select("node", F.explode(self.similarity.shingles_of("text")).alias("shingle"))
+        users = uses.groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("top"))
+        counts = users.where("node = top").groupBy("node").count().join(self.sketches, "node")
+        size, own = F.col("n_shingles"), F.col("count")
+        loners = counts.where(~self.similarity.is_met(size - own, size + own))
+        return self.scratch.keep(loners.select("node", F.lit(True).alias("is_loner")))
+
+    def _with_fewest_leading(self, members: DataFrame) -> DataFrame:
+        """Every missing link has an end outside the hub's component, and one that is no loner.
+
+        In a crowded neighbourhood, the smaller of these two sets leads.
+        """
+        keep, sizes = self.scratch.keep, members.where("leads").groupBy("hub").count()
+        crowds = keep(sizes.where(F.col("count") > min(_CROWD, self.block_size)))
+        if not crowds.count():
+            return members
+        crowded = keep(_with_hub(members, crowds))
+        loners = _lookup(self._loners(crowded.select("node")))
+        by_hub = crowded.join(loners, "node", "left").groupBy("hub")
+        choices = keep(by_hub.agg(F.expr("count_if(is_loner IS NULL) < max(count) AS by_loners")))
+        chosen = _with_hub(members, choices, how="left").join(loners, "node", "left")
+        leads = F.expr("if(by_loners, is_loner IS NULL, leads)")
+        return keep(chosen.withColumn("leads", leads).select(members.columns))
+
     def components(self) -> DataFrame:
         """Each linked ``node`` with the ``root`` of its component."""
         keep = self.scratch.keep
         roots = connected_components(self._confirmed(keep(self._nearest_hubs())), self.scratch)
-        known = _lookup(roots)
         members = keep(
-            self.members.join(_in_role(known, "hub"), "hub", "left")
-            .join(known, "node", "left")
+            _with_hub(self.members, _in_role(roots, "hub"), how="left")
+            .join(_lookup(roots), "node", "left")
             .withColumn("root", F.coalesce("root", "node"))
-            .withColumn("outside", F.col("root") != F.coalesce("hub_root", "hub"))
-            .select("hub", "node", "root", "outside", F.lit(1).alias("places"))
+            .withColumn("leads", F.col("root") != F.coalesce("hub_root", "hub"))
+            .select("hub", "node", "root", "leads", F.lit(1).alias("places"))
         )
-        fields = "hub long, node long, root long, outside boolean, n_shingles long"
+        members = self._with_fewest_leading(members)
+        fields = "hub long, node long, root long, leads boolean, n_shingles long"
         undecided = keep(self._in_tiles(members, self.sketches, _Tile.undecided, fields).distinct())
         if not undecided.count():
             return roots
@@ -356,8 +421,9 @@ def near_duplicates(
 
     A text without words, null or not, is linked with nothing. Repeated rows get equal results. A
     null id never names a component, so such a row is kept only if its component has no id at all.
-    Other columns are ignored, and an empty table gives an empty one. ``block_size`` bounds a task's
-    memory and never changes the result.
+    Other columns are ignored, and an empty table gives an empty one. A very long text is shingled
+    whole, and takes up more of a block. ``block_size`` bounds a task's memory and never changes the
+    result.
     """
     classes = _classify(docs, similarity, block_size)
     return classes.select("identity.doc_id", "n_shingles", "component_id", "kept")

@@ -3,58 +3,53 @@
 One more coordinate puts all data on a sphere, and queries are scaled onto it. There the highest
 inner products are the nearest points, so the triangle inequality can rule data out.
 
-1. Data and queries go to their nearest pivot. Each cell is summarised by a few distances.
+1. Data and queries go to their nearest pivot. Each cell is summarised by a few distances, and
+   its queries by the ball around their mean.
 2. The summaries bound how far any query of a cell has to look.
-3. A data point is copied only to the query cells whose bound it may meet.
-4. Each cell is solved in tiles of bounded size, on the original integers.
+3. Neighbouring query cells form groups. A data point is copied to a group only if it may meet the
+   bound of one of its cells, so fine cells do not mean many copies.
+4. Each group is solved in tiles of bounded size, where a cell scores just the points that it needs,
+   on the original integers.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourcast.llm import arrays, tasks
+from hourcast.llm import arrays, tasks, vectors
 from hourcast.workspace import small_table, written
 
 _MIN_PIVOTS, _MAX_PIVOTS = 8, 2048
 _SAMPLE_PER_PIVOT = 16
 _ROWS_PER_STEP = 256
-_TILE = "cell", "query_slice", "data_slice"
-_MATCH = "query_id long, vec_id long, score long"
+_TILE = "group", "query_slice", "data_slice"
+_MATCH = "query_id long, vec_id long, score long, n_scored long"
 _TILES_PER_TASK, _MAX_TASKS = 64, 1 << 20
 # Distances on the unit sphere are trusted only this far, so rounding never rules a point out.
 _SLACK = 1e-6
 
 
-def quantised(vectors: DataFrame, scale: int = 256) -> DataFrame:
+def quantised(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """``vec_id`` and the integer ``vector`` of ``floor(scale * x)`` for each ``embedding``.
 
-    Left out are rows without an id, vectors that are null or hold a null or non-finite component,
-    and vectors so long that their scores would overflow 64 bits. Rows that share an id count as
-    one, with the smallest of their vectors.
+    Left out are only rows without an id, and vectors that are null or hold a null or non-finite
+    component. Rows that share an id count as one, with the smallest of their vectors.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    square = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
     return (
-        vectors.where(F.col("vec_id").isNotNull() & (square < 2.0**62))
+        embeddings.where(F.col("vec_id").isNotNull() & vectors.is_finite("embedding"))
         .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-        .agg(F.min(F.transform(scaled, lambda x: F.floor(x))).alias("vector"))
+        .agg(F.min(vectors.integer_vector("embedding", scale)).alias("vector"))
     )
 
 
-def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
-    """The vectors as rows, padded with zeros."""
-    matrix = np.zeros((len(vectors), width), np.int64)
-    matrix[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten()
-    return matrix
-
-
 def _distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     squares = (points**2).sum(axis=1)[:, None] + (pivots**2).sum(axis=1) - 2 * points @ pivots.T
     return np.sqrt(np.maximum(squares, 0))
@@ -75,7 +70,7 @@ class _Sphere:
 
     @property
     def storage(self) -> np.dtype:
-        return np.min_scalar_type(-int(self.longest) - 2)
+        return np.min_scalar_type(max(-int(self.longest) - 2, vectors.LOWEST))
 
     def data_points(self, matrix: np.ndarray) -> np.ndarray:
         points = matrix / max(self.longest, 1)
@@ -86,8 +81,7 @@ class _Sphere:
         return np.pad(points, ((0, 0), (0, 1)))
 
     def packed(self, matrix: np.ndarray) -> pa.Array:
-        bounds = self.width * np.arange(len(matrix) + 1)
-        return arrays.binary_column(matrix.astype(self.storage).ravel(), bounds)
+        return arrays.binary_rows(matrix.astype(self.storage))
 
     def unpacked(self, packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
         return arrays.flat_bytes(packed)[0].view(self.storage).reshape(-1, self.width)
@@ -96,11 +90,11 @@ class _Sphere:
 def _pivots(data: DataFrame, sphere: _Sphere, count: int) -> np.ndarray:
     """Points far from each other in a sample of 16 rows a pivot. Any choice gives equal results."""
     sample = data.orderBy(F.xxhash64("vec_id")).limit(count * _SAMPLE_PER_PIVOT).toArrow()
-    points = sphere.data_points(_matrix(sample["vector"].combine_chunks(), sphere.width))
+    points = sphere.data_points(vectors.as_matrix(sample["vector"].combine_chunks(), sphere.width))
     pivots, gaps = [], np.full(len(points), np.inf)
     while len(pivots) < count and gaps.max() > _SLACK:
         pivots.append(points[gaps.argmax()])
-        gaps = np.minimum(gaps, np.linalg.norm(points - pivots[-1], axis=1))
+        gaps = np.minimum(gaps, np.sqrt(np.maximum(2 - 2 * (points @ pivots[-1]), 0)))
     return np.array(pivots)
 
 
@@ -112,7 +106,7 @@ def _in_cells(
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for step in _steps(batches):
-            matrix = _matrix(step["vector"], sphere.width)
+            matrix = vectors.as_matrix(step["vector"], sphere.width)
             distances = _distances(to_points(matrix), pivots)
             yield layout.batch(
                 vec_id=step["vec_id"],
@@ -132,95 +126,171 @@ def _cell_extents(cells: DataFrame, n_cells: int) -> tuple[np.ndarray, np.ndarra
     return counts, radii
 
 
+def _query_balls(queries: DataFrame, sphere: _Sphere, n_cells: int) -> tuple[np.ndarray, ...]:
+    """Per cell, the number of its queries, their centre and their greatest distance from it.
+
+    Queries lie on the sphere's equator and shorter data far above, so no pivot is a good centre.
+    """
+    sums = tasks.Layout("cell int, place int, total double")
+    spreads = tasks.Layout("cell int, distance double")
+
+    def points(step: pa.RecordBatch) -> np.ndarray:
+        return sphere.query_points(sphere.unpacked(step["packed"]))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A query's last coordinate is 0, so that place can count them."""
+        totals = np.zeros((n_cells, sphere.width + 1))
+        for step in _steps(batches):
+            np.add.at(totals, step["cell"].to_numpy(), points(step))
+            totals[:, -1] += np.bincount(step["cell"], minlength=n_cells)
+        cell, place = np.nonzero(totals)
+        yield sums.batch(cell=cell, place=place, total=totals[cell, place])
+
+    added = queries.mapInArrow(add, sums.fields).groupBy("cell", "place").sum("total").toArrow()
+    cell, place, total = (column.to_numpy() for column in added.columns)
+    centres = np.zeros((n_cells, sphere.width + 1))
+    centres[cell, place] = total
+    centres /= np.maximum(centres[:, -1:], 1)
+    centres[:, -1] = 0
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for step in _steps(batches):
+            away = points(step) - centres[step["cell"].to_numpy()]
+            yield spreads.batch(cell=step["cell"], distance=np.linalg.norm(away, axis=1))
+
+    counts, radii = _cell_extents(queries.mapInArrow(spread, spreads.fields), n_cells)
+    return counts, centres, radii
+
+
+def _grouped(gaps: np.ndarray, n_queries: np.ndarray, tile: int) -> tuple[np.ndarray, np.ndarray]:
+    """The cells that have queries, each followed by its nearest, and where the groups begin.
+
+    A group holds as many of them in a row as fit into a tile.
+    """
+    chain, firsts, waiting, load = [], [], np.flatnonzero(n_queries), tile
+    while len(waiting):
+        cell = waiting[gaps[chain[-1], waiting].argmin() if chain else 0]
+        if load + n_queries[cell] > tile:
+            firsts.append(len(chain))
+            load = 0
+        chain.append(cell)
+        waiting, load = waiting[waiting != cell], load + n_queries[cell]
+    return np.array(chain), np.array(firsts)
+
+
 @dataclass(frozen=True)
 class _Bounds:
-    """Per query cell: its radius, how far its queries must look, and how its tiles are laid out."""
+    """Per query cell, its ball and how far its queries must look; per group, its tiles."""
 
     pivots: np.ndarray
+    centres: np.ndarray
     radius: np.ndarray
     reach: np.ndarray
+    chain: np.ndarray
+    firsts: np.ndarray
     query_slices: np.ndarray
     data_slices: np.ndarray
 
     @classmethod
-    def of(cls, queries: DataFrame, data: DataFrame, pivots: np.ndarray, k: int, tile: int):
+    def of(
+        cls,
+        queries: DataFrame,
+        data: DataFrame,
+        sphere: _Sphere,
+        pivots: np.ndarray,
+        k: int,
+        tile: int,
+    ) -> _Bounds:
         """A query is within ``radius + gap + distance`` of each summarised point.
 
         One of those may be the query itself, so ``k + 1`` of them bound its k-th neighbour.
         """
-        n_queries, radius = _cell_extents(queries, len(pivots))
+        n_queries, centres, radius = _query_balls(queries, sphere, len(pivots))
         n_data, data_radius = _cell_extents(data, len(pivots))
         place = F.row_number().over(Window.partitionBy("cell").orderBy("distance"))
         central = data.select("cell", "distance").withColumn("place", place)
         central = central.where(F.col("place") <= k + 1).toArrow()
-        gaps = _distances(pivots, pivots)
+        gaps = _distances(centres, pivots)
         cell, distance = central["cell"].to_numpy(), central["distance"].to_numpy()
         last = min(k, len(central) - 1)
         farthest = [np.partition(row[cell] + distance, last)[last] for row in gaps]
         reach = radius + farthest + _SLACK
         may_need = gaps <= (radius + reach)[:, None] + data_radius + _SLACK
-        data_slices = np.maximum(-(-(may_need @ n_data) // tile), 1)
-        return cls(pivots, radius, reach, -(-n_queries // tile), data_slices)
-
-    def needs(self, points: np.ndarray, cells: np.ndarray) -> np.ndarray:
-        """Which query cells need each point: it is in reach of their ball and of their border."""
-        distances = _distances(points, self.pivots)
-        gaps = _distances(self.pivots[cells], self.pivots)
-        beyond_border = distances**2 - distances.min(axis=1, keepdims=True) ** 2
-        return (
-            (self.query_slices > 0)
-            & (distances - self.radius <= self.reach)
-            & (beyond_border <= 2 * gaps * self.reach + _SLACK)
-        )
+
+        chain, firsts = _grouped(gaps, n_queries, tile)
+        asking = np.add.reduceat(n_queries[chain], firsts)
+        offered = np.logical_or.reduceat(may_need[chain], firsts) @ n_data
+        slices = [np.maximum(-(-count // tile), 1) for count in (asking, offered)]
+        return cls(pivots, centres, radius, reach, chain, firsts, *slices)
+
+    def needs(self, data: pa.RecordBatch, sphere: _Sphere, cells: np.ndarray) -> np.ndarray:
+        """Which of the query cells need each point: it is in reach of their ball and border."""
+        points = sphere.data_points(sphere.unpacked(data["packed"]))
+        distances = _distances(points, self.pivots[cells])
+        gaps = _distances(self.pivots[data["cell"].to_numpy()], self.pivots[cells])
+        beyond_border = distances**2 - data["distance"].to_numpy()[:, None] ** 2
+        is_near_ball = _distances(points, self.centres[cells]) <= (self.radius + self.reach)[cells]
+        return is_near_ball & (beyond_border <= 2 * gaps * self.reach[cells] + _SLACK)
 
 
 def _tiled(cells: DataFrame, sphere: _Sphere, bounds: _Bounds, are_queries: bool) -> DataFrame:
     """Each row once for every tile it is needed in: its own slice against all of the other side."""
-    layout = tasks.Layout("cell int, own_slice int, other_slices int, vec_id long, packed binary")
+    layout = tasks.Layout(f"group int, own_slice int, other_slices int, {cells.schema.toDDL()}")
     sides = [("query_slice", bounds.query_slices), ("data_slice", bounds.data_slices)]
     (own_name, own), (other_name, other) = sides if are_queries else reversed(sides)
 
     def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for step in _steps(batches):
-            row, cell = np.arange(len(step)), step["cell"].to_numpy()
-            if not are_queries:
-                points = sphere.data_points(sphere.unpacked(step["packed"]))
-                row, cell = np.nonzero(bounds.needs(points, cell))
-            ids = step["vec_id"].to_numpy()[row]
-            lot = (arrays.mixed(ids.view(np.uint64)) >> 1).view(np.int64)
-            yield layout.batch(
-                cell=cell,
-                own_slice=lot % own[cell],
-                other_slices=other[cell],
-                vec_id=ids,
-                packed=step["packed"].take(row),
-            )
+            if are_queries:
+                wanted = step["cell"].to_numpy()[:, None] == bounds.chain
+            else:
+                wanted = bounds.needs(step, sphere, bounds.chain)
+            row, group = np.nonzero(np.logical_or.reduceat(wanted, bounds.firsts, axis=1))
+            copies = dict(zip(step.column_names, step.take(row).columns))
+            lot = (arrays.mixed(copies["vec_id"].to_numpy().view(np.uint64)) >> 1).view(np.int64)
+            slices = {"own_slice": lot % own[group], "other_slices": other[group]}
+            yield layout.batch(group=group, **slices, **copies)
 
     others = F.explode(F.sequence(F.lit(0), F.col("other_slices") - 1))
     return cells.mapInArrow(copy, layout.fields).select(
-        "cell", F.col("own_slice").alias(own_name), others.alias(other_name), "vec_id", "packed"
+        "group", F.col("own_slice").alias(own_name), others.alias(other_name), *cells.columns
     )
 
 
-def _best_in_tile(queries: pa.Table, data: pa.Table, sphere: _Sphere, k: int) -> Iterator[dict]:
-    """With data in id order, the first maximum is the tie's winner."""
-    data = data.sort_by("vec_id")
-    ids = data["vec_id"].to_numpy()
-    number = np.float64 if sphere.longest**2 < 2**52 else np.int64
-    candidates, taken = sphere.unpacked(data["packed"]).astype(number).T, np.iinfo(np.int64).min
-    for step in _steps(queries.to_batches()):
-        query_ids, rows = step["vec_id"].to_numpy(), np.arange(len(step))
-        scores = sphere.unpacked(step["packed"]).astype(number) @ candidates
-        scores[query_ids[:, None] == ids] = taken
-        for _ in range(min(k, len(ids))):
-            best = scores.argmax(axis=1)
-            real = scores[rows, best] > taken
-            yield dict(
-                query_id=query_ids[real],
-                vec_id=ids[best[real]],
-                score=scores[rows, best][real].astype(np.int64),
-            )
-            scores[rows, best] = taken
+def _best_in_tile(
+    queries: pa.Table, data: pa.Table, sphere: _Sphere, bounds: _Bounds, k: int
+) -> Iterator[dict]:
+    if not len(queries) or not len(data):
+        return
+    queries, data = queries.sort_by("cell"), data.sort_by("vec_id")
+    cells = queries["cell"].to_numpy()
+    edges = arrays.run_bounds(cells)
+    needed = [bounds.needs(step, sphere, cells[edges[:-1]]) for step in _steps(data.to_batches())]
+    query_ids, ids = (side["vec_id"].to_numpy() for side in (queries, data))
+    asking, offered = (sphere.unpacked(side["packed"]) for side in (queries, data))
+    number = vectors.exact_type(asking, offered)
+    asking, offered = asking.astype(number), offered.astype(number)
+    for (start, end), is_needed in zip(pairwise(edges), np.concatenate(needed).T):
+        rows = slice(None) if is_needed.all() else is_needed
+        for first in range(start, end, _ROWS_PER_STEP):
+            own = slice(first, min(first + _ROWS_PER_STEP, end))
+            yield from _best(query_ids[own], ids[rows], asking[own] @ offered[rows].T, k)
+
+
+def _best(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> Iterator[dict]:
+    """With data in id order, the first maximum is the tie's winner. It carries ``n_scored``."""
+    rows, taken = np.arange(len(scores)), vectors.LOWEST if scores.dtype == np.int64 else -np.inf
+    scores[query_ids[:, None] == ids] = taken
+    for place in range(min(k, len(ids))):
+        best = scores.argmax(axis=1)
+        real = scores[rows, best] > taken
+        yield dict(
+            query_id=query_ids[real],
+            vec_id=ids[best[real]],
+            score=vectors.as_longs(scores[rows, best][real]),
+            n_scored=np.full(real.sum(), 0 if place else len(ids)),
+        )
+        scores[rows, best] = taken
 
 
 class VoronoiJoin:
@@ -234,21 +304,21 @@ class VoronoiJoin:
         self._k = k
         self._sphere = sphere = _Sphere(max(width, 1), longest)
 
-        n_pivots = min(max(tasks.shares(queries.count(), tile_rows), _MIN_PIVOTS), _MAX_PIVOTS)
+        n_pivots = min(max(isqrt(data.count()), _MIN_PIVOTS), _MAX_PIVOTS)
         pivots = _pivots(data, sphere, n_pivots)
         queries = _in_cells(queries, sphere, pivots, sphere.query_points)
         data = _in_cells(data, sphere, pivots, sphere.data_points)
-        bounds = _Bounds.of(queries, data, pivots, k, tile_rows)
+        self._bounds = bounds = _Bounds.of(queries, data, sphere, pivots, k, tile_rows)
         self.n_tiles = int(bounds.query_slices @ bounds.data_slices)
         self.queries = _tiled(queries, sphere, bounds, are_queries=True)
         self.data = _tiled(data, sphere, bounds, are_queries=False)
 
     def tile_winners(self) -> DataFrame:
-        """The ``k`` best rows for each query in each of its tiles."""
-        layout, sphere, k = tasks.Layout(_MATCH), self._sphere, self._k
+        """Each query's ``k`` best rows in each of its tiles. ``n_scored`` adds up to the work."""
+        layout, sphere, bounds, k = tasks.Layout(_MATCH), self._sphere, self._bounds, self._k
 
         def solve(asking: pa.Table, offered: pa.Table) -> pa.Table:
-            best = _best_in_tile(asking, offered, sphere, k)
+            best = _best_in_tile(asking, offered, sphere, bounds, k)
             return layout.table([layout.batch(**columns) for columns in best])
 
         needed = min(self.n_tiles // _TILES_PER_TASK, _MAX_TASKS)
@@ -265,7 +335,7 @@ def top_k(queries: DataFrame, data: DataFrame, k: int = 5, tile_rows: int = 8192
     Both tables have a unique ``vec_id`` and an integer ``vector``, as ``quantised`` makes them;
     other columns are ignored. A query never finds the row with its own id. Ties go to the smaller
     id, a shorter vector is padded with zeros, and with fewer than ``k`` candidates all are
-    returned. If either table is empty, so is the result.
+    returned. If either table is empty, so is the result. A score beyond 64 bits is an error.
 
     No task holds much more than ``tile_rows`` vectors of each side, however crowded a cell is. How
     much is ruled out depends on the data: without clusters, every query meets every row.

@@ -22,7 +22,6 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     row is encoded, also a repeated one or one without an id. Other columns are ignored.
     """
     spark = docs.sparkSession
-    tasks.bound_batches(spark)
     definition = spark.sparkContext.broadcast(read_definition(tokenizer_path))
     layout = tasks.Layout("doc_id long, piece int, start long, length long, ids binary")
 

@@ -101,7 +101,8 @@ def with_rule_statistics(docs: DataFrame) -> DataFrame:
 
     A text fails the base rules with under 10 words or with over 20% of them repeated; a null or
     empty text has no words and fails. Each row, repeated or not, gives one row, and the new columns
-    replace any of the same names.
+    replace any of the same names. A very long text is measured whole, in memory proportional to
+    its length, and an empty table gives an empty one.
     """
     return tasks.with_measures(docs, _statistics, _FIELDS).withColumn("base_failed", _fails_base())
 
@@ -124,24 +125,24 @@ class QualityModel:
     forest: IsolationForest | None = None
     threshold: float = 1.0
 
-    def anomalies(self, counts: Mapping[str, np.ndarray]) -> np.ndarray:
+    def anomalies(self, counts: Mapping[str, np.ndarray]) -> pa.Array:
         rows = _shares(counts)
         if not self.forest:
-            return np.zeros(len(rows))
+            return pa.nulls(len(rows), pa.float64())
         parts = np.array_split(rows, tasks.shares(len(rows), _ROWS_PER_WALK))
-        return np.concatenate([self.forest.anomaly(part) for part in parts])
+        return pa.array(np.concatenate([self.forest.anomaly(part) for part in parts]))
 
     def anomaly(self) -> Column:
         """The same for rows that have the columns in ``STATISTICS``."""
 
         @F.arrow_udf("double")
         def anomaly(counts: pa.Array) -> pa.Array:
-            return pa.array(self.anomalies(pa.RecordBatch.from_struct_array(counts)))
+            return self.anomalies(pa.RecordBatch.from_struct_array(counts))
 
         return anomaly(F.struct(*STATISTICS))
 
     def keeps(self) -> Column:
-        return ~_fails_base() & (F.col("anomaly") < self.threshold)
+        return ~_fails_base() & F.coalesce(F.col("anomaly") < self.threshold, F.lit(True))
 
 
 def _threshold(good: np.ndarray, bad: np.ndarray, max_good_loss: float) -> float:
@@ -187,7 +188,7 @@ def fit_quality(
 
 
 def judge_quality(measured: DataFrame, model: QualityModel) -> DataFrame:
-    """Add ``anomaly`` (0 without a forest) and ``kept`` to the rows of ``with_rule_statistics``."""
+    """Add ``anomaly``, null without a forest, and ``kept`` to rows of ``with_rule_statistics``."""
     judged = tasks.with_fields(measured, F.struct(model.anomaly().alias("anomaly")))
     return judged.withColumn("kept", model.keeps())
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourcast.llm import language_id, lm_scoring, nearest, packing, quality
+from hourcast.llm import language_id, lm_scoring, nearest, packing, quality, tasks
 from hourcast.llm.byte_bpe import ByteBpe, encode_texts, read_ranks
 from hourcast.llm.near_duplicates import near_duplicates
 from hourcast.llm.repeats import find_repeats
@@ -32,7 +32,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``documents`` table. One that is a single small file is first spread over all cores."""
+    """The ``documents`` table, as a job begins with it.
+
+    Arrow batches are bounded for texts, and a single small file is first spread over all cores.
+    """
+    tasks.bound_batches(spark)
     docs = read_table(spark, data_dir, "documents")
     if leaves_cores_idle(docs):
         return docs.repartition(spark.sparkContext.defaultParallelism, "doc_id")
@@ -47,6 +51,7 @@ def _held_out(folds: int) -> Column:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats 100 bytes seen earlier, and a digest of what is left."""
+    tasks.bound_batches(spark)
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return find_repeats(docs, min_length=100).select(
         "doc_id",

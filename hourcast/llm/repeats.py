@@ -8,6 +8,7 @@ and each bundle's bytes are cut into overlapping shards.
 2. Equal windows have the same anchor, the smallest hash of their short substrings. Each shard
    slices its suffix array by anchor, and ships the slices whose anchor another shard has too.
 3. The sorted slices of an anchor meet in one task and are merged by binary search on their bytes.
+   Those of a passage that very many shards have are first thinned out in several tasks.
 
 Hashes only decide where windows meet. Whether two are equal is always decided by their bytes.
 """
@@ -114,7 +115,8 @@ class _Search:
         self.context_rows = tasks.Layout("key long, context long")
         self.span_rows = tasks.Layout("bundle int, start long, size int")
         self.slice_rows = tasks.Layout(
-            "bundle int, start long, size int, key long, doc long, bytes binary, suffixes binary"
+            "bundle int, start long, size int, "
+            "key long, salt int, doc long, bytes binary, suffixes binary"
         )
         self.result_rows = tasks.Layout(StructType.fromDDL(_RESULT).add("row", row_type))
 
@@ -138,10 +140,12 @@ class _Search:
     def index(self, rows: pa.Table, shared: pa.Table) -> pa.Table:
         """Each shard's own repeats, which have no bytes, and its slices for the merge."""
         bundle, shared, found = _Bundle(rows), shared.sort_by("key"), []
-        keys, parts = shared["key"].to_numpy(), shared["parts"].to_numpy()
+        keys, *splits = (shared[name].to_numpy() for name in ("key", "parts", "salts"))
         for shard in bundle.shards(self.length, self.shard_bytes):
             firsts = shard.first_windows()
-            slices = self._slices(shard, firsts, arrays.looked_up(shard.anchors, keys, parts))
+            parts, salts = (arrays.looked_up(shard.anchors, keys, counts) for counts in splits)
+            salt = np.where(salts > 1, 1 + bundle.number % np.maximum(salts, 1), 0)
+            slices = self._slices(shard, firsts, parts, salt)
             for columns in self._repeats(shard, firsts), slices:
                 docs = bundle.docs[bundle.document_at(columns["start"])]
                 number = np.full(len(docs), bundle.number)
@@ -152,11 +156,11 @@ class _Search:
         repeated = shard.is_window.copy()
         repeated[firsts] = False
         edges = np.flatnonzero(np.diff(repeated, prepend=False, append=False))
-        starts, nothing = shard.start + edges[::2], pa.nulls(len(edges) // 2)
-        sizes = edges[1::2] - edges[::2] + self.length - 1
-        return dict(start=starts, size=sizes, key=nothing, bytes=nothing, suffixes=nothing)
+        return _bare_spans(shard.start + edges[::2], edges[1::2] - edges[::2] + self.length - 1)
 
-    def _slices(self, shard: _Shard, firsts: np.ndarray, parts: np.ndarray) -> dict:
+    def _slices(
+        self, shard: _Shard, firsts: np.ndarray, parts: np.ndarray, salt: np.ndarray
+    ) -> dict:
         """Slices of the suffix array, each of overlapping windows with one anchor.
 
         An anchor with very many different windows has them dealt to several keys by content.
@@ -181,10 +185,32 @@ class _Search:
             start=shard.start + starts,
             size=sizes,
             key=shard.anchors[stretch[heads]] + part[heads],
+            salt=salt[stretch[heads]],
             bytes=arrays.binary_column(covered, arrays.bounds_of(sizes)),
             suffixes=arrays.binary_column(offsets, bounds),
         )
 
+    def thin(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Merge the slices without a salt. Of equal salted ones, hand on a batch's earliest."""
+        earliest = []
+
+        def unsalted() -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                is_salted = batch["salt"].to_numpy() > 0
+                salted = batch.filter(is_salted)
+                is_copy = _equals_earlier_slice(salted)
+                earliest.append(salted.filter(~is_copy))
+                yield self._as_slices(salted.filter(is_copy))
+                yield batch.filter(~is_salted)
+
+        for spans in self.merge(unsalted()):
+            yield from [self._as_slices(spans), *earliest]
+            earliest.clear()
+
+    def _as_slices(self, spans: pa.RecordBatch) -> pa.RecordBatch:
+        columns = _bare_spans(spans["start"], spans["size"])
+        return self.slice_rows.batch(bundle=spans["bundle"], doc=columns["key"], **columns)
+
     def merge(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The spans to remove, from slices in the order of key and corpus.
 
@@ -264,6 +290,12 @@ class _Search:
         return self.result_rows.table([self.result_rows.batch(row=carried, **columns)])
 
 
+def _bare_spans(starts: np.ndarray | pa.Array, sizes: np.ndarray | pa.Array) -> dict:
+    """Spans that are known to go, in the form of slices without bytes."""
+    nothing = dict.fromkeys(["key", "bytes", "suffixes"], pa.nulls(len(starts)))
+    return dict(start=starts, size=sizes, salt=np.zeros(len(starts), np.int32), **nothing)
+
+
 def _equals_earlier_slice(slices: pa.RecordBatch) -> np.ndarray:
     """Such a slice needs no search: all its windows would be found."""
     text, order = (
@@ -298,7 +330,6 @@ def find_repeats(
     if min_length < 8 or not 0 < shard_bytes <= suffix_array.MAX_SHARD_BYTES - min_length:
         raise ValueError("min_length must be 8 or more, and a shard with its overlap under 2 MiB")
     spark = docs.sparkSession
-    tasks.bound_batches(spark)
     added = StructType.fromDDL(_RESULT).names
     n_bundles = tasks.shares(tasks.text_bytes(docs, _ROW_BYTES), shard_bytes * _SHARDS_PER_BUNDLE)
     n_tasks = tasks.task_count(spark, n_bundles // _BUNDLES_PER_TASK)
@@ -333,19 +364,24 @@ def find_repeats(
         .where(F.col("salts") > 1)
     )
     anchors = bundles().applyInArrow(lambda rows: search.anchors(rows), search.anchor_rows.fields)
-    shared = tasks.rows_of_shared_keys(anchors, "bundle", crowded, n_tasks).select(
-        "bundle", "key", F.coalesce("parts", F.lit(1)).alias("parts")
+    shared = tasks.rows_of_shared_keys(anchors, "bundle", crowded, n_tasks).selectExpr(
+        "bundle", "key", "nvl(parts, 1) AS parts", "int(nvl(salts DIV parts, 1)) AS salts"
     )
-    spans = (
+
+    def gathered(slices: DataFrame, *salt: str) -> DataFrame:
+        """Side by side, a task's equal slices all but vanish in the shuffle's compression."""
+        place = F.coalesce("key", F.xxhash64("bundle", "start"))
+        dealt_again = slices.sortWithinPartitions("key").repartition(n_tasks, place, *salt)
+        return dealt_again.sortWithinPartitions("key", "doc", "bundle", "start")
+
+    slices = (
         bundles()
         .cogroup(shared.repartition(n_tasks, "bundle").groupBy("bundle"))
         .applyInArrow(lambda rows, keys: search.index(rows, keys), search.slice_rows.fields)
-        # Side by side, a task's equal slices all but vanish in the shuffle's compression.
-        .sortWithinPartitions("key")
-        .repartition(n_tasks, F.coalesce("key", F.xxhash64("bundle", "start")))
-        .sortWithinPartitions("key", "doc", "bundle", "start")
-        .mapInArrow(search.merge, search.span_rows.fields)
     )
+    if crowded.where("salts DIV parts > 1").count():
+        slices = gathered(slices, "salt").mapInArrow(search.thin, search.slice_rows.fields)
+    spans = gathered(slices).mapInArrow(search.merge, search.span_rows.fields)
     return (
         bundles()
         .cogroup(spans.repartition(n_tasks, "bundle").groupBy("bundle"))

@@ -115,6 +115,8 @@ def merge_sorted_runs(windows: np.ndarray, family: np.ndarray, run: np.ndarray)
         run = run >> 1
         records["pair"] = family << 32 | run
         earlier, later = alive[~is_later], alive[is_later]
+        if not len(earlier):
+            continue
         table, sought = strings[earlier], strings[later]
         at = np.searchsorted(table, sought)
         missing = table.take(at, mode="clip") != sought

@@ -39,7 +39,10 @@ class Layout:
 
 
 def bound_batches(spark: SparkSession) -> None:
-    """Keep Arrow batches of texts to a few megabytes, unless the session has its own limit."""
+    """Keep Arrow batches of texts to a few megabytes, unless the session has its own limit.
+
+    This is for a job's entry point to call. The operators leave the session's settings alone.
+    """
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
 
@@ -67,7 +70,6 @@ def with_measures(
     text: Column | str = "text",
 ) -> DataFrame:
     """Add the columns that ``measure`` finds for each block of texts, without a shuffle."""
-    bound_batches(docs.sparkSession)
     layout = Layout(fields)
 
     @F.arrow_udf(layout.fields)
@@ -114,10 +116,21 @@ def task_count(spark: SparkSession, needed: int) -> int:
     return max(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def are_few(spark: SparkSession, count: int, row_bytes: int) -> bool:
+    return count * row_bytes <= int(spark.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
+
+
 def broadcast_if_few(rows: DataFrame, count: int, row_bytes: int = 32) -> DataFrame:
     """Broadcast up to ``count`` rows of fixed width if they are few; else leave it to a shuffle."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
-    return F.broadcast(rows) if count * row_bytes <= limit else rows
+    return F.broadcast(rows) if are_few(rows.sparkSession, count, row_bytes) else rows
+
+
+def salted_join(rows: DataFrame, table: DataFrame, key: str, member: str, how: str) -> DataFrame:
+    """Look up a ``key`` that very many members may have. Its row is copied once for each salt."""
+    salt = F.pmod(F.xxhash64(member), F.lit(task_count(rows.sparkSession, 1)))
+    salted = rows.withColumn("salt", salt)
+    copies = salted.select(key, "salt").distinct().join(table, key)
+    return salted.join(copies, [key, "salt"], how).drop("salt")
 
 
 def is_scouted(member: str) -> Column:

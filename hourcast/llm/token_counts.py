@@ -17,50 +17,66 @@ _BLOCKS_PER_TASK = 16
 
 
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path``, as a URI, and the size ``n_bytes`` of each non-empty file. None is opened."""
+    """The ``path``, as a URI, the size ``n_bytes`` and the ``content`` of each non-empty file.
+
+    A file is opened only where its content is used.
+    """
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return listing.select(
-        F.col("_metadata.file_path").alias("path"), F.col("length").alias("n_bytes")
-    )
+    return listing.selectExpr("_metadata.file_path AS path", "length AS n_bytes", "content")
+
+
+def _read_range(path: str, start: int, size: int) -> bytes:
+    store, name = FileSystem.from_uri(path)
+    with store.open_input_file(name) as file:
+        return file.read_at(size, start)
 
 
 def document_lengths(
-    files: DataFrame, separator: int, dtype: str = "<u2", block_tokens: int = 1 << 22
+    files: DataFrame,
+    separator: int,
+    dtype: str = "<u2",
+    block_tokens: int = 1 << 22,
+    whole_file_bytes: int = 128 << 20,
 ) -> DataFrame:
     """Find every document in the files that ``token_files`` lists, which are arrays of ``dtype``.
 
     Returns ``path``, ``doc_index`` (from 0 in its file), ``start`` (in tokens), ``n_tokens``
     (without the separator) and ``terminated``, false for tokens after a file's last separator.
 
-    Blocks of a file are read by range and searched in parallel. A prefix scan over one summary row
-    per block then gives each block the number of documents before it and the start of the one that
-    is still open, so a document may span any number of blocks, and a file any number of tasks.
+    Files are searched block by block. A prefix scan over one summary row per block then gives each
+    block the number of documents before it and the start of the one that is still open, so a
+    document may span any number of blocks, and a file any number of tasks.
+
+    Spark reads the files of up to ``whole_file_bytes``, on any file system that it knows. It cannot
+    split a binary file, so the blocks of a larger one are read by range through PyArrow.
 
     Two separators in a row enclose an empty document. An empty file has no documents, bytes short
     of a last whole token are ignored, and so are null rows, repeated rows and other columns.
-    Executors read through PyArrow, which must be able to open the file system.
     """
     width = np.dtype(dtype).itemsize
-    files = files.select("path", F.expr(f"n_bytes div {width}").alias("size"))
-    files = files.dropna().where(F.col("size") > 0).distinct()
+    files = files.select("path", "n_bytes", "content", F.expr(f"n_bytes div {width}").alias("size"))
     firsts = F.sequence(F.lit(0), F.col("size") - 1, F.lit(block_tokens))
-    blocks = files.withColumn("first", F.explode(firsts))
+    blocks = files.where("path IS NOT NULL AND size > 0").withColumn("first", F.explode(firsts))
     layout = tasks.Layout("path string, size long, first long, ends array<long>")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path, size, first in zip(*batch.to_pydict().values()):
-                store, name = FileSystem.from_uri(path)
+            for path, size, first, data in zip(*batch.to_pydict().values()):
                 count = min(block_tokens, size - first)
-                with store.open_input_file(name) as file:
-                    tokens = np.frombuffer(file.read_at(count * width, first * width), dtype, count)
+                data = data or _read_range(path, first * width, count * width)
+                tokens = np.frombuffer(data, dtype, count)
                 ends = first + np.flatnonzero(tokens == separator)
                 if first + count == size and tokens[-1] != separator:
                     ends = np.append(ends, size)
                 yield layout.batch(path=[path], size=[size], first=[first], ends=[ends])
 
-    n_tasks = tasks.task_count(files.sparkSession, blocks.count() // _BLOCKS_PER_TASK)
-    found = written(blocks.repartition(n_tasks, "path", "first").mapInArrow(search, layout.fields))
+    block, is_small = ["path", "size", "first"], F.col("n_bytes") <= whole_file_bytes
+    content = F.substring("content", (F.col("first") * width + 1).cast("int"), block_tokens * width)
+    unread = blocks.where(~is_small).select(*block, F.lit(None).cast("binary"))
+    n_tasks = tasks.shares(unread.count(), _BLOCKS_PER_TASK)
+    read = blocks.where(is_small).select(*block, content)
+    blocks = read.union(unread.repartition(n_tasks, *block))
+    found = written(blocks.mapInArrow(search, layout.fields).dropDuplicates(["path", "first"]))
 
     earlier = Window.partitionBy("path").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
     summaries = found.select(

@@ -79,8 +79,9 @@ def write_odd_corpus(sample_dir, folder):
     return {row["doc_id"]: row["text"] or "" for row in docs.to_pylist()}
 
 
-def word_ids(texts):
+def word_ids(texts, spell_out_special=False):
     library = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    library.encode_special_tokens = spell_out_special
     encoded = library.encode_batch_fast(list(texts.values()), add_special_tokens=False)
     return {doc_id: text.ids for doc_id, text in zip(texts, encoded)}
 

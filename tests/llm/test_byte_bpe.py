@@ -1,4 +1,5 @@
 import random
+import string
 
 import pytest
 import tiktoken
@@ -13,6 +14,7 @@ from tests.llm.corpora import ODD_TEXTS, SYLLABLES, documents, plan_of, prose
 def texts():
     chance = random.Random(0)
     runs = ["".join(chance.choices(letters, k=300)) for letters in ("ab", "ACGT", "0001", "=- \n")]
+    runs.append("".join(chance.choices(string.ascii_lowercase, k=200_000)))
     scripts = ["".join(chr(chance.randrange(0x3000)) for _ in range(200)) for _ in range(20)]
     made_up = [prose(seed, 300, language) for language in SYLLABLES for seed in range(3)]
     scripts.append("a\U00031350's \U0001e4d0'll 1\U0001e4f0.")
@@ -45,5 +47,6 @@ def test_empty_tables_unknown_ids_and_partial_vocabularies(spark):
 def test_a_ranked_word_is_one_id_even_if_no_merges_lead_to_it(spark):
     ranks = {bytes([value]): value for value in range(256)} | {b"abc": 256}
     library = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    (row,) = encode_texts(documents(spark, [(1, "abc.abcd")]), ByteBpe(ranks)).collect()
-    assert row.ids == library.encode_ordinary("abc.abcd") == [256, *b".abcd"]
+    text = "abc.abcd." + "abcd" * 20
+    (row,) = encode_texts(documents(spark, [(1, text)]), ByteBpe(ranks)).collect()
+    assert row.ids == library.encode_ordinary(text) == [256, *text.encode()[3:]]

@@ -1,5 +1,7 @@
 """The pipeline on planted cases, and the learned jobs on held-out rows of the sample corpus."""
 
+from pathlib import Path
+
 import duckdb
 import pandas as pd
 import pytest
@@ -54,8 +56,18 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     assert {row.doc_id for row in pieces if row.piece} == {40}
 
 
-def test_an_empty_corpus_packs_into_nothing(spark, tmp_path):
+def test_the_quality_stage_drops_null_texts_and_keeps_repeated_rows(spark, tmp_path):
+    data_dir = write_corpus(spark, tmp_path, [(1, None), (2, ""), *[(3, prose(3, 90))] * 2])
+    docs = queries.read_table(spark, data_dir, "documents")
+    kept = corpus_pipeline.keep_good_quality(spark, docs, data_dir)
+    assert [row.doc_id for row in kept.collect()] == [3, 3]
+
+
+def test_an_empty_corpus_packs_into_nothing_and_leaves_no_stage_behind(spark, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("hourcast-scratch-*"))
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [])).collect() == []
+    assert set(shared.glob("hourcast-scratch-*")) == before
 
 
 @pytest.mark.parametrize("name", ["url_verdicts", "nearest_embeddings", "near_duplicate_groups"])

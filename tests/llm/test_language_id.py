@@ -1,3 +1,7 @@
+import re
+from collections import Counter
+from itertools import product
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -73,3 +77,34 @@ def test_nothing_to_learn_from_and_too_much(spark, model):
     assert identify_languages(documents(spark, []), model).collect() == []
     with pytest.raises(ValueError, match="more than 1"):
         fit_languages(small_table(spark, [("a", "aa"), ("b", "bb")], TRAINING_SCHEMA), 1)
+
+
+def test_predictions_equal_the_best_of_all_labellings_under_exact_counts(spark, model):
+    def grams(word):
+        padded = f"   {word} "
+        return [padded[end - n : end] for end in range(4, len(padded) + 1) for n in (1, 2, 3, 4)]
+
+    def words(text):
+        return re.findall(r"\w+", text.lower())
+
+    latin = ["aa", "bb"]
+    texts = [" ".join(prose(seed, 80, lang) for seed in range(20)) for lang in SYLLABLES]
+    counts = [Counter(g for word in words(text) for g in grams(word) if g != " ") for text in texts]
+    sizes = np.array([own.total() for own in counts])
+
+    def log_odds(gram):
+        shares, floor = np.array([own[gram] for own in counts]) / sizes, 0.5 / sizes.min()
+        return np.log((0.95 * shares + 0.05 * shares.mean() + floor) / (shares.mean() + floor))
+
+    mixed = [f"{prose(n, 1 + n % 7, 'aa')} {prose(n, 1 + n % 4, 'bb')}" for n in range(200, 228)]
+    found = identify_languages(documents(spark, list(enumerate(mixed))), model).collect()
+    for text, row in zip(mixed, found, strict=True):
+        scores = [sum(map(log_odds, grams(word))) / 4 for word in words(text)]
+        best = max(
+            product(range(2), repeat=len(scores)),
+            key=lambda path: sum(map(np.take, scores, path)) - 16 * np.count_nonzero(np.diff(path)),
+        )
+        letters = np.bincount(best, list(map(len, words(text))), minlength=2)
+        assert row.score == letters.max() / letters.sum()
+        assert letters[latin.index(row.lang_pred)] == letters.max()
+    assert {len(row.spans) for row in found} == {1, 2}

@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from hourcast.llm import count_filter
+from hourcast.llm import count_filter, lm_scoring
 from hourcast.llm.lm_scoring import Smoothing, fit_ngram_model, score_texts
 from tests.llm.corpora import ODD_TEXTS, documents, lower_words, prose
 
@@ -72,7 +72,8 @@ def test_scores_equal_those_from_exact_dictionaries(spark, order):
         assert row.score == pytest.approx(interpolated(row["copy"], order))
 
 
-def test_broadcast_limits_do_not_change_scores_and_word_order_matters(spark):
+def test_broadcast_limits_do_not_change_scores_and_word_order_matters(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "_PARCEL_BYTES", 50_000)
     model = trained(spark, segment_text_bytes=5000)
     shuffled = " ".join(random.Random(0).sample(TRAINING[1].split(), 150))
     docs = documents(spark, list(enumerate([TRAINING[1], shuffled, prose(5, 50_000), *ODD_TEXTS])))
@@ -84,7 +85,8 @@ def test_broadcast_limits_do_not_change_scores_and_word_order_matters(spark):
     assert fluent.score > jumbled.score + 20
 
 
-def test_empty_tables(spark):
+@pytest.mark.parametrize("limit", [-1, 1000])
+def test_empty_tables(spark, limit):
     model = fit_ngram_model(documents(spark, []))
-    assert score_texts(documents(spark, [(1, "a b")]), model).collect() == [(1, 3, 0, 0.0, 0.0)]
-    assert score_texts(documents(spark, []), model).collect() == []
+    for rows, expected in [([(1, "a b")], [(1, 3, 0, 0.0, 0.0)]), ([], [])]:
+        assert score_texts(documents(spark, rows), model, SMOOTHING, limit).collect() == expected

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from hourcast.llm import near_duplicates as module
 from hourcast.llm.components import connected_components
 from hourcast.llm.minhash import MultiIndex
 from hourcast.llm.near_duplicates import Similarity, near_duplicates, without_near_duplicates
@@ -86,5 +87,23 @@ def test_a_huge_group_of_near_copies_keeps_one_row(spark, configure):
     assert sorted(left) == sorted((*row, "identity", "row") for row in {rows[0], *rows[-5:]})
 
 
+def test_pages_of_one_template_are_not_compared_pair_by_pair(spark, monkeypatch):
+    # Any two pages overlap by 69%, but for the three that were copied from the page before.
+    template, in_tiles, leading = prose(1, 100), module._Linker._in_tiles, set()
+    tails = [" ".join(f"p{page}w{n}" for n in range(22)) for page in range(3000)]
+    for page in (10, 500, 501):
+        tails[page] = f"{tails[page - 1]} more"
+
+    def spied(linker, members, *rest):
+        leading.update(members.where("leads").select("hub", "node").collect())
+        return in_tiles(linker, members, *rest)
+
+    monkeypatch.setattr(module._Linker, "_in_tiles", spied)
+    pages = documents(spark, [(page, f"{template} {tail}") for page, tail in enumerate(tails)])
+    copies = near_duplicates(pages).where("NOT kept").select("doc_id", "component_id")
+    assert sorted(copies.collect()) == [(10, 9), (500, 499), (501, 499)]
+    assert max(Counter(hub for hub, _ in leading).values()) < 300
+
+
 def test_no_documents_give_no_rows(spark):
     assert near_duplicates(documents(spark, [])).collect() == []

@@ -49,11 +49,37 @@ def test_distant_clusters_are_not_copied_to_each_other(spark):
     assert VoronoiJoin(table(spark, rows[::7]), table(spark, rows), 5, 1000).data.count() <= 800
 
 
+def test_a_hundred_clusters_are_searched_by_scoring_few_pairs(spark):
+    random = np.random.default_rng(2)
+    centres = random.integers(-100, 100, (100, 64))[random.integers(100, size=20_000)]
+    matrix = centres + random.integers(-3, 4, centres.shape)
+    rows = list(enumerate(matrix.tolist()))
+    winners = VoronoiJoin(table(spark, rows[::50]), table(spark, rows), 5, 8192).tile_winners()
+    found = winners.toPandas().sort_values(["query_id", "score", "vec_id"], ascending=[1, 0, 1])
+    assert found.n_scored.sum() < 0.05 * 400 * 20_000
+    scores = matrix[::50].astype(float) @ matrix.T
+    scores[np.arange(400), 50 * np.arange(400)] = -np.inf
+    expected = np.argsort(-scores, kind="stable")[:, :5].ravel()
+    assert list(found.groupby("query_id").head(5).vec_id) == list(expected)
+
+
+def test_very_long_vectors_take_part_unless_a_result_overflows(spark):
+    def search(*embeddings):
+        rows = small_table(spark, list(enumerate(embeddings)), "vec_id int, embedding array<float>")
+        return sorted(top_k(quantised(rows).where("vec_id = 0"), quantised(rows)).collect())
+
+    assert search([1, 0], [1e7, 0], [0.5, 0.5]) == [(0, 1, 1, 655_360_000_000), (0, 2, 2, 32_768)]
+    assert search([2.0**40, 1], [0, 2.0**40], [-1, 0]) == [(0, 1, 1, 2**56), (0, 2, 2, -(2**56))]
+    for other in (2.0**40, 1e30):
+        with pytest.raises(Exception, match="overflows 64 bits"):
+            search([2.0**40], [other])
+
+
 def test_faulty_vectors_take_no_part(spark):
     rows = [(1, [0.5, -0.001]), (1, [0.5, -0.001]), (2, None), (3, [None, 1.0]), (None, [1.0])]
-    rows += [(4, [math.nan]), (5, [-math.inf]), (6, [1e30]), (7, [])]
+    rows += [(4, [math.nan]), (5, [-math.inf]), (6, [1e7]), (7, [])]
     vectors = quantised(small_table(spark, rows, "vec_id long, embedding array<float>"))
-    assert sorted(vectors.collect()) == [(1, [128, -1]), (7, [])]
+    assert sorted(vectors.collect()) == [(1, [128, -1]), (6, [256 * 10**7]), (7, [])]
 
 
 def test_empty_tables_and_a_lone_vector_find_nothing(spark):

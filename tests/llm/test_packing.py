@@ -99,3 +99,19 @@ def test_groups_cost_little_and_a_hot_id_is_split(spark):
 def test_no_documents_give_no_pieces(spark):
     pieces = packing.token_pieces(documents(spark, []), tokenizer_file("word_bpe_49k.json"), 64, 1)
     assert packing.pack(pieces, 64).collect() == []
+
+
+def test_small_cases_nearly_always_reach_the_exhaustive_optimum():
+    def fewest(left, fills):
+        if not left:
+            return len(fills)
+        options = [[*fills, left[0]]]
+        options += [[*fills[:n], fill + left[0], *fills[n + 1 :]] for n, fill in enumerate(fills)]
+        return min(fewest(left[1:], option) for option in options if max(option) <= 100)
+
+    chance, excess = random.Random(0), Counter()
+    for _ in range(300):
+        lengths = [chance.randint(15, 60) for _ in range(8)]
+        found = bins.improved(bins.best_fit(lengths, 100), lengths, 100)
+        excess[len(found) - fewest(lengths, [])] += 1
+    assert set(excess) <= {0, 1} and excess[0] >= 294

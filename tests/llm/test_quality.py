@@ -1,8 +1,12 @@
 from collections import Counter
 
+import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from hourcast.llm import quality
+from hourcast.llm.isolation_forest import IsolationForest
 from hourcast.workspace import small_table
 from tests.llm.corpora import ODD_TEXTS, documents, prose, words
 
@@ -58,5 +62,38 @@ def test_the_forest_rejects_junk_of_unseen_kinds_and_keeps_clean_texts(spark):
 def test_without_labels_the_base_rules_decide(spark, texts):
     measured = quality.with_rule_statistics(documents(spark, list(enumerate(texts))))
     model = quality.fit_quality(measured, small_table(spark, [], LABEL_SCHEMA))
-    verdicts = [row.kept for row in quality.judge_quality(measured, model).collect()]
-    assert verdicts == [text is not None for text in texts]
+    verdicts = quality.judge_quality(measured, model).select("kept", "anomaly").collect()
+    assert verdicts == [(text is not None, None) for text in texts]
+    kept = quality.keep_good(documents(spark, list(enumerate(texts))), model).collect()
+    assert [row.text for row in kept] == texts[1:]
+
+
+def test_anomalies_equal_a_walk_through_one_tree_at_a_time():
+    random = np.random.default_rng(0)
+    forest, rows = IsolationForest.grow(random.random((300, 3)), 5), random.normal(0.5, 1, (40, 3))
+
+    def path_length(row, tree, node=1):
+        at = tree, node
+        if node >= forest.cut.shape[1]:
+            return 0
+        value, low, high = row[forest.feature[at]], forest.low[at], forest.high[at]
+        stays = 1
+        if not low <= value <= high:
+            width = max(high - low, forest.resolution)
+            stays = width / (width + max(low - value, value - high))
+        child = 2 * node + 1 if value > forest.cut[at] else 2 * node
+        return forest.steps[at] + stays * path_length(row, tree, child)
+
+    lengths = np.array([[path_length(row, tree) for tree in range(5)] for row in rows])
+    usual = 2 * sum(1 / n for n in range(1, 256)) - 2 * 255 / 256
+    np.testing.assert_allclose(forest.anomaly(rows), 2 ** (-lengths.mean(axis=1) / usual))
+
+
+@given(*[st.lists(st.integers(0, 9), min_size=1)] * 2, st.sampled_from([0, 0.2, 1]))
+def test_no_allowed_threshold_makes_fewer_errors(good, bad, max_good_loss):
+    def errors(cut):
+        lost = sum(step >= cut for step in good)
+        return lost + sum(step < cut for step in bad) if lost <= max_good_loss * len(good) else None
+
+    chosen = quality._threshold(*(np.bincount(s, minlength=10) for s in (good, bad)), max_good_loss)
+    assert errors(round(chosen * quality._SCORE_STEPS)) == min({*map(errors, range(11))} - {None})

@@ -99,3 +99,9 @@ def test_cut_texts_stay_valid_and_a_shared_id_keeps_one_copy(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert find_repeats(documents(spark, [])).collect() == []
+
+
+def test_a_lone_run_after_an_empty_one_survives_the_merge():
+    windows = np.array([[1], [2]], np.uint8)
+    alive = suffix_array.merge_sorted_runs(windows, np.zeros(2, int), np.ones(2, int))
+    assert alive.tolist() == [0, 1]

@@ -1,3 +1,5 @@
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,3 +70,24 @@ def test_pages_are_judged_in_their_scan(spark, sample_dir):
     pages = spark.read.parquet(f"{sample_dir}/pages.parquet")
     plan = plan_of(judge_urls(pages, small_table(spark, URL_RULES, RULE_SCHEMA)).select("verdict"))
     assert not any(step in plan for step in ("Join", "Exchange", "Python", "Arrow", "html"))
+
+
+def test_random_rules_and_addresses_equal_a_plain_matcher(spark):
+    chance = random.Random(0)
+
+    def address():
+        host = ".".join(chance.choices(["a", "b", "ab"], k=chance.randint(1, 3)))
+        return host, "/" + "".join(chance.choices("xy/", k=chance.randint(0, 3)))
+
+    rules = [(*address(), chance.choice(["allow", "block"])) for _ in range(40)]
+    addresses, expected = [address() for _ in range(500)], []
+    for host, path in addresses:
+        fitting = [
+            (len(name + start), len(name), verdict, name + start)
+            for name, start, verdict in rules
+            if f".{host}".endswith(f".{name}") and path.startswith(start)
+        ]
+        *_, verdict, rule = max(fitting, default=("allow", None))
+        expected.append((f"http://{host}{path}?q", host, path, rule, verdict))
+    assert judged(spark, [row[0] for row in expected], rules) == expected
+    assert len({row[3] for row in expected}) > 15
