@@ -35,6 +35,8 @@ _BUNDLES_PER_TASK = 16
 _ROW_BYTES = 64
 _SLICES_PER_STEP = 2048
 _LAST_ID = 2**63 - 1
+# Anchors are so many bits longer than a place in the corpus, so one in 1,024 is shared by chance.
+_SPARE_ANCHOR_BITS = 10
 
 
 class _Bundle:
@@ -58,16 +60,18 @@ class _Bundle:
             positions = positions + direction * (is_inside & ~np.isin(positions, self.bounds))
         return positions
 
-    def shards(self, length: int, size: int) -> Iterator[_Shard]:
+    def shards(self, length: int, size: int, anchor_bits: int) -> Iterator[_Shard]:
         for start in range(0, len(self.data) - length + 1, size):
             data = self.data[start : start + size + length - 1]
-            yield _Shard(data, (self.bounds - start).clip(0, len(data)), start, length)
+            yield _Shard(data, (self.bounds - start).clip(0, len(data)), start, length, anchor_bits)
 
 
 class _Shard:
     """Bytes from ``start`` in their bundle, with the stretches of windows that share an anchor."""
 
-    def __init__(self, data: np.ndarray, bounds: np.ndarray, start: int, length: int):
+    def __init__(
+        self, data: np.ndarray, bounds: np.ndarray, start: int, length: int, anchor_bits: int
+    ):
         self.data, self.start, self.length = data, start, length
         inside = np.maximum(np.diff(bounds) - length + 1, 0)
         counts = np.column_stack([inside, np.diff(bounds) - inside]).ravel()
@@ -86,7 +90,7 @@ class _Shard:
         edges = arrays.run_bounds(least, self.is_window[: len(least)])
         real = self.is_window[edges[:-1]]
         self.firsts, self.ends = edges[:-1][real], edges[1:][real]
-        self.anchors = least[self.firsts].view(np.int64)
+        self.anchors = (least[self.firsts] >> 64 - anchor_bits).view(np.int64)
 
     def prints(self, windows: np.ndarray) -> np.ndarray:
         """A hash of all bytes of each window."""
@@ -109,8 +113,9 @@ class _Shard:
 class _Search:
     """The Python steps of the job, each of which sees one bundle or one stream of slices."""
 
-    def __init__(self, length: int, shard_bytes: int, row_type: StructType):
-        self.length, self.shard_bytes = length, shard_bytes
+    def __init__(self, length: int, shard_bytes: int, corpus_bytes: int, row_type: StructType):
+        self.length = length
+        self.sharding = length, shard_bytes, min(corpus_bytes.bit_length() + _SPARE_ANCHOR_BITS, 64)
         self.anchor_rows = tasks.Layout("key long, bundle int")
         self.context_rows = tasks.Layout("key long, context long")
         self.span_rows = tasks.Layout("bundle int, start long, size int")
@@ -123,7 +128,7 @@ class _Search:
     def anchors(self, rows: pa.Table) -> pa.Table:
         """Each shard's distinct anchors."""
         bundle, found = _Bundle(rows), []
-        for shard in bundle.shards(self.length, self.shard_bytes):
+        for shard in bundle.shards(*self.sharding):
             keys = np.sort(shard.anchors)
             keys = keys[arrays.run_bounds(keys)[:-1]]
             found.append(self.anchor_rows.batch(key=keys, bundle=np.full(len(keys), bundle.number)))
@@ -132,7 +137,7 @@ class _Search:
     def contexts(self, rows: pa.Table) -> pa.Table:
         """Every use of an anchor, with a hash of the text around it."""
         found = []
-        for shard in _Bundle(rows).shards(self.length, self.shard_bytes):
+        for shard in _Bundle(rows).shards(*self.sharding):
             around = shard.prints(shard.firsts) ^ (shard.prints(shard.ends - 1) >> 1)
             found.append(self.context_rows.batch(key=shard.anchors, context=around))
         return self.context_rows.table(found)
@@ -141,7 +146,7 @@ class _Search:
         """Each shard's own repeats, which have no bytes, and its slices for the merge."""
         bundle, shared, found = _Bundle(rows), shared.sort_by("key"), []
         keys, *splits = (shared[name].to_numpy() for name in ("key", "parts", "salts"))
-        for shard in bundle.shards(self.length, self.shard_bytes):
+        for shard in bundle.shards(*self.sharding):
             firsts = shard.first_windows()
             parts, salts = (arrays.looked_up(shard.anchors, keys, counts) for counts in splits)
             salt = np.where(salts > 1, 1 + bundle.number % np.maximum(salts, 1), 0)
@@ -331,7 +336,8 @@ def find_repeats(
         raise ValueError("min_length must be 8 or more, and a shard with its overlap under 2 MiB")
     spark = docs.sparkSession
     added = StructType.fromDDL(_RESULT).names
-    n_bundles = tasks.shares(tasks.text_bytes(docs, _ROW_BYTES), shard_bytes * _SHARDS_PER_BUNDLE)
+    corpus_bytes = tasks.text_bytes(docs, _ROW_BYTES)
+    n_bundles = tasks.shares(corpus_bytes, shard_bytes * _SHARDS_PER_BUNDLE)
     n_tasks = tasks.task_count(spark, n_bundles // _BUNDLES_PER_TASK)
 
     # Bundle numbers rise with the tie-breaking hash, so they can stand in for it in the merge.
@@ -346,7 +352,7 @@ def find_repeats(
         )
         .withColumn("bundle", F.floor(fraction * n_bundles).cast("int"))
     )
-    search = _Search(min_length, shard_bytes, dealt.schema["row"].dataType)
+    search = _Search(min_length, shard_bytes, corpus_bytes, dealt.schema["row"].dataType)
 
     def bundles():
         """The one shuffle of the texts, which all three passes over them reuse."""
