@@ -34,6 +34,7 @@ _SHARDS_PER_BUNDLE = 4
 _BUNDLES_PER_TASK = 16
 _ROW_BYTES = 64
 _SLICES_PER_STEP = 2048
+_PART_BITS = 21
 _LAST_ID = 2**63 - 1
 # Anchors are so many bits longer than a place in the corpus, so one in 1,024 is shared by chance.
 _SPARE_ANCHOR_BITS = 10
@@ -102,12 +103,14 @@ class _Shard:
     def first_windows(self) -> np.ndarray:
         """The first position of each distinct window, in suffix order."""
         suffixes = suffix_array.sort_suffixes(self.data, self.length)
-        differs = suffix_array.common_prefixes(self.data, suffixes) < self.length
-        firsts = np.where(self.is_window[suffixes.order], suffixes.order, len(self.data))
-        repeats = np.flatnonzero(~differs)
-        heads = np.flatnonzero(differs)[repeats - 1 - np.arange(len(repeats))]
-        np.minimum.at(firsts, heads, firsts[repeats])
-        return firsts[differs & (firsts < len(self.data))]
+        repeats = np.flatnonzero(suffix_array.common_prefixes(self.data, suffixes) >= self.length)
+        firsts, nowhere = suffixes.order, len(self.data)
+        firsts[np.flatnonzero(~self.is_window.take(firsts))] = nowhere
+        families = arrays.run_bounds(repeats - np.arange(len(repeats)))[:-1]
+        heads = repeats[families] - 1
+        firsts[heads] = np.minimum(firsts[heads], np.minimum.reduceat(firsts[repeats], families))
+        firsts[repeats] = nowhere
+        return firsts[firsts < nowhere]
 
 
 class _Search:
@@ -174,12 +177,12 @@ class _Search:
         counts = (shard.ends - shard.firsts)[shared]
         stretch_at = np.full(len(shard.data), -1, np.int32)
         stretch_at[arrays.ranges(shard.firsts[shared], counts)] = np.repeat(shared, counts)
-        windows = firsts[stretch_at[firsts] >= 0]
-        stretch = stretch_at[windows]
+        windows = firsts.take(np.flatnonzero(stretch_at.take(firsts) >= 0))
+        stretch = stretch_at.take(windows).astype(np.int64)
         part, split = np.zeros(len(windows), np.int64), np.flatnonzero(parts[stretch] > 1)
-        part[split] = shard.prints(windows[split]) % parts[stretch[split]]
+        part[split] = shard.prints(windows[split]) % parts[stretch[split]].clip(max=1 << _PART_BITS)
         origin = windows - (windows - shard.firsts[stretch]) % min(self.length, 256)
-        order = np.argsort(origin << 32 | part, kind="stable")
+        order = suffix_array.stable_order(origin << _PART_BITS | part)
         windows, bounds = windows[order], arrays.run_bounds(origin[order], part[order])
         heads = order[bounds[:-1]]
         starts = np.minimum.reduceat(windows, bounds[:-1])

@@ -11,7 +11,7 @@ from hourcast.llm.arrays import eight_bytes
 # Two group numbers and a position share one 63-bit sort key.
 _BITS = 21
 MAX_SHARD_BYTES = (1 << _BITS) - 1
-_LANE = 32
+_LOAD, _LANE = 8, 32
 
 
 class SuffixArray(NamedTuple):
@@ -27,11 +27,13 @@ def _leading_symbols(data: np.ndarray) -> tuple[np.ndarray, int]:
     codes = np.cumsum(np.bincount(data, minlength=256) > 0)
     width = int(codes[-1]).bit_length()
     count = 2 * _BITS // width
-    symbols = np.concatenate([codes[data], np.zeros(count, np.int64)])
-    keys = np.zeros(len(data), np.int64)
-    for step in range(count):
-        keys <<= width
-        keys |= symbols[step : step + len(data)]
+    keys, covered = codes.take(data), 1
+    while covered < count:
+        # Where the two halves overlap, they hold the same symbols in the same bits.
+        step = min(covered, count - covered)
+        longer = keys << step * width
+        longer[:-step] |= keys[step:]
+        keys, covered = longer, covered + step
     return keys, count
 
 
@@ -43,60 +45,90 @@ def sort_suffixes(data: np.ndarray, min_depth: int) -> SuffixArray:
     """
     size = len(data)
     keys, depth = _leading_symbols(data)
-    order = np.empty(size, np.int32)
     group = np.zeros(size + 1, np.int32)
-    slots = np.arange(size, dtype=np.int32)
-    positions = slots
+    order, slots, positions = None, np.arange(size, dtype=np.int32), np.arange(size)
     while True:
         keys <<= _BITS
         keys |= positions
         keys.sort()
-        positions = keys & MAX_SHARD_BYTES
+        np.bitwise_and(keys, MAX_SHARD_BYTES, out=positions)
         keys >>= _BITS
         opens = np.ones(len(keys) + 1, bool)
         np.not_equal(keys[1:], keys[:-1], out=opens[1:-1])
         numbers = np.maximum.accumulate((slots + 1) * opens[:-1])
-        order[slots] = positions
+        if order is None:
+            order = positions
+        else:
+            order[slots] = positions
         group[positions] = numbers
         unsorted = np.flatnonzero(~(opens[1:] & opens[:-1]))
         if depth >= min_depth or not len(unsorted):
-            return SuffixArray(order.astype(np.int64), group[:-1], max(depth, min_depth))
-        slots, positions = slots[unsorted], positions[unsorted]
-        keys = numbers[unsorted].astype(np.int64) << _BITS
-        keys |= group.take(positions + depth, mode="clip")
+            return SuffixArray(order, group[:-1], max(depth, min_depth))
+        slots, positions = slots.take(unsorted), positions.take(unsorted)
+        keys = np.left_shift(numbers.take(unsorted), _BITS, dtype=np.int64)
+        keys |= group[min(depth, size) :].take(positions, mode="clip")
         depth *= 2
 
 
-def common_prefixes(data: np.ndarray, suffixes: SuffixArray) -> np.ndarray:
-    """How many bytes, up to the sorted depth, each suffix shares with the one before it (Kasai).
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """A stable ``argsort`` of a shard's worth of 42-bit keys, by the much faster plain sort."""
+    return np.sort(keys << _BITS | np.arange(len(keys))) & MAX_SHARD_BYTES
+
+
+def _equal_bytes(differ: np.ndarray) -> np.ndarray:
+    """How many leading bytes two loads share, from their exclusive or."""
+    from_lowest_bit = -differ
+    from_lowest_bit |= differ
+    return (64 - np.bitwise_count(from_lowest_bit)) >> 3
+
 
-    Going through the text, a position shares at least one byte less than the last one did, so the
-    comparison resumes there. Many short stretches of the text are walked side by side.
+def _resumed_matches(
+    loads: np.ndarray, here: np.ndarray, there: np.ndarray, room: np.ndarray
+) -> np.ndarray:
+    """The match lengths of ascending positions that share a whole load with their neighbours.
+
+    Stretches of consecutive positions are walked side by side, in lanes of bounded length.
     """
-    order, group, depth = suffixes
-    size = len(data)
-    loads = eight_bytes(data)
-    before = np.empty(size, np.int32)
-    before[order[1:]] = order[:-1]
-    before[order[0]] = size
-    tied = group == np.append(group, np.int32(0))[before]
-    shared = np.empty(size, np.int32)
-    known = np.zeros(-(-size // _LANE), np.int64)
-    for step in range(min(_LANE, size)):
-        here, there = np.arange(step, size, _LANE), before[step::_LANE].astype(np.int64)
-        room = np.minimum(size - np.maximum(here, there), depth)
-        known = np.where(tied[step::_LANE], depth, known[: len(here)])
-        going = np.flatnonzero(known < room)
+    follows = np.append((np.diff(here, prepend=-2) == 1) & (here % _LANE != 0), False)
+    known, walking = np.full(len(here), _LOAD), np.flatnonzero(~follows[:-1])
+    while len(walking):
+        going = walking[known[walking] < room[walking]]
         while len(going):
             done = known[going]
             differ = loads[here[going] + done] ^ loads[there[going] + done]
-            done += np.bitwise_count(~differ & (differ - 1)) >> 3
-            known[going] = done
+            known[going] = done = np.minimum(done + _equal_bytes(differ), room[going])
             going = going[(differ == 0) & (done < room[going])]
-        shared[step::_LANE] = known = np.minimum(known, room)
-        # Tied suffixes are in no particular order, so they promise nothing about the next ones.
-        known = np.where(known == depth, 0, np.maximum(known - 1, 0))
-    return shared[order]
+        walking = walking[follows[walking + 1]] + 1
+        known[walking] = np.maximum(known[walking - 1] - 1, _LOAD)
+    return known
+
+
+def common_prefixes(data: np.ndarray, suffixes: SuffixArray) -> np.ndarray:
+    """How many bytes, up to the sorted depth, each suffix shares with the one before it (Kasai).
+
+    One load settles most neighbours. The others are taken in the order of the text, where a
+    position shares at least one byte less than the last one did, so the comparison resumes there.
+    Tied suffixes are in no particular order, and so promise nothing about the next ones.
+    """
+    order, group, depth = suffixes
+    loads = eight_bytes(data)
+    heads = loads.take(order)
+    shared = np.zeros(len(data), np.int32)
+    shared[1:] = _equal_bytes(heads[1:] ^ heads[:-1])
+
+    def room(places: np.ndarray) -> np.ndarray:
+        return np.minimum(len(data) - np.maximum(order[places], order[places - 1]), depth)
+
+    # The padding after the last bytes is no part of a match.
+    after_last = np.flatnonzero(order[:-1] > len(data) - _LOAD) + 1
+    shared[after_last] = np.minimum(shared[after_last], room(after_last))
+    longer = np.flatnonzero(shared >= min(_LOAD, depth))
+    is_tied = group.take(order.take(longer)) == group.take(order.take(longer - 1))
+    shared[longer[is_tied]] = depth
+    longer = longer[~is_tied]
+    longer = longer[stable_order(order[longer])]
+    shared[longer] = _resumed_matches(loads, order[longer], order[longer - 1], room(longer))
+    return shared
 
 
 def merge_sorted_runs(windows: np.ndarray, family: np.ndarray, run: np.ndarray) -> np.ndarray:
