@@ -37,6 +37,8 @@ _BLOCKS_PER_GROUP = 4
 _GROUPS_PER_TASK = 8
 # In a block, a text takes the place of one signature for every so many shingles.
 _SHINGLES_PER_PLACE = 256
+_SHINGLES_PER_RANGE = 1 << 20
+_SEVERAL = -1
 
 Sizes = TypeVar("Sizes", np.ndarray, Column)
 
@@ -65,14 +67,6 @@ class Similarity:
             signature=self.index.signatures(shingles, bounds),
         )
 
-    def shingles_of(self, text: str) -> Column:
-        @F.arrow_udf("array<long>")
-        def shingle_lists(texts: pa.Array) -> pa.Array:
-            sets = map(self.shingles, arrays.blocks(texts))
-            return pa.concat_arrays([arrays.list_column(s.view(np.int64), at) for s, at in sets])
-
-        return shingle_lists(text)
-
     def keys(self, signature: str) -> Column:
         @F.arrow_udf("array<long>")
         def index_keys(signatures: pa.Array) -> pa.Array:
@@ -182,6 +176,53 @@ def _with_hub(
     return tasks.salted_join(rows, stored, "hub", "node", how)
 
 
+def _sole_owners(shingles: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingles in order, each with the one node that has it or else ``_SEVERAL``."""
+    order = np.argsort(shingles)
+    firsts = arrays.run_bounds(shingles[order])[:-1]
+    low, high = (extreme.reduceat(nodes[order], firsts) for extreme in (np.minimum, np.maximum))
+    return shingles[order[firsts]], np.where(low == high, low, _SEVERAL)
+
+
+def _unshared_counts(texts: DataFrame, similarity: Similarity, n_shingles: int) -> DataFrame:
+    """For each ``node`` that has any, the number ``n_own`` of shingles that no other one has.
+
+    Tasks settle their own texts first and send one packed array to each range of shingles, so a
+    template's shingles travel once a batch and not once a page.
+    """
+    n_ranges = tasks.shares(n_shingles, _SHINGLES_PER_RANGE)
+    parcels = tasks.Layout("range int, shingles binary, nodes binary")
+    counts = tasks.Layout("node long, n_own long")
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets, bounds = zip(*map(similarity.shingles, arrays.blocks(batch["text"])))
+            nodes = np.repeat(batch["node"].to_numpy(), np.concatenate(list(map(np.diff, bounds))))
+            shingles, nodes = _sole_owners(np.concatenate(sets), nodes)
+            ranges = (shingles >> 32) * np.uint64(n_ranges) >> 32
+            edges = arrays.run_bounds(ranges)
+            yield parcels.batch(
+                range=ranges[edges[:-1]],
+                shingles=arrays.binary_column(shingles, edges),
+                nodes=arrays.binary_column(nodes, edges),
+            )
+
+    def count(received: pa.Table) -> pa.Table:
+        uses = (arrays.flat_bytes(received[name])[0].view("<i8") for name in ("shingles", "nodes"))
+        nodes = _sole_owners(*uses)[1]
+        nodes, n_own = np.unique(nodes[nodes != _SEVERAL], return_counts=True)
+        return counts.table([counts.batch(node=nodes, n_own=n_own)])
+
+    return (
+        texts.mapInArrow(send, parcels.fields)
+        .repartition(tasks.task_count(texts.sparkSession, n_ranges // _GROUPS_PER_TASK), "range")
+        .groupBy("range")
+        .applyInArrow(count, counts.fields)
+        .groupBy("node")
+        .agg(F.sum("n_own").alias("n_own"))
+    )
+
+
 def _identity() -> Column:
     """Tells documents apart even where ids are null or repeated."""
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("identity")
@@ -323,11 +364,11 @@ class _Linker:
         A node counts if it would miss the threshold even with a twin that differs from it in just
         these. Then no two loners can reach it.
         """
-        texts = self.texts.join(_lookup(nodes), "node", "semi")
-        uses = texts.select("node", F.explode(self.similarity.shingles_of("text")).alias("shingle"))
-        users = uses.groupBy("shingle").agg(F.min("node").alias("node"), F.max("node").alias("top"))
-        counts = users.where("node = top").groupBy("node").count().join(self.sketches, "node")
-        size, own = F.col("n_shingles"), F.col("count")
+        wanted = _lookup(nodes)
+        texts, sizes = (table.join(wanted, "node", "semi") for table in (self.texts, self.sketches))
+        (n_shingles,) = sizes.agg(F.sum("n_shingles")).first()
+        counts = _unshared_counts(texts, self.similarity, n_shingles).join(self.sketches, "node")
+        size, own = F.col("n_shingles"), F.col("n_own")
         loners = counts.where(~self.similarity.is_met(size - own, size + own))
         return self.scratch.keep(loners.select("node", F.lit(True).alias("is_loner")))
 

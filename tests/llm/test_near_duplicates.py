@@ -105,5 +105,17 @@ def test_pages_of_one_template_are_not_compared_pair_by_pair(spark, monkeypatch)
     assert max(Counter(hub for hub, _ in leading).values()) < 300
 
 
+def test_shingles_of_one_page_alone_are_counted_across_tasks_and_ranges(spark, monkeypatch):
+    monkeypatch.setattr(module, "_SHINGLES_PER_RANGE", 100)
+    pages = [(node, f"{prose(node % 7, 30)} {prose(100 + node, node % 9)}") for node in range(60)]
+    words = {node: text.encode().lower().split() for node, text in pages}
+    sets = {node: set(zip(*(own[skip:] for skip in range(5)))) for node, own in words.items()}
+    uses = Counter(shingle for own in sets.values() for shingle in own)
+    expected = Counter(node for node, own in sets.items() for shingle in own if uses[shingle] == 1)
+    texts = spark.createDataFrame([*pages, *pages[:9]], "node long, text string")
+    found = module._unshared_counts(texts, module.Similarity(), sum(uses.values()))
+    assert dict(found.collect()) == expected and 0 < len(expected) < len(pages)
+
+
 def test_no_documents_give_no_rows(spark):
     assert near_duplicates(documents(spark, [])).collect() == []
