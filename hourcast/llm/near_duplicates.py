@@ -142,7 +142,10 @@ class _Tile:
         return {name: self.rows[name].to_numpy()[found] for name in names}
 
     def merges(self) -> dict[str, np.ndarray]:
-        """Roots that confirmed links unite. Rows that are united already are not compared again."""
+        """Each root that confirmed links unite with smaller ones, once, with the smallest of them.
+
+        Rows that are united already are not compared again.
+        """
         texts = self.rows["text"].combine_chunks()
         sets = [self.similarity.shingles(block) for block in arrays.blocks(texts)]
         known, shingles = np.unique(np.concatenate([own for own, _ in sets]), return_inverse=True)
@@ -153,9 +156,11 @@ class _Tile:
             is_common = holder[shingles[arrays.ranges(starts[partners], sizes[partners])]] == row
             common = arrays.row_sums(is_common, arrays.bounds_of(sizes[partners]))
             linked = partners[self.similarity.is_met(common, sizes[row] + sizes[partners] - common)]
-            self.roots[np.isin(self.roots, self.roots[linked])] = self.roots[row]
-        before = self.rows["root"].to_numpy()
-        return {"root": before[before != self.roots], "other": self.roots[before != self.roots]}
+            united = self.roots[np.append(linked, row)]
+            self.roots[np.isin(self.roots, united)] = united.min()
+        before, first_rows = np.unique(self.rows["root"].to_numpy(), return_index=True)
+        after = self.roots[first_rows]
+        return {"root": before[before != after], "other": after[before != after]}
 
 
 def _in_role(table: DataFrame, role: str) -> DataFrame:
@@ -410,7 +415,7 @@ class _Linker:
         texts = self.texts.join(_lookup(undecided.select("node")), "node", "semi")
         details = texts.join(self.sketches, "node")
         merges = self._in_tiles(members, details, _Tile.merges, "root long, other long")
-        return connected_components(roots.union(merges), self.scratch)
+        return connected_components(roots.union(merges.distinct()), self.scratch)
 
 
 def _classify(docs: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
