@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from hourcast import catalog
 from hourcast.config import TRIAL, Boosting, FeatureSwitches, Folds, ForecastSettings, Period
+from hourcast.plans.forecasts.gate import Gate, HeldBack
 from hourcast.plans.forecasts.runs import run_forecast, score_with_models, train_models
 from hourcast.session import local_session, submitted_session
 from hourcast.sources.files import read_csv
@@ -58,7 +59,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     elif args.command == "score":
         result = score_with_models(spark, args.data, args.models, args.out, settings)
     else:
-        run = run_forecast(_market(spark, args), args.out, settings, keep_models=args.keep_models)
+        options = {"keep_models": args.keep_models, "gate": args.gate}
+        try:
+            run = run_forecast(_market(spark, args), args.out, settings, **options)
+        except HeldBack as refusal:
+            parser.exit(1, f"{refusal}\n")
         totals = ["count(*) AS n_series", "sum(n_lost) AS hours_lost", "min(first_lost_day) AS day"]
         run.coverage.groupBy("status").agg(*map(F.expr, totals)).orderBy("status").show()
         result = run.forecast
@@ -109,6 +114,10 @@ def _settings(args: argparse.Namespace) -> ForecastSettings:
     )
 
 
+def _gate(share: str) -> Gate:
+    return Gate(**{rule.name: float(share) for rule in fields(Gate)})
+
+
 def _parser() -> argparse.ArgumentParser:
     session, out, models, learning = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     session.add_argument("--cores", type=int, help="run on this machine, without spark-submit")
@@ -145,6 +154,12 @@ def _parser() -> argparse.ArgumentParser:
     forecast.add_argument("--fx-csv", help="CSV export to use instead of fx_lines")
     forecast.add_argument("--calendar-csv", help="CSV file to use instead of calendar_lines")
     forecast.add_argument("--keep-models", action="store_true", help="publish the fold models too")
+    forecast.add_argument(
+        "--gate",
+        type=_gate,
+        metavar="SHARE",
+        help="publish only if at most this share of series is dropped, rewound or incomplete",
+    )
     command("train", parents=[source, models, learning], help="fit and save the fold models")
     command("score", parents=[source, models, out, learning], help="forecast with saved models")
     run = command("run", parents=[source, out], help="run a job and store its result")

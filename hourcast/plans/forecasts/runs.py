@@ -15,6 +15,7 @@ from hourcast.operators.folds import fold_scores
 from hourcast.plans.features.frame import RATES, frame_feeds
 from hourcast.plans.forecasts.coverage import write_reports
 from hourcast.plans.forecasts.design import Design, recipe_for
+from hourcast.plans.forecasts.gate import Gate
 from hourcast.sources.history import PriceHistory
 from hourcast.sources.market import Market
 from hourcast.sources.releases import Releases, publish
@@ -84,13 +85,15 @@ class Preparation:
             "missing_models": ensemble.missing_models(design.future),
         }
 
-    def publish(self, reports: Tables, outcome: Tables) -> ForecastRun:
+    def publish(self, reports: Tables, outcome: Tables, gate: Gate | None = None) -> ForecastRun:
         if self.settings.period.origin:
             key = ["series_id", "ts", "step"]
             known = self.design.future.join(reports["late_series"], "series_id", "left")
             basis = known.fillna(0, "hours_behind").select(*key, "n_train", "hours_behind", *RATES)
             outcome = {**outcome, "forecast": basis.join(outcome["forecast"], key)}
         stored = self.draft.add_all(outcome)
+        if gate:
+            gate.admit(self.draft, stored["forecast"], reports["coverage"])
         self.draft.publish()
         return ForecastRun(**stored, **reports)
 
@@ -101,13 +104,15 @@ def run_forecast(
     settings: ForecastSettings = ForecastSettings(),
     estimator: AnyEstimator | None = None,
     keep_models: bool = False,
+    gate: Gate | None = None,
 ) -> ForecastRun:
     """Validate the feeds, fit and score a model per fold, and publish their averaged forecast.
 
     The fold models come from ``estimator``, or else from the settings. They are not refitted on the
     held-out rows, but forecast from the whole history. All tables, and with ``keep_models`` the
     ``models``, replace the last run's in one release. Every series is accounted for in
-    ``coverage``, and every hour that the calendar costs in ``lost_hours``.
+    ``coverage``, and every hour that the calendar costs in ``lost_hours``. A run that fails the
+    ``gate`` raises ``HeldBack`` and replaces nothing.
 
     If the period names an origin, each forecast row also shows what it rests on: the series'
     length, how many hours its prices are behind, and the rates carried into that hour.
@@ -117,7 +122,7 @@ def run_forecast(
     with Scratch(market.spark) as scratch:
         run = Preparation(market, out_dir, settings, scratch)
         outcome = partial(run.outcome, estimator, "models" if keep_models else None)
-        return run.publish(*side_by_side(market.spark, [run.reports, outcome]))
+        return run.publish(*side_by_side(market.spark, [run.reports, outcome]), gate)
 
 
 def forecast_day_ahead(
