@@ -161,7 +161,7 @@ class ForecastSettings:
     folds: Folds = Folds()
     boosting: Boosting = Boosting()
     log_target: bool = False
-    estimator: Estimator | Regressor | None = None
+    estimator: Estimator | Regressor | Boosting | None = None
 
     def __post_init__(self) -> None:
         if self.horizon < 1 or not self.lags or min(self.lags) < 1:

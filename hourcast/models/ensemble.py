@@ -77,7 +77,11 @@ class Ensemble:
         n_folds = len(self.models)
         samples = for_each_fold(self.recipe.samples(observed, n_folds - 1), n_folds)
         own = samples.where("first_fold <= fold")
-        return self._predict(own, ["series_id", "row_idx"], 1, "price").selectExpr(*_SCORED)
+        return self.row_by_row(own, ["series_id", "row_idx"]).selectExpr(*_SCORED)
+
+    def row_by_row(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Predict each row from its inputs as they stand. ``keys`` tell a fold's rows apart."""
+        return self._predict(rows, keys, 1, "price")
 
     def forecast(
         self, future: DataFrame, horizon: int, keys: Sequence[str] = ("series_id",)

@@ -8,11 +8,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from copy import deepcopy
+from dataclasses import dataclass, is_dataclass, replace
 from typing import Any
 
-from pyspark.ml import Estimator
-from pyspark.ml.param import Params
+from pyspark.ml import Estimator, Pipeline
+from pyspark.ml.param import Param, Params
 
 from hourcast.config import Boosting, Regressor
 from hourcast.models.per_series import SeriesModels, SeriesRegressors
@@ -58,6 +59,26 @@ def describe(estimator: AnyEstimator) -> Description:
     return Description(kind, _plain(estimator))
 
 
+def with_parameters(estimator: AnyEstimator, values: Mapping[str, Any]) -> AnyEstimator:
+    """A copy with other values. In a pipeline, a name means the last stage that has it."""
+    known = _params_of(estimator) if isinstance(estimator, Params) else _settings_of(estimator)
+    if unknown := sorted(set(values) - set(known)):
+        raise ValueError(f"{type(estimator).__name__} has no parameter {', '.join(unknown)}")
+    if isinstance(estimator, Params):
+        return estimator.copy({known[name]: value for name, value in values.items()})
+    if is_dataclass(estimator):
+        return replace(estimator, **values)
+    changed = deepcopy(estimator)
+    getattr(changed, "set_params", vars(changed).update)(**values)
+    return changed
+
+
+def _params_of(stage: Params) -> dict[str, Param]:
+    if not isinstance(stage, Pipeline):
+        return {param.name: param for param in stage.params}
+    return dict(item for inner in stage.getStages() for item in _params_of(inner).items())
+
+
 def _plain(value: Any) -> Any:
     """Settings as JSON values, without the ids and addresses that differ from run to run."""
     if value is None or isinstance(value, int | str):
