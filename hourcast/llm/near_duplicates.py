@@ -31,7 +31,7 @@ from hourcast.workspace import Scratch, written
 _KEYS_PER_TASK = 1 << 22
 _NODES_PER_KEY = 512
 _TILE = "hub", "low_block", "high_block"
-_MIN_BLOCK_SIZE, _BLOCK_SIZE = 64, 2048
+_BLOCK_SIZE = 2048
 _CROWD = 256
 _BLOCKS_PER_GROUP = 4
 _GROUPS_PER_TASK = 8
@@ -319,17 +319,14 @@ class _Linker:
         """Run ``compare`` on pairs of blocks of each neighbourhood in which a member ``leads``.
 
         Such members fill the first blocks, and only pairs that include one of those are formed. A
-        member takes up its ``places`` in a block, and is joined with its row of ``details``. Blocks
-        stay well below a task's fair share of the members, so that no tile holds up the others.
+        member takes up its ``places`` in a block, and is joined with its row of ``details``. It is
+        copied for every block that it meets, so blocks are as large as a task's memory allows.
         """
-        n_places = members.agg(F.sum("places")).first()[0] or 0
-        fair_size = n_places // (_BLOCKS_PER_GROUP * tasks.task_count(self.spark, 1))
-        block_size = min(max(fair_size, _MIN_BLOCK_SIZE), self.block_size)
 
         def blocks(wanted: Column) -> Column:
-            return F.ceil(F.sum(F.when(wanted, F.col("places")).otherwise(0)) / block_size)
+            return F.ceil(F.sum(F.when(wanted, F.col("places")).otherwise(0)) / self.block_size)
 
-        leads, is_small = F.col("leads"), F.sum("places") <= block_size
+        leads, is_small = F.col("leads"), F.sum("places") <= self.block_size
         shapes = members.groupBy("hub").agg(
             blocks(leads).alias("outer"),
             F.when(is_small, 0).otherwise(blocks(~leads)).alias("inner"),
