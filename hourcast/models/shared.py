@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from hourcast.config import Boosting
 from hourcast.functions.numeric import TRAINING_FLOOR
+from hourcast.models.fit_cache import fit_once
 from hourcast.models.inputs import Inputs
 from hourcast.operators.recursion import roll_forward
 from hourcast.operators.skew import task_count
@@ -104,7 +105,7 @@ class SharedModel:
         def vectors(rows: DataFrame) -> DataFrame:
             return _vectorised(inputs.labelled(rows, "first_fold"))
 
-        learners = [lambda rows, point=point: boosted_trees(point).fit(rows) for point in grid]
+        learners = [partial(fit_once, boosted_trees(point)) for point in grid]
         return [list(map(cls, fits)) for fits in fit_each_fold(samples, vectors, folds, learners)]
 
     @staticmethod
