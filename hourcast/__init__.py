@@ -2,6 +2,16 @@
 
 from hourcast.config import Boosting, FeatureSwitches, Folds, ForecastSettings, Period
 from hourcast.models.pipelines import Ridge
+from hourcast.operators.bands import Band
 from hourcast.sources.market import Market
 
-__all__ = ["Boosting", "FeatureSwitches", "Folds", "ForecastSettings", "Market", "Period", "Ridge"]
+__all__ = [
+    "Band",
+    "Boosting",
+    "FeatureSwitches",
+    "Folds",
+    "ForecastSettings",
+    "Market",
+    "Period",
+    "Ridge",
+]

@@ -15,8 +15,13 @@ from pyspark.sql import functions as F
 
 from hourcast import catalog
 from hourcast.config import TRIAL, Boosting, FeatureSwitches, Folds, ForecastSettings, Period
+from hourcast.models.estimators import AnyEstimator
+from hourcast.operators.bands import Band
+from hourcast.plans.forecasts.blends import run_blend
+from hourcast.plans.forecasts.design import recipe_for
 from hourcast.plans.forecasts.gate import Gate, HeldBack
-from hourcast.plans.forecasts.runs import run_forecast, score_with_models, train_models
+from hourcast.plans.forecasts.runs import ForecastRun, run_forecast, score_with_models, train_models
+from hourcast.plans.forecasts.track_record import issued_forecasts, track_record
 from hourcast.session import local_session, submitted_session
 from hourcast.sources.files import read_csv
 from hourcast.sources.market import Market
@@ -50,18 +55,18 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         print(*_housekeeping(spark, args), sep="\n")
         return
     if settings and args.estimator:
-        make = pkgutil.resolve_name(_ESTIMATORS.get(args.estimator, args.estimator))
-        settings = replace(settings, estimator=make(**args.estimator_options))
+        settings = replace(settings, estimator=_estimator(args.estimator, args.estimator_options))
     if args.command == "run":
         result = _run_job(spark, args)
     elif args.command == "train":
         result = train_models(spark, args.data, args.models, settings)
     elif args.command == "score":
         result = score_with_models(spark, args.data, args.models, args.out, settings)
+    elif args.command == "track":
+        result = _track(spark, args)
     else:
-        options = {"keep_models": args.keep_models, "gate": args.gate}
         try:
-            run = run_forecast(_market(spark, args), args.out, settings, **options)
+            run = _forecast(_market(spark, args), settings, args)
         except HeldBack as refusal:
             parser.exit(1, f"{refusal}\n")
         totals = ["count(*) AS n_series", "sum(n_lost) AS hours_lost", "min(first_lost_day) AS day"]
@@ -70,6 +75,26 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     result.show(args.show, truncate=False)
 
 
+def _estimator(name: str, options: dict[str, object]) -> AnyEstimator:
+    return pkgutil.resolve_name(_ESTIMATORS.get(name, name))(**options)
+
+
+def _forecast(market: Market, settings: ForecastSettings, args: argparse.Namespace) -> ForecastRun:
+    options = {"gate": args.gate, "band": args.band}
+    if not args.blend_with:
+        return run_forecast(market, args.out, settings, keep_models=args.keep_models, **options)
+    others = {name: _estimator(name, {}) for name in args.blend_with}
+    members = {"main": recipe_for(settings).estimator, **others}
+    return run_blend(market, members, args.out, settings, **options)
+
+
+def _track(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    history = read_table(spark, args.history) if args.history else None
+    prices = Market(spark, args.data, Period(args.history_start), history).prices
+    record = track_record(issued_forecasts(spark, args.out, args.since), prices)
+    return save(record, f"{args.out}/track_record")
+
+
 def _housekeeping(spark: SparkSession, args: argparse.Namespace) -> list[str]:
     if args.command == "removable":
         return removable(spark, args.out, args.keep, timedelta(hours=args.grace_hours))
@@ -118,6 +143,10 @@ def _gate(share: str) -> Gate:
     return Gate(**{rule.name: float(share) for rule in fields(Gate)})
 
 
+def _band(percent: str) -> Band:
+    return Band(int(percent))
+
+
 def _parser() -> argparse.ArgumentParser:
     session, out, models, learning = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     session.add_argument("--cores", type=int, help="run on this machine, without spark-submit")
@@ -160,6 +189,17 @@ def _parser() -> argparse.ArgumentParser:
         metavar="SHARE",
         help="publish only if at most this share of series is dropped, rewound or incomplete",
     )
+    forecast.add_argument("--band", type=_band, metavar="PERCENT", help="add bounds to each hour")
+    forecast.add_argument(
+        "--blend-with",
+        nargs="+",
+        choices=list(_ESTIMATORS),
+        help="weigh these estimators against the main one, series by series",
+    )
+    track = command("track", parents=[source, out], help="score the forecasts published in --out")
+    track.add_argument("--history", help="stored price table to use instead of price_ticks")
+    track.add_argument("--history-start", type=date.fromisoformat, default=default.period.start)
+    track.add_argument("--since", type=int, default=1, metavar="N", help="first release to score")
     command("train", parents=[source, models, learning], help="fit and save the fold models")
     command("score", parents=[source, models, out, learning], help="forecast with saved models")
     run = command("run", parents=[source, out], help="run a job and store its result")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hourcast.config import ALL_FEATURES, DAY_AHEAD, FIVE_DAYS, ForecastSettings
 from hourcast.models.estimators import AnyEstimator, describe
 from hourcast.models.store import ModelStore
+from hourcast.operators.bands import Band
 from hourcast.operators.folds import fold_scores
 from hourcast.plans.features.frame import RATES, frame_feeds
 from hourcast.plans.forecasts.coverage import write_reports
@@ -23,6 +24,9 @@ from hourcast.workspace import Scratch, output_folder, save, side_by_side
 
 Tables = dict[str, DataFrame]
 
+# Only some runs publish these. They explain that run's forecast, and so must go when it does.
+_OPTIONAL_FOLDERS = ("models", "weights")
+
 
 @dataclass(frozen=True)
 class ForecastRun:
@@ -85,7 +89,11 @@ class Preparation:
             "missing_models": ensemble.missing_models(design.future),
         }
 
-    def publish(self, reports: Tables, outcome: Tables, gate: Gate | None = None) -> ForecastRun:
+    def publish(
+        self, reports: Tables, outcome: Tables, gate: Gate | None = None, band: Band | None = None
+    ) -> ForecastRun:
+        if band:
+            outcome = {**outcome, "forecast": band.around(outcome["forecast"], outcome["backtest"])}
         if self.settings.period.origin:
             key = ["series_id", "ts", "step"]
             known = self.design.future.join(reports["late_series"], "series_id", "left")
@@ -94,7 +102,7 @@ class Preparation:
         stored = self.draft.add_all(outcome)
         if gate:
             gate.admit(self.draft, stored["forecast"], reports["coverage"])
-        self.draft.publish()
+        self.draft.publish(outdated=_OPTIONAL_FOLDERS)
         return ForecastRun(**stored, **reports)
 
 
@@ -105,6 +113,7 @@ def run_forecast(
     estimator: AnyEstimator | None = None,
     keep_models: bool = False,
     gate: Gate | None = None,
+    band: Band | None = None,
 ) -> ForecastRun:
     """Validate the feeds, fit and score a model per fold, and publish their averaged forecast.
 
@@ -112,7 +121,7 @@ def run_forecast(
     held-out rows, but forecast from the whole history. All tables, and with ``keep_models`` the
     ``models``, replace the last run's in one release. Every series is accounted for in
     ``coverage``, and every hour that the calendar costs in ``lost_hours``. A run that fails the
-    ``gate`` raises ``HeldBack`` and replaces nothing.
+    ``gate`` raises ``HeldBack`` and replaces nothing. A ``band`` adds ``lower`` and ``upper``.
 
     If the period names an origin, each forecast row also shows what it rests on: the series'
     length, how many hours its prices are behind, and the rates carried into that hour.
@@ -122,7 +131,7 @@ def run_forecast(
     with Scratch(market.spark) as scratch:
         run = Preparation(market, out_dir, settings, scratch)
         outcome = partial(run.outcome, estimator, "models" if keep_models else None)
-        return run.publish(*side_by_side(market.spark, [run.reports, outcome]), gate)
+        return run.publish(*side_by_side(market.spark, [run.reports, outcome]), gate, band)
 
 
 def forecast_day_ahead(
@@ -147,6 +156,22 @@ def forecast_five_days(
     return run_forecast(Market(spark, data_dir), out_dir, five_days).forecast
 
 
+def forecast_with_bands(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: ForecastSettings = ForecastSettings(),
+    band: Band = Band(90),
+) -> DataFrame:
+    """The five-day forecast with a band for each hour, from errors at the same day of lead.
+
+    The folds are five days long too, so that the backtest shows how errors grow in the recursion.
+    """
+    five_days = replace(settings, horizon=FIVE_DAYS, folds=replace(settings.folds, rows=FIVE_DAYS))
+    forecast = run_forecast(Market(spark, data_dir), out_dir, five_days, band=band).forecast
+    return forecast.select("series_id", "ts", "step", "prediction", "lower", "upper", "n_errors")
+
+
 def forecast_for_period(
     spark: SparkSession,
     data_dir: str,

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from functools import partial
@@ -18,7 +18,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourcast.workspace import Folder, side_by_side
+from hourcast.workspace import Folder, side_by_side, small_table
 
 NOTES, VERSIONS = "_releases", "_versions"
 
@@ -88,6 +88,29 @@ class Releases:
     def newest_first(self) -> Iterator[Release]:
         return map(self.get, reversed(self.numbers()))
 
+    def history(self, name: str, schema: str, since: int = 1) -> DataFrame:
+        """The versions of a Parquet table that is replaced whole, in one scan.
+
+        Each appears once, under the ``release`` of the oldest note that names it, so a roll-back
+        repeats no row. Left out are those published before ``since``, removed ones, and drafts.
+        """
+        firsts = {
+            version: release.number
+            for release in self.newest_first()
+            for version in release.folders.get(name, ())
+        }
+        stored = Folder(self.spark, f"{self.root}/{VERSIONS}")
+        present = {path.partition("/")[0] for path in stored.matching(f"*/{name}")}
+        wanted = [pair for pair in firsts.items() if pair[0] in present and pair[1] >= since]
+        if not wanted:
+            return small_table(self.spark, [], f"release int, {schema}")
+        paths = [f"{stored.path}/{version}/{name}" for version, _ in wanted]
+        reader = self.spark.read.option("basePath", stored.path)
+        rows = reader.schema(f"{schema}, _version string").parquet(*paths)
+        values = [(version.removeprefix("_version="), number) for version, number in wanted]
+        numbers = small_table(self.spark, values, "_version string, release int")
+        return numbers.join(rows, "_version").drop("_version")
+
     def draft(self) -> Draft:
         return Draft(self)
 
@@ -131,10 +154,14 @@ class Draft(Folder):
         writes = [partial(self.add, name, rows) for name, rows in tables.items()]
         return dict(zip(tables, side_by_side(self.spark, writes)))
 
-    def publish(self) -> Release:
-        """Let the folders in here replace those of their names. Of two runs, the later end wins."""
+    def publish(self, outdated: Collection[str] = ()) -> Release:
+        """Let the folders in here replace those of their names. Of two runs, the later end wins.
+
+        The last release's other folders are carried over, unless they are named as ``outdated``.
+        """
         last, own = self.releases.current(), {name: [self.version] for name in self.names()}
-        return self.releases.switch(last, {**last.folders, **own}, last.about)
+        carried = {name: parts for name, parts in last.folders.items() if name not in outdated}
+        return self.releases.switch(last, carried | own, last.about)
 
 
 def publish(spark: SparkSession, out: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
