@@ -124,6 +124,9 @@ def replay_requests_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A request reads only its own day. Ticks from before that day collapse into one version per hour
     and later ones cannot count, so the as-of join orders no more than a day's distinct instants.
+
+    Spark sizes the requested hours by the forms' file, as if a form were one row and not up to 120.
+    They are joined by merging, so that it never gathers them in one process for a broadcast.
     """
     market = Market(spark, data_dir)
     asked = ["series_id", "requested_at"]
@@ -149,8 +152,9 @@ def replay_requests_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
         *asked, "hour", "tick_id AS source_tick_id", "y AS prediction"
     )
     hours = hours_after(market.requests, F.col("horizon")).withColumn("hour", F.hour("ts"))
+    actuals = market.prices.withColumnRenamed("y", "actual")
     return (
-        hours.join(known, [*asked, "hour"])
-        .join(market.prices.withColumnRenamed("y", "actual"), list(PRICE_KEY), "left")
+        hours.join(known.hint("merge"), [*asked, "hour"])
+        .join(actuals.hint("merge"), list(PRICE_KEY), "left")
         .select("request_id", "step", "series_id", "ts", "source_tick_id", "prediction", "actual")
     )
