@@ -20,8 +20,10 @@ def forecast_input_drift(
     """Per series and model input, how often the forecast rows lack it or leave its training range.
 
     Training values are the last fold's samples, and ``mean_shift`` is in their standard deviations.
-    Both sides are summed up in one pass, which keeps just the horizon's values of each input. A
-    series whose whole horizon is missing from the calendar has no forecast, and so no rows here.
+    A series whose whole horizon is missing from the calendar has no forecast, and so no rows here.
+
+    Both sides come from one pass. Collecting a list makes Spark sort all that goes into it, so the
+    samples, which share step 0, are summed up before the horizon's values are collected.
     """
     names = recipe_for(settings).inputs.names
     is_sample = F.isnotnull("y") & (first_training_fold(settings.folds) < settings.folds.count)
@@ -31,19 +33,28 @@ def forecast_input_drift(
         .where(is_sample | (F.col("step") > 0))
     )
     values = F.posexplode(F.array([F.col(name).cast("double") for name in names]))
-    learned, ahead = "(value) FILTER (WHERE step = 0)", "(value) FILTER (WHERE step > 0)"
+    per_step = [
+        "count(value) AS n",
+        "min(value) AS low",
+        "max(value) AS high",
+        "avg(value) AS mean",
+        "stddev_pop(value) AS deviation",
+    ]
+    learned, ahead = "FILTER (WHERE step = 0)", "FILTER (WHERE step > 0)"
     totals = [
-        f"count{learned} AS n_train",
-        f"min{learned} AS train_min",
-        f"max{learned} AS train_max",
-        f"try_divide(avg{ahead} - avg{learned}, stddev_pop{learned}) AS shift",
+        f"nvl(max(n) {learned}, 0) AS n_train",
+        f"min(low) {learned} AS train_min",
+        f"max(high) {learned} AS train_max",
+        f"try_divide(avg(mean) {ahead} - max(mean) {learned}, max(deviation) {learned}) AS shift",
         "count_if(step > 0) AS n_forecast",
-        f"collect_list{ahead} AS known",
+        f"collect_list(mean) {ahead} AS known",
     ]
     is_outside = f"x -> train_min - x > {_TOLERANCE} OR x - train_max > {_TOLERANCE}"
     return (
         with_time_features(rows)
         .select("series_id", "step", values.alias("nth", "value"))
+        .groupBy("series_id", "nth", "step")
+        .agg(*map(F.expr, per_step))
         .groupBy("series_id", "nth")
         .agg(*map(F.expr, totals))
         .where("n_forecast > 0")
