@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourcast.config import REALISED_LAG
-from hourcast.functions.clock import plus_hours
-from hourcast.operators.sets import union_all
-from hourcast.operators.skew import fan_out
+from hourcast.functions.clock import plus_hours, week_start
+from hourcast.operators.sets import may_be_among, union_all
+from hourcast.operators.skew import fan_out, sorting_tasks
+from hourcast.operators.versions import newest
 from hourcast.plans.features.zones import (
     PLACE,
     WEATHER_COLUMNS,
@@ -29,7 +30,7 @@ from hourcast.sources.market import Market
 from hourcast.sources.tables import Table
 from hourcast.streaming.job import StreamJob, replay
 from hourcast.streaming.prices import TICK_HISTORY_SCHEMA
-from hourcast.workspace import Scratch
+from hourcast.workspace import COMPACT_PARQUET, Scratch
 
 
 class ConsumptionJoin(StreamJob):
@@ -69,15 +70,32 @@ class ConsumptionJoin(StreamJob):
         weeks = self.consumption.upsert(replied, ZONE_KEY, REPLY_VERSION)
         zones = replied.select("zone_id").distinct()
         in_zones = self.market.raw("price_series").join(zones, "zone_id", "semi")
-        outdated = self.joined.read(weeks, keys=in_zones).join(replied, list(ZONE_KEY), "semi")
+        stored = self.joined.read(weeks, keys=in_zones).where(may_be_among(replied, ZONE_KEY))
         ticks = batch.where("tick_id IS NOT NULL").select(*PRICE_KEY, "y", *TICK_VERSION)
         zoned = with_zone(ticks, self.market)
+        outdated = stored.join(replied.hint("merge"), list(ZONE_KEY), "semi")
+        outdated = scratch.keep(outdated.select(zoned.columns), **COMPACT_PARQUET)
+        ticked = with_zone(ticks.select("series_id").distinct(), self.market).select("zone_id")
         used = self.consumption.read(
-            weeks | self.joined.partitions_of(ticks), keys=zones.union(zoned.select("zone_id"))
+            weeks | self.joined.partitions_of(ticks), keys=zones.union(ticked)
         )
-        versions = outdated.select(zoned.columns).union(zoned)
-        rejoined = versions.join(used.drop(*REPLY_VERSION), list(ZONE_KEY), "left")
-        self.joined.upsert(rejoined, PRICE_KEY, TICK_VERSION)
+        tasks = sorting_tasks(self.spark, batch.count() + outdated.count())
+        rejoined = self._rejoined(outdated.union(zoned), used.drop(*REPLY_VERSION), tasks)
+        self.joined.upsert(rejoined, PRICE_KEY, TICK_VERSION, is_dealt=True)
+
+    @staticmethod
+    def _rejoined(versions: DataFrame, consumption: DataFrame, tasks: int) -> DataFrame:
+        """Each price's newest version with the consumption of its zone and hour.
+
+        Both sides are dealt out by week, zone and hour. That one shuffle serves to pick the newest,
+        to join and to write, and it spreads even the largest zone or the most reloaded series.
+        """
+        hour, value = ["week", *ZONE_KEY], "consumption_day_before"
+        both = union_all([versions, consumption.where("zone_id IS NOT NULL")])
+        dealt = both.withColumn("week", week_start("ts")).repartitionByRange(tasks, *hour)
+        rows = newest(dealt, [*hour, "series_id"], TICK_VERSION)
+        shared = F.max(value).over(Window.partitionBy(*hour))
+        return rows.withColumn(value, shared).where("tick_id IS NOT NULL")
 
     def result(self) -> DataFrame:
         return self.joined.read().drop(*TICK_VERSION)
