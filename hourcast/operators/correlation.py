@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourcast.operators.moments import column_moments, lag_moments
+from hourcast.operators.moments import column_moments, lag_moments, matched_moments
 from hourcast.operators.timeline import Timeline
 
 _FROM_MOMENTS = ("n AS n_pairs", "if(both_vary, try_divide(ab, sqrt(aa * bb)), NULL) AS corr")
@@ -22,14 +22,7 @@ def target_correlations(
 ) -> DataFrame:
     """Per key and ``feature``: ``n_pairs`` and the ``corr`` with the target."""
     values = ", ".join(f"if(`{target}` IS NULL, NULL, double(`{name}`))" for name in features)
-    return array_correlations(rows, keys, target, f"array({values})", features)
-
-
-def array_correlations(
-    rows: DataFrame, keys: Sequence[str], target: str, values: str, features: Sequence[str]
-) -> DataFrame:
-    """The same for features in the SQL array ``values``, which are null wherever the target is."""
-    pairs = rows.selectExpr(*keys, f"`{target}` AS a", f"posexplode({values}) AS (nth, b)")
+    pairs = rows.selectExpr(*keys, f"`{target}` AS a", f"posexplode(array({values})) AS (nth, b)")
     known_a = "if(b IS NULL, NULL, a)"
     spread = "sqrt(regr_sxx(a, b) * regr_syy(a, b))"
     varies = f"min({known_a}) < max({known_a}) AND min(b) < max(b)"
@@ -40,6 +33,19 @@ def array_correlations(
     return scores.selectExpr(*keys, f"{_name_at(features, 'nth')} AS feature", "n_pairs", "corr")
 
 
+def array_correlations(
+    targets: DataFrame,
+    arrays: DataFrame,
+    group: Sequence[str],
+    key: str,
+    features: Sequence[str],
+    tasks: int,
+) -> DataFrame:
+    """The same for arrays of features that many keys share, laid out as for ``matched_moments``."""
+    moments = matched_moments(targets, arrays, group, key, len(features), tasks)
+    return moments.selectExpr(key, f"{_name_at(features, 'nth')} AS feature", *_FROM_MOMENTS)
+
+
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per ordered pair ``col_a``, ``col_b`` of the columns, from a single pass.
 

@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourcast.config import ALL_FEATURES, PRICE_LAGS
-from hourcast.functions.clock import week_start
 from hourcast.operators.correlation import (
     array_correlations,
     autocorrelations,
     correlation_matrix,
     target_correlations,
 )
-from hourcast.operators.skew import fan_out
+from hourcast.operators.sets import union_all
+from hourcast.operators.skew import fan_out, sorting_tasks
 from hourcast.operators.time_features import with_time_features
 from hourcast.plans.features.frame import build_frame, covariate_columns, price_rows, rated_rows
 from hourcast.plans.features.zones import zone_columns, zone_tables
@@ -46,26 +44,30 @@ def target_corr_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def covariate_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' correlation with the optional zone features, to see which are worth a switch.
 
-    Features are joined a week of at most 168 hourly times at a time. A join by hour would scatter
-    each series over all tasks, leaving nothing to sum up before the wide rows are shuffled again.
-    A large zone's series are salted into small groups, and its weeks repeated for each.
+    A zone's features meet its series a year of at most 8,784 hourly times at a time, and only sums
+    leave the task. A large zone's series are salted into small groups, and its features repeated
+    for each.
     """
     market = Market(spark, data_dir)
-    names = zone_columns(ALL_FEATURES)
-    cell = {"week": week_start("ts"), "past_hour": 60 * F.minute("ts") + F.second("ts")}
-    per_feed = zone_tables(market, ALL_FEATURES)
-    hourly = reduce(lambda left, right: left.join(right, list(ZONE_KEY), "full"), per_feed)
-    by_time = F.expr(f"map_from_entries(collect_list(struct(ts, array({', '.join(names)}))))")
-    weekly = hourly.withColumns(cell).groupBy("zone_id", *cell).agg(by_time.alias("by_time"))
-
+    cell = {"year": F.year("ts"), "past_hour": 60 * F.minute("ts") + F.second("ts")}
     series = market.raw("price_series").select("series_id", "zone_id")
     salts = series.groupBy("zone_id").agg(F.ceil(F.count("*") / _SERIES_PER_SALT).alias("salts"))
     salt = F.pmod(F.xxhash64("series_id"), "salts").alias("salt")
     salted = series.join(salts, "zone_id").select("series_id", "zone_id", salt)
     repeats = salts.selectExpr("zone_id", "explode(sequence(0, salts - 1)) AS salt")
-    priced = market.prices.where("y IS NOT NULL").join(salted, "series_id").withColumns(cell)
-    rows = priced.join(fan_out(weekly, repeats, ["zone_id"], "week"), ["zone_id", *cell, "salt"])
-    return array_correlations(rows, ["series_id"], "y", "by_time[ts]", names).where("n_pairs > 0")
+    prices = market.prices.where("y IS NOT NULL").withColumnRenamed("y", "a")
+    priced = prices.join(salted, "series_id").withColumns(cell)
+
+    names, per_feed = [], []
+    for table in zone_tables(market, ALL_FEATURES):
+        own = [name for name in table.columns if name in zone_columns(ALL_FEATURES)]
+        values = F.array(*own).cast("array<double>").alias("values")
+        hourly = table.select(*ZONE_KEY, F.lit(len(names)).alias("first"), values)
+        per_feed.append(fan_out(hourly, repeats, ["zone_id"], "ts"))
+        names += own
+    arrays, group = union_all(per_feed).withColumns(cell), ["zone_id", "salt", *cell]
+    tasks = sorting_tasks(spark, market.raw("price_ticks").count())
+    return array_correlations(priced, arrays, group, "series_id", names, tasks).where("n_pairs > 0")
 
 
 def lag_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
