@@ -15,3 +15,8 @@ def test_the_shuffle_by_series_grows_with_the_archive(spark, odd_dir, monkeypatc
     source = Market(spark, odd_dir)
     (tasks,) = re.findall(r"hashpartitioning\(series_id#\w+, (\d+)\)", plan_text(source.prices))
     assert int(tasks) == ceil(source.raw("price_ticks").count() / 500) > 8
+
+
+def test_sorting_tasks_keep_their_size_however_large_the_archive(spark):
+    sizes = {n_rows / skew.sorting_tasks(spark, n_rows) for n_rows in (10**8, 10**9, 10**10)}
+    assert len(sizes) == 1
