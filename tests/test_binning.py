@@ -19,3 +19,13 @@ def test_bins_count_their_rows_after_one_sort_per_input(monkeypatch):
     goes_left = x[:, binned.input] <= binned.threshold
     totals = binned.left_totals(binned.codes, at * 1.0)[:, 0]
     np.testing.assert_array_equal(totals, [goes_left.sum(axis=0), at @ goes_left])
+
+
+def test_inputs_of_one_shape_are_totalled_in_one_product(monkeypatch):
+    x, products, matmul = np.random.default_rng(0).random((500, 11)), [], np.matmul
+    monkeypatch.setattr(np, "matmul", lambda *args, out: products.append(matmul(*args, out=out)))
+    binned = _Binned(x, 32)
+    totals = binned.left_totals(binned.codes, x[:, 0])[:, 0]
+    assert len(products) == 1
+    goes_left = x[:, binned.input] <= binned.threshold
+    np.testing.assert_allclose(totals, [goes_left.sum(axis=0), x[:, 0] @ goes_left])
