@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourcast.config import ALL_FEATURES, PRICE_LAGS
+from hourcast.functions.clock import week_start
 from hourcast.operators.correlation import (
     array_correlations,
     autocorrelations,
@@ -24,6 +25,7 @@ from hourcast.workspace import written
 WEEK_ROWS = 168
 _HASH_RANGE = 2**53
 _SERIES_PER_SALT = 32
+_WEEKS_PER_GROUP = 26
 
 
 def corr_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,12 +46,13 @@ def target_corr_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def covariate_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' correlation with the optional zone features, to see which are worth a switch.
 
-    A zone's features meet its series a year of at most 8,784 hourly times at a time, and only sums
+    A zone's features meet its series 26 weeks, or 4,368 hourly times, at a time, and only sums
     leave the task. A large zone's series are salted into small groups, and its features repeated
     for each.
     """
     market = Market(spark, data_dir)
-    cell = {"year": F.year("ts"), "past_hour": 60 * F.minute("ts") + F.second("ts")}
+    weeks = F.floor(F.unix_date(week_start("ts")) / (7 * _WEEKS_PER_GROUP))
+    cell = {"weeks": weeks, "past_hour": 60 * F.minute("ts") + F.second("ts")}
     series = market.raw("price_series").select("series_id", "zone_id")
     salts = series.groupBy("zone_id").agg(F.ceil(F.count("*") / _SERIES_PER_SALT).alias("salts"))
     salt = F.pmod(F.xxhash64("series_id"), "salts").alias("salt")
@@ -65,7 +68,7 @@ def covariate_screening(spark: SparkSession, data_dir: str) -> DataFrame:
         hourly = table.select(*ZONE_KEY, F.lit(len(names)).alias("first"), values)
         per_feed.append(fan_out(hourly, repeats, ["zone_id"], "ts"))
         names += own
-    arrays, group = union_all(per_feed).withColumns(cell), ["zone_id", "salt", *cell]
+    arrays, group = union_all(per_feed).withColumns(cell), ["zone_id", *cell, "salt"]
     tasks = sorting_tasks(spark, market.raw("price_ticks").count())
     return array_correlations(priced, arrays, group, "series_id", names, tasks).where("n_pairs > 0")
 
