@@ -12,7 +12,7 @@ from hourcast.functions.numeric import error_measures
 from hourcast.models.ensemble import Ensemble
 from hourcast.models.per_series import FOREST_SCHEMA, SeriesModels
 from hourcast.operators.grid import hours_after
-from hourcast.operators.sets import union_all
+from hourcast.operators.sets import may_be_among, union_all
 from hourcast.operators.timeline import timeline_of
 from hourcast.operators.versions import newest
 from hourcast.plans.baselines.persistence import AVERAGED_DAYS, same_hour_forecast
@@ -53,7 +53,8 @@ class ForecastRefresh(StreamJob):
 
     def start(self, *streams: DataFrame, **trigger: object) -> StreamingQuery:
         self.history.seed(self.market)
-        self.forecasts.create(lambda: self._forecast(self.history.table.read()))
+        with Scratch(self.spark) as scratch:
+            self.forecasts.create(lambda: self._forecast(self.history.table.read(), scratch))
         return super().start(*streams, **trigger)
 
     def events(self, replies: DataFrame) -> DataFrame:
@@ -66,21 +67,23 @@ class ForecastRefresh(StreamJob):
         first_steps = self.forecasts.read(keys=replied).where("step = 1")
         origins = first_steps.selectExpr("series_id", "origin AS ts")
         ends = batch.select(*PRICE_KEY).union(origins.join(replied, "series_id", "semi"))
-        needed_times = (
-            ends.groupBy("series_id")
-            .agg(F.max("ts").alias("ts"))
-            .selectExpr(f"explode(array(ts - INTERVAL {AVERAGED_DAYS} DAYS, ts)) AS ts")
-        )
-        recent = self.history.table.read(self.history.table.partitions_of(needed_times), replied)
-        self.forecasts.upsert(self._forecast(recent, replied), ["series_id", "step"])
+        self.forecasts.upsert(self._forecast(ends, scratch), ["series_id", "step"])
 
     def result(self) -> DataFrame:
         return self.forecasts.read()
 
-    @staticmethod
-    def _forecast(prices: DataFrame, only: DataFrame | None = None) -> DataFrame:
-        series = timeline_of(prices, "series_id")
-        chosen = prices if only is None else prices.join(only, "series_id", "semi")
+    def _forecast(self, times: DataFrame, scratch: Scratch) -> DataFrame:
+        """Forecast the series of ``times``, which must include each one's last hour.
+
+        Series end in different weeks, so most rows of those weeks are sifted out as they are read.
+        """
+        table = self.history.table
+        ends = scratch.keep(times.groupBy("series_id").agg(F.max("ts").alias("ts")))
+        last_days = ", ".join(f"ts - INTERVAL {back} DAYS" for back in range(AVERAGED_DAYS + 1))
+        needed = ends.selectExpr("bigint(series_id) series_id", f"explode(array({last_days})) ts")
+        weeks = table.read(table.partitions_of(needed), needed).select(*PRICE_KEY, "y")
+        recent = scratch.keep(weeks.where(may_be_among(needed, PRICE_KEY)))
+        chosen, series = recent.join(ends, "series_id", "semi"), timeline_of(recent, "series_id")
         return same_hour_forecast(chosen, series, DAY_AHEAD, AVERAGED_DAYS)
 
 
