@@ -196,7 +196,8 @@ class ModelRetraining(TickJob):
         known_day = F.max("last_day").alias("known_day")
         reigning = champions.groupBy("series_id").agg(known_day, F.expr(_N_MODELS))
         days = observed.groupBy("series_id").agg(F.to_date(F.max("ts")).alias("last_day"))
-        contest = days.join(reigning, "series_id", "left").fillna(0, "n_models")
+        # Once stored, this list has a known size, and samples need no shuffle to be picked by it.
+        contest = scratch.keep(days.join(reigning, "series_id", "left").fillna(0, "n_models"))
         due = contest.where(f"last_day > known_day OR n_models < {self.settings.folds.count}")
         fresh = self.recipe.fit(observed.join(due, "series_id", "semi"), scratch)
         challengers = SeriesModels.all_folds(fresh.models)
