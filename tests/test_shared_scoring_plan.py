@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 from hourcast.models.ensemble import Recipe
+from hourcast.models.pipelines import Ridge
 from hourcast.workspace import Scratch
 from tests.plans import shuffled_columns
 from tests.samples import FOLDS, INPUTS, TREES, observed_rows
@@ -13,3 +14,11 @@ def test_shared_trees_shuffle_no_time_feature(spark):
     with Scratch(spark) as scratch:
         backtest = Recipe(INPUTS, FOLDS, trees).fit(observed, scratch).backtest(observed)
         assert ["covariates" in columns for columns in shuffled_columns(backtest)] == [False]
+
+
+def test_a_pipeline_predicts_its_samples_without_a_shuffle(spark):
+    observed = observed_rows(spark)
+    with Scratch(spark) as scratch:
+        predicted = Recipe(INPUTS, FOLDS, Ridge()).fit(observed, scratch).in_sample(observed)
+        assert shuffled_columns(predicted) == []
+        assert dict(predicted.groupBy("fold").count().collect()) == {0: 5 * 46, 1: 5 * 52}
