@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import re
 from contextlib import redirect_stdout
 
 import pytest
@@ -21,6 +22,11 @@ def shuffled_columns(rows: DataFrame) -> list[str]:
     return [step[1] for step in steps if step and step[0].endswith(") Exchange")]
 
 
+def largest_method(rows: DataFrame) -> int:
+    """The bytes of the largest generated method. Adaptive execution must be off."""
+    return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_text(rows, "codegen"))))
+
+
 def note_writes(monkeypatch: pytest.MonkeyPatch) -> list[DataFrame]:
     """A list that gains every DataFrame that is written from now on."""
     begin, written = DataFrameWriter.__init__, []

@@ -2,10 +2,13 @@
 
 from dataclasses import replace
 
+from hourcast.config import ForecastSettings
 from hourcast.models.ensemble import Recipe
 from hourcast.models.pipelines import Ridge
+from hourcast.plans.forecasts.design import Design, recipe_for
+from hourcast.sources.market import Market
 from hourcast.workspace import Scratch
-from tests.plans import shuffled_columns
+from tests.plans import largest_method, shuffled_columns
 from tests.samples import FOLDS, INPUTS, TREES, observed_rows
 
 
@@ -22,3 +25,19 @@ def test_a_pipeline_predicts_its_samples_without_a_shuffle(spark):
         predicted = Recipe(INPUTS, FOLDS, Ridge()).fit(observed, scratch).in_sample(observed)
         assert shuffled_columns(predicted) == []
         assert dict(predicted.groupBy("fold").count().collect()) == {0: 5 * 46, 1: 5 * 52}
+
+
+def test_a_pipeline_shuffles_no_time_feature(spark):
+    observed = observed_rows(spark)
+    with Scratch(spark) as scratch:
+        backtest = Recipe(INPUTS, FOLDS, Ridge()).fit(observed, scratch).backtest(observed)
+        assert ["spline_3" in columns for columns in shuffled_columns(backtest)] == [False] * 2
+
+
+def test_the_linear_recursion_is_small_enough_to_be_compiled(spark, odd_dir, configure):
+    settings = ForecastSettings(horizon=48, folds=replace(FOLDS, count=1), estimator=Ridge())
+    with Scratch(spark) as scratch:
+        design = Design.build(Market(spark, odd_dir), settings, scratch)
+        ensemble = recipe_for(settings).fit(design.observed, scratch)
+        configure("spark.sql.adaptive.enabled", False)
+        assert largest_method(ensemble.forecast(design.future, settings.horizon)) < 8000
