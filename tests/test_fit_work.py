@@ -13,3 +13,10 @@ def test_unrelated_inputs_are_not_counted_pair_by_pair(monkeypatch):
     bundles = [inputs for inputs, _ in trees.bundled(cells)]
     assert bundles == [[at, 39] if at == 3 else [at] for at in range(39)]
     assert len(passes) <= 2 * 40
+
+
+def test_the_edges_of_all_inputs_are_found_together():
+    at = np.arange(8.0)
+    inputs, tops = trees._bin_tops(np.array([at[::-1], at % 2, 0 * at, at.clip(max=4)]), 4)
+    assert inputs.tolist() == [0, 0, 0, 0, 1, 1, 2, 3, 3, 3]
+    assert tops.tolist() == [2.5, 4.5, 6.5, np.inf, 0.5, np.inf, np.inf, 2.5, 3.5, np.inf]
