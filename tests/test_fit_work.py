@@ -20,3 +20,12 @@ def test_the_edges_of_all_inputs_are_found_together():
     inputs, tops = trees._bin_tops(np.array([at[::-1], at % 2, 0 * at, at.clip(max=4)]), 4)
     assert inputs.tolist() == [0, 0, 0, 0, 1, 1, 2, 3, 3, 3]
     assert tops.tolist() == [2.5, 4.5, 6.5, np.inf, 0.5, np.inf, np.inf, 2.5, 3.5, np.inf]
+
+
+def test_splits_that_divide_the_rows_alike_are_weighed_once():
+    hour = np.arange(240.0) % 24
+    x = np.column_stack([hour, hour > 9, 2 * hour, hour % 2])
+    assert trees._Binned(x, 32).input.tolist() == [0] * 24 + [3]
+    y = 5.0 * (hour > 9) + hour % 2
+    forest = trees.fit_forest(x, y, 1, 2, 1, 32, 1)
+    np.testing.assert_allclose(trees.predict(forest, x), y, atol=1e-9)
