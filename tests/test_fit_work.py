@@ -29,3 +29,15 @@ def test_splits_that_divide_the_rows_alike_are_weighed_once():
     y = 5.0 * (hour > 9) + hour % 2
     forest = trees.fit_forest(x, y, 1, 2, 1, 32, 1)
     np.testing.assert_allclose(trees.predict(forest, x), y, atol=1e-9)
+
+
+def test_children_too_small_to_split_are_not_counted(monkeypatch):
+    x, counted, left_totals = np.arange(50.0)[:, None], [], trees._Binned.left_totals
+
+    def noted(binned, codes, *rest):
+        counted.append(len(codes))
+        return left_totals(binned, codes, *rest)
+
+    monkeypatch.setattr(trees._Binned, "left_totals", noted)
+    forest = trees.fit_forest(x, 1.0 * (x[:, 0] > 24), 1, 6, 1, 64, 20)
+    assert counted == [50] and forest["thresholds"].tolist() == [24.5, np.inf, np.inf]
