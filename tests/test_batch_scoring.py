@@ -27,3 +27,10 @@ def test_series_keep_their_own_models_however_batches_are_cut(spark, configure):
         backtest = mixed.backtest(observed)
         assert ["covariates" in columns for columns in shuffled_columns(backtest)] == [False]
         assert plan_text(backtest).count("Sort [") == 1
+
+
+def test_the_folds_of_a_series_are_scored_in_one_task(spark):
+    observed = observed_rows(spark, 12)
+    with Scratch(spark) as scratch:
+        backtest = Recipe(INPUTS, FOLDS, TREES).fit(observed, scratch).backtest(observed)
+        assert len(set(backtest.selectExpr("series_id", "spark_partition_id()").collect())) == 12
