@@ -64,18 +64,24 @@ class Preparation:
     def reports(self) -> Tables:
         return write_reports(self.market, self.design, self.draft, self.scratch)
 
-    def outcome(self, estimator: AnyEstimator, model_folder: str | None = None) -> Tables:
-        """Fit, backtest and forecast. Models that are to be kept are saved and read back first."""
+    def outcome(
+        self, estimator: AnyEstimator, model_folder: str | None = None, is_sole: bool = False
+    ) -> Tables:
+        """Fit, backtest and forecast. Models that are to be kept are saved and read back first.
+
+        The backtest of a run's sole estimator is final, and goes straight into the release.
+        """
         spark, design, keep = self.market.spark, self.design, self.scratch.keep
         recipe = replace(recipe_for(self.settings), estimator=estimator)
         ensemble = recipe.fit(design.observed, self.scratch)
         if model_folder:
             ensemble = ModelStore(spark, f"{self.draft.path}/{model_folder}").kept(ensemble)
+        store = partial(self.draft.add, "backtest") if is_sole else keep
         forecast, backtest = side_by_side(
             spark,
             [
                 lambda: keep(ensemble.forecast(design.future, self.settings.horizon)),
-                lambda: keep(ensemble.backtest(design.observed)),
+                lambda: store(ensemble.backtest(design.observed)),
             ],
         )
         scores = fold_scores(backtest, ["series_id"])
@@ -92,6 +98,7 @@ class Preparation:
     def publish(
         self, reports: Tables, outcome: Tables, gate: Gate | None = None, band: Band | None = None
     ) -> ForecastRun:
+        """Write what the ``reports``, which are in the draft already, leave of the outcome."""
         if band:
             outcome = {**outcome, "forecast": band.around(outcome["forecast"], outcome["backtest"])}
         if self.settings.period.origin:
@@ -99,7 +106,7 @@ class Preparation:
             known = self.design.future.join(reports["late_series"], "series_id", "left")
             basis = known.fillna(0, "hours_behind").select(*key, "n_train", "hours_behind", *RATES)
             outcome = {**outcome, "forecast": basis.join(outcome["forecast"], key)}
-        stored = self.draft.add_all(outcome)
+        stored = self.draft.add_all({key: outcome[key] for key in outcome if key not in reports})
         if gate:
             gate.admit(self.draft, stored["forecast"], reports["coverage"])
         self.draft.publish(outdated=_OPTIONAL_FOLDERS)
@@ -130,8 +137,9 @@ def run_forecast(
     describe(estimator)
     with Scratch(market.spark) as scratch:
         run = Preparation(market, out_dir, settings, scratch)
-        outcome = partial(run.outcome, estimator, "models" if keep_models else None)
-        return run.publish(*side_by_side(market.spark, [run.reports, outcome]), gate, band)
+        fit = partial(run.outcome, estimator, "models" if keep_models else None, is_sole=True)
+        reports, outcome = side_by_side(market.spark, [run.reports, fit])
+        return run.publish({**reports, "backtest": outcome["backtest"]}, outcome, gate, band)
 
 
 def forecast_day_ahead(
