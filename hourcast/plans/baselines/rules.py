@@ -137,9 +137,12 @@ def error_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_forecast(forecast: DataFrame, actuals: DataFrame) -> DataFrame:
-    """Score forecast rows against actual prices, per series and ``lead_day``."""
+    """Score forecast rows against actual prices, per series and ``lead_day``.
+
+    Prices unpacked from replies are far more than their file suggests, so they are not broadcast.
+    """
     return (
-        forecast.join(actuals, list(PRICE_KEY), "left")
+        forecast.join(actuals.hint("merge"), list(PRICE_KEY), "left")
         .groupBy("series_id", F.expr("int(ceil(step / 24)) AS lead_day"))
         .agg(F.count("*").alias("n_forecast"), *error_measures("n_scored", "mae", "mape"))
     )
